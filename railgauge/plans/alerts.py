@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railgauge.operators import alerts
+from railgauge.functions.clock import midnight
+from railgauge.operators import alert_patterns, alerts
 from railgauge.plans.inputs import alerts_in
+from railgauge.scratch import checkpoint, new_folder
+from railgauge.settings import STATUS_PERIOD
+from railgauge.sources.feeds import Feeds
+from railgauge.streaming.alerts import AlertTable
+
+
+def _snapshots_in(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.tracked_snapshots(Feeds(spark, folder).alert_snapshots)
 
 
 def alert_effect_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,3 +28,43 @@ def alert_effect_counts(spark: SparkSession, folder: str) -> DataFrame:
 def alert_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Which occurrences may set a day's status, and which rule rejects the others."""
     return alerts.alert_eligibility(alerts_in(spark, folder))
+
+
+def alert_table_upsert(
+    spark: SparkSession, folder: str, second_delivery_from: date = date(2026, 6, 1)
+) -> DataFrame:
+    """The stored alert table after a new delivery was merged in, and what that changed."""
+    snapshots = Feeds(spark, folder).alert_snapshots
+    came_first = F.col("stamp") < midnight(second_delivery_from)
+    table = AlertTable(spark, new_folder(spark, "alerts"))
+    table.merge(snapshots.where(came_first), batch_id=0)
+    before = checkpoint(table.read())
+    table.merge(snapshots.where(~came_first | F.isnull("stamp")), batch_id=1)
+    return alerts.alert_changes(before, table.read())
+
+
+def alert_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How long alerts of each effect last, from short incidents to planned disruptions."""
+    return alert_patterns.duration_profile(alerts_in(spark, folder))
+
+
+def recurring_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts reused for recurring work, with their active time beside their overall span."""
+    return alert_patterns.recurring_alerts(alerts_in(spark, folder))
+
+
+def alert_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each occurrence was reworded, extended, shortened or widened over time."""
+    return alert_patterns.revision_history(_snapshots_in(spark, folder))
+
+
+def stop_alert_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days each stop spent under each kind of alert, those that line status ignores too."""
+    snapshots = _snapshots_in(spark, folder)
+    return alert_patterns.stop_alert_days(snapshots, alerts_in(spark, folder), STATUS_PERIOD)
+
+
+def disruption_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible alerts grouped by the real disruption they describe, across ids and routes."""
+    eligible = alerts.eligible_alerts(alerts_in(spark, folder))
+    return alert_patterns.disruption_clusters(_snapshots_in(spark, folder), eligible)

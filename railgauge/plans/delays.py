@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import history
+from railgauge.operators import history, punctuality
 from railgauge.plans.inputs import delays_in, history_in, hourly_in
 
 
@@ -36,3 +36,13 @@ def delay_trend_change(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_line_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The overview's delays and ranking as they would have stood on every past day."""
     return history.rolling_line_overview(history_in(spark, folder))
+
+
+def punctuality_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Good, warn and bad arrivals by month, line and direction, with subtotals."""
+    return punctuality.punctuality_rollup(delays_in(spark, folder))
+
+
+def stop_delay_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops ranked by their exact 90th-percentile delay over the whole history."""
+    return punctuality.stop_delay_hotspots(delays_in(spark, folder))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import status
+from railgauge.operators import availability, status
 from railgauge.plans.inputs import alerts_in, history_in
 from railgauge.settings import STATUS_PERIOD
+from railgauge.sources.feeds import Feeds
 
 
 def daily_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,3 +28,19 @@ def line_status_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def line_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The share of the last year's days on which each line ran its normal service."""
     return status.line_availability(history_in(spark, folder), alerts_in(spark, folder))
+
+
+def availability_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How each route's availability depends on the duration and stop thresholds for alerts."""
+    return availability.availability_policy_sweep(alerts_in(spark, folder), STATUS_PERIOD)
+
+
+def monthly_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability in whole days and by the clock, per route and month."""
+    return availability.monthly_availability(alerts_in(spark, folder), STATUS_PERIOD)
+
+
+def status_known_in_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced disruption days told from surprises, by what was published before each began."""
+    snapshots = Feeds(spark, folder).alert_snapshots
+    return availability.status_known_in_advance(snapshots, STATUS_PERIOD)

@@ -6,6 +6,8 @@ STOP_EVENTS = """
     stop_timestamp bigint, scheduled_arrival_time bigint
 """
 
+QUARANTINE = f"{STOP_EVENTS}, outcome string"
+
 TRIPS = """
     trip_id string, route_id string, branch_route_id string, direction_id boolean,
     service_id string, static_version_key bigint

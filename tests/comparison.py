@@ -17,7 +17,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
