@@ -13,7 +13,6 @@ from railgauge.scratch import checkpoint, stage
 from railgauge.settings import DEFAULTS, Settings
 
 _VERSION_STOP = ["static_version_key", "stop_id"]
-_LEGS_PER_CHECKPOINT = 4
 
 
 def daily_network_islands(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:

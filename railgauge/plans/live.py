@@ -1,97 +1,70 @@
-"""The streaming jobs, each run over a replay of its feed and stopped between deliveries."""
+"""The streaming jobs, each run over a replay of its feeds and stopped between deliveries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators.delays import event_delays
 from railgauge.plans.inputs import beside_stored_counts, new_ingest
 from railgauge.scratch import new_folder
-from railgauge.settings import STATUS_PERIOD
-from railgauge.sources import ledger
+from railgauge.sources import ledger, schemas
+from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.feeds import Feeds
-from railgauge.streaming.alerts import AlertTable, DailyStatus
-from railgauge.streaming.closed_stops import ClosedStopArrivals
-from railgauge.streaming.events import HourlyDelays, LateSpells, SlidingDelays, TripProgress
-from railgauge.streaming.incremental import IncrementalTable
 from railgauge.streaming.index_refresh import follow_index
-from railgauge.streaming.readers import event_stream, index_stream, snapshot_stream
+from railgauge.streaming.live_tables import LiveTables
+from railgauge.streaming.readers import index_stream
 from railgauge.streaming.replay import Replay, play
 
+_EVENTS = ("stop_events", schemas.STOP_EVENTS)
+_SNAPSHOTS = ("alert_snapshots", ArchiveFormat().schema)
 
-def _snapshot_replay(feeds: Feeds) -> Replay:
-    return Replay(feeds.table("alert_snapshots", feeds.archive_format.schema))
 
-
-def _after_snapshots(table: IncrementalTable, feeds: Feeds) -> DataFrame:
-    replay = _snapshot_replay(feeds)
-    play([replay], lambda: table.follow(snapshot_stream(feeds.spark, replay.inbox)))
-    return table.read()
-
-
-def _after_delays(table: IncrementalTable, feeds: Feeds) -> DataFrame:
-    replay = Replay(feeds.stop_events)
-
-    def delay_stream() -> DataFrame:
-        return event_delays(event_stream(feeds.spark, replay.inbox), feeds.trips, feeds.calendar)
-
-    play([replay], lambda: table.follow(delay_stream()))
-    return table.read()
+def _after_replay(feeds: Feeds, table: str, *archives: tuple[str, str]) -> DataFrame:
+    live = LiveTables(feeds, new_folder(feeds.spark, "inbox"), new_folder(feeds.spark, "live"))
+    replays = [Replay(feeds.table(name, schema), f"{live.inbox}/{name}") for name, schema in archives]
+    play(replays, lambda: live.follow(table))
+    return live.read(table)
 
 
 def stream_alert_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """The alert table, kept current while snapshots arrive."""
-    return _after_snapshots(AlertTable(spark, new_folder(spark, "alerts")), Feeds(spark, folder))
+    return _after_replay(Feeds(spark, folder), "alert_occurrences", _SNAPSHOTS)
 
 
 def stream_daily_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every route's daily status, kept current as alerts appear, grow and are revised."""
-    status = DailyStatus(spark, new_folder(spark, "status"), STATUS_PERIOD)
-    return _after_snapshots(status, Feeds(spark, folder))
+    return _after_replay(Feeds(spark, folder), "daily_status", _SNAPSHOTS)
 
 
 def stream_hourly_delay(spark: SparkSession, folder: str) -> DataFrame:
     """The exact hourly delay summary, kept current while events arrive, some of them days late."""
-    return _after_delays(HourlyDelays(spark, new_folder(spark, "hourly")), Feeds(spark, folder))
+    return _after_replay(Feeds(spark, folder), "hourly_delay", _EVENTS)
 
 
 def stream_sliding_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's delay over the past hour, for every quarter of an hour."""
-    return _after_delays(SlidingDelays(spark, new_folder(spark, "windows")), Feeds(spark, folder))
+    return _after_replay(Feeds(spark, folder), "sliding_delay", _EVENTS)
 
 
 def stream_late_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents seen in the event feed alone, as spells of badly late arrivals."""
-    return _after_delays(LateSpells(spark, new_folder(spark, "spells")), Feeds(spark, folder))
+    return _after_replay(Feeds(spark, folder), "late_spells", _EVENTS)
 
 
 def stream_trip_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Where every run was last seen, from a feed with repeated and out-of-order events."""
-    progress = TripProgress(spark, new_folder(spark, "runs"))
-    replay = Replay(Feeds(spark, folder).stop_events)
-    play([replay], lambda: progress.follow(event_stream(spark, replay.inbox)))
-    return progress.read()
+    return _after_replay(Feeds(spark, folder), "trip_progress", _EVENTS)
 
 
 def stream_closed_stop_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Trains seen at stops that were announced as closed, from both feeds at once."""
-    feeds = Feeds(spark, folder)
-    conflicts = ClosedStopArrivals(spark, new_folder(spark, "conflicts"))
-    events, snapshots = Replay(feeds.stop_events), _snapshot_replay(feeds)
-    play(
-        [events, snapshots],
-        lambda: conflicts.follow(
-            event_stream(spark, events.inbox), snapshot_stream(spark, snapshots.inbox)
-        ),
-    )
-    return conflicts.read()
+    return _after_replay(Feeds(spark, folder), "closed_stop_arrivals", _EVENTS, _SNAPSHOTS)
 
 
 def stream_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest and what is stored per date, after ingesting dates as they are announced."""
     feeds = Feeds(spark, folder)
     ingest = new_ingest(feeds, feeds.ingest_manifest)
-    replay = Replay(feeds.source_index, "csv", ledger.WRITE_OPTIONS)
-    progress = f"{ingest.store.root}/progress"
-    play([replay], lambda: follow_index(index_stream(spark, replay.inbox), lambda: ingest, progress))
+    inbox, progress = new_folder(spark, "inbox"), new_folder(spark, "progress")
+    replay = Replay(feeds.source_index, inbox, "csv", ledger.WRITE_OPTIONS)
+    play([replay], lambda: follow_index(index_stream(spark, inbox), lambda: ingest, progress))
     return beside_stored_counts(ingest.store.read_manifest(), ingest.store).drop("delay_rows")

@@ -15,18 +15,18 @@ DELIVERIES = 2
 
 
 class Replay:
-    """All rows of an archive as files, which reach an ``inbox`` folder a delivery at a time."""
+    """All rows of an archive as files, which reach an inbox folder a delivery at a time."""
 
     def __init__(
         self,
         archive: DataFrame,
+        inbox: str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         deliveries: int = DELIVERIES,
     ) -> None:
-        folder = new_folder(archive.sparkSession, "replay")
-        self.inbox = f"{folder}/inbox"
-        self._waiting = f"{folder}/waiting"
+        self._inbox = inbox
+        self._waiting = new_folder(archive.sparkSession, "replay")
         self._files = Files(archive.sparkSession)
 
         writer = archive.write.format(file_format).options(**(options or {}))
@@ -39,7 +39,7 @@ class Replay:
         delivery = self._undelivered[: self._files_per_delivery]
         del self._undelivered[: self._files_per_delivery]
         for name in delivery:
-            self._files.move(f"{self._waiting}/{name}", f"{self.inbox}/{name}")
+            self._files.move(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
         return bool(delivery)
 
 
