@@ -18,8 +18,6 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _YEAR_10000 = 253_402_300_800
-# No zone changes its clocks in these hours, so most rows need one zone lookup rather than two.
-_DAYTIME = (5 * HOUR, 21 * HOUR - 1)
 
 
 def representable(seconds: Column) -> Column:
@@ -27,26 +25,26 @@ def representable(seconds: Column) -> Column:
     return seconds.between(-_YEAR_10000, _YEAR_10000)
 
 
-def scheduled_epoch(service_date: Column, seconds: Column, zone: str) -> Column:
-    """The UTC epoch second of a schedule time, given as seconds since the date's midnight.
+def scheduled_wall_second(service_date: Column, seconds: Column) -> Column:
+    """A schedule time on the wall clock. Its seconds since midnight may exceed a day."""
+    return F.when(representable(seconds), F.unix_date(service_date).cast("long") * DAY + seconds)
 
-    The seconds are added on the wall clock and may exceed a day. A time that the spring change
-    skips moves to the end of the gap; one that the autumn change repeats gives null. Both show
-    in how long the following wall-clock hour really lasts. Clocks must change by one hour, on
-    the hour.
+
+def epoch_at(wall_second: Column, zone: str) -> Column:
+    """The UTC epoch second at which the wall clock shows a time.
+
+    A time that the spring change skips moves to the end of the gap; one that the autumn change
+    repeats gives null. Both show in how long the following wall-clock hour really lasts. Clocks
+    must change by one hour, on the hour.
     """
 
     def instant(wall: Column) -> Column:
         return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), zone))
 
-    wall = F.unix_date(service_date).cast("long") * DAY + seconds
-    epoch = instant(wall)
-    next_hour_lasts = instant(wall + HOUR) - epoch
-    ordinary = F.pmod(seconds, F.lit(DAY)).between(*_DAYTIME) | (next_hour_lasts == HOUR)
-    gap_end = epoch - F.pmod(seconds, F.lit(HOUR))
-    return F.when(
-        representable(seconds), F.when(ordinary, epoch).when(next_hour_lasts < HOUR, gap_end)
-    )
+    past_the_hour = F.pmod(wall_second, F.lit(HOUR))
+    epoch = instant(wall_second)
+    next_hour_lasts = instant(wall_second + HOUR) - epoch
+    return F.when(next_hour_lasts == HOUR, epoch).when(next_hour_lasts < HOUR, epoch - past_the_hour)
 
 
 def scheduled_hour(seconds: Column) -> Column:

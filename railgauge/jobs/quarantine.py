@@ -10,13 +10,9 @@ from railgauge.sources import schemas
 
 
 def quarantine_events(
-    events: DataFrame,
-    trips: DataFrame,
-    calendar: DataFrame,
-    path: str,
-    settings: Settings = DEFAULTS,
+    events: DataFrame, roster: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the rejected events with their reasons to a new table, and account for all events."""
-    rejected_events(events, trips, calendar, settings).write.partitionBy("outcome").parquet(path)
+    rejected_events(events, roster, settings).write.partitionBy("outcome").parquet(path)
     quarantined = events.sparkSession.read.schema(schemas.QUARANTINE).parquet(path)
     return outcome_counts(events, quarantined)

@@ -13,7 +13,13 @@ from railgauge.functions.alert_rules import effect_in
 from railgauge.functions.dates import weekday
 from railgauge.models.training import HOLDOUT_FROM, SEED, in_fixed_order
 from railgauge.operators import delays
-from railgauge.operators.schedule import SERVICE, Schedule, service_calls, service_days
+from railgauge.operators.schedule import (
+    SERVICE,
+    Schedule,
+    packed_roster,
+    service_calls,
+    service_days,
+)
 from railgauge.operators.status import ROUTE_DAY
 from railgauge.settings import DEFAULTS, Settings
 
@@ -23,11 +29,11 @@ _ABSENT = -1e6
 
 def _observed(events: DataFrame, schedule: Schedule, settings: Settings) -> DataFrame:
     """What was seen per route and date."""
-    delay = F.col("delay")
+    roster = packed_roster(schedule.trips, schedule.calendar, settings)
+    delay = F.col(delays.DELAY)
     trusted = F.when(F.col("rostered") & delays.is_plausible(delay, settings), delay)
     return (
-        delays.flag_rostered(events, schedule.trips, schedule.calendar, settings)
-        .withColumn("delay", delays.arrival_delay(settings))
+        delays.flag_rostered(delays.with_arrival_delay(events, settings), roster)
         .groupBy("route_id", F.col("service_date").alias("date"))
         .agg(
             F.count("*").alias("seen_calls"),
@@ -51,7 +57,11 @@ def _scheduled(schedule: Schedule, settings: Settings) -> DataFrame:
         )
         .join(service_days(schedule.calendar), SERVICE)
         .groupBy("route_id", F.col("service_date").alias("date"), "static_version_key")
-        .agg(F.sum("calls").alias("calls"), F.sum("trips").alias("trips"), F.max("stops").alias("stops"))
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("trips").alias("trips"),
+            F.max("stops").alias("stops"),
+        )
         .groupBy(ROUTE_DAY)
         .agg(*[F.max(name).alias(f"planned_{name}") for name in ("calls", "trips", "stops")])
     )

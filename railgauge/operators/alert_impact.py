@@ -1,7 +1,7 @@
 """Alerts set against the arrivals that they were about.
 
-A route has many alerts and very many arrivals, so the two are never joined row to row. Arrivals
-are added up per second, and both are swept along the wall clock.
+A route has many alerts and very many arrivals, so the two are never joined row to row. One side
+is first swept along the wall clock, into running totals or into disjoint spans.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from railgauge.functions.arithmetic import floor_div
 from railgauge.functions.clock import DAY, first_wall_second, wall_second_at
 from railgauge.operators.alerts import OCCURRENCE, with_period
 from railgauge.operators.delays import DELAY
-from railgauge.operators.periods import covered_seconds
+from railgauge.operators.periods import flag_covered
 from railgauge.operators.punctuality import is_late
 from railgauge.operators.scans import scan, sum_before
 from railgauge.scratch import checkpoint, stage
@@ -83,30 +83,20 @@ def unexplained_lateness(
 
     Short and narrow alerts count here: they do not set a day's status, but they do inform.
     """
-    arrived = wall_second_at(F.col("stop_timestamp"), settings.time_zone)
     late = is_late(settings)
-    arrivals = checkpoint(
-        delays.where(F.col("route_id").isin(*settings.alert_routes))
-        .withColumns({"late": late, "wall_second": F.when(late, arrived)})
-        .groupBy("service_date", "line", "late", *_MOMENT)
-        .count()
-    )
+    arrived = F.when(late, wall_second_at(F.col("stop_timestamp"), settings.time_zone))
+    arrivals = delays.where(F.col("route_id").isin(*settings.alert_routes))
     informing = (
         with_period(alerts)
         .where(affects_trains(settings) & about_service(settings))
         .withColumn("direction_id", F.explode(train_directions(F.col("direction_id"))))
     )
-    explained = covered_seconds(arrivals, informing, _TRACK).withColumn("explained", F.lit(True))
-
-    def how_many(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("count")).otherwise(0))
-
     return (
-        arrivals.join(explained, _MOMENT, "left")
+        flag_covered(arrivals.withColumn("wall_second", arrived), informing, _TRACK)
         .groupBy("service_date", "line")
         .agg(
-            F.sum("count").alias("arrivals"),
-            how_many(F.col("late")).alias("late_arrivals"),
-            how_many(F.col("late") & F.isnull("explained")).alias("unexplained_arrivals"),
+            F.count("*").alias("arrivals"),
+            F.count_if(late).alias("late_arrivals"),
+            F.count_if(late & ~F.col("covered")).alias("unexplained_arrivals"),
         )
     )

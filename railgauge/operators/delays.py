@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions import bitsets
-from railgauge.functions.clock import scheduled_epoch, scheduled_hour
-from railgauge.operators.joins import broadcast_if_small
-from railgauge.operators.percentiles import DELAY_PERCENTILES, histogram, percentiles
-from railgauge.operators.schedule import packed_roster, resolve_line
+from railgauge.functions.clock import scheduled_hour
+from railgauge.operators.instants import with_scheduled_epoch
+from railgauge.operators.percentiles import DELAY_PERCENTILES, percentiles
+from railgauge.operators.schedule import resolve_line
 from railgauge.settings import DEFAULTS, Settings
 
 DELAY = "arrival_delay_sec"
@@ -24,16 +24,10 @@ def is_complete() -> Column:
     return F.col("stop_timestamp").isNotNull() & F.col("scheduled_arrival_time").isNotNull()
 
 
-def due_epoch(settings: Settings) -> Column:
-    """The instant at which an event was scheduled."""
-    return scheduled_epoch(
-        F.col("service_date"), F.col("scheduled_arrival_time"), settings.time_zone
-    )
-
-
-def arrival_delay(settings: Settings) -> Column:
-    """Seconds from the scheduled to the observed arrival; negative if early."""
-    return F.try_subtract("stop_timestamp", due_epoch(settings))
+def with_arrival_delay(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the scheduled instant and the seconds from it to the arrival; negative if early."""
+    timed = with_scheduled_epoch(events, "scheduled_arrival_time", settings.time_zone)
+    return timed.withColumn(DELAY, F.try_subtract("stop_timestamp", "scheduled_epoch"))
 
 
 def is_plausible(delay: Column, settings: Settings) -> Column:
@@ -41,15 +35,12 @@ def is_plausible(delay: Column, settings: Settings) -> Column:
     return F.abs(delay.cast("double")) <= settings.max_delay_sec
 
 
-def flag_rostered(
-    events: DataFrame, trips: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Add ``rostered``: whether the event's trip was scheduled to run on its service date.
+def flag_rostered(events: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add ``rostered``: whether a ``packed_roster`` has the event's trip on its service date.
 
     The feed guesses a scheduled time for trips added on the day. Their delays look plausible
     and mean nothing, and only the roster can tell them apart.
     """
-    roster = broadcast_if_small(packed_roster(trips, calendar, settings))
     day = F.unix_date("service_date")
     rostered = F.coalesce(bitsets.holds(F.col("run_days"), day), F.lit(False))
     return (
@@ -61,9 +52,10 @@ def flag_rostered(
 
 def measured_arrivals(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events that have a line, a direction and a plausible delay, rostered or not."""
+    complete = events.where(is_complete() & F.isnotnull("route_id") & F.isnotnull("direction_id"))
     return (
-        resolve_line(events.where(is_complete()), settings)
-        .where(F.col("route_id").isNotNull() & F.col("direction_id").isNotNull())
+        with_arrival_delay(resolve_line(complete, settings), settings)
+        .where(is_plausible(F.col(DELAY), settings))
         .select(
             "service_date",
             "trip_id",
@@ -74,33 +66,24 @@ def measured_arrivals(events: DataFrame, settings: Settings = DEFAULTS) -> DataF
             "stop_id",
             "stop_timestamp",
             scheduled_hour(F.col("scheduled_arrival_time")).alias("hour"),
-            arrival_delay(settings).alias(DELAY),
+            DELAY,
         )
-        .where(is_plausible(F.col(DELAY), settings))
     )
 
 
-def event_delays(
-    events: DataFrame, trips: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
+def event_delays(events: DataFrame, roster: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How late each trustworthy arrival was. Repeated events stay repeated."""
-    arrivals = flag_rostered(measured_arrivals(events, settings), trips, calendar, settings)
+    arrivals = flag_rostered(measured_arrivals(events, settings), roster)
     return arrivals.where("rostered").drop("rostered")
 
 
-def hourly_histogram(delays: DataFrame) -> DataFrame:
-    """The number of arrivals per hourly group and delay."""
-    return histogram(delays, HOURLY_GROUP, DELAY)
-
-
-def hourly_percentiles(counts: DataFrame) -> DataFrame:
-    """The hourly summary of an ``hourly_histogram``."""
-    return percentiles(counts, HOURLY_GROUP, DELAY, DELAY_PERCENTILES)
-
-
-def hourly_delay_summary(delays: DataFrame) -> DataFrame:
+def hourly_delay_summary(delays: DataFrame, counted: bool = False) -> DataFrame:
     """The exact median and 90th percentile of delay per date, line, direction and hour.
 
-    The hour is the scheduled one, so a late train counts where riders expected it.
+    The hour is the scheduled one, so a late train counts where riders expected it. ``counted``
+    says that each row stands for ``n`` arrivals.
     """
-    return hourly_percentiles(hourly_histogram(delays))
+    n = F.sum("n") if counted else F.count("*")
+    return delays.groupBy(HOURLY_GROUP).agg(
+        *percentiles(DELAY, DELAY_PERCENTILES, counted), n.alias("n")
+    )

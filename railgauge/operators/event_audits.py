@@ -7,34 +7,34 @@ from pyspark.sql import functions as F
 
 from railgauge.functions import bitsets
 from railgauge.functions.arithmetic import percent
-from railgauge.functions.clock import representable, scheduled_epoch
+from railgauge.functions.clock import representable
 from railgauge.functions.lines import lacks_branch
 from railgauge.operators import delays
 from railgauge.operators.delays import DELAY
+from railgauge.operators.instants import with_scheduled_epoch
 from railgauge.operators.joins import broadcast_if_small
-from railgauge.operators.percentiles import histogram, percentiles, pool
+from railgauge.operators.percentiles import histogram, percentiles
 from railgauge.operators.schedule import (
     SERVICE,
     TRIP,
     Schedule,
-    resolve_line,
+    packed_roster,
+    running_trips,
     service_calls,
     service_days,
 )
-from railgauge.scratch import checkpoint, stage
+from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 
 KEPT = "kept"
 
 
 def rejected_events(
-    events: DataFrame, trips: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
+    events: DataFrame, roster: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The events that the delay figures leave out, each with the first reason as ``outcome``."""
-    in_repeated_hour = (
-        representable(F.col("scheduled_arrival_time")) & delays.due_epoch(settings).isNull()
-    )
-    plausible = delays.is_plausible(delays.arrival_delay(settings), settings)
+    in_repeated_hour = representable(F.col("scheduled_arrival_time")) & F.isnull("scheduled_epoch")
+    plausible = delays.is_plausible(F.col(DELAY), settings)
     reason = (
         F.when(~delays.is_complete(), "missing_time")
         .when(~F.col("rostered"), "unrostered")
@@ -44,7 +44,7 @@ def rejected_events(
         .when(F.isnull("route_id") | F.isnull("direction_id"), "missing_key")
     )
     return (
-        delays.flag_rostered(events, trips, calendar, settings)
+        delays.flag_rostered(delays.with_arrival_delay(events, settings), roster)
         .select(*events.columns, reason.alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )
@@ -61,37 +61,24 @@ def outcome_counts(events: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def added_trip_impact(
-    events: DataFrame, trips: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
+    events: DataFrame, roster: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each line's daily median delay with and without the trips that were not on the roster."""
     keys = ["service_date", "line"]
     rostered = F.col("rostered")
-    arrivals = delays.flag_rostered(
-        delays.measured_arrivals(events, settings), trips, calendar, settings
-    ).withColumn("added_trip", F.when(~rostered, F.col("trip_id")))
-    counts = stage(histogram(arrivals, [*keys, "rostered", "added_trip"], DELAY), "arrivals")
-
-    added = (
-        counts.where(~rostered)
+    arrivals = delays.flag_rostered(delays.measured_arrivals(events, settings), roster)
+    arrivals = arrivals.withColumn("added_trip", F.when(~rostered, F.col("trip_id")))
+    return (
+        histogram(arrivals, [*keys, "rostered", "added_trip"], DELAY)
         .groupBy(keys)
         .agg(
-            F.sum("n").alias("n_unrostered"),
+            F.sum(F.when(rostered, F.col("n")).otherwise(0)).alias("n_rostered"),
+            F.sum(F.when(~rostered, F.col("n"))).alias("n_unrostered"),
             F.count_distinct("added_trip").alias("unrostered_trips"),
+            *percentiles(F.when(rostered, F.col(DELAY)), {"p50_rostered_sec": 50}, counted=True),
+            *percentiles(DELAY, {"p50_all_sec": 50}, counted=True),
         )
-    )
-    scheduled_only = percentiles(counts.where(rostered), keys, DELAY, {"p50_rostered_sec": 50})
-    together = percentiles(pool(counts, keys, DELAY), keys, DELAY, {"p50_all_sec": 50})
-    return (
-        added.join(scheduled_only, keys, "left")
-        .join(together.drop("n"), keys)
-        .select(
-            *keys,
-            F.zeroifnull("n").alias("n_rostered"),
-            "n_unrostered",
-            "unrostered_trips",
-            "p50_rostered_sec",
-            "p50_all_sec",
-        )
+        .where(F.col("n_unrostered") > 0)
     )
 
 
@@ -100,21 +87,20 @@ def match_unrostered_events(
 ) -> DataFrame:
     """Match each arrival of an unrostered trip to the nearest scheduled call at its platform.
 
-    Arrivals and calls are merged into one row per platform, day and second. Each second then
-    looks at just the call before it and the call after it.
+    Arrivals and calls are each reduced to the distinct seconds of a platform's day. An arrival
+    then looks at just the call before it and the call after it, however many are in reach.
     """
     platform_day = ["service_date", "route_id", "direction_id", "stop_id"]
     moment = [*platform_day, "stop_timestamp"]
     columns = ["service_date", "trip_id", *moment[1:]]
-    located = events.select(columns).dropna()
+    roster = packed_roster(schedule.trips, schedule.calendar, settings)
     arrivals = checkpoint(
-        delays.flag_rostered(located, schedule.trips, schedule.calendar, settings)
+        delays.flag_rostered(events.select(columns).dropna(), roster)
         .where(~F.col("rostered"))
         .select(columns)
         .distinct()
     )
 
-    due = scheduled_epoch(F.col("service_date"), F.col("arrival_time"), settings.time_zone)
     visited = broadcast_if_small(arrivals.select(platform_day).distinct())
     calls = (
         service_calls(schedule, settings)
@@ -122,19 +108,19 @@ def match_unrostered_events(
         .agg(F.min("trip_id").alias("calling"))
         .join(service_days(schedule.calendar), SERVICE)
         .join(visited, platform_day, "left_semi")
-        .select(*platform_day, due.alias("stop_timestamp"), "calling")
-        .dropna()
     )
     seconds = (
-        calls.unionByName(arrivals.select(moment), allowMissingColumns=True)
-        .groupBy(moment)
-        .agg(F.min("calling").alias("calling"))
+        with_scheduled_epoch(calls, "arrival_time", settings.time_zone)
+        .select(*platform_day, F.col("scheduled_epoch").alias("stop_timestamp"), "calling")
+        .unionByName(arrivals.select(moment).distinct(), allowMissingColumns=True)
     )
 
     def candidate(order: Column) -> Column:
+        """The last call met in this order. Within a second, the lowest trip id is met last."""
         call = F.struct(F.col("stop_timestamp").alias("due"), "calling")
-        up_to_here = Window.partitionBy(platform_day).orderBy(order)
-        return F.last(F.when(F.col("calling").isNotNull(), call), True).over(up_to_here)
+        so_far = Window.partitionBy(platform_day).orderBy(order, F.desc_nulls_last("calling"))
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(F.when(F.isnotnull("calling"), call), ignorenulls=True).over(so_far)
 
     def if_close(side: str) -> Column:
         offset = F.try_subtract("stop_timestamp", F.col(side)["due"])
@@ -142,12 +128,15 @@ def match_unrostered_events(
         return F.when(delays.is_plausible(offset, settings), match)
 
     nearest = F.least(if_close("before"), if_close("after"))
-    matches = seconds.withColumns(
-        {"before": candidate(F.asc("stop_timestamp")), "after": candidate(F.desc("stop_timestamp"))}
-    ).select(
-        *moment,
-        nearest["call"]["calling"].alias("matched_trip_id"),
-        nearest["offset"].alias("offset_sec"),
+    matches = (
+        seconds.withColumn("before", candidate(F.asc("stop_timestamp")))
+        .withColumn("after", candidate(F.desc("stop_timestamp")))
+        .where(F.isnull("calling"))
+        .select(
+            *moment,
+            nearest["call"]["calling"].alias("matched_trip_id"),
+            nearest["offset"].alias("offset_sec"),
+        )
     )
     return arrivals.join(matches, moment).select(*columns, "matched_trip_id", "offset_sec")
 
@@ -174,7 +163,7 @@ def service_delivery_rate(
     scheduled = (
         schedule.stop_times.groupBy(*TRIP, block)
         .agg(stops.alias("planned"))
-        .join(resolve_line(schedule.trips, settings).distinct(), TRIP)
+        .join(running_trips(schedule, settings), TRIP)
         .join(days, SERVICE)
         .groupBy(*trip_block, "line")
         .agg(F.bit_or("planned").alias("planned"))

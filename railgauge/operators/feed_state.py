@@ -14,7 +14,7 @@ from railgauge.functions.arithmetic import floor_div
 from railgauge.functions.clock import wall_second_at
 from railgauge.operators.alerts import with_period
 from railgauge.operators.delays import DELAY
-from railgauge.operators.periods import covered_seconds
+from railgauge.operators.periods import flag_covered
 from railgauge.operators.punctuality import is_late
 from railgauge.settings import DEFAULTS, Settings
 
@@ -156,10 +156,9 @@ def stop_closures(snapshots: DataFrame) -> DataFrame:
 
 def closed_stop_arrivals(seen: DataFrame, closures: DataFrame) -> DataFrame:
     """Per date, route and stop, the trains that were seen there while it was said to be closed."""
-    at_risk = seen.join(closures.select(_ROUTE_STOP).distinct(), _ROUTE_STOP, "left_semi")
-    closed = covered_seconds(at_risk, closures, _ROUTE_STOP)
     return (
-        seen.join(closed, [*_ROUTE_STOP, "wall_second"], "left_semi")
+        flag_covered(seen, closures, _ROUTE_STOP)
+        .where("covered")
         .groupBy("service_date", *_ROUTE_STOP)
         .agg(
             F.count_distinct("trip_id").alias("n_trips"),

@@ -13,6 +13,7 @@ from railgauge.scratch import checkpoint, stage
 from railgauge.settings import DEFAULTS, Settings
 
 _VERSION_STOP = ["static_version_key", "stop_id"]
+_LEGS_PER_CHECKPOINT = 4
 
 
 def daily_network_islands(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,20 +77,19 @@ def fastest_legs(stop_times: DataFrame) -> DataFrame:
 
 def _ride_one_more_leg(best: DataFrame, legs: DataFrame) -> DataFrame:
     """Extend the rides that just improved. On a tie the ride already known stays."""
-    extended = (
-        best.where("improved")
-        .join(legs, _VERSION_STOP)
-        .select(
-            "static_version_key",
-            F.col("next_stop_id").alias("stop_id"),
+    offers = F.array(
+        F.struct("stop_id", "ride_sec", "legs", F.lit(False).alias("improved")),
+        F.struct(
+            F.when(F.col("improved"), F.col("next_stop_id")).alias("stop_id"),
             (F.col("ride_sec") + F.col("leg_sec")).alias("ride_sec"),
             (F.col("legs") + 1).alias("legs"),
             "improved",
-        )
+        ),
     )
     return (
-        best.withColumn("improved", F.lit(False))
-        .unionByName(extended)
+        best.join(legs, _VERSION_STOP, "left")
+        .select("static_version_key", F.inline(offers))
+        .where(F.col("stop_id").isNotNull())
         .groupBy(_VERSION_STOP)
         .agg(F.min(F.struct("ride_sec", "legs", "improved")).alias("ride"))
         .select(*_VERSION_STOP, "ride.*")
@@ -110,7 +110,9 @@ def shortest_ride_times(stop_times: DataFrame, origin: str | None) -> DataFrame:
         .withColumns({"ride_sec": F.lit(0).cast("long"), "legs": F.lit(0), "improved": F.lit(True)})
     )
     while not best.where("improved").isEmpty():
-        best = checkpoint(_ride_one_more_leg(best, legs))
+        for _ in range(_LEGS_PER_CHECKPOINT):
+            best = _ride_one_more_leg(best, legs)
+        best = checkpoint(best)
     return best.drop("improved")
 
 
@@ -163,11 +165,10 @@ def earliest_arrivals(
     """
     days = checkpoint(_timetable_days(schedule.calendar))
     timetables = days.where(F.col("service_date") == F.col("timetable"))
-    from_departure = schedule.stop_times.where(F.col("arrival_time") >= departure_sec).distinct()
     calls = stage(
-        service_calls(Schedule(schedule.trips, schedule.calendar, from_departure), settings).select(
-            "trip_id", *SERVICE, "stop_sequence", "stop_id", "arrival_time"
-        ),
+        service_calls(schedule.without_repeated_calls(), settings)
+        .where(F.col("arrival_time") >= departure_sec)
+        .drop("line", "direction_id"),
         "calls",
     )
     best = timetables.select(

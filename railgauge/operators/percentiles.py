@@ -1,51 +1,38 @@
-"""Exact percentiles of whole numbers, from counts per value.
+"""Exact percentiles of whole seconds.
 
-Rows are counted per group and value before anything is shuffled. A group of any size then
-has no more rows than distinct values: 7201 at most for delays within an hour either way.
+Spark's ``percentile`` does not keep a group's rows. It keeps a count per distinct value, and
+merges those counts before the shuffle. Delays are whole seconds within an hour either way, so
+a group of any size comes to 7201 counts at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DELAY_PERCENTILES = {"delay_p50_sec": 50, "delay_p90_sec": 90}
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The number of rows, ``n``, per group and value."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
-
+    """The number of rows, ``n``, per group and value.
 
-def pool(histograms: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add up histograms into those of coarser groups."""
-    return histograms.groupBy(*keys, value).agg(F.sum("n").alias("n"))
+    Histograms can be stored and added up, and for large groups they are the faster way in.
+    """
+    return rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
 
 
 def percentiles(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """The named percentiles and the size ``n`` of each group in a histogram.
+    value: Column | str, percents: Mapping[str, int], counted: bool = False
+) -> list[Column]:
+    """Aggregates for the named percentiles, over plain rows or a ``counted`` histogram.
 
     Percentile p lies at zero-based position ``p / 100 * (n - 1)`` of the sorted values,
-    interpolated linearly. Positions are kept in hundredths, so that all of it is integer work.
+    interpolated linearly. That is a whole number of hundredths, to which float noise is rounded.
     """
-    in_order = Window.partitionBy(*keys).orderBy(value)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns(
-        {"_reached": F.sum("n").over(so_far) * 100, "_last": F.sum("n").over(whole_group) - 1}
-    )
-
-    def interpolated(percent: int) -> Column:
-        position = F.col("_last") * percent
-        below = F.min(F.when(F.col("_reached") > position, F.col(value)))
-        above = F.min(F.when(F.col("_reached") > position + 99, F.col(value)))
-        return (below * 100.0 + (above - below) * (F.max(position) % 100).cast("double")) / 100
-
-    return ranked.groupBy(*keys).agg(
-        *[interpolated(percent).alias(name) for name, percent in percents.items()],
-        F.sum("n").alias("n"),
-    )
+    shares = [percent / 100 for percent in percents.values()]
+    found = F.percentile(value, shares, F.col("n") if counted else 1)
+    return [
+        (F.rint(found[index] * 100) / 100 + 0.0).alias(name) for index, name in enumerate(percents)
+    ]

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.arithmetic import floor_div
 from railgauge.functions.clock import DAY, first_wall_second
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.scans import max_before, scan
 from railgauge.scratch import checkpoint
 
@@ -49,26 +50,48 @@ def stretches(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def covered_seconds(points: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` and ``wall_second`` of the points that lie in a period of their group.
+def _daily_cover(periods: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The periods as disjoint spans of wall-clock seconds, filed under each of the given days.
 
-    The work is linear in points plus periods, however long the periods or deep their overlap.
+    Only days that were asked for get a row for a period that began earlier, so one that runs for
+    decades costs no more than any other.
     """
-    probes = points.select(*keys, "wall_second", F.lit(True).alias("probed"))
+    second, reach = F.col("since"), F.col("reach")
     openings = periods.select(
         *keys,
-        first_wall_second(F.col("start")).alias("wall_second"),
+        first_wall_second(F.col("start")).alias("since"),
         first_wall_second(F.col("end")).alias("until"),
     )
     marks = checkpoint(
-        probes.unionByName(openings, allowMissingColumns=True)
-        .dropna(subset=[*keys, "wall_second"])
-        .groupBy(*keys, "wall_second")
-        .agg(F.max("until").alias("until"), F.max("probed").alias("probed"))
-    )
-    by_day = floor_div(F.col("wall_second"), DAY)
+        days.select(*keys, (F.col("day") * DAY).alias("since"))
+        .unionByName(openings, allowMissingColumns=True)
+        .groupBy(*keys, "since")
+        .agg(F.max("until").alias("until"))
+    ).withColumn("day", floor_div(second, DAY))
+    in_day = Window.partitionBy(*keys, "day").orderBy(second)
     return (
-        scan(marks, keys, "wall_second", by_day, reach=max_before(F.col("until")))
-        .where(F.col("probed") & (F.greatest("reach", "until") > F.col("wall_second")))
-        .select(*keys, "wall_second")
+        scan(marks, keys, "since", F.col("day"), reach=max_before(F.col("until")))
+        .withColumn("until", F.greatest("until", reach))
+        .where(F.col("until") > second)
+        .withColumn("span", F.count_if(reach < second).over(in_day))
+        .groupBy(*keys, "day", "span")
+        .agg(F.min(second).alias("since"), F.max("until").alias("until"))
+        .drop("span")
+    )
+
+
+def flag_covered(points: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``covered``: whether a point's ``wall_second`` lies in some period of its group.
+
+    Periods are merged first, so a point meets only the few spans of its own day and matches one
+    at most, however deeply they overlapped.
+    """
+    second = F.col("wall_second")
+    day = floor_div(second, DAY)
+    cover = _daily_cover(periods, points.select(*keys, day.alias("day")).distinct(), keys)
+    cover = broadcast_if_small(cover.withColumnsRenamed({key: f"_{key}" for key in keys}))
+    matches = [F.col(key) == F.col(f"_{key}") for key in keys]
+    matches += [day == F.col("day"), second >= F.col("since"), second < F.col("until")]
+    return points.join(cover, matches, "left").select(
+        *points.columns, F.isnotnull("since").alias("covered")
     )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from railgauge.functions.arithmetic import percent, tenths
 from railgauge.functions.dates import month_start
 from railgauge.functions.lines import is_reported_line
-from railgauge.operators.delays import DELAY, hourly_histogram, hourly_percentiles
+from railgauge.operators.delays import DELAY, hourly_delay_summary
 from railgauge.operators.history import weighted, weighted_delay_blend
 from railgauge.operators.joins import broadcast_if_small
-from railgauge.operators.percentiles import DELAY_PERCENTILES, histogram, percentiles, pool
+from railgauge.operators.percentiles import DELAY_PERCENTILES, histogram, percentiles
 from railgauge.operators.scans import scan, sum_before
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
@@ -57,16 +57,19 @@ def punctuality_rollup(delays: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def _pooled_delays(
-    delays: DataFrame, keys: Sequence[str], counted: str, settings: Settings
+    delays: DataFrame, keys: Sequence[str], across: str, settings: Settings
 ) -> DataFrame:
-    """Per group: ``n``, pooled percentiles, ``late_pct``, and ``counted``'s ``distinct`` values."""
-    counts = histogram(delays, [*keys, counted], DELAY)
+    """Per group: ``n``, percentiles, ``late_pct`` and the ``distinct`` values pooled ``across``."""
     late = F.sum(F.when(is_late(settings), F.col("n")).otherwise(0))
-    shares = counts.groupBy(*keys).agg(
-        F.count_distinct(counted).alias("distinct"), percent(late, F.sum("n")).alias("late_pct")
-    )
-    return percentiles(pool(counts, keys, DELAY), keys, DELAY, DELAY_PERCENTILES).join(
-        shares, list(keys)
+    return (
+        histogram(delays, [*keys, across], DELAY)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("n"),
+            *percentiles(DELAY, DELAY_PERCENTILES, counted=True),
+            percent(late, F.sum("n")).alias("late_pct"),
+            F.count_distinct(across).alias("distinct"),
+        )
     )
 
 
@@ -106,14 +109,16 @@ def blend_error_audit(delays: DataFrame, settings: Settings = DEFAULTS) -> DataF
     """How far the published blend of hourly percentiles is from the true pooled percentiles."""
     keys = ["line", "month"]
     month = month_start("service_date")
-    counts = hourly_histogram(delays.where(is_reported_line(settings)))
-    pooled = percentiles(
-        pool(counts.withColumn("month", month), keys, DELAY),
-        keys,
-        DELAY,
-        {"pooled_p50_sec": 50, "pooled_p90_sec": 90},
+    reported = delays.where(is_reported_line(settings))
+    pooled = (
+        histogram(reported.withColumn("month", month), keys, DELAY)
+        .groupBy(keys)
+        .agg(
+            F.sum("n").alias("n"),
+            *percentiles(DELAY, {"pooled_p50_sec": 50, "pooled_p90_sec": 90}, counted=True),
+        )
     )
-    hourly = weighted(hourly_percentiles(counts)).withColumn("month", month)
+    hourly = weighted(hourly_delay_summary(reported)).withColumn("month", month)
     blended = weighted_delay_blend(hourly, keys).select(
         *keys,
         F.col("delay_p50_sec").alias("blended_p50_sec"),
@@ -124,8 +129,4 @@ def blend_error_audit(delays: DataFrame, settings: Settings = DEFAULTS) -> DataF
         blend, truth = F.col(f"blended_{percentile}_sec"), F.col(f"pooled_{percentile}_sec")
         return ((tenths(blend) - tenths(truth)) / 10).alias(f"{percentile}_error_sec")
 
-    return (
-        pooled.select(*keys, "n", "pooled_p50_sec", "pooled_p90_sec")
-        .join(blended, keys)
-        .select("*", error("p50"), error("p90"))
-    )
+    return pooled.join(blended, keys).select("*", error("p50"), error("p90"))

@@ -6,15 +6,16 @@ or the distinct seconds of one day, however many rows the feed has for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railgauge.functions import bitsets
 from railgauge.functions.dates import month_start, week_start
 from railgauge.functions.lines import is_reported_line
 from railgauge.operators.delays import DELAY
 from railgauge.operators.history import DelayHistory
 from railgauge.operators.overview import trip_time_estimates
-from railgauge.operators.percentiles import histogram, percentiles, pool
+from railgauge.operators.percentiles import histogram, percentiles
 from railgauge.operators.schedule import TRIP, Schedule, scheduled_roster
 from railgauge.operators.status import with_day_effect
 from railgauge.settings import DEFAULTS, Settings
@@ -22,31 +23,44 @@ from railgauge.settings import DEFAULTS, Settings
 RUN = ["service_date", "trip_id", "line", "direction_id"]
 
 
-def observed_trip_times(delays: DataFrame) -> DataFrame:
+def observed_trip_times(delays: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each run took between its first and last observed stop, and how late it was there.
 
-    Of several reports for one stop, the latest counts.
+    Of several reports for one stop the latest counts, and of those the most delayed. That order
+    is packed into one number and the stops into bit sets, so that a run's reports merge in a
+    hash aggregate before the shuffle.
     """
-    report = F.struct("stop_timestamp", DELAY)
-    ends = (
-        delays.where(F.col("stop_sequence").isNotNull())
-        .groupBy(*RUN, "stop_sequence")
-        .agg(F.max(report).alias("report"))
-        .select(*RUN, "stop_sequence", "report.*")
+    sequence = F.col("stop_sequence")
+    recency = F.col("stop_timestamp") * (2 * settings.max_delay_sec + 1) + F.col(DELAY)
+    place_in_block = F.shiftleft(sequence.bitwiseAND(63).cast("long"), 56)
+
+    def report(end: str, order: Column) -> list[Column]:
+        return [
+            F.max_by("stop_timestamp", order).alias(f"{end}_time"),
+            F.max_by(DELAY, order).alias(f"{end}_delay"),
+        ]
+
+    return (
+        delays.where(sequence.isNotNull())
+        .groupBy(*RUN, bitsets.block(sequence).alias("block"))
+        .agg(
+            F.bit_count(F.bit_or(bitsets.bit(sequence))).alias("stops"),
+            F.min(sequence).alias("lowest"),
+            F.max(sequence).alias("highest"),
+            *report("start", recency - place_in_block),
+            *report("end", recency + place_in_block),
+        )
         .groupBy(RUN)
         .agg(
-            F.count("*").alias("stops_seen"),
-            F.min("stop_sequence").alias("first_sequence"),
-            F.max("stop_sequence").alias("last_sequence"),
-            F.min_by(DELAY, "stop_sequence").alias("start_delay_sec"),
-            F.max_by(DELAY, "stop_sequence").alias("end_delay_sec"),
-            (
-                F.max_by("stop_timestamp", "stop_sequence")
-                - F.min_by("stop_timestamp", "stop_sequence")
-            ).alias("observed_sec"),
+            F.sum("stops").alias("stops_seen"),
+            F.min("lowest").alias("first_sequence"),
+            F.max("highest").alias("last_sequence"),
+            F.min_by("start_delay", "block").alias("start_delay_sec"),
+            F.max_by("end_delay", "block").alias("end_delay_sec"),
+            (F.max_by("end_time", "block") - F.min_by("start_time", "block")).alias("observed_sec"),
         )
+        .where(F.col("stops_seen") > 1)
     )
-    return ends.where(F.col("stops_seen") > 1)
 
 
 def worst_trips(
@@ -95,10 +109,12 @@ def trip_time_estimate_check(
         planned, ["service_date", "trip_id", *termini], "left_semi"
     )
     wanted = {"observed_p50_sec": 50, "observed_p90_sec": 90}
-    counts = histogram(complete, ["line"], "observed_sec")
+    observed = complete.groupBy("line").agg(
+        F.count("*").alias("n"), *percentiles("observed_sec", wanted)
+    )
     return (
         trip_time_estimates(history, schedule)
-        .join(percentiles(counts, ["line"], "observed_sec", wanted), "line", "left")
+        .join(observed, "line", "left")
         .select(
             "line",
             "typical_trip_sec",
@@ -133,14 +149,13 @@ def segment_slow_zones(delays: DataFrame) -> DataFrame:
     segment_week = [*segment, "week"]
     steps = passages(delays).withColumn("week", week_start("service_date"))
     gains = histogram(steps, segment_week, "gain_sec")
-    weekly = percentiles(gains, segment_week, "gain_sec", {"median_gain_sec": 50})
-    usual = percentiles(pool(gains, segment, "gain_sec"), segment, "gain_sec", {"usual": 50})
-    return weekly.join(usual.drop("n"), segment).select(
-        *segment_week,
-        F.col("n").alias("passages"),
-        "median_gain_sec",
-        (F.col("median_gain_sec") - F.col("usual")).alias("excess_sec"),
+    weekly = gains.groupBy(segment_week).agg(
+        F.sum("n").alias("passages"),
+        *percentiles("gain_sec", {"median_gain_sec": 50}, counted=True),
     )
+    usual = gains.groupBy(segment).agg(*percentiles("gain_sec", {"usual": 50}, counted=True))
+    excess = F.col("median_gain_sec") - F.col("usual")
+    return weekly.join(usual, segment).withColumn("excess_sec", excess).drop("usual")
 
 
 def headway_regularity(delays: DataFrame) -> DataFrame:

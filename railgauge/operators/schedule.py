@@ -7,16 +7,17 @@ the result allows it, rows are reduced per trip or per service first and given d
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions import bitsets
-from railgauge.functions.clock import scheduled_epoch
 from railgauge.functions.dates import date_from_number, on_dates
 from railgauge.functions.lines import lacks_branch, line_id
+from railgauge.operators.instants import with_scheduled_epoch
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.percentiles import histogram, percentiles
 from railgauge.settings import DEFAULTS, DateRange, Settings
 
@@ -47,6 +48,9 @@ class Schedule:
         in_force = F.col("static_version_key").isin(versions)
         return Schedule(self.trips.where(in_force), calendar, self.stop_times.where(in_force))
 
+    def without_repeated_calls(self) -> Schedule:
+        return replace(self, stop_times=self.stop_times.distinct())
+
 
 def resolve_line(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give trips or stop events their ``line``, and drop the placeholders that have none."""
@@ -79,13 +83,14 @@ def packed_roster(
 ) -> DataFrame:
     """The dates on which each trip id runs, as a bit set: ``trip_id, day_block, run_days``.
 
-    It answers the same question as ``scheduled_roster`` at about the size of ``trips``.
+    It answers the same question as ``scheduled_roster`` at about the size of ``trips``, and is
+    computed once, ready to be joined with any number of event frames.
     """
     day = F.unix_date(date_from_number(F.col("service_date")))
     services = calendar.groupBy(*SERVICE, bitsets.block(day).alias("day_block")).agg(
         F.bit_or(bitsets.bit(day)).alias("run_days")
     )
-    return (
+    return broadcast_if_small(
         resolve_line(trips, settings)
         .join(services, SERVICE)
         .groupBy("trip_id", "day_block")
@@ -93,35 +98,35 @@ def packed_roster(
     )
 
 
-def dates_with_trips(trips: DataFrame, calendar: DataFrame) -> DataFrame:
+def dates_with_trips(schedule: Schedule) -> DataFrame:
     """The dates on which the calendar names a service that has any trip, placeholders included."""
     return (
-        service_days(calendar)
-        .join(trips.select(SERVICE).distinct(), SERVICE, "left_semi")
+        service_days(schedule.calendar)
+        .join(schedule.trips.select(SERVICE).distinct(), SERVICE, "left_semi")
         .select("service_date")
         .distinct()
     )
 
 
-def service_calls(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stop times of trips that ever run, with their line and service but no date yet.
-
-    Repeated stop times are still in it.
-    """
-    running = (
+def running_trips(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
+    """The trips that run on any date, once each and with their line, to join stop times with."""
+    return broadcast_if_small(
         resolve_line(schedule.trips, settings)
         .join(schedule.calendar.select(SERVICE), SERVICE, "left_semi")
+        .select("trip_id", *SERVICE, "line", "direction_id")
         .distinct()
     )
-    return schedule.stop_times.join(running, TRIP)
+
+
+def service_calls(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stop times of running trips, repeats and all, with their service but no date yet."""
+    return schedule.stop_times.join(running_trips(schedule, settings), TRIP)
 
 
 def dated_timetable(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
     """Every scheduled call on every date, with the instant at which it is due."""
-    once_each = Schedule(schedule.trips, schedule.calendar, schedule.stop_times.distinct())
-    due = scheduled_epoch(F.col("service_date"), F.col("arrival_time"), settings.time_zone)
-    return (
-        service_calls(once_each, settings)
+    calls = (
+        service_calls(schedule.without_repeated_calls(), settings)
         .join(service_days(schedule.calendar), SERVICE)
         .select(
             "service_date",
@@ -132,9 +137,9 @@ def dated_timetable(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFr
             "direction_id",
             "stop_id",
             "arrival_time",
-            due.alias("scheduled_epoch"),
         )
     )
+    return with_scheduled_epoch(calls, "arrival_time", settings.time_zone)
 
 
 def schedule_footprint(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
@@ -158,9 +163,7 @@ def scheduled_trip_spans(schedule: Schedule, settings: Settings = DEFAULTS) -> D
         F.min("arrival_time").alias("first_arrival"), F.max("arrival_time").alias("last_arrival")
     )
     return (
-        resolve_line(schedule.trips, settings)
-        .distinct()
-        .join(extents, TRIP)
+        extents.join(running_trips(schedule, settings), TRIP)
         .join(service_days(schedule.calendar), SERVICE)
         .groupBy("line", "service_date", "trip_id")
         .agg(
@@ -181,7 +184,9 @@ def scheduled_duration(schedule: Schedule, as_of: date, settings: Settings = DEF
     spans = scheduled_trip_spans(schedule.on(sampled.dates()), settings).dropna(subset="span_sec")
     line_day = ["line", "service_date"]
     return (
-        percentiles(histogram(spans, line_day, "span_sec"), line_day, "span_sec", {"median": 50})
+        histogram(spans, line_day, "span_sec")
+        .groupBy(line_day)
+        .agg(*percentiles("span_sec", {"median": 50}, counted=True))
         .groupBy("line")
         .agg(F.max("median").alias("scheduled_duration_sec"), F.count("*").alias("days_sampled"))
     )

@@ -10,22 +10,21 @@ from railgauge.operators.delays import hourly_delay_summary
 from railgauge.operators.history import DelayHistory
 from railgauge.operators.schedule import schedule_footprint
 from railgauge.operators.status import with_day_effect
-from railgauge.plans.inputs import alerts_in, delays_in
+from railgauge.plans.inputs import alerts_in, delays_in, roster_in
 from railgauge.scratch import new_folder
 from railgauge.sources.feeds import Feeds
 
 
 def event_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw stop event accounted for: kept for the delay figures, or rejected and why."""
-    feeds = Feeds(spark, folder)
-    quarantine = new_folder(spark, "quarantine")
-    return quarantine_events(feeds.stop_events, feeds.trips, feeds.calendar, quarantine)
+    events = Feeds(spark, folder).stop_events
+    return quarantine_events(events, roster_in(spark, folder), new_folder(spark, "quarantine"))
 
 
 def added_trip_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much trips outside the schedule would distort each line's daily median delay."""
-    feeds = Feeds(spark, folder)
-    return event_audits.added_trip_impact(feeds.stop_events, feeds.trips, feeds.calendar)
+    events = Feeds(spark, folder).stop_events
+    return event_audits.added_trip_impact(events, roster_in(spark, folder))
 
 
 def unrostered_event_matching(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from railgauge.operators.alerts import alert_occurrences
 from railgauge.operators.delays import event_delays, hourly_delay_summary
 from railgauge.operators.history import DelayHistory
 from railgauge.operators.reconcile import with_stored_counts
+from railgauge.operators.schedule import packed_roster
 from railgauge.scratch import new_folder
 from railgauge.sources.events import EventTable
 from railgauge.sources.feeds import Feeds
@@ -16,9 +17,13 @@ from railgauge.sources.ledger import read_index, write_ledger
 from railgauge.sources.store import Store
 
 
-def delays_in(spark: SparkSession, folder: str) -> DataFrame:
+def roster_in(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
-    return event_delays(feeds.stop_events, feeds.trips, feeds.calendar)
+    return packed_roster(feeds.trips, feeds.calendar)
+
+
+def delays_in(spark: SparkSession, folder: str) -> DataFrame:
+    return event_delays(Feeds(spark, folder).stop_events, roster_in(spark, folder))
 
 
 def hourly_in(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ from railgauge.functions.arithmetic import floor_div
 from railgauge.functions.clock import DAY
 from railgauge.functions.dates import on_dates, week_start
 from railgauge.operators import feed_state
-from railgauge.operators.delays import DELAY, HOURLY_GROUP, hourly_histogram, hourly_percentiles
-from railgauge.operators.percentiles import pool
+from railgauge.operators.delays import DELAY, HOURLY_GROUP, hourly_delay_summary
+from railgauge.operators.percentiles import histogram
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 from railgauge.sources import schemas
@@ -39,10 +39,10 @@ class HourlyDelays(IncrementalTable):
         return week_start("service_date")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return hourly_histogram(batch)
+        return histogram(batch, HOURLY_GROUP, DELAY)
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return hourly_percentiles(pool(partials, HOURLY_GROUP, DELAY))
+        return hourly_delay_summary(partials, counted=True)
 
 
 class TripProgress(IncrementalTable):

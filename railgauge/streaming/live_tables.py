@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.operators.delays import event_delays
+from railgauge.operators.schedule import packed_roster
 from railgauge.settings import DEFAULTS, STATUS_PERIOD, DateRange, Settings
 from railgauge.sources.feeds import Feeds
 from railgauge.streaming.alerts import AlertTable, DailyStatus
@@ -77,7 +78,8 @@ class LiveTables:
         return event_stream(self.feeds.spark, f"{self.inbox}/stop_events")
 
     def _delays(self) -> DataFrame:
-        return event_delays(self._events(), self.feeds.trips, self.feeds.calendar, self.settings)
+        roster = packed_roster(self.feeds.trips, self.feeds.calendar, self.settings)
+        return event_delays(self._events(), roster, self.settings)
 
     def _snapshots(self) -> DataFrame:
         folder = f"{self.inbox}/alert_snapshots"
