@@ -85,7 +85,9 @@ def cluster_days(profiles: DataFrame, k: int = 4) -> DataFrame:
     profiles, count = in_fixed_order(profiles, "line", "service_date")
     if not count:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.select(array_to_vector(F.array(*_PROFILE)).alias("features"))
-    fitted = KMeans(k=k, seed=SEED, maxIter=200, tol=1e-9).fit(points).clusterCenters()
-    centres = _settle(profiles, [tuple(centre.tolist()) for centre in fitted], k)
-    return profiles.withColumn("cluster", _nearest(centres)["cluster"])
+    centres = [tuple(row) for row in profiles.select(_PROFILE).distinct().take(k + 1)]
+    if len(centres) > k:
+        points = profiles.select(array_to_vector(F.array(*_PROFILE)).alias("features"))
+        model = KMeans(k=k, seed=SEED, maxIter=200, tol=1e-9).fit(points)
+        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    return profiles.withColumn("cluster", _nearest(_settle(profiles, centres, k))["cluster"])

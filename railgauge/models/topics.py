@@ -40,17 +40,22 @@ def _themes(headers: DataFrame, vocabulary: list[str], max_topics: int) -> DataF
     wordings, count = in_fixed_order(
         headers.where(F.size("terms") > 0).select("terms").distinct(), "terms"
     )
-    if count < 2:
-        return wordings.withColumn("theme", F.lit(0))
+    one_theme = wordings.withColumn("theme", F.lit(0))
+    if not count:
+        return one_theme
     leading = F.array_repeat(F.slice("terms", 1, _LEADING_WORDS), _LEADING_WEIGHT - 1)
     stressed = wordings.withColumn("stressed", F.concat("terms", F.flatten(leading)))
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stressed", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=max(2, min(max_topics, round(count**0.5))), seed=SEED, predictionCol="theme"),
     ]
-    return Pipeline(stages=stages).fit(stressed).transform(stressed).select("terms", "theme")
+    points = Pipeline(stages=stages).fit(stressed).transform(stressed)
+    if len(points.select("features").distinct().take(2)) < 2:
+        return one_theme
+    k = max(2, min(max_topics, round(count**0.5)))
+    model = KMeans(k=k, seed=SEED, predictionCol="theme").fit(points)
+    return model.transform(points).select("terms", "theme")
 
 
 def _most_telling(headers: DataFrame, group: str, texts: Column, how_many: int) -> DataFrame:

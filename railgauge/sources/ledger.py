@@ -13,7 +13,15 @@ from railgauge.sources.files import Files
 from railgauge.sources.tables import empty_frame
 
 _DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    # Refuse a file whose header names other columns, instead of reading it by position.
+    "enforceSchema": "false",
+    # A bare empty field is null in any case. This keeps a quoted one from being null as well.
+    "nullValue": "\\N",
+}
 WRITE_OPTIONS = {
     **_DIALECT,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
