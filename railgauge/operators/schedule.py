@@ -33,20 +33,20 @@ class Schedule:
     calendar: DataFrame
     stop_times: DataFrame
 
-    def on(self, dates: Collection[date]) -> Schedule:
-        """The part that is in force on some dates.
+    def in_force(self) -> Schedule:
+        """The versions that the calendar names.
 
-        The few versions concerned become a literal filter, so the files and row groups of all
-        other versions are never read.
+        They are few and become a literal filter, so the files and row groups of all other
+        versions are never read.
         """
-        calendar = (
-            self.calendar.withColumn("_day", date_from_number(F.col("service_date")))
-            .where(on_dates("_day", dates))
-            .drop("_day")
-        )
-        versions = [row[0] for row in calendar.select("static_version_key").distinct().collect()]
-        in_force = F.col("static_version_key").isin(versions)
-        return Schedule(self.trips.where(in_force), calendar, self.stop_times.where(in_force))
+        named = self.calendar.select("static_version_key").distinct().collect()
+        wanted = F.col("static_version_key").isin([row[0] for row in named])
+        return Schedule(self.trips.where(wanted), self.calendar, self.stop_times.where(wanted))
+
+    def on(self, dates: Collection[date]) -> Schedule:
+        """The part that is in force on some dates."""
+        dated = self.calendar.withColumn("_day", date_from_number(F.col("service_date")))
+        return replace(self, calendar=dated.where(on_dates("_day", dates)).drop("_day")).in_force()
 
     def without_repeated_calls(self) -> Schedule:
         return replace(self, stop_times=self.stop_times.distinct())

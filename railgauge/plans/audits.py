@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.jobs.quarantine import quarantine_events
-from railgauge.operators import event_audits, punctuality, runs, schedule_audits
+from railgauge.operators import event_audits, feed_health, punctuality, runs, schedule_audits
 from railgauge.operators.delays import hourly_delay_summary
 from railgauge.operators.history import DelayHistory
 from railgauge.operators.schedule import schedule_footprint
@@ -39,6 +39,22 @@ def service_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
     return event_audits.service_delivery_rate(feeds.stop_events, feeds.schedule)
 
 
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours in which a route had trains due and the feed reported none."""
+    feeds = Feeds(spark, folder)
+    return feed_health.silent_hours(feeds.stop_events, feeds.schedule)
+
+
+def repeated_report_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many counted arrivals repeat or contradict another report, per line and day."""
+    return feed_health.repeated_reports(delays_in(spark, folder))
+
+
+def alert_snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw alert snapshot accounted for, those lost to a misspelt route included."""
+    return feed_health.snapshot_outcomes(Feeds(spark, folder).alert_snapshots)
+
+
 def schedule_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps between calendar, trips and stop times in each schedule version."""
     return schedule_audits.integrity_audit(Feeds(spark, folder).schedule)

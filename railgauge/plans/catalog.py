@@ -22,6 +22,7 @@ from railgauge.plans import (
     runs,
     schedule,
     status,
+    steps,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -41,6 +42,7 @@ TOPICS = (
     estimates,
     learned,
     live,
+    steps,
 )
 
 

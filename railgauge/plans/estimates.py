@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import sketches
-from railgauge.plans.inputs import delays_in
-from railgauge.scratch import stage
+from railgauge.plans.inputs import delays_in, new_store
 from railgauge.sources.feeds import Feeds
 
 
 def approx_window_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled delay percentiles for trailing windows, answered from stored daily sketches."""
-    stored = stage(sketches.daily_delay_sketches(delays_in(spark, folder)), "daily-sketches")
-    return sketches.window_percentiles(stored)
+    store = new_store(spark)
+    daily = sketches.daily_delay_sketches(delays_in(spark, folder))
+    store.delay_sketches.overwrite(store.by_date(daily))
+    return sketches.window_percentiles(store.delay_sketches.read())
 
 
 def approx_stop_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ SELECT e.* EXCLUDE (wall),
        coalesce(branch_route_id, route_id) AS line,
        coalesce(route_id = 'Red', false) AND branch_route_id IS NULL AS unbranched,
        is_repeated,
-       stop_timestamp - if(is_skipped, wall_hour * 3600, wall) - behind_utc AS delay,
+       if(is_skipped, wall_hour * 3600, wall) + behind_utc AS due,
+       stop_timestamp - due AS delay,
        EXISTS (
            FROM scheduled_roster AS r
            WHERE r.service_date = e.service_date AND r.trip_id = e.trip_id

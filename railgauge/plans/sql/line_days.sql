@@ -1,8 +1,4 @@
--- uses: reported_lines, claimed_days
+-- uses: date_spine, claimed_days
 -- The status of every reported line on every date of the history.
-WITH days AS (
-    SELECT *, unnest(generate_series(first_date, as_of, INTERVAL 1 DAY))::DATE AS date
-    FROM reported_lines
-)
-SELECT line, date, as_of, effect, reason
-FROM days LEFT JOIN claimed_days USING (route_id, date)
+SELECT line, date, max(date) OVER () AS as_of, effect, reason
+FROM date_spine LEFT JOIN claimed_days USING (route_id, date)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.errors import NoSharedFolderError
+from railgauge.sources.files import Files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,12 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="railgauge-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -40,11 +41,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but through a Parquet table.
+    """Like ``checkpoint``, but through a Parquet table that lasts as long as the application.
 
     That suits large frames: it is compact, and readers get column pruning and true sizes.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    with Files(spark).session_folder(shared_folder(spark), purpose) as path:
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -48,6 +48,16 @@ class Files:
             made_here = self._api.Path(folder)
             made_here.getFileSystem(self._conf).delete(made_here, True)
 
+    @contextmanager
+    def session_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """A new folder to fill in the ``with`` block, which lasts until the application ends."""
+        folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            made_here = self._api.Path(folder)
+            made_here.getFileSystem(self._conf).deleteOnExit(made_here)
+
     def _qualified(self, path: str):
         location = self._api.Path(path)
         return location.getFileSystem(self._conf).makeQualified(location)

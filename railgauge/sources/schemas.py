@@ -49,6 +49,8 @@ DELAY_SUMMARY = """
 
 FOOTPRINT = "service_date date, line string, route_id string, direction_id boolean, stop_id string"
 
+DELAY_SKETCHES = "line string, service_date date, n bigint, sketch binary"
+
 ALERTS = """
     id bigint, route_id string, direction_id int, effect string, cause string, header string,
     `start` timestamp_ntz, `end` timestamp_ntz, n_stops bigint

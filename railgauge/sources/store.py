@@ -29,6 +29,10 @@ class Store:
     def footprint(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/footprint", schemas.FOOTPRINT)
 
+    @property
+    def delay_sketches(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/delay_sketches", schemas.DELAY_SKETCHES)
+
     def by_date(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: all cores at work, and one file to a date.
 

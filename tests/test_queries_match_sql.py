@@ -11,6 +11,7 @@ from tests.comparison import assert_matches_sql
 # Queries whose statement goes by another name.
 STATEMENTS = {
     "alert_ingest": "alert_occurrences",
+    "scan_alert_snapshots": "tracked_snapshots",
     "stream_alert_occurrences": "alert_occurrences",
     "stream_closed_stop_arrivals": "closed_stop_arrivals",
     "stream_daily_status": "daily_status",
@@ -19,6 +20,7 @@ STATEMENTS = {
     "stream_late_spells": "late_spells",
     "stream_sliding_delay": "sliding_delay",
     "stream_trip_progress": "trip_progress",
+    "union_delay_history": "hourly_delay_summary",
 }
 
 # Queries with many right answers. The sketch and model tests hold them to their error bounds.
