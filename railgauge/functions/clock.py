@@ -41,10 +41,10 @@ def epoch_at(wall_second: Column, zone: str) -> Column:
     def instant(wall: Column) -> Column:
         return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), zone))
 
-    past_the_hour = F.pmod(wall_second, F.lit(HOUR))
     epoch = instant(wall_second)
+    gap_end = epoch - F.pmod(wall_second, F.lit(HOUR))
     next_hour_lasts = instant(wall_second + HOUR) - epoch
-    return F.when(next_hour_lasts == HOUR, epoch).when(next_hour_lasts < HOUR, epoch - past_the_hour)
+    return F.when(next_hour_lasts == HOUR, epoch).when(next_hour_lasts < HOUR, gap_end)
 
 
 def scheduled_hour(seconds: Column) -> Column:

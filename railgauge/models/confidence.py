@@ -24,7 +24,8 @@ def confidence_bands(trend: DataFrame, resamples: int = 4000) -> DataFrame:
     Days are resampled rather than arrivals, since the trains of one day are late together. Draws
     are hashes of line, resample and position, so a task that is retried repeats them exactly.
     """
-    day = F.struct("service_date", (tenths(F.col("delay_p50_sec")) * F.col("n")).alias("weight"), "n")
+    weight = tenths(F.col("delay_p50_sec")) * F.col("n")
+    day = F.struct("service_date", weight.alias("weight"), "n")
     lines = trend.groupBy("line").agg(
         F.count("*").alias("days"), F.sort_array(F.collect_list(day)).alias("observed")
     )
@@ -51,9 +52,10 @@ def confidence_bands(trend: DataFrame, resamples: int = 4000) -> DataFrame:
         "low_sec": F.col("means")[resamples // 40],
         "high_sec": F.col("means")[resamples - 1 - resamples // 40],
     }
+    enough = F.col("days") >= _MIN_DAYS
     return means.select(
         "line",
         "days",
         "mean_p50_sec",
-        *[F.when(F.col("days") >= _MIN_DAYS, value).alias(name) for name, value in estimates.items()],
+        *[F.when(enough, value).alias(name) for name, value in estimates.items()],
     )

@@ -46,10 +46,8 @@ def classify_effects(
     effects = sorted(row.effect for row in training.select("effect").distinct().collect())
     predicted = F.lit(None).cast("string")
     if effects:
-        stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True),
-            NaiveBayes(smoothing=0.1),
-        ]
+        hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
+        stages = [hashed.setBinary(True), NaiveBayes()]
         tokens = words(F.col("header"))
         label = F.array_position(F.lit(effects), F.col("effect")) - 1
         model = Pipeline(stages=stages).fit(training.withColumns({"words": tokens, "label": label}))

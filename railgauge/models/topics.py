@@ -32,7 +32,8 @@ def _phrases(vocabulary: list[str]) -> Column:
         return ordinary & F.array_contains("terms", phrase[0])
 
     runs = F.transform("words", lambda _, index: F.slice("words", index + 1, _PHRASE_WORDS))
-    return F.array_distinct(F.transform(F.filter(runs, readable), lambda run: F.concat_ws(" ", run)))
+    phrases = F.transform(F.filter(runs, readable), lambda run: F.concat_ws(" ", run))
+    return F.array_distinct(phrases)
 
 
 def _themes(headers: DataFrame, vocabulary: list[str], max_topics: int) -> DataFrame:

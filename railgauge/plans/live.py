@@ -20,7 +20,9 @@ _SNAPSHOTS = ("alert_snapshots", ArchiveFormat().schema)
 
 def _after_replay(feeds: Feeds, table: str, *archives: tuple[str, str]) -> DataFrame:
     live = LiveTables(feeds, new_folder(feeds.spark, "inbox"), new_folder(feeds.spark, "live"))
-    replays = [Replay(feeds.table(name, schema), f"{live.inbox}/{name}") for name, schema in archives]
+    replays = [
+        Replay(feeds.table(name, schema), f"{live.inbox}/{name}") for name, schema in archives
+    ]
     play(replays, lambda: live.follow(table))
     return live.read(table)
 

@@ -1,8 +1,8 @@
 -- uses: tracked_snapshots, alert_occurrences
 WITH earlier AS (
     SELECT (id, route_id, direction_id, start) AS identity,
-           (effect, cause, header, max("end") OVER occurrence, count(DISTINCT stop_id) OVER occurrence)
-               AS content
+           (effect, cause, header, max("end") OVER occurrence,
+            count(DISTINCT stop_id) OVER occurrence) AS content
     FROM tracked_snapshots
     WHERE stamp < TIMESTAMP '2026-06-01'
     WINDOW occurrence AS (PARTITION BY id, route_id, direction_id, start)

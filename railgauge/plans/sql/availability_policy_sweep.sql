@@ -1,7 +1,7 @@
 -- uses: judged_alerts, route_days
 WITH policies AS (
     SELECT route_id, min_hours, unnest([1, 3, 5]) AS min_stops
-    FROM (SELECT route_id, unnest([1, 6, 12, 24, 48]) AS min_hours FROM route_days GROUP BY route_id)
+    FROM (SELECT DISTINCT route_id, unnest([1, 6, 12, 24, 48]) AS min_hours FROM route_days)
 ), passing AS (
     FROM policies JOIN judged_alerts USING (route_id)
     WHERE effect_ok AND header_ok AND "end" >= start + to_hours(min_hours)

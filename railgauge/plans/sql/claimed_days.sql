@@ -1,8 +1,8 @@
 -- uses: judged_alerts
 -- The winning alert of each route and date, on every date that a test may ask about.
 WITH days AS (
-    SELECT *, unnest(range(date_trunc('day', start)::TIMESTAMP, least("end", TIMESTAMP '2030-01-01'),
-                           INTERVAL 1 DAY))::DATE AS date
+    SELECT *, least("end", TIMESTAMP '2030-01-01') AS until,
+           unnest(range(date_trunc('day', start)::TIMESTAMP, until, INTERVAL 1 DAY))::DATE AS date
     FROM judged_alerts
     WHERE eligible
 )

@@ -13,7 +13,8 @@ WITH RECURSIVE rides AS (
     JOIN rides AS r
       ON r.service_date = news.service_date AND origin = news.stop_id
      AND boards >= news.earliest_arrival
-    LEFT JOIN recurring.best AS known ON known.service_date = r.service_date AND known.stop_id = target
+    LEFT JOIN recurring.best AS known
+      ON known.service_date = r.service_date AND known.stop_id = target
     WHERE known.earliest_arrival IS NULL OR alights < known.earliest_arrival
     GROUP BY r.service_date, target
 )

@@ -5,7 +5,8 @@ WITH heads AS (
     GROUP BY line
 ), entries AS (
     SELECT line, direction_id::VARCHAR AS section,
-           row_number() OVER (PARTITION BY line, direction_id ORDER BY service_date, route_id) AS nth,
+           row_number() OVER (PARTITION BY line, direction_id ORDER BY service_date, route_id)
+               AS nth,
            service_date, delay_p50_sec, delay_p90_sec
     FROM direction_delay_series
     UNION ALL BY NAME

@@ -6,7 +6,8 @@ WITH runs AS (
     WHERE line <> 'Red'
 ), fits AS (
     SELECT line, direction_id, count(*) AS n_train,
-           (n_train * sum(x * y) - sum(x) * sum(y)) / (n_train * sum(x * x) - sum(x) * sum(x)) AS slope,
+           (n_train * sum(x * y) - sum(x) * sum(y))
+               / (n_train * sum(x * x) - sum(x) * sum(x)) AS slope,
            avg(y) - slope * avg(x) AS intercept_sec
     FROM runs
     WHERE NOT held_out

@@ -5,7 +5,8 @@ WITH planned AS (
     FROM dated_timetable
     GROUP BY ALL
 ), complete AS (
-    FROM observed_trip_times JOIN planned USING (service_date, trip_id, first_sequence, last_sequence)
+    FROM observed_trip_times
+    JOIN planned USING (service_date, trip_id, first_sequence, last_sequence)
 )
 SELECT e.line, typical_trip_sec, p90_trip_sec,
        count(trip_id) AS complete_runs,

@@ -55,7 +55,8 @@ class DailyStatus(AlertTable):
     ) -> None:
         super().__init__(spark, folder, settings)
         self.dates = dates
-        self.status = PeriodTable(spark, f"{folder}/status", self.status_schema, month_start("date"))
+        month = month_start("date")
+        self.status = PeriodTable(spark, f"{folder}/status", self.status_schema, month)
 
     def merge(self, batch: DataFrame, batch_id: int) -> set[date]:
         touched = super().merge(batch, batch_id)

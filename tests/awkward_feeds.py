@@ -18,14 +18,24 @@ DATES = [
     *(date(2026, 3, 7) + timedelta(n) for n in (0, 1)),
     *(date(2026, 8, 5) + timedelta(n) for n in (0, 1, 2, 13, 24, 25, 26, 27, 30, 31)),
 ]
+DATE_WITHOUT_EVENTS, DATE_WITHOUT_TIMES, DATE_WITHOUT_SERVICE = DATES[2], DATES[-5], DATES[-4]
 ROUTES = ["Red", "Blue", "Orange", "Dock/Loop", "_spur: 50% é"]
 STOPS = ["hub", "hub", "a", "B", "c", "d,e", "é", "😀", "", "￮"]
 SEQUENCES = [-70, -1, 0, 1, 63, 64, 200]
 TIMES = [-60, 3600, 5400, 7200, 9000, 28800, 28860, 29700, 30600, 50000, 72000, 91800, 95400]
 DELAYS = [-3601, -3600, -61, -1, 0, 0, 5, 60, 61, 240, 241, 300, 1141, 1200, 3600, 3601]
 EFFECTS = [
-    *("NO_SERVICE", "NO_SERVICE", "REDUCED_SERVICE", "SIGNIFICANT_DELAYS", "DETOUR"),
-    *("OTHER_EFFECT", "UNKNOWN_EFFECT", "ACCESSIBILITY_ISSUE", "detour", "", None),
+    "NO_SERVICE",
+    "NO_SERVICE",
+    "REDUCED_SERVICE",
+    "SIGNIFICANT_DELAYS",
+    "DETOUR",
+    "OTHER_EFFECT",
+    "UNKNOWN_EFFECT",
+    "ACCESSIBILITY_ISSUE",
+    "detour",
+    "",
+    None,
 ]
 HEADERS = [
     "Coaches replace trains",
@@ -86,7 +96,7 @@ def _stop_times(random: Random) -> list[dict]:
 
 
 def _calendar(random: Random) -> list[dict]:
-    numbers = [int(day.strftime("%Y%m%d")) for day in DATES if day != DATES[-4]]
+    numbers = [int(day.strftime("%Y%m%d")) for day in DATES if day != DATE_WITHOUT_SERVICE]
     return [
         {
             "service_date": number,
@@ -101,7 +111,7 @@ def _calendar(random: Random) -> list[dict]:
 
 def _events(random: Random, trips: list[dict], stop_times: list[dict]) -> list[dict]:
     rows = []
-    for day in DATES[:2] + DATES[3:]:
+    for day in sorted(set(DATES) - {DATE_WITHOUT_EVENTS}):
         for trip in random.sample(trips, 25):
             trip_id = random.choice([trip["trip_id"]] * 8 + ["added"])
             key = (trip["trip_id"], trip["static_version_key"])
@@ -113,8 +123,10 @@ def _events(random: Random, trips: list[dict], stop_times: list[dict]) -> list[d
                 row["stop_timestamp"] = random.choice([seen] * 40 + [0, seen * 1000, -(2**63)])
                 row["scheduled_arrival_time"] = random.choice([due] * 40 + [2**63 - 1])
                 row = {name: None if random.random() < 0.02 else v for name, v in row.items()}
+                if day == DATE_WITHOUT_TIMES:
+                    row["stop_timestamp"] = None
                 rows.append(row | {"service_date": day})
-    return [row | {"stop_timestamp": None} if row["service_date"] == DATES[-5] else row for row in rows]
+    return rows
 
 
 def _snapshots(random: Random) -> list[dict]:
@@ -154,7 +166,11 @@ def _ledgers(random: Random) -> tuple[list[dict], list[dict]]:
     stamps = [stamp, stamp + timedelta(microseconds=1), stamp + timedelta(hours=1), None]
     links = ["day.parquet"] * 6 + [' a "quoted", name\n', "", None]
     index = [
-        {"service_date": day, "last_modified": random.choice(stamps), "file_url": random.choice(links)}
+        {
+            "service_date": day,
+            "last_modified": random.choice(stamps),
+            "file_url": random.choice(links),
+        }
         for day in DATES[1:]
     ]
     manifest = [

@@ -16,7 +16,8 @@ def test_an_occurrence_has_its_latest_words_and_its_furthest_end(build):
         alert(end=at(0, 18), stop_id="b", stamp=at(-1), header=None),
         alert(end=None, stop_id="b", stamp=at(-3)),
     )
-    assert values(alert_occurrences(snapshots), "end", "n_stops", "header") == [(at(0, 20), 2, None)]
+    alerts = alert_occurrences(snapshots)
+    assert values(alerts, "end", "n_stops", "header") == [(at(0, 20), 2, None)]
 
 
 def test_a_missing_stamp_is_latest_and_texts_break_ties(build):
@@ -99,5 +100,9 @@ def test_clusters_chain_through_shared_ids_and_stops(build):
     ]
     clusters = alert_patterns.disruption_clusters(build.snapshots(*rows), build.alerts(*rows))
     assert values(clusters, "id", "cluster_alert_id", "cluster_size", "cluster_routes") == [
-        *((5, 5, 3, 2), (5, 5, 3, 2), (7, 5, 3, 2), (8, 8, 1, 1), (9, 9, 1, 1))
+        (5, 5, 3, 2),
+        (5, 5, 3, 2),
+        (7, 5, 3, 2),
+        (8, 8, 1, 1),
+        (9, 9, 1, 1),
     ]

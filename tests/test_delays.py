@@ -94,7 +94,12 @@ def test_added_arrivals_match_the_nearest_then_earliest_then_lowest_call(build):
     events = build.events(*(event(s, trip_id="added") for s in (-3601, -3600, 0, 300, 301, 4200)))
     matches = event_audits.match_unrostered_events(events, schedule)
     assert [row[-2:] for row in values(matches)] == [
-        *((None, None), ("t1", -3600), ("t1", 0), ("t1", 300), ("t0", -299), ("t0", 3600))
+        (None, None),
+        ("t1", -3600),
+        ("t1", 0),
+        ("t1", 300),
+        ("t0", -299),
+        ("t0", 3600),
     ]
 
 

@@ -103,10 +103,10 @@ def test_bit_sets_keep_every_member_apart(build):
 
 
 def test_display_texts(apply):
-    assert apply(display.delay_text, "double", [90.0, 9.0, -9.0, -0.1, 0.0, None]) == [
-        *("+1.5 min", "+0.2 min", "-0.2 min", "-0.0 min", "+0.0 min", "—")
-    ]
-    assert apply(display.duration_text, "double", [2070.0, 2069.0, None]) == ["35 min", "34 min", "—"]
+    delays = apply(display.delay_text, "double", [90.0, 9.0, -9.0, -0.1, 0.0, None])
+    durations = apply(display.duration_text, "double", [2070.0, 2069.0, None])
+    assert delays == ["+1.5 min", "+0.2 min", "-0.2 min", "-0.0 min", "+0.0 min", "—"]
+    assert durations == ["35 min", "34 min", "—"]
     assert apply(display.percent_text, "double", [98.9, 100.0, 0.0]) == ["98.9%", "100.0%", "0.0%"]
     assert apply(display.count_text, "long", [999, 1234567]) == ["999", "1,234,567"]
     assert apply(display.date_text, "date", [date(2024, 3, 5)]) == ["Mar 5, 24"]

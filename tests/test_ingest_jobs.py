@@ -69,7 +69,8 @@ class Publisher:
 
 @pytest.fixture
 def publisher(spark, build, tmp_path) -> Publisher:
-    schedule = build.schedule([trip()], [service(day(n)) for n in range(SCHEDULED_DAYS)], calls(a=0))
+    calendar = [service(day(n)) for n in range(SCHEDULED_DAYS)]
+    schedule = build.schedule([trip()], calendar, calls(a=0))
     store = Store(spark, str(tmp_path / "store"))
     return Publisher(tmp_path, DelayIngest(LinkedEventFiles(spark), schedule, store), {})
 

@@ -27,7 +27,9 @@ def test_the_cutoff_is_the_best_of_all_splits(build):
     alerts = build.alerts(
         *(alert(n, end=at(0, length)) for n, length in enumerate(hours)),
         *(alert(n, effect="ALWAYS_A_DAY") for n in (0, 1)),
-        *(alert(effect=None), alert(end=None), alert(end=at(0))),
+        alert(effect=None),
+        alert(end=None),
+        alert(end=at(0)),
     )
 
     def cost(cutoff):
@@ -99,8 +101,11 @@ def test_the_classifier_learns_from_training_rows_alone(build):
         alert(7, effect="ACCESSIBILITY_ISSUE"),
     ]
     taught = [alert(1), alert(2, effect="NO_SERVICE", header="Nothing runs today")]
-    assert values(classify_effects(build.alerts(*taught, *asked)), "id", "role", "predicted_effect") == [
-        *((3, "unlabelled", "DETOUR"), (4, "unlabelled", "NO_SERVICE"), (5, "test", "DETOUR"))
+    classified = classify_effects(build.alerts(*taught, *asked))
+    assert values(classified, "id", "role", "predicted_effect") == [
+        (3, "unlabelled", "DETOUR"),
+        (4, "unlabelled", "NO_SERVICE"),
+        (5, "test", "DETOUR"),
     ]
     assert values(classify_effects(build.alerts(*asked)), "predicted_effect") == [None] * 3
 

@@ -54,7 +54,10 @@ def test_trend_compares_halves_and_gives_the_odd_day_to_the_later(build):
         *daily_rows("d", [1, 50, 99]),
     )
     assert values(history.trend_change(trend), "line", "delta_sec", "trend") == [
-        *(("a", 25.0, "worse"), ("b", 5.9, "flat"), ("c", -6.0, "better"), ("d", None, None))
+        ("a", 25.0, "worse"),
+        ("b", 5.9, "flat"),
+        ("c", -6.0, "better"),
+        ("d", None, None),
     ]
 
 
@@ -69,23 +72,25 @@ def test_ties_go_to_the_lower_line_in_both_orders(build):
         """line string, availability_pct_last_year double, typical_trip_sec double,
         p90_trip_sec double, delay_p50_sec double, delay_p90_sec double,
         normal_days_last_year long, classifiable_days_last_year long""",
-        [("Blue", 50.0, None, None, 900.0, 901.0, 1, 2), ("Orange", 50.0, 800.0, 999.0, 1, 2, 1, 2)],
+        [("Blue", 50.0, None, None, 900, 901, 1, 2), ("Orange", 50.0, 800, 999, 1, 2, 1, 2)],
     )
     labels = build.frame(schemas.LINE_LABELS, [{"line": "Orange", "label": "amber"}])
     leaders = overview.leaderboard(lines, labels).where("rank = 1")
     assert values(leaders, "sort_key", "ascending", "line") == [
-        *(("availability", False, "Blue"), ("availability", True, "Blue")),
-        *(("label", False, "Blue"), ("label", True, "Orange")),
-        *(("p90_trip", False, "Orange"), ("p90_trip", True, "Blue")),
-        *(("typical_trip", False, "Blue"), ("typical_trip", True, "Orange")),
+        ("availability", False, "Blue"),
+        ("availability", True, "Blue"),
+        ("label", False, "Blue"),
+        ("label", True, "Orange"),
+        ("p90_trip", False, "Orange"),
+        ("p90_trip", True, "Blue"),
+        ("typical_trip", False, "Blue"),
+        ("typical_trip", True, "Orange"),
     ]
 
 
 def test_detours_blank_a_day_but_delays_do_not(build):
-    ranges = build.tuples(
-        RANGES,
-        [("Blue", day(0), day(1), "DETOUR", ""), ("Blue", day(2), day(2), "SIGNIFICANT_DELAYS", "")],
-    )
+    detour = ("Blue", day(0), day(1), "DETOUR", "")
+    ranges = build.tuples(RANGES, [detour, ("Blue", day(2), day(2), "SIGNIFICANT_DELAYS", "")])
     annotated = series.with_disruptions(build.hourly(*daily_rows("Blue", [1, 2, 3, 4])), ranges)
     masked = values(series.mask_disrupted(annotated), "service_date", "masked", "delay_p50_sec")
     assert [row[1:] for row in masked] == [(True, None), (True, None), (False, 3.0), (False, 4.0)]

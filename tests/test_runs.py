@@ -16,13 +16,15 @@ def test_the_latest_report_stands_for_its_stop(build):
         arrival(0, due=EIGHT + 900, stop_sequence=None),
         *[arrival(trip_id="seen at one stop")] * 2,
     )
-    assert [row[4:] for row in values(runs.observed_trip_times(delays))] == [(3, 1, 70, 30, 90, 660)]
+    [run] = values(runs.observed_trip_times(delays))
+    assert run[4:] == (3, 1, 70, 30, 90, 660)
 
 
 def test_a_slow_week_stands_out_against_the_usual(build):
     rows = []
     for offset, gain in ((0, 10), (1, 20), (7, 100)):
-        rows += [arrival(5, day(offset)), arrival(5 + gain, day(offset), stop_sequence=9, stop_id="z")]
+        rows.append(arrival(5, day(offset)))
+        rows.append(arrival(5 + gain, day(offset), stop_sequence=9, stop_id="z"))
     zones = runs.segment_slow_zones(build.delays(*rows))
     assert values(zones, "week", "passages", "median_gain_sec", "excess_sec") == [
         (day(-4), 2, 15.0, -5.0),
@@ -50,12 +52,14 @@ def test_an_alerts_impact_covers_its_direction_from_start_up_to_end(build):
         alert(1, **period), alert(2, direction_id=1, **period), alert(3, route_id="Red", **period)
     )
     assert [row[4:] for row in values(alert_impact.alert_delay_impact(delays, alerts))] == [
-        *((2, 50.0, 2, -5.0), (1, 100.0, 0, None), (0, None, 0, None))
+        (2, 50.0, 2, -5.0),
+        (1, 100.0, 0, None),
+        (0, None, 0, None),
     ]
 
 
 def test_even_a_short_alert_explains_lateness_but_only_once(build):
-    delays = build.delays(arrival(240), arrival(241), arrival(1800), arrival(300, direction_id=True))
+    delays = build.delays(*map(arrival, (240, 241, 1800)), arrival(300, direction_id=True))
     brief = {"start": at(0, 8), "end": at(0, 8.5), "direction_id": 0, "n_stops": 1}
     alerts = build.alerts(alert(1, **brief), alert(2, **brief), alert(3, header="Garage full"))
     counts = alert_impact.unexplained_lateness(delays, alerts)

@@ -60,10 +60,13 @@ def test_integrity_audit_counts_each_kind_of_gap(build):
 
 def test_version_diff_reports_the_first_change_that_applies(build):
     both = ["same", "rerouted", "slower", "turned"]
-    renumbered = [c | {"stop_sequence": c["stop_sequence"] * 10} for c in calls("same", 4, a=1, b=None)]
+    renumbered = [
+        call | {"stop_sequence": call["stop_sequence"] * 10}
+        for call in calls("same", 4, a=1, b=None)
+    ]
+    newer = [trip(name, static_version_key=4, direction_id=name != "same") for name in both]
     schedule = build.schedule(
-        [trip(name) for name in [*both, "gone"]]
-        + [trip(name, static_version_key=4, direction_id=name != "same") for name in [*both, "new"]],
+        [*map(trip, both), trip("gone"), *newer, trip("new", static_version_key=4)],
         [],
         [call for name in both for call in calls(name, a=1, b=None)]
         + renumbered
@@ -122,6 +125,6 @@ def test_riders_change_as_often_as_they_like_but_never_into_the_past(build):
         [call for name, times in trips.items() for call in calls(name, **times)],
     )
     arrivals = network.earliest_arrivals(schedule, "a")
-    assert values(arrivals, "service_date", "stop_id", "travel_sec") == [
-        (day(n), stop, seconds) for n in (0, 1) for stop, seconds in zip("bcd", (60, 120, 180), strict=True)
-    ]
+    reached = [("b", 60), ("c", 120), ("d", 180)]
+    expected = [(day(n), *stop) for n in (0, 1) for stop in reached]
+    assert values(arrivals, "service_date", "stop_id", "travel_sec") == expected

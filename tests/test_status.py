@@ -55,7 +55,9 @@ def test_the_digest_counts_all_periods_and_keeps_quiet_routes(build):
     ranges = status.status_ranges(status.claimed_days(alerts, FIVE_DAYS))
     digest = status.status_digest(ranges, Settings(alert_routes=["Blue", "Red"]), listed=2)
     assert values(digest, "route_id", "position", "period_count", "reason") == [
-        *(("Blue", 1, 3, ""), ("Blue", 2, 3, ""), ("Red", 0, 0, None))
+        ("Blue", 1, 3, ""),
+        ("Blue", 2, 3, ""),
+        ("Red", 0, 0, None),
     ]
 
 
@@ -75,7 +77,9 @@ def test_branches_share_their_routes_alerts_over_the_last_year(build):
         for line in ("Red-A", "Red-B")
     ]
     assert values(status.line_availability(history, alerts)) == [
-        *(("Ferry", 365, 365, 0, 100.0), ("Red-A", 365, 361, 4, 98.9), ("Red-B", 365, 361, 4, 98.9))
+        ("Ferry", 365, 365, 0, 100.0),
+        ("Red-A", 365, 361, 4, 98.9),
+        ("Red-B", 365, 361, 4, 98.9),
     ]
 
 
@@ -83,7 +87,10 @@ def test_stricter_policies_leave_more_days_normal(build):
     alerts = build.alerts(alert(1, end=at(0, 2)), alert(2, start=at(1), end=at(3), n_stops=1))
     sweep = availability.availability_policy_sweep(alerts, FIVE_DAYS, (1, 12), (1, 3), BLUE_ONLY)
     assert values(sweep, "min_hours", "min_stops", "eligible_alerts", "availability_pct") == [
-        *((1, 1, 2, 40.0), (1, 3, 1, 80.0), (12, 1, 1, 60.0), (12, 3, 0, 100.0))
+        (1, 1, 2, 40.0),
+        (1, 3, 1, 80.0),
+        (12, 1, 1, 60.0),
+        (12, 3, 0, 100.0),
     ]
 
 
@@ -108,5 +115,9 @@ def test_only_what_was_published_before_midnight_was_known(build):
     )
     outcomes = availability.status_known_in_advance(snapshots, FIVE_DAYS, BLUE_ONLY)
     assert [outcome for _, outcome in values(outcomes, "date", "outcome")] == [
-        *("unannounced", "announced", "changed", "withdrawn", "normal")
+        "unannounced",
+        "announced",
+        "changed",
+        "withdrawn",
+        "normal",
     ]
