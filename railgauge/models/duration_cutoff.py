@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.clock import as_hours, micros_between
 from railgauge.operators.alerts import with_period
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.scans import max_before, scan, sum_before
 from railgauge.scratch import checkpoint
 
@@ -54,7 +55,7 @@ def duration_cutoffs(alerts: DataFrame) -> DataFrame:
         F.exp(long_mean).alias("long_hours"),
     )
     return (
-        splits.join(totals, "effect")
+        splits.join(broadcast_if_small(totals), "effect")
         .groupBy("effect", "n")
         .agg(F.max(split).alias("best"))
         .select("effect", "n", "best.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.lines import is_reported_line
@@ -37,22 +37,18 @@ def end_delay_model(
         )
         .where("varies")
     )
-    errors = (
-        runs.where(held_out)
-        .join(fits, keys)
-        .groupBy(keys)
+
+    def test_error(expected: Column) -> Column:
+        return F.avg(F.when(held_out, F.abs(expected - end)))
+
+    fitted = ["intercept_sec", "slope"]
+    return (
+        runs.join(fits, keys)
+        .groupBy(*keys, "n_train", *fitted)
         .agg(
-            F.count("*").alias("n_test"),
-            F.avg(F.abs(F.col("intercept_sec") + F.col("slope") * start - end)).alias("model"),
-            F.avg(F.abs(start - end)).alias("baseline"),
+            F.count_if(held_out).alias("n_test"),
+            test_error(F.col("intercept_sec") + F.col("slope") * start).alias("test_mae_sec"),
+            test_error(start).alias("baseline_mae_sec"),
         )
-    )
-    return fits.join(errors, keys, "left").select(
-        *keys,
-        "n_train",
-        F.zeroifnull("n_test").alias("n_test"),
-        "intercept_sec",
-        "slope",
-        F.col("model").alias("test_mae_sec"),
-        F.col("baseline").alias("baseline_mae_sec"),
+        .select(*keys, "n_train", "n_test", *fitted, "test_mae_sec", "baseline_mae_sec")
     )

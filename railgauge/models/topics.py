@@ -12,6 +12,7 @@ from railgauge.functions.alert_rules import effect_in
 from railgauge.functions.arithmetic import percent
 from railgauge.models.training import SEED, in_fixed_order
 from railgauge.models.wording import ordinary_words, words
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 
@@ -89,7 +90,7 @@ def _named_headers(headers: DataFrame, max_topics: int) -> DataFrame:
     # A header too short for any phrase offers its first term.
     candidates = F.when(F.size("phrases") > 0, F.col("phrases")).otherwise(F.slice("terms", 1, 1))
     names = _most_telling(themed.withColumn("phrases", _phrases(ordinary)), "theme", candidates, 1)
-    return themed.join(checkpoint(names), "theme", "left").withColumn(
+    return themed.join(broadcast_if_small(names), "theme", "left").withColumn(
         "name", F.coalesce(F.col("best")[0], F.lit(_UNNAMED))
     )
 

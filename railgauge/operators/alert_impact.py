@@ -83,20 +83,30 @@ def unexplained_lateness(
 
     Short and narrow alerts count here: they do not set a day's status, but they do inform.
     """
-    late = is_late(settings)
-    arrived = F.when(late, wall_second_at(F.col("stop_timestamp"), settings.time_zone))
-    arrivals = delays.where(F.col("route_id").isin(*settings.alert_routes))
+    arrived = wall_second_at(F.col("stop_timestamp"), settings.time_zone)
+    arrivals = stage(
+        delays.where(F.col("route_id").isin(*settings.alert_routes))
+        .withColumn("wall_second", F.when(is_late(settings), arrived))
+        .groupBy("service_date", "line", *_MOMENT)
+        .count(),
+        "late-seconds",
+    )
     informing = (
         with_period(alerts)
         .where(affects_trains(settings) & about_service(settings))
         .withColumn("direction_id", F.explode(train_directions(F.col("direction_id"))))
     )
+
+    def how_many(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("count")).otherwise(0))
+
+    late = F.isnotnull("wall_second")
     return (
-        flag_covered(arrivals.withColumn("wall_second", arrived), informing, _TRACK)
+        flag_covered(arrivals, informing, _TRACK)
         .groupBy("service_date", "line")
         .agg(
-            F.count("*").alias("arrivals"),
-            F.count_if(late).alias("late_arrivals"),
-            F.count_if(late & ~F.col("covered")).alias("unexplained_arrivals"),
+            F.sum("count").alias("arrivals"),
+            how_many(late).alias("late_arrivals"),
+            how_many(late & ~F.col("covered")).alias("unexplained_arrivals"),
         )
     )

@@ -10,7 +10,7 @@ from railgauge.functions.arithmetic import percent
 from railgauge.functions.clock import as_hours, micros_between
 from railgauge.operators.alerts import OCCURRENCE, compact, named_stops, with_period, wording
 from railgauge.operators.components import with_components
-from railgauge.operators.joins import join_null_safe
+from railgauge.operators.joins import broadcast_if_small, join_null_safe
 from railgauge.operators.periods import disjoint_pieces, stretches
 from railgauge.operators.scans import max_before, min_after, scan, sum_before
 from railgauge.operators.status import touched_days
@@ -155,4 +155,4 @@ def disruption_clusters(snapshots: DataFrame, alerts: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_distinct("route_id").alias("cluster_routes"),
     )
-    return members.join(clusters, "component").drop("component", "end")
+    return members.join(broadcast_if_small(clusters), "component").drop("component", "end")

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.dates import each_day, month_start, week_start, weekday
 from railgauge.functions.display import text_or
+from railgauge.operators.history import History
 from railgauge.operators.status import expand_ranges
 
 
-def series_extent(series: DataFrame) -> DataFrame:
+def series_extent(history: History) -> DataFrame:
     """The first and last date of each line's series, over both directions."""
-    return series.groupBy("line").agg(
-        F.min("service_date").alias("first_date"), F.max("service_date").alias("last_date")
+    return (
+        history.within(history.series_window)
+        .groupBy("line")
+        .agg(F.min("service_date").alias("first_date"), F.max("service_date").alias("last_date"))
     )
 
 
-def calendar_grid(series: DataFrame) -> DataFrame:
+def calendar_grid(history: History) -> DataFrame:
     """A cell for every date of each line's series, padded back to a Sunday."""
     first_sunday = week_start("first_date")
     return (
-        series_extent(series)
+        series_extent(history)
         .withColumn("date", each_day(first_sunday, F.col("last_date")))
         .select(
             "line",
@@ -33,16 +36,16 @@ def calendar_grid(series: DataFrame) -> DataFrame:
     )
 
 
-def disruption_calendar(series: DataFrame, line_ranges: DataFrame) -> DataFrame:
+def disruption_calendar(history: History, line_ranges: DataFrame) -> DataFrame:
     """The grid with the effect and reason of the period that each cell falls in."""
-    return calendar_grid(series).join(expand_ranges(line_ranges, "date"), ["line", "date"], "left")
+    return calendar_grid(history).join(expand_ranges(line_ranges, "date"), ["line", "date"], "left")
 
 
-def month_markers(series: DataFrame) -> DataFrame:
+def month_markers(history: History) -> DataFrame:
     """The weeks that carry a month's name: the first, and each that begins in a new month."""
     previous_month = F.lag("month").over(Window.partitionBy("line").orderBy("week_index"))
     return (
-        calendar_grid(series)
+        calendar_grid(history)
         .where("in_range")
         .groupBy("line", "week_index")
         .agg(month_start(F.min("date")).alias("month"))

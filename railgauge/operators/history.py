@@ -7,20 +7,23 @@ by their number of arrivals. They are not pooled percentiles.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.arithmetic import floor_div, nearest_div, tenths
-from railgauge.functions.dates import each_day
+from railgauge.functions.dates import date_from_number, each_day
 from railgauge.functions.lines import is_reported_line
+from railgauge.operators.delays import hourly_delay_summary
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, NO_DATES, DateRange, Settings
 
 SERIES_KEY = ["line", "route_id", "direction_id", "service_date"]
 
+_FIRST_PROBE_DAYS = 16
 _MIN_TREND_POINTS = 4
 _FLAT_TREND_SEC = 6
 
@@ -31,6 +34,24 @@ def date_extent(rows: DataFrame, column: str = "service_date") -> DateRange:
     return NO_DATES if first is None else DateRange(first, last)
 
 
+def search_date_extent(rows: DataFrame, bounds: DateRange) -> DateRange:
+    """Like ``date_extent``, for rows that are costly to compute and known to lie within bounds.
+
+    It works inwards from both bounds in growing steps, so the dates between are never read.
+    """
+    day = F.col("service_date")
+    first = last = None
+    reach = 0
+    while not (first and last) and reach < bounds.days:
+        reach = min(bounds.days, max(_FIRST_PROBE_DAYS, reach * 4))
+        early = F.lit(not first) & (day < F.date_add(F.lit(bounds.first), reach))
+        late = F.lit(not last) & (day > F.date_sub(F.lit(bounds.last), reach))
+        ends = F.min(F.when(early, day)), F.max(F.when(late, day))
+        earliest, latest = rows.where(early | late).agg(*ends).first()
+        first, last = first or earliest, last or latest
+    return DateRange(first, last) if first else NO_DATES
+
+
 def weighted(hourly: DataFrame) -> DataFrame:
     """Replace each percentile by its tenths times ``n``, which can be summed exactly."""
     return hourly.withColumns(
@@ -54,26 +75,12 @@ def weighted_delay_blend(
 
 
 @dataclass(frozen=True)
-class DelayHistory:
-    """Hourly summaries added up per line, direction and day, and the dates that they span.
+class Windows:
+    """The report windows of a history. They count back from its newest date, never from today."""
 
-    All windows count back from the newest of these dates, never from today.
-    """
-
-    daily: DataFrame
     span: DateRange
     settings: Settings
 
-    @classmethod
-    def of(cls, hourly: DataFrame, settings: Settings = DEFAULTS) -> DelayHistory:
-        """Read the hourly summaries once. Everything after that works on a row per day."""
-        daily = checkpoint(
-            weighted(hourly.where(is_reported_line(settings)))
-            .groupBy(SERIES_KEY)
-            .agg(*[F.sum(name).alias(name) for name in ("p50_weight", "p90_weight", "n")])
-        )
-        return cls(daily, date_extent(daily), settings)
-
     @property
     def as_of(self) -> date:
         return self.span.last
@@ -93,10 +100,52 @@ class DelayHistory:
         """The last ``detail_days`` dates, or the whole history if that is shorter."""
         return DateRange.ending(self.as_of, min(self.settings.detail_days, self.span.days))
 
+
+@dataclass(frozen=True)
+class History(Windows):
+    """The dates on which each reported line has delays, which is all that status needs to know."""
+
+    daily: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, settings: Settings = DEFAULTS) -> Self:
+        """Read the rows once. Everything after that works on a few rows per line and day."""
+        daily = checkpoint(cls._per_day(rows.where(is_reported_line(settings))))
+        return cls(date_extent(daily), settings, daily)
+
+    @staticmethod
+    def _per_day(rows: DataFrame) -> DataFrame:
+        return rows.select("line", "service_date").distinct()
+
     def within(self, window: DateRange) -> DataFrame:
         return self.daily.where(F.col("service_date").between(*window))
 
 
+class DelayHistory(History):
+    """A history of hourly summaries, with their weights added up per line, direction and day."""
+
+    @staticmethod
+    def _per_day(rows: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("p50_weight", "p90_weight", "n")]
+        return weighted(rows).groupBy(SERIES_KEY).agg(*totals)
+
+
+def report_windows(
+    delays: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
+) -> Windows:
+    """The report windows of raw delays, found from just their first and last few dates."""
+    scheduled = calendar.select(date_from_number(F.col("service_date")).alias("service_date"))
+    reported = delays.where(is_reported_line(settings))
+    return Windows(search_date_extent(reported, date_extent(scheduled)), settings)
+
+
+def overview_history(delays: DataFrame, windows: Windows) -> DelayHistory:
+    """A history that holds only the overview window, for when older dates need no summary."""
+    recent = delays.where(F.col("service_date").between(*windows.overview_window))
+    summarized = DelayHistory.of(hourly_delay_summary(recent), windows.settings)
+    return replace(summarized, span=windows.span)
+
+
 def recent_delay(history: DelayHistory) -> DataFrame:
     """Each line's blended delay and number of arrivals over the overview window."""
     blend = weighted_delay_blend(history.within(history.overview_window), ["line"])

@@ -11,23 +11,33 @@ from railgauge.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns))
+    for name, kind in frame.dtypes:
+        if kind.startswith(_VARIABLE_WIDTH):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a flat frame, measure it, and mark it for broadcast only if it is under the limit.
+    """Compute the smaller side of a join, measure it, and hint the join that its size allows.
 
-    Adaptive execution would find out too, but only after shuffling the other, much larger
-    side. Over the limit, or where the session turns broadcasts off, the join shuffles.
+    Spark's own estimates come from compressed files and can be far off either way. Adaptive
+    execution finds the true size too, but only after shuffling the other, much larger side.
+
+    Under the limit the side is broadcast, unless the session turns broadcasts off. Beyond it both
+    sides shuffle: into a hash join while a partition's share is under the limit, which spares
+    sorting the larger side, and else into a sort-merge join, which can spill.
     """
     frame = checkpoint(frame)
-    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return frame
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns))
-    for name, kind in frame.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(frame) if size <= limit_bytes else frame
+    size, conf = _size_in_bytes(frame), frame.sparkSession.conf
+    if size <= limit_bytes and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return F.broadcast(frame)
+    share = size / int(conf.get("spark.sql.shuffle.partitions"))
+    return frame.hint("shuffle_hash" if share <= limit_bytes else "merge")
 
 
 def join_null_safe(

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from railgauge.functions.clock import HOUR
 from railgauge.operators.components import with_components
 from railgauge.operators.joins import broadcast_if_small
-from railgauge.operators.schedule import SERVICE, TRIP, Schedule, service_calls, service_days
+from railgauge.operators.schedule import (
+    SERVICE,
+    TRIP,
+    Schedule,
+    running_trips,
+    service_calls,
+    service_days,
+)
 from railgauge.scratch import checkpoint, stage
 from railgauge.settings import DEFAULTS, Settings
 
@@ -24,9 +31,9 @@ def daily_network_islands(schedule: Schedule, settings: Settings = DEFAULTS) ->
     grows with the network and not with the number of trips.
     """
     anchors = schedule.stop_times.groupBy(TRIP).agg(F.min("stop_id").alias("anchor"))
+    anchored_trips = broadcast_if_small(anchors.join(running_trips(schedule, settings), TRIP))
     ties = checkpoint(
-        service_calls(schedule, settings)
-        .join(anchors, TRIP)
+        schedule.stop_times.join(anchored_trips, TRIP)
         .select(*SERVICE, "line", "stop_id", "anchor")
         .distinct()
         .join(service_days(schedule.calendar), SERVICE)

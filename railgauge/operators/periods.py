@@ -84,7 +84,7 @@ def flag_covered(points: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
     """Add ``covered``: whether a point's ``wall_second`` lies in some period of its group.
 
     Periods are merged first, so a point meets only the few spans of its own day and matches one
-    at most, however deeply they overlapped.
+    at most, however deeply they overlapped. ``points`` is read twice.
     """
     second = F.col("wall_second")
     day = floor_div(second, DAY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.arithmetic import percent, tenths
 from railgauge.functions.dates import month_start
 from railgauge.functions.lines import is_reported_line
-from railgauge.operators.delays import DELAY, hourly_delay_summary
+from railgauge.operators.delays import DELAY, HOURLY_GROUP, hourly_delay_summary
 from railgauge.operators.history import weighted, weighted_delay_blend
 from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.percentiles import DELAY_PERCENTILES, histogram, percentiles
@@ -109,16 +109,18 @@ def blend_error_audit(delays: DataFrame, settings: Settings = DEFAULTS) -> DataF
     """How far the published blend of hourly percentiles is from the true pooled percentiles."""
     keys = ["line", "month"]
     month = month_start("service_date")
-    reported = delays.where(is_reported_line(settings))
+    # Both sides read this one shuffle, so arrivals are only gone through once.
+    counts = histogram(delays.where(is_reported_line(settings)), HOURLY_GROUP, DELAY)
     pooled = (
-        histogram(reported.withColumn("month", month), keys, DELAY)
+        counts.groupBy("line", month.alias("month"), DELAY)
+        .agg(F.sum("n").alias("n"))
         .groupBy(keys)
         .agg(
             F.sum("n").alias("n"),
             *percentiles(DELAY, {"pooled_p50_sec": 50, "pooled_p90_sec": 90}, counted=True),
         )
     )
-    hourly = weighted(hourly_delay_summary(reported)).withColumn("month", month)
+    hourly = weighted(hourly_delay_summary(counts, counted=True)).withColumn("month", month)
     blended = weighted_delay_blend(hourly, keys).select(
         *keys,
         F.col("delay_p50_sec").alias("blended_p50_sec"),

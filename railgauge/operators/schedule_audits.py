@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.schedule import SERVICE, TRIP, Schedule
 from railgauge.scratch import checkpoint
 
@@ -64,7 +65,7 @@ def version_diff(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     version. Its calls are a set, so repeated rows merge before they are shuffled.
     """
     in_order = Window.orderBy(_VERSION)
-    versions = (
+    versions = broadcast_if_small(
         trips.select(_VERSION)
         .distinct()
         .withColumn("previous_version", F.lag(_VERSION).over(in_order))

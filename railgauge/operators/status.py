@@ -13,7 +13,7 @@ from railgauge.functions.clock import last_day_before
 from railgauge.functions.dates import each_day
 from railgauge.functions.lines import alert_route
 from railgauge.operators.alerts import eligible_alerts
-from railgauge.operators.history import DelayHistory, date_extent
+from railgauge.operators.history import History, date_extent
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, DateRange, Settings
 
@@ -153,13 +153,13 @@ def expand_ranges(line_ranges: DataFrame, day: str) -> DataFrame:
     return line_ranges.select("line", dates, "effect", "reason")
 
 
-def line_alert_routes(history: DelayHistory) -> DataFrame:
+def line_alert_routes(history: History) -> DataFrame:
     """Every line in the history, with the route whose alerts apply to it."""
     route = alert_route(F.col("line"), history.settings)
     return history.daily.select("line").distinct().withColumn("route_id", route)
 
 
-def line_status_ranges(history: DelayHistory, alerts: DataFrame) -> DataFrame:
+def line_status_ranges(history: History, alerts: DataFrame) -> DataFrame:
     """Each line's disruption periods in the last year of its history.
 
     Periods are formed over the whole history and clipped afterwards, so one that began earlier
@@ -173,7 +173,7 @@ def line_status_ranges(history: DelayHistory, alerts: DataFrame) -> DataFrame:
     )
 
 
-def line_availability(history: DelayHistory, alerts: DataFrame) -> DataFrame:
+def line_availability(history: History, alerts: DataFrame) -> DataFrame:
     """The share of the last year's days on which each line ran its normal service."""
     window = history.availability_window
     affected = (

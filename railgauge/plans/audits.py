@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.jobs.quarantine import quarantine_events
 from railgauge.operators import event_audits, feed_health, punctuality, runs, schedule_audits
-from railgauge.operators.delays import hourly_delay_summary
-from railgauge.operators.history import DelayHistory
+from railgauge.operators.history import overview_history, report_windows
 from railgauge.operators.schedule import schedule_footprint
 from railgauge.operators.status import with_day_effect
 from railgauge.plans.inputs import alerts_in, delays_in, roster_in
@@ -79,7 +78,6 @@ def blend_error_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_time_estimate_check(spark: SparkSession, folder: str) -> DataFrame:
     """The published trip times beside the end-to-end times that were really observed."""
-    delays = delays_in(spark, folder)
-    history = DelayHistory.of(hourly_delay_summary(delays))
-    schedule = Feeds(spark, folder).schedule
+    delays, schedule = delays_in(spark, folder), Feeds(spark, folder).schedule
+    history = overview_history(delays, report_windows(delays, schedule.calendar))
     return runs.trip_time_estimate_check(history, runs.observed_trip_times(delays), schedule)

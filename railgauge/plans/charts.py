@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railgauge.operators import calendar_grid, series
 from railgauge.operators.history import DelayHistory, direction_delay_series
 from railgauge.operators.status import line_status_ranges
-from railgauge.plans.inputs import alerts_in, history_in, hourly_in
+from railgauge.plans.inputs import alerts_in, history_in, hourly_in, line_dates_in
 from railgauge.scratch import checkpoint
 from railgauge.sources.feeds import Feeds
 
@@ -43,17 +43,17 @@ def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def disruption_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's year as a grid of weeks and weekdays, with every day's status."""
-    history = history_in(spark, folder)
+    history = line_dates_in(spark, folder)
     ranges = line_status_ranges(history, alerts_in(spark, folder))
-    return calendar_grid.disruption_calendar(direction_delay_series(history), ranges)
+    return calendar_grid.disruption_calendar(history, ranges)
 
 
 def calendar_month_markers(spark: SparkSession, folder: str) -> DataFrame:
     """The weeks of each line's calendar in which a new month begins."""
-    return calendar_grid.month_markers(direction_delay_series(history_in(spark, folder)))
+    return calendar_grid.month_markers(line_dates_in(spark, folder))
 
 
 def calendar_legend(spark: SparkSession, folder: str) -> DataFrame:
     """The kinds of disruption that each line had in the last year, with their display texts."""
-    ranges = line_status_ranges(history_in(spark, folder), alerts_in(spark, folder))
+    ranges = line_status_ranges(line_dates_in(spark, folder), alerts_in(spark, folder))
     return calendar_grid.legend(ranges, Feeds(spark, folder).effect_labels)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import history, punctuality
-from railgauge.plans.inputs import delays_in, history_in, hourly_in
+from railgauge.plans.inputs import delays_in, history_in, hourly_in, overview_history_in
 
 
 def event_delays(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,7 @@ def hourly_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's typical delay per day over the last month."""
-    return history.daily_delay_trend(history_in(spark, folder))
+    return history.daily_delay_trend(overview_history_in(spark, folder))
 
 
 def direction_delay_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railgauge.jobs.delay_ingest import DelayIngest
 from railgauge.operators.alerts import alert_occurrences
 from railgauge.operators.delays import event_delays, hourly_delay_summary
-from railgauge.operators.history import DelayHistory
+from railgauge.operators.history import DelayHistory, History, overview_history, report_windows
 from railgauge.operators.reconcile import with_stored_counts
 from railgauge.operators.schedule import packed_roster
 from railgauge.scratch import new_folder
@@ -34,6 +34,15 @@ def history_in(spark: SparkSession, folder: str) -> DelayHistory:
     return DelayHistory.of(hourly_in(spark, folder))
 
 
+def overview_history_in(spark: SparkSession, folder: str) -> DelayHistory:
+    delays = delays_in(spark, folder)
+    return overview_history(delays, report_windows(delays, Feeds(spark, folder).calendar))
+
+
+def line_dates_in(spark: SparkSession, folder: str) -> History:
+    return History.of(delays_in(spark, folder))
+
+
 def alerts_in(spark: SparkSession, folder: str) -> DataFrame:
     return alert_occurrences(Feeds(spark, folder).alert_snapshots)
 

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.functions.lines import is_reported_line
 from railgauge.operators import schedule
-from railgauge.operators.history import date_extent
+from railgauge.operators.history import report_windows
 from railgauge.plans.inputs import delays_in
-from railgauge.settings import DEFAULTS
 from railgauge.sources.feeds import Feeds
 
 
@@ -35,5 +33,6 @@ def scheduled_trip_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def scheduled_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's normal scheduled trip time, as of the newest date with delays."""
-    as_of = date_extent(delays_in(spark, folder).where(is_reported_line(DEFAULTS))).last
-    return schedule.scheduled_duration(Feeds(spark, folder).schedule, as_of)
+    feeds = Feeds(spark, folder)
+    as_of = report_windows(delays_in(spark, folder), feeds.calendar).as_of
+    return schedule.scheduled_duration(feeds.schedule, as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import availability, status
-from railgauge.plans.inputs import alerts_in, history_in
+from railgauge.plans.inputs import alerts_in, line_dates_in
 from railgauge.settings import STATUS_PERIOD
 from railgauge.sources.feeds import Feeds
 
@@ -22,12 +22,12 @@ def status_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_status_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported line's disruption periods, clipped to the last year of data."""
-    return status.line_status_ranges(history_in(spark, folder), alerts_in(spark, folder))
+    return status.line_status_ranges(line_dates_in(spark, folder), alerts_in(spark, folder))
 
 
 def line_availability(spark: SparkSession, folder: str) -> DataFrame:
     """The share of the last year's days on which each line ran its normal service."""
-    return status.line_availability(history_in(spark, folder), alerts_in(spark, folder))
+    return status.line_availability(line_dates_in(spark, folder), alerts_in(spark, folder))
 
 
 def availability_policy_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from railgauge.functions.dates import each_day
 from railgauge.functions.lines import is_reported_line
 from railgauge.operators import alerts, calendar_grid, delays, history, schedule, status
-from railgauge.plans.inputs import alerts_in, history_in, hourly_in, new_store, roster_in
+from railgauge.plans.inputs import (
+    alerts_in,
+    delays_in,
+    hourly_in,
+    line_dates_in,
+    new_store,
+    overview_history_in,
+    roster_in,
+)
 from railgauge.plans.status import line_status_ranges
-from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, STATUS_PERIOD
 from railgauge.sources.events import EventTable
 from railgauge.sources.feeds import Feeds
@@ -73,19 +80,19 @@ def drop_unbranched_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly summaries that the overview is blended from."""
-    hourly = checkpoint(drop_unbranched_history(spark, folder))
-    window = history.DelayHistory.of(hourly).overview_window
-    return hourly.where(F.col("service_date").between(*window))
+    arrivals = delays_in(spark, folder).where(is_reported_line(DEFAULTS))
+    window = history.report_windows(arrivals, Feeds(spark, folder).calendar).overview_window
+    return delays.hourly_delay_summary(arrivals).where(F.col("service_date").between(*window))
 
 
 def weighted_delay_blend(spark: SparkSession, folder: str) -> DataFrame:
     """How late each line ran over the last month."""
-    return history.recent_delay(history_in(spark, folder))
+    return history.recent_delay(overview_history_in(spark, folder))
 
 
 def series_extent(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last date on each line's charts."""
-    return calendar_grid.series_extent(history.direction_delay_series(history_in(spark, folder)))
+    return calendar_grid.series_extent(line_dates_in(spark, folder))
 
 
 def eligible_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +109,12 @@ def alert_day_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_alert_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Each line that has delays, with the route whose alerts apply to it."""
-    return status.line_alert_routes(history_in(spark, folder))
+    return status.line_alert_routes(line_dates_in(spark, folder))
 
 
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     """The days for which each line gets a status: all from the history's first to its last."""
-    past = history_in(spark, folder)
+    past = line_dates_in(spark, folder)
     return status.line_alert_routes(past).withColumn("date", each_day(*past.span))
 
 

@@ -15,7 +15,7 @@ from tests.builders import Build
 def spark() -> Iterator[SparkSession]:
     # A session zone with clock changes of its own exposes any result that depends on it.
     overrides = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.log.level": "ERROR"}
-    session = build_session(min(8, os.cpu_count() or 2), overrides)
+    session = build_session(8, overrides)
     yield session
     session.stop()
 

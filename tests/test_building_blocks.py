@@ -117,16 +117,15 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, build, edges_per_c
 
 
 def test_a_frame_is_broadcast_only_under_the_limit(spark):
-    large = spark.range(10**9)
-    side = spark.range(100).join(spark.range(10**5), "id")
+    def plan(**limit):
+        side = broadcast_if_small(spark.range(100), **limit)
+        return physical_plan(spark.range(10**9).join(side, "id"))
 
-    def broadcasts(**limit):
-        return "Broadcast" in physical_plan(large.join(broadcast_if_small(side, **limit), "id"))
-
-    assert broadcasts()
-    assert not broadcasts(limit_bytes=1000)
+    assert "BroadcastHashJoin" in plan()
+    assert "ShuffledHashJoin" in plan(limit_bytes=1000)
+    assert "SortMergeJoin" in plan(limit_bytes=10)
     with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert not broadcasts()
+        assert "ShuffledHashJoin" in plan()
 
 
 def test_null_keys_match_in_a_null_safe_join(build):

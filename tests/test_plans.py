@@ -6,9 +6,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from railgauge.operators.alerts import alert_occurrences
-from railgauge.plans import audits, delays, runs, schedule, status
+from railgauge.operators.delays import flag_rostered
+from railgauge.plans import audits, delays, runs, schedule, status, steps
+from railgauge.plans.inputs import roster_in
 from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.feeds import Feeds
 from tests.builders import alert, write_archive
@@ -27,12 +30,28 @@ def test_event_delays_need_no_shuffle_and_their_summary_only_one(spark, sample_f
     assert "stop_id" not in plan
 
 
-def test_a_roster_too_large_to_broadcast_is_joined_by_a_shuffle(spark, sample_feeds):
-    expected = delays.event_delays(spark, sample_feeds).count()
-    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        shuffled = delays.event_delays(spark, sample_feeds)
-        assert "SortMergeJoin" in physical_plan(shuffled)
-        assert shuffled.count() == expected
+def test_a_roster_too_large_to_broadcast_is_shuffled_and_its_hot_trip_split(spark, sample_feeds):
+    feeds = Feeds(spark, sample_feeds)
+    hot_trip = feeds.stop_events.withColumns(
+        {"trip_id": F.lit("hot"), "service_date": F.lit(date(2026, 8, 18))}
+    )
+    events = feeds.stop_events.union(hot_trip)
+    expected = flag_rostered(events, roster_in(spark, sample_feeds)).where("rostered").count()
+
+    with (
+        configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        configured(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"),
+        configured(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+        configured(spark, "spark.sql.shuffle.partitions", "16"),
+    ):
+        flagged = flag_rostered(events, roster_in(spark, sample_feeds))
+        assert sum(flagged.toArrow()["rostered"].to_pylist()) == expected
+        assert "skew=true" in physical_plan(flagged)
+
+
+def test_the_overview_window_reaches_the_scan_of_events(spark, sample_feeds):
+    plan = physical_plan(steps.trailing_window(spark, sample_feeds))
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(service_date", plan)
 
 
 @pytest.mark.parametrize("separator", ["_", "."])

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from railgauge.operators import calendar_grid, history, overview, series
+from railgauge.settings import DateRange
 from railgauge.sources import schemas
 from tests.builders import calls, day, hour_row, service, trip, values
 
@@ -36,6 +39,13 @@ def test_windows_count_back_from_the_newest_date_with_delays(build):
     assert past.availability_window.first == date(2023, 11, 5)
 
 
+@pytest.mark.parametrize("offsets", [[], [0], [999], [0, 999], [15, 16], [300, 500, 984]])
+def test_searching_inwards_finds_the_true_first_and_last_date(build, offsets):
+    rows = build.hourly(*(hour_row(0, 1, day(offset)) for offset in offsets))
+    found = history.search_date_extent(rows, DateRange(day(0), day(999)))
+    assert found == history.date_extent(rows)
+
+
 def test_trip_time_adds_the_rounded_delay_and_rounds_again(build):
     past = build.history(hour_row(0.4, 2), hour_row(0.5, 3, hour=9), hour_row(7, line="Ferry"))
     schedule = build.schedule([trip()], [service()], calls(a=0, b=1801))
@@ -112,7 +122,7 @@ def test_bounds_ignore_an_extreme_day_and_need_five_values(build):
 
 
 def test_the_calendar_is_padded_back_to_a_sunday(build):
-    days = build.hourly(hour_row(0, 1, date(2024, 1, 31)), hour_row(0, 1, date(2024, 2, 5)))
+    days = build.history(hour_row(0, 1, date(2024, 1, 31)), hour_row(0, 1, date(2024, 2, 5)))
     cells = values(calendar_grid.calendar_grid(days), "week_index", "weekday", "in_range")
     assert cells == [(n // 7, n % 7, n >= 3) for n in range(9)]
     assert values(calendar_grid.month_markers(days)) == [("Blue", 0, "Jan"), ("Blue", 1, "Feb")]
