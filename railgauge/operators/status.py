@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.alert_rules import claim
 from railgauge.functions.arithmetic import rounded_percent
-from railgauge.functions.clock import last_day_before
+from railgauge.functions.clock import last_day_before, midnight
 from railgauge.functions.dates import each_day
 from railgauge.functions.lines import alert_route
 from railgauge.operators.alerts import eligible_alerts
@@ -36,8 +37,9 @@ def touched_days(alerts: DataFrame, period: DateRange) -> DataFrame:
 
     Any overlap touches a date, but ending on the stroke of its midnight does not.
     """
+    begins_in_time = F.col("start") < midnight(period.last + timedelta(1))
     return (
-        alerts.where(F.col("end").isNotNull())
+        alerts.where(begins_in_time & (F.col("end") > midnight(period.first)))
         .withColumns(
             {
                 "first_day": F.greatest(F.col("start").cast("date"), F.lit(period.first)),

@@ -63,7 +63,7 @@ def index_as_csv(feeds: Feeds) -> DataFrame:
     """The folder's source index, by way of the CSV file that a publisher would hand over."""
     path = f"{new_folder(feeds.spark, 'index')}/index.csv"
     write_ledger(feeds.source_index, path)
-    return read_index(feeds.spark.read, path)
+    return read_index(feeds.spark, path)
 
 
 def beside_stored_counts(dates: DataFrame, store: Store) -> DataFrame:

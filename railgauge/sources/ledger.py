@@ -5,8 +5,8 @@ Both have one row per date, so each is kept as a single file that people can rea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from railgauge.sources import schemas
 from railgauge.sources.files import Files
@@ -30,9 +30,12 @@ WRITE_OPTIONS = {
 }
 
 
-def read_index(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The index, through ``spark.read`` or ``spark.readStream``. Stamps without a zone are UTC."""
-    return reader.schema(schemas.SOURCE_INDEX).options(**READ_OPTIONS).csv(path)
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index, whose columns may come in any order and among others. Bare stamps are UTC."""
+    declared = {field.name: field for field in StructType.fromDDL(schemas.SOURCE_INDEX)}
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    fields = [declared.get(name, StructField(name, StringType())) for name in header]
+    return spark.read.schema(StructType(fields)).options(**READ_OPTIONS).csv(path).select(*declared)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from railgauge.sources import schemas
+from railgauge.sources import ledger, schemas
 from railgauge.sources.alert_archive import ArchiveFormat
-from railgauge.sources.ledger import read_index
 
 # A backlog is worked off in batches of this size, so that a failure repeats no more than one.
 _BATCH_BYTES = 256 * 1024**3
@@ -28,4 +27,5 @@ def snapshot_stream(
 
 
 def index_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    return read_index(_reader(spark), inbox)
+    """CSV files that have exactly the index's three columns."""
+    return _reader(spark).schema(schemas.SOURCE_INDEX).options(**ledger.READ_OPTIONS).csv(inbox)

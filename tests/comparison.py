@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -20,31 +19,27 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [value for value in row if not isinstance(value, float | None)]
-    return (
-        [str(value.timestamp() if isinstance(value, datetime) else value) for value in exact],
-        [value is None for value in row],
-        [value for value in row if isinstance(value, float)],
-    )
-
-
-def _rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*table.to_pydict().values(), strict=True), key=_sort_key)
+def _in_order(table: pa.Table) -> pa.Table:
+    """Rows sorted by their exact columns first, so that float noise cannot reorder them."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
-    return type(actual) is type(expected) and actual == expected
+    return actual == expected
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns and same rows, in any order."""
+    """Same columns, same types and same rows, in any order."""
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_rows(actual), _rows(expected), strict=True):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    if actual.columns != expected.columns:
+        for got, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
+            assert all(map(_same, got.values(), wanted.values())), f"{got} != {wanted}"
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -51,7 +52,7 @@ class Publisher:
     def run(self, **options: object) -> dict[int, str]:
         path = self.folder / "index.csv"
         path.write_text("service_date,last_modified,file_url\n" + "".join(self.entries.values()))
-        outcomes = self.ingest.run(read_index(self.store.spark.read, str(path)), **options)
+        outcomes = self.ingest.run(read_index(self.store.spark, str(path)), **options)
         return {(outcome.service_date - day(0)).days: outcome.status for outcome in outcomes}
 
     @property
@@ -146,7 +147,14 @@ def test_an_index_survives_being_written_as_csv(spark, build, tmp_path):
     index = build.tuples(schemas.SOURCE_INDEX, rows)
     path = str(tmp_path / "index.csv")
     write_ledger(index, path)
-    assert values(read_index(spark.read, path)) == values(index)
+    assert values(read_index(spark, path)) == values(index)
+
+
+def test_an_index_is_read_by_its_header(spark, tmp_path):
+    path = tmp_path / "index.csv"
+    header = "bytes,last_modified,service_date,file_url"
+    path.write_text(f"{header}\n9,1970-01-01 01:00:00+01:00,{day(0)},x\n")
+    assert values(read_index(spark, str(path))) == [(day(0), datetime.fromtimestamp(0, UTC), "x")]
 
 
 def test_an_archive_without_usable_alerts_leaves_the_old_table(spark, build, tmp_path):
