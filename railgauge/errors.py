@@ -9,6 +9,10 @@ class UnindexedDateError(RailgaugeError):
     """A date was requested that the source index does not list."""
 
 
+class UnreadableEventsError(RailgaugeError):
+    """A date's event file cannot be opened, or is not an event file."""
+
+
 class NoAlertsError(RailgaugeError):
     """The alert archive holds nothing for the configured routes."""
 

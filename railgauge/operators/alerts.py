@@ -1,7 +1,7 @@
 """From repeated snapshots of the alert feed to one row per alert occurrence.
 
-Recurring work reuses its alert id night after night, so the start is part of an occurrence's
-identity. Without it, ninety short closures would read as one that lasted a year.
+An occurrence is one period of one alert on one route and direction. It is identified by its
+start too, because an alert for recurring work keeps its id from one period to the next.
 """
 
 from __future__ import annotations

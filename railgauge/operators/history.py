@@ -28,9 +28,9 @@ _MIN_TREND_POINTS = 4
 _FLAT_TREND_SEC = 6
 
 
-def date_extent(rows: DataFrame, column: str = "service_date") -> DateRange:
-    """The earliest and latest date in a column."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
+def date_extent(rows: DataFrame) -> DateRange:
+    """The earliest and latest service date."""
+    first, last = rows.agg(F.min("service_date"), F.max("service_date")).first()
     return NO_DATES if first is None else DateRange(first, last)
 
 
@@ -62,9 +62,7 @@ def weighted(hourly: DataFrame) -> DataFrame:
     ).drop("delay_p50_sec", "delay_p90_sec")
 
 
-def weighted_delay_blend(
-    weights: DataFrame, keys: Sequence[Column | str], *more: Column
-) -> DataFrame:
+def weighted_delay_blend(weights: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Blend ``weighted`` rows per group, to one decimal. ``more`` are further aggregates."""
     return weights.groupBy(*keys).agg(
         (nearest_div(F.sum("p50_weight"), F.sum("n")) / 10).alias("delay_p50_sec"),
@@ -106,6 +104,8 @@ class History(Windows):
     """The dates on which each reported line has delays, which is all that status needs to know."""
 
     daily: DataFrame
+    # Dates before this one were not read, and count only towards the span.
+    held_from: date = date.min
 
     @classmethod
     def of(cls, rows: DataFrame, settings: Settings = DEFAULTS) -> Self:
@@ -118,6 +118,8 @@ class History(Windows):
         return rows.select("line", "service_date").distinct()
 
     def within(self, window: DateRange) -> DataFrame:
+        if window.first < self.held_from:
+            raise ValueError(f"This history holds no days before {self.held_from}.")
         return self.daily.where(F.col("service_date").between(*window))
 
 
@@ -143,7 +145,7 @@ def overview_history(delays: DataFrame, windows: Windows) -> DelayHistory:
     """A history that holds only the overview window, for when older dates need no summary."""
     recent = delays.where(F.col("service_date").between(*windows.overview_window))
     summarized = DelayHistory.of(hourly_delay_summary(recent), windows.settings)
-    return replace(summarized, span=windows.span)
+    return replace(summarized, span=windows.span, held_from=windows.overview_window.first)
 
 
 def recent_delay(history: DelayHistory) -> DataFrame:

@@ -1,14 +1,16 @@
-"""The streaming jobs, each run over a replay of its feeds and stopped between deliveries."""
+"""The streaming jobs, each run until it has taken in the whole of its feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.plans.inputs import beside_stored_counts, new_ingest
 from railgauge.scratch import new_folder
 from railgauge.sources import ledger, schemas
 from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.feeds import Feeds
+from railgauge.sources.files import Files
 from railgauge.streaming.index_refresh import follow_index
 from railgauge.streaming.live_tables import LiveTables
 from railgauge.streaming.readers import index_stream
@@ -18,55 +20,67 @@ _EVENTS = ("stop_events", schemas.STOP_EVENTS)
 _SNAPSHOTS = ("alert_snapshots", ArchiveFormat().schema)
 
 
-def _after_replay(feeds: Feeds, table: str, *archives: tuple[str, str]) -> DataFrame:
-    live = LiveTables(feeds, new_folder(feeds.spark, "inbox"), new_folder(feeds.spark, "live"))
-    replays = [
-        Replay(feeds.table(name, schema), f"{live.inbox}/{name}") for name, schema in archives
-    ]
-    play(replays, lambda: live.follow(table))
+def _caught_up(feeds: Feeds, table: str, *sources: tuple[str, str]) -> DataFrame:
+    """A live table after all rows of its sources.
+
+    A source that is a folder is streamed where it lies. A single file cannot be, so it is replayed
+    in deliveries, with the query stopped and resumed between them.
+    """
+    replays = {
+        name: Replay(feeds.table(name, schema))
+        for name, schema in sources
+        if not Files(feeds.spark).is_folder(feeds.path(name))
+    }
+    inboxes = {name: replay.inbox for name, replay in replays.items()}
+    live = LiveTables(feeds, new_folder(feeds.spark, "live"), inboxes=inboxes)
+    play(replays.values(), lambda: live.follow(table))
     return live.read(table)
 
 
 def stream_alert_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """The alert table, kept current while snapshots arrive."""
-    return _after_replay(Feeds(spark, folder), "alert_occurrences", _SNAPSHOTS)
+    return _caught_up(Feeds(spark, folder), "alert_occurrences", _SNAPSHOTS)
 
 
 def stream_daily_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every route's daily status, kept current as alerts appear, grow and are revised."""
-    return _after_replay(Feeds(spark, folder), "daily_status", _SNAPSHOTS)
+    return _caught_up(Feeds(spark, folder), "daily_status", _SNAPSHOTS)
 
 
 def stream_hourly_delay(spark: SparkSession, folder: str) -> DataFrame:
     """The exact hourly delay summary, kept current while events arrive, some of them days late."""
-    return _after_replay(Feeds(spark, folder), "hourly_delay", _EVENTS)
+    return _caught_up(Feeds(spark, folder), "hourly_delay", _EVENTS)
 
 
 def stream_sliding_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's delay over the past hour, for every quarter of an hour."""
-    return _after_replay(Feeds(spark, folder), "sliding_delay", _EVENTS)
+    return _caught_up(Feeds(spark, folder), "sliding_delay", _EVENTS)
 
 
 def stream_late_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents seen in the event feed alone, as spells of badly late arrivals."""
-    return _after_replay(Feeds(spark, folder), "late_spells", _EVENTS)
+    return _caught_up(Feeds(spark, folder), "late_spells", _EVENTS)
 
 
 def stream_trip_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Where every run was last seen, from a feed with repeated and out-of-order events."""
-    return _after_replay(Feeds(spark, folder), "trip_progress", _EVENTS)
+    return _caught_up(Feeds(spark, folder), "trip_progress", _EVENTS)
 
 
 def stream_closed_stop_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Trains seen at stops that were announced as closed, from both feeds at once."""
-    return _after_replay(Feeds(spark, folder), "closed_stop_arrivals", _EVENTS, _SNAPSHOTS)
+    return _caught_up(Feeds(spark, folder), "closed_stop_arrivals", _EVENTS, _SNAPSHOTS)
 
 
 def stream_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest and what is stored per date, after ingesting dates as they are announced."""
     feeds = Feeds(spark, folder)
     ingest = new_ingest(feeds, feeds.ingest_manifest)
-    inbox, progress = new_folder(spark, "inbox"), new_folder(spark, "progress")
-    replay = Replay(feeds.source_index, inbox, "csv", ledger.WRITE_OPTIONS)
-    play([replay], lambda: follow_index(index_stream(spark, inbox), lambda: ingest, progress))
+    replay = Replay(feeds.source_index, "csv", ledger.WRITE_OPTIONS)
+    progress = new_folder(spark, "progress")
+
+    def start() -> StreamingQuery:
+        return follow_index(index_stream(spark, replay.inbox), lambda: ingest, progress)
+
+    play([replay], start)
     return beside_stored_counts(ingest.store.read_manifest(), ingest.store).drop("delay_rows")

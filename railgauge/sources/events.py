@@ -8,12 +8,18 @@ from datetime import date
 from functools import reduce
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.errors import UnreadableEventsError
 from railgauge.functions.dates import on_dates
 from railgauge.sources import schemas
 
+# The columns without which a file would pass for a day on which nothing was measured.
+_REQUIRED = {"trip_id", "route_id", "direction_id", "stop_timestamp", "scheduled_arrival_time"}
+
 
 class EventSource(Protocol):
     def read(self, links: Mapping[date, str]) -> DataFrame:
@@ -37,9 +43,15 @@ class LinkedEventFiles:
     spark: SparkSession
 
     def read(self, links: Mapping[date, str]) -> DataFrame:
-        reader = self.spark.read.schema(schemas.STOP_EVENTS)
-        days = [
-            reader.parquet(link).withColumn("service_date", F.lit(day))
-            for day, link in links.items()
-        ]
+        days = [self._open(links[day]).withColumn("service_date", F.lit(day)) for day in links]
         return reduce(DataFrame.union, days)
+
+    def _open(self, link: str) -> DataFrame:
+        """Look at the footer first: under a declared schema, a file of no bytes reads as empty."""
+        try:
+            present = self.spark.read.parquet(link).columns
+        except (PySparkException, Py4JJavaError) as failure:
+            raise UnreadableEventsError(f"Cannot open {link}.") from failure
+        if missing := _REQUIRED.difference(present):
+            raise UnreadableEventsError(f"{link} lacks {', '.join(sorted(missing))}.")
+        return self.spark.read.schema(schemas.STOP_EVENTS).parquet(link)

@@ -22,6 +22,10 @@ class Files:
         location = self._api.Path(path)
         return location.getFileSystem(self._conf).exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        location = self._api.Path(path)
+        return location.getFileSystem(self._conf).getFileStatus(location).isDirectory()
+
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob, relative to the folder and in order."""
         glob = self._api.Path(f"{folder}/{pattern}")

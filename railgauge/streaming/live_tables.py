@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,10 @@ _Wiring = tuple[IncrementalTable | ClosedStopArrivals, list[Callable[[], DataFra
 
 @dataclass(frozen=True)
 class LiveTables:
-    """Tables under ``root``, fed from ``inbox/stop_events`` and ``inbox/alert_snapshots``.
+    """Tables under ``root``, kept current as files land in the folders of the feeds' tables.
 
-    ``feeds`` supplies the schedule, which is read when a query starts.
+    ``inboxes`` names other folders to watch for ``stop_events`` or ``alert_snapshots``. The
+    schedule is read when a query starts.
     """
 
     NAMES: ClassVar = (
@@ -40,10 +41,10 @@ class LiveTables:
     )
 
     feeds: Feeds
-    inbox: str
     root: str
     status_dates: DateRange = STATUS_PERIOD
     settings: Settings = DEFAULTS
+    inboxes: Mapping[str, str] = field(default_factory=dict)
 
     def follow(self, name: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the query that maintains a table."""
@@ -74,13 +75,16 @@ class LiveTables:
                 return ClosedStopArrivals(*place, self.settings), [self._events, self._snapshots]
         raise ValueError(f"There is no live table called {name}.")
 
+    def _inbox(self, feed: str) -> str:
+        return self.inboxes.get(feed, self.feeds.path(feed))
+
     def _events(self) -> DataFrame:
-        return event_stream(self.feeds.spark, f"{self.inbox}/stop_events")
+        return event_stream(self.feeds.spark, self._inbox("stop_events"))
 
     def _delays(self) -> DataFrame:
         roster = packed_roster(self.feeds.trips, self.feeds.calendar, self.settings)
         return event_delays(self._events(), roster, self.settings)
 
     def _snapshots(self) -> DataFrame:
-        folder = f"{self.inbox}/alert_snapshots"
+        folder = self._inbox("alert_snapshots")
         return snapshot_stream(self.feeds.spark, folder, self.feeds.archive_format)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -20,30 +20,32 @@ class Replay:
     def __init__(
         self,
         archive: DataFrame,
-        inbox: str,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         deliveries: int = DELIVERIES,
     ) -> None:
-        self._inbox = inbox
-        self._waiting = new_folder(archive.sparkSession, "replay")
+        folder = new_folder(archive.sparkSession, "replay")
+        self.inbox = f"{folder}/inbox"
+        self._waiting = f"{folder}/waiting"
         self._files = Files(archive.sparkSession)
 
         writer = archive.write.format(file_format).options(**(options or {}))
         writer.option("maxRecordsPerFile", ceil(archive.count() / deliveries)).save(self._waiting)
-        self._undelivered = self._files.matching(self._waiting, "part-*")
-        self._files_per_delivery = ceil(len(self._undelivered) / deliveries)
+        self.undelivered = self._files.matching(self._waiting, "part-*")
+        self._files_per_delivery = ceil(len(self.undelivered) / deliveries)
 
-    def deliver(self) -> bool:
-        """Move the next files into the inbox, in the archive's order. False if none were left."""
-        delivery = self._undelivered[: self._files_per_delivery]
-        del self._undelivered[: self._files_per_delivery]
-        for name in delivery:
-            self._files.move(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
-        return bool(delivery)
+    def deliver(self) -> None:
+        """Move the next files into the inbox, in the archive's order."""
+        for name in self.undelivered[: self._files_per_delivery]:
+            self._files.move(f"{self._waiting}/{name}", f"{self.inbox}/{name}")
+        del self.undelivered[: self._files_per_delivery]
 
 
-def play(replays: Sequence[Replay], start: Callable[[], StreamingQuery]) -> None:
+def play(replays: Collection[Replay], start: Callable[[], StreamingQuery]) -> None:
     """After each delivery, start the query, let it catch up from where it stopped, and stop it."""
-    while sum(replay.deliver() for replay in replays):
+    while True:
+        for replay in replays:
+            replay.deliver()
         start().awaitTermination()
+        if not any(replay.undelivered for replay in replays):
+            return

@@ -7,13 +7,15 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from railgauge.errors import NoAlertsError, UnindexedDateError
 from railgauge.jobs.alert_ingest import ingest_alerts
 from railgauge.jobs.delay_ingest import DelayIngest
 from railgauge.sources import schemas
 from railgauge.sources.alert_archive import ArchiveFormat
-from railgauge.sources.events import LinkedEventFiles
+from railgauge.sources.events import EventTable, LinkedEventFiles
 from railgauge.sources.ledger import read_index, write_ledger
 from railgauge.sources.store import Store
 from tests.builders import (
@@ -107,6 +109,25 @@ def test_arrivals_without_a_schedule_or_a_file_are_errors(publisher):
     ]
 
 
+def test_no_kind_of_damaged_file_passes_for_an_empty_day(publisher):
+    # The first three files are deliberately damaged for this test.
+    publisher.publish(0, 10).write_bytes(b"")
+    write_table(publisher.publish(1, 10), schemas.TRIPS, [trip()])
+    with publisher.publish(2, 10).open("r+b") as sound_footer_but_broken_pages:
+        sound_footer_but_broken_pages.write(b"PAR1" + b"\xff" * 60)
+    publisher.publish(3, 10)
+    assert publisher.run() == {0: "error", 1: "error", 2: "error", 3: "ok"}
+
+
+def test_a_failure_that_no_date_is_to_blame_for_stops_the_run(spark, build, tmp_path):
+    breakdown = F.raise_error("out of disk").cast("string")
+    events = build.events(event()).withColumn("trip_id", breakdown)
+    schedule = build.schedule([trip()], [service()])
+    ingest = DelayIngest(EventTable(events), schedule, Store(spark, str(tmp_path)))
+    with pytest.raises(PySparkException, match="out of disk"):
+        ingest.run(build.tuples(schemas.SOURCE_INDEX, [(day(0), None, "link")]))
+
+
 def test_options_choose_the_dates(publisher):
     for offset in (3, 0, 2, 1):
         publisher.publish(offset, offset)

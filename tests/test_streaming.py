@@ -43,7 +43,8 @@ def files_in(folder: Path) -> set[Path]:
 
 
 def test_a_batch_that_failed_half_way_is_not_counted_twice(spark, awkward_feeds, tmp_path):
-    live = LiveTables(Feeds(spark, awkward_feeds), str(tmp_path), str(tmp_path / "live"))
+    inboxes = {"stop_events": str(tmp_path / "stop_events")}
+    live = LiveTables(Feeds(spark, awkward_feeds), str(tmp_path / "live"), inboxes=inboxes)
     events = pq.read_table(f"{awkward_feeds}/stop_events.parquet")
     (tmp_path / "stop_events").mkdir()
 
@@ -133,15 +134,15 @@ def test_an_overturned_status_passes_to_the_next_alert_or_is_withdrawn(spark, bu
 
 @pytest.mark.parametrize("closure_first", [True, False])
 def test_either_feed_may_bring_its_half_of_a_conflict_first(spark, tmp_path, closure_first):
-    live = LiveTables(Feeds(spark, str(tmp_path)), str(tmp_path), str(tmp_path / "live"))
+    live = LiveTables(Feeds(spark, str(tmp_path)), str(tmp_path / "live"))
     misfiled = event(0) | {"service_date": day(40), "trip_id": "misfiled"}
     deliveries = [
         ([], [alert(effect="NO_SERVICE", stop_id="a", start=at(0, 8), end=at(0, 9))] * 2),
         ([event(-1), event(0), event(5), event(3600), event(0, stop_id="b"), misfiled], []),
     ]
     for number, (events, snapshots) in enumerate(deliveries[:: 1 if closure_first else -1]):
-        write_table(tmp_path / f"stop_events/{number}.parquet", schemas.STOP_EVENTS, events)
-        write_archive(tmp_path / f"alert_snapshots/{number}.parquet", snapshots)
+        write_table(tmp_path / f"stop_events.parquet/{number}.parquet", schemas.STOP_EVENTS, events)
+        write_archive(tmp_path / f"alert_snapshots.parquet/{number}.parquet", snapshots)
         live.follow("closed_stop_arrivals").awaitTermination()
 
     opened = epoch(day(0), 8 * 3600)
