@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from railgauge.scratch import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.railgauge.broadcastLimitBytes"
+_DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
@@ -22,7 +23,7 @@ def _size_in_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute the smaller side of a join, measure it, and hint the join that its size allows.
 
     Spark's own estimates come from compressed files and can be far off either way. Adaptive
@@ -34,6 +35,7 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     """
     frame = checkpoint(frame)
     size, conf = _size_in_bytes(frame), frame.sparkSession.conf
+    limit_bytes = int(conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT_BYTES)))
     if size <= limit_bytes and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return F.broadcast(frame)
     share = size / int(conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from railgauge.operators.schedule import Schedule
 from railgauge.sources import schemas
 from railgauge.sources.alert_archive import ArchiveFormat
+from railgauge.sources.files import Files
+from railgauge.sources.tables import empty_frame
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,12 @@ class Feeds:
 
     @property
     def line_labels(self) -> DataFrame:
-        return self.table("line_labels", schemas.LINE_LABELS)
+        return self._optional("line_labels", schemas.LINE_LABELS)
 
     @property
     def effect_labels(self) -> DataFrame:
-        return self.table("effect_labels", schemas.EFFECT_LABELS)
+        return self._optional("effect_labels", schemas.EFFECT_LABELS)
+
+    def _optional(self, name: str, schema: str) -> DataFrame:
+        present = Files(self.spark).exists(self.path(name))
+        return self.table(name, schema) if present else empty_frame(self.spark, schema)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgauge.operators.components import with_components
-from railgauge.operators.joins import broadcast_if_small, join_null_safe
+from railgauge.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_null_safe
 from railgauge.operators.percentiles import histogram, percentiles
 from railgauge.operators.periods import disjoint_pieces, flag_covered, stretches
 from railgauge.operators.scans import max_before, min_after, scan, sum_before
@@ -116,16 +116,19 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, build, edges_per_c
     assert all(node.split()[0] == component.split()[0] for node, component in labelled)
 
 
-def test_a_frame_is_broadcast_only_under_the_limit(spark):
-    def plan(**limit):
-        side = broadcast_if_small(spark.range(100), **limit)
-        return physical_plan(spark.range(10**9).join(side, "id"))
-
-    assert "BroadcastHashJoin" in plan()
-    assert "ShuffledHashJoin" in plan(limit_bytes=1000)
-    assert "SortMergeJoin" in plan(limit_bytes=10)
-    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert "ShuffledHashJoin" in plan()
+@pytest.mark.parametrize(
+    ("setting", "value", "join"),
+    [
+        (BROADCAST_LIMIT_SETTING, "1600", "BroadcastHashJoin"),
+        (BROADCAST_LIMIT_SETTING, "1599", "ShuffledHashJoin"),
+        (BROADCAST_LIMIT_SETTING, "10", "SortMergeJoin"),
+        ("spark.sql.autoBroadcastJoinThreshold", "-1", "ShuffledHashJoin"),
+    ],
+)
+def test_a_frame_is_broadcast_only_under_the_limit(spark, setting, value, join):
+    with configured(spark, setting, value):
+        side = broadcast_if_small(spark.range(100))
+        assert join in physical_plan(spark.range(10**9).join(side, "id"))
 
 
 def test_null_keys_match_in_a_null_safe_join(build):

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
+
+import pyarrow as pa
 import pytest
 
 from railgauge.plans.catalog import named_queries
 from railgauge.plans.sql import statement
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 
 # Queries whose statement goes by another name.
 STATEMENTS = {
@@ -40,13 +45,30 @@ ESTIMATES = {
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """The queries of all selected tests, run a few at a time, as one leaves most cores idle."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, feeds): pool.submit(run, name, request.getfixturevalue(feeds))
+        for name, feeds in map(itemgetter("name", "feeds"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("feeds", ["sample_feeds", "awkward_feeds"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
-def test_query_matches_sql(spark, request, name, feeds):
-    folder = request.getfixturevalue(feeds)
-    assert_matches_sql(QUERIES[name](spark, folder), statement(STATEMENTS.get(name, name)), folder)
+def test_query_matches_sql(results, request, name, feeds):
+    expected = run_sql(statement(STATEMENTS.get(name, name)), request.getfixturevalue(feeds))
+    assert_same_rows(results.pop((name, feeds)).result(), expected)
 
 
+@pytest.mark.parametrize("feeds", ["awkward_feeds"])
 @pytest.mark.parametrize("name", sorted(ESTIMATES))
-def test_estimate_copes_with_awkward_feeds(spark, awkward_feeds, name):
-    assert QUERIES[name](spark, awkward_feeds).toArrow().num_rows > 0
+def test_estimate_copes_with_edge_cases(results, name, feeds):
+    assert results.pop((name, feeds)).result().num_rows > 0
