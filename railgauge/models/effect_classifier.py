@@ -19,6 +19,8 @@ from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 
 _HASHED_WORDS = 2**14
+# Most hash slots stay empty and are smoothed too, so adding a whole count would swamp real words.
+_SMOOTHING = 0.05
 
 
 def classify_effects(
@@ -47,7 +49,7 @@ def classify_effects(
     predicted = F.lit(None).cast("string")
     if effects:
         hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
-        stages = [hashed.setBinary(True), NaiveBayes()]
+        stages = [hashed.setBinary(True), NaiveBayes(smoothing=_SMOOTHING)]
         tokens = words(F.col("header"))
         label = F.array_position(F.lit(effects), F.col("effect")) - 1
         model = Pipeline(stages=stages).fit(training.withColumns({"words": tokens, "label": label}))

@@ -18,32 +18,39 @@ from railgauge.sources.store import Store
 
 
 def roster_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates on which each trip runs."""
     feeds = Feeds(spark, folder)
     return packed_roster(feeds.trips, feeds.calendar)
 
 
 def delays_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The delay of every trustworthy arrival."""
     return event_delays(Feeds(spark, folder).stop_events, roster_in(spark, folder))
 
 
 def hourly_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly delay summary."""
     return hourly_delay_summary(delays_in(spark, folder))
 
 
 def history_in(spark: SparkSession, folder: str) -> DelayHistory:
+    """The delays of every day."""
     return DelayHistory.of(hourly_in(spark, folder))
 
 
 def overview_history_in(spark: SparkSession, folder: str) -> DelayHistory:
+    """The delays of just the overview window."""
     delays = delays_in(spark, folder)
     return overview_history(delays, report_windows(delays, Feeds(spark, folder).calendar))
 
 
 def line_dates_in(spark: SparkSession, folder: str) -> History:
+    """The days on which each line has delays, without working out what they come to."""
     return History.of(delays_in(spark, folder))
 
 
 def alerts_in(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per alert occurrence."""
     return alert_occurrences(Feeds(spark, folder).alert_snapshots)
 
 

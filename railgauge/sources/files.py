@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,49 +20,54 @@ class Files:
         self._conf = context._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
-        location = self._api.Path(path)
-        return location.getFileSystem(self._conf).exists(location)
+        system, location = self._locate(path)
+        return system.exists(location)
 
     def is_folder(self, path: str) -> bool:
-        location = self._api.Path(path)
-        return location.getFileSystem(self._conf).getFileStatus(location).isDirectory()
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob, relative to the folder and in order."""
-        glob = self._api.Path(f"{folder}/{pattern}")
-        found = glob.getFileSystem(self._conf).globStatus(glob) or []
+        system, glob = self._locate(f"{folder}/{pattern}")
+        paths = [entry.getPath().toString() for entry in system.globStatus(glob) or []]
         depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def move(self, source: str, target: str) -> None:
-        """Put a file in place, atomically where the file system can."""
-        destination = self._api.Path(target)
-        destination.getFileSystem(self._conf).mkdirs(destination.getParent())
-        options = self._gateway.new_array(self._api.Options.Rename, 1)
-        options[0] = self._api.Options.Rename.OVERWRITE
-        context = self._api.FileContext.getFileContext(self._qualified(target).toUri(), self._conf)
-        context.rename(self._qualified(source), self._qualified(target), options)
+        """Put a file in place, also of an older edition; atomically where the file system can."""
+        (system, origin), (_, destination) = self._locate(source), self._locate(target)
+        system.mkdirs(destination.getParent())
+        if system.exists(destination):
+            options = self._gateway.new_array(self._api.Options.Rename, 1)
+            options[0] = self._api.Options.Rename.OVERWRITE
+            context = self._api.FileContext.getFileContext(system.getUri(), self._conf)
+            context.rename(origin, destination, options)
+        elif not system.rename(origin, destination):
+            raise OSError(f"Cannot move {source} to {target}.")
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in which to prepare files for ``move``; gone again afterwards."""
         folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        system, made_here = self._locate(folder)
         try:
             yield folder
         finally:
-            made_here = self._api.Path(folder)
-            made_here.getFileSystem(self._conf).delete(made_here, True)
+            system.delete(made_here, True)
 
     @contextmanager
     def session_folder(self, parent: str, purpose: str) -> Iterator[str]:
         """A new folder to fill in the ``with`` block, which lasts until the application ends."""
         folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        system, made_here = self._locate(folder)
         try:
             yield folder
         finally:
-            made_here = self._api.Path(folder)
-            made_here.getFileSystem(self._conf).deleteOnExit(made_here)
+            system.deleteOnExit(made_here)
 
-    def _qualified(self, path: str):
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """A path's file system, and the path in full."""
         location = self._api.Path(path)
-        return location.getFileSystem(self._conf).makeQualified(location)
+        system = location.getFileSystem(self._conf)
+        return system, system.makeQualified(location)

@@ -49,7 +49,7 @@ def write_ledger(rows: DataFrame, path: str) -> None:
     """Write an index or manifest in date order.
 
     The new file takes the old one's place only when it is complete, so ``rows`` may be derived
-    from the old one, and a crash leaves one or the other.
+    from the old one, and a crash never leaves half a file.
     """
     files = Files(rows.sparkSession)
     with files.staging_folder(path.rpartition("/")[0] or ".") as staging:

@@ -50,7 +50,8 @@ class PeriodTable:
 
         Each batch overwrites folders of its own, so storing it again doubles nothing.
         """
-        self._table.overwrite(self._filed(rows).withColumn("batch", F.lit(batch_id)), "batch")
+        numbered = rows.withColumns({PERIOD: self._period, "batch": F.lit(batch_id)})
+        self._table.overwrite(numbered, "batch")
         return self._table.partitions(holding=f"batch={batch_id}")
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -15,7 +15,9 @@ from railgauge.models.effect_classifier import classify_effects
 from railgauge.models.forecast import next_day_forecast
 from railgauge.models.topics import catch_all_topics
 from railgauge.plans import learned
+from railgauge.plans.sql import statement
 from tests.builders import alert, at, day, hour_row, values
+from tests.comparison import run_sql
 from tests.inspection import configured
 
 PARTS_OF_DAY = ["morning_sec", "midday_sec", "evening_sec"]
@@ -88,8 +90,9 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later(build):
 
 def test_the_classifier_is_accurate_on_later_alerts(spark, sample_feeds):
     rows = learned.alert_effect_classifier(spark, sample_feeds).toPandas()
-    held_out = rows[rows.role == "test"]
-    assert (held_out.effect == held_out.predicted_effect).mean() > 0.8
+    alerts = run_sql(statement("alert_occurrences"), sample_feeds).to_pandas()
+    wordings = rows[rows.role == "test"].merge(alerts).drop_duplicates(["header", "effect"])
+    assert (wordings.effect == wordings.predicted_effect).mean() > 0.85
 
 
 def test_the_classifier_learns_from_training_rows_alone(build):
