@@ -9,7 +9,7 @@ _VOCABULARY_SIZE = 5_000
 
 
 def _letters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+(?:['-]\p{L}+)*"), 0)
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+(?:['-]\p{L}+)*+"), 0)
 
 
 def words(header: Column) -> Column:

@@ -68,18 +68,18 @@ def added_trip_impact(
     rostered = F.col("rostered")
     arrivals = delays.flag_rostered(delays.measured_arrivals(events, settings), roster)
     arrivals = arrivals.withColumn("added_trip", F.when(~rostered, F.col("trip_id")))
-    return (
-        histogram(arrivals, [*keys, "rostered", "added_trip"], DELAY)
-        .groupBy(keys)
-        .agg(
-            F.sum(F.when(rostered, F.col("n")).otherwise(0)).alias("n_rostered"),
-            F.sum(F.when(~rostered, F.col("n"))).alias("n_unrostered"),
-            F.count_distinct("added_trip").alias("unrostered_trips"),
-            *percentiles(F.when(rostered, F.col(DELAY)), {"p50_rostered_sec": 50}, counted=True),
-            *percentiles(DELAY, {"p50_all_sec": 50}, counted=True),
-        )
-        .where(F.col("n_unrostered") > 0)
+    counts = histogram(arrivals, [*keys, "rostered", "added_trip"], DELAY).groupBy(keys)
+    # Beside a distinct count, the medians would be kept apart for every added trip.
+    sizes = counts.agg(
+        F.sum(F.when(rostered, F.col("n")).otherwise(0)).alias("n_rostered"),
+        F.sum(F.when(~rostered, F.col("n"))).alias("n_unrostered"),
+        F.count_distinct("added_trip").alias("unrostered_trips"),
+    )
+    medians = counts.agg(
+        *percentiles(F.when(rostered, F.col(DELAY)), {"p50_rostered_sec": 50}, counted=True),
+        *percentiles(DELAY, {"p50_all_sec": 50}, counted=True),
     )
+    return sizes.where(F.col("n_unrostered") > 0).join(medians, keys)
 
 
 def match_unrostered_events(

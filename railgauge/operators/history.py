@@ -28,6 +28,11 @@ _MIN_TREND_POINTS = 4
 _FLAT_TREND_SEC = 6
 
 
+def service_dates(rows: DataFrame) -> set[date]:
+    """The service dates that have any row."""
+    return {row[0] for row in rows.select("service_date").distinct().collect()}
+
+
 def date_extent(rows: DataFrame) -> DateRange:
     """The earliest and latest service date."""
     first, last = rows.agg(F.min("service_date"), F.max("service_date")).first()
@@ -108,10 +113,12 @@ class History(Windows):
     held_from: date = date.min
 
     @classmethod
-    def of(cls, rows: DataFrame, settings: Settings = DEFAULTS) -> Self:
+    def of(
+        cls, rows: DataFrame, settings: Settings = DEFAULTS, span: DateRange | None = None
+    ) -> Self:
         """Read the rows once. Everything after that works on a few rows per line and day."""
         daily = checkpoint(cls._per_day(rows.where(is_reported_line(settings))))
-        return cls(date_extent(daily), settings, daily)
+        return cls(span or date_extent(daily), settings, daily)
 
     @staticmethod
     def _per_day(rows: DataFrame) -> DataFrame:
@@ -144,8 +151,8 @@ def report_windows(
 def overview_history(delays: DataFrame, windows: Windows) -> DelayHistory:
     """A history that holds only the overview window, for when older dates need no summary."""
     recent = delays.where(F.col("service_date").between(*windows.overview_window))
-    summarized = DelayHistory.of(hourly_delay_summary(recent), windows.settings)
-    return replace(summarized, span=windows.span, held_from=windows.overview_window.first)
+    summarized = DelayHistory.of(hourly_delay_summary(recent), windows.settings, windows.span)
+    return replace(summarized, held_from=windows.overview_window.first)
 
 
 def recent_delay(history: DelayHistory) -> DataFrame:

@@ -25,6 +25,21 @@ SERVICE = ["route_id", "service_id", "static_version_key"]
 TRIP = ["trip_id", "static_version_key"]
 
 
+def calendar_on(calendar: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The calendar rows of some dates."""
+    dated = calendar.withColumn("_day", date_from_number(F.col("service_date")))
+    return dated.where(on_dates("_day", dates)).drop("_day")
+
+
+def in_versions_of(calendar: DataFrame) -> Column:
+    """A filter for the schedule versions that a calendar names.
+
+    They are few and become literals, so the files and row groups of all others are never read.
+    """
+    named = calendar.select("static_version_key").distinct().collect()
+    return F.col("static_version_key").isin([row[0] for row in named])
+
+
 @dataclass(frozen=True)
 class Schedule:
     """The three tables that make up a versioned schedule."""
@@ -34,19 +49,13 @@ class Schedule:
     stop_times: DataFrame
 
     def in_force(self) -> Schedule:
-        """The versions that the calendar names.
-
-        They are few and become a literal filter, so the files and row groups of all other
-        versions are never read.
-        """
-        named = self.calendar.select("static_version_key").distinct().collect()
-        wanted = F.col("static_version_key").isin([row[0] for row in named])
+        """The versions that the calendar names."""
+        wanted = in_versions_of(self.calendar)
         return Schedule(self.trips.where(wanted), self.calendar, self.stop_times.where(wanted))
 
     def on(self, dates: Collection[date]) -> Schedule:
         """The part that is in force on some dates."""
-        dated = self.calendar.withColumn("_day", date_from_number(F.col("service_date")))
-        return replace(self, calendar=dated.where(on_dates("_day", dates)).drop("_day")).in_force()
+        return replace(self, calendar=calendar_on(self.calendar, dates)).in_force()
 
     def without_repeated_calls(self) -> Schedule:
         return replace(self, stop_times=self.stop_times.distinct())

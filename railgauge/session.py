@@ -25,7 +25,10 @@ def _one_machine(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
+        # Spares writing a checksum file beside each of the many small daily files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
 
 

@@ -103,9 +103,21 @@ class IncrementalTable(ABC):
             self.table.overwrite(self.combine(self.partials.read(touched)))
         return touched
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Merge a stream's batches, from where the last query on this folder left off."""
-        return for_each_batch(stream, self.merge, f"{self.folder}/progress", interval)
+    def follow(
+        self,
+        stream: DataFrame,
+        interval: str | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Merge a stream's batches, from where the last query on this folder left off.
+
+        ``prepare`` turns each batch into the rows that this table is fed with.
+        """
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.merge(prepare(batch) if prepare else batch, batch_id)
+
+        return for_each_batch(stream, take_in, f"{self.folder}/progress", interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.operators.delays import event_delays
-from railgauge.operators.schedule import packed_roster
+from railgauge.operators.history import service_dates
+from railgauge.operators.schedule import calendar_on, in_versions_of, packed_roster
 from railgauge.settings import DEFAULTS, STATUS_PERIOD, DateRange, Settings
 from railgauge.sources.feeds import Feeds
 from railgauge.streaming.alerts import AlertTable, DailyStatus
@@ -19,27 +19,24 @@ from railgauge.streaming.events import HourlyDelays, LateSpells, SlidingDelays,
 from railgauge.streaming.incremental import IncrementalTable
 from railgauge.streaming.readers import event_stream, snapshot_stream
 
-_Wiring = tuple[IncrementalTable | ClosedStopArrivals, list[Callable[[], DataFrame]]]
+TABLES = {
+    "alert_occurrences": AlertTable,
+    "daily_status": DailyStatus,
+    "hourly_delay": HourlyDelays,
+    "sliding_delay": SlidingDelays,
+    "late_spells": LateSpells,
+    "trip_progress": TripProgress,
+    "closed_stop_arrivals": ClosedStopArrivals,
+}
 
 
 @dataclass(frozen=True)
 class LiveTables:
     """Tables under ``root``, kept current as files land in the folders of the feeds' tables.
 
-    ``inboxes`` names other folders to watch for ``stop_events`` or ``alert_snapshots``. The
-    schedule is read when a query starts.
+    ``inboxes`` names other folders to watch for ``stop_events`` or ``alert_snapshots``.
     """
 
-    NAMES: ClassVar = (
-        "alert_occurrences",
-        "daily_status",
-        "hourly_delay",
-        "sliding_delay",
-        "late_spells",
-        "trip_progress",
-        "closed_stop_arrivals",
-    )
-
     feeds: Feeds
     root: str
     status_dates: DateRange = STATUS_PERIOD
@@ -48,32 +45,25 @@ class LiveTables:
 
     def follow(self, name: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the query that maintains a table."""
-        table, inputs = self._wiring(name)
-        return table.follow(*[open_stream() for open_stream in inputs], interval=interval)
+        match table := self._table(name):
+            case ClosedStopArrivals():
+                return table.follow(self._events(), self._snapshots(), interval)
+            case AlertTable():
+                return table.follow(self._snapshots(), interval)
+            case TripProgress():
+                return table.follow(self._events(), interval)
+            case _:
+                return table.follow(self._events(), interval, prepare=self._delays)
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands."""
-        table, _ = self._wiring(name)
-        return table.read()
-
-    def _wiring(self, name: str) -> _Wiring:
-        place = (self.feeds.spark, f"{self.root}/{name}")
-        match name:
-            case "alert_occurrences":
-                return AlertTable(*place, self.settings), [self._snapshots]
-            case "daily_status":
-                return DailyStatus(*place, self.status_dates, self.settings), [self._snapshots]
-            case "hourly_delay":
-                return HourlyDelays(*place, self.settings), [self._delays]
-            case "sliding_delay":
-                return SlidingDelays(*place, self.settings), [self._delays]
-            case "late_spells":
-                return LateSpells(*place, self.settings), [self._delays]
-            case "trip_progress":
-                return TripProgress(*place, self.settings), [self._events]
-            case "closed_stop_arrivals":
-                return ClosedStopArrivals(*place, self.settings), [self._events, self._snapshots]
-        raise ValueError(f"There is no live table called {name}.")
+        return self._table(name).read()
+
+    def _table(self, name: str) -> IncrementalTable | ClosedStopArrivals:
+        kind, folder = TABLES[name], f"{self.root}/{name}"
+        if kind is DailyStatus:
+            return DailyStatus(self.feeds.spark, folder, self.status_dates, self.settings)
+        return kind(self.feeds.spark, folder, self.settings)
 
     def _inbox(self, feed: str) -> str:
         return self.inboxes.get(feed, self.feeds.path(feed))
@@ -81,9 +71,11 @@ class LiveTables:
     def _events(self) -> DataFrame:
         return event_stream(self.feeds.spark, self._inbox("stop_events"))
 
-    def _delays(self) -> DataFrame:
-        roster = packed_roster(self.feeds.trips, self.feeds.calendar, self.settings)
-        return event_delays(self._events(), roster, self.settings)
+    def _delays(self, events: DataFrame) -> DataFrame:
+        """A batch's delays, by the schedule as it is now and for the batch's own dates only."""
+        calendar = calendar_on(self.feeds.calendar, service_dates(events))
+        trips = self.feeds.trips.where(in_versions_of(calendar))
+        return event_delays(events, packed_roster(trips, calendar, self.settings), self.settings)
 
     def _snapshots(self) -> DataFrame:
         folder = self._inbox("alert_snapshots")

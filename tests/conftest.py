@@ -17,7 +17,6 @@ def spark() -> Iterator[SparkSession]:
         # A session zone with clock changes of its own exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
     }
     session = build_session(8, overrides)

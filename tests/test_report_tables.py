@@ -9,7 +9,7 @@ import pytest
 from railgauge.operators import calendar_grid, history, overview, series
 from railgauge.settings import DateRange
 from railgauge.sources import schemas
-from tests.builders import calls, day, hour_row, service, trip, values
+from tests.builders import arrival, calls, day, hour_row, service, trip, values
 
 RANGES = "line string, `start` date, `end` date, effect string, reason string"
 
@@ -46,6 +46,17 @@ def test_searching_inwards_finds_the_true_first_and_last_date(build, offsets):
     assert found == history.date_extent(rows)
 
 
+def test_a_history_of_the_overview_window_knows_the_span_but_refuses_older_days(build):
+    delays = build.delays(arrival(1, day(-100)), arrival(2, day(-30)), arrival(4))
+    calendar = build.schedule([], [service(day(-100)), service(day(200))]).calendar
+    recent = history.overview_history(delays, history.report_windows(delays, calendar))
+
+    assert recent.availability_window == DateRange(day(-100), day(0))
+    assert values(history.recent_delay(recent)) == [("Blue", 3.0, 3.0, 2)]
+    with pytest.raises(ValueError, match="holds no days before"):
+        history.direction_delay_series(recent)
+
+
 def test_trip_time_adds_the_rounded_delay_and_rounds_again(build):
     past = build.history(hour_row(0.4, 2), hour_row(0.5, 3, hour=9), hour_row(7, line="Ferry"))
     schedule = build.schedule([trip()], [service()], calls(a=0, b=1801))

@@ -15,14 +15,6 @@ from railgauge.plans.sql import statement
 from tests.builders import DAY
 from tests.comparison import run_sql
 
-EXACT_RUNS = """
-SELECT stop_id, date_trunc('month', service_date)::DATE AS month, count(*) AS reports,
-       count(DISTINCT (service_date, trip_id)) AS exact
-FROM stop_events
-WHERE trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_timestamp IS NOT NULL
-GROUP BY CUBE (stop_id, month)
-"""
-
 
 def assert_within_one_point(row, delays, *percents):
     ordered = np.sort(delays)
@@ -62,13 +54,14 @@ def test_stop_percentiles(spark, folder, delays):
 
 
 def test_distinct_runs(spark, folder):
-    exact = {(r["stop_id"], r["month"]): r for r in run_sql(EXACT_RUNS, folder).to_pylist()}
+    counted = run_sql(statement("exact_distinct_runs"), folder).to_pylist()
+    exact = {(row["stop_id"], row["month"]): row for row in counted}
     rows = estimates.approx_distinct_runs(spark, folder).collect()
     assert len(rows) == len(exact)
     for row in rows:
         truth = exact[row.stop_id, row.month]
         assert row.reports == truth["reports"]
-        assert row.runs == pytest.approx(truth["exact"], rel=0.05, abs=2)
+        assert row.runs == pytest.approx(truth["runs"], rel=0.05, abs=2)
 
 
 def test_daily_sketches_stay_small_and_accurate_on_crowded_days(spark):

@@ -63,6 +63,33 @@ def test_a_batch_that_failed_half_way_is_not_counted_twice(spark, awkward_feeds,
     assert_matches_sql(live.read("hourly_delay"), statement("hourly_delay_summary"), awkward_feeds)
 
 
+def test_a_running_query_takes_up_a_new_schedule_version(spark, tmp_path):
+    def publish(version):
+        tables = {
+            "trips": (schemas.TRIPS, trip(f"t{version}", static_version_key=version)),
+            "service_calendar": (
+                schemas.SERVICE_CALENDAR,
+                service(day(version), static_version_key=version),
+            ),
+            "stop_events": (schemas.STOP_EVENTS, event(5, day(version), trip_id=f"t{version}")),
+        }
+        for name, (schema, row) in tables.items():
+            hidden_until_complete = tmp_path / f"{name}.parquet/.{version}"
+            write_table(hidden_until_complete, schema, [row])
+            hidden_until_complete.rename(tmp_path / f"{name}.parquet/{version}.parquet")
+
+    live = LiveTables(Feeds(spark, str(tmp_path)), str(tmp_path / "live"))
+    publish(1)
+    query = live.follow("hourly_delay", interval="1 second")
+    try:
+        query.processAllAvailable()
+        publish(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(live.read("hourly_delay"), "service_date") == [day(1), day(2)]
+
+
 def test_a_late_event_revises_its_own_week_exactly_and_no_other(spark, build, tmp_path):
     table = HourlyDelays(spark, str(tmp_path))
     table.merge(build.delays(arrival(0), arrival(0), arrival(10), arrival(7, day(30))), 0)
