@@ -21,7 +21,7 @@ from railgauge.scratch import stage
 EDGES_PER_CHUNK = 1_000_000
 
 
-def _pick_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _pick_leaders(arcs: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """For each node, the node of least hash that a chunk of edges connects it to."""
 
     # These are nested so that they travel to the executors, which need not have this package.
@@ -59,9 +59,7 @@ def _pick_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFram
 
     hashed = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("node", "neighbour")}
     return (
-        edges.union(edges.select("neighbour", "node"))
-        .hint("rebalance", "node")
-        .sortWithinPartitions("node")
+        arcs.sortWithinPartitions("node")
         .withColumns(hashed)
         .mapInArrow(lead_in_chunks, "node string, leader string, leader_hash long")
         .groupBy("node")
@@ -93,9 +91,15 @@ def with_components(
     """
     passes: list[DataFrame] = []
     edges = _without_loops(edges)
-    while not edges.isEmpty():
-        leaders = stage(_pick_leaders(edges, len(passes), edges_per_chunk), "leaders")
+    while count := edges.count():
+        arcs = edges.union(edges.select("neighbour", "node"))
+        # A graph that has shrunk to a single chunk is finished by one more pass.
+        last_pass = 2 * count <= edges_per_chunk
+        arcs = arcs.coalesce(1) if last_pass else arcs.hint("rebalance", "node")
+        leaders = stage(_pick_leaders(arcs, len(passes), edges_per_chunk), "leaders")
         passes.append(leaders)
+        if last_pass:
+            break
         edges = _without_loops(_relabel(_relabel(edges, "node", leaders), "neighbour", leaders))
 
     rows = rows.withColumn("component", F.col("node"))
