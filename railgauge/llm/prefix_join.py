@@ -3,7 +3,8 @@
 Two sets that must overlap in ``a`` shingles share at least ``m`` among all but the last ``a - m``
 of each. Every set picks its own ``m`` by estimated cost, and a pair is verified only if it has as
 many matches as the smaller of the two picks (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012).
+filtering?", 2012). The first match must lie in the plain prefixes, those for ``m`` = 1, so only
+they are joined. The added shingles are more frequent, and merely count for the pairs found there.
 
 A group of near copies has too many pairs to list. So each set is first tried against one pivot,
 which joins most groups in linear time, and the full join then skips pairs that are connected
@@ -33,11 +34,22 @@ def _ceiling(value: Column, factor: Fraction) -> Column:
     return F.call_function("div", scaled, F.lit(factor.denominator))
 
 
+def _prefix(shingles: str, overlap: Column, matches: Column) -> Column:
+    return F.slice(shingles, 1, (F.size(shingles) - overlap + matches).cast("int"))
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the fields of a pair's two sets, as the structs ``one`` and ``other``."""
+    packed = sets.select("node", F.struct(*sets.drop("node").columns).alias("one"))
+    with_one = pairs.select("node", "neighbour").join(packed, "node")
+    return with_one.join(packed.toDF("neighbour", "other"), "neighbour")
+
+
 class PrefixJoin:
     """Joins the rows of ``ordered_sets``, which should be a written table, with each other.
 
-    A posting is one shingle of a set's prefix. Its ``entry`` has the set's ``node``, ``size`` and
-    ``matches``, and counts the shingles ``remaining`` from this one on.
+    A posting is one shingle of a set's plain prefix. Its ``entry`` has the set's ``node`` and
+    ``size``, and counts the shingles ``remaining`` from this one on.
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction) -> None:
@@ -70,35 +82,26 @@ class PrefixJoin:
         return _ceiling(size + other_size, self._threshold / (1 + self._threshold))
 
     def _postings(self, sets: DataFrame, component: str = "node") -> DataFrame:
-        length = F.col("shared_size") - _ceiling(F.col("size"), self._threshold) + F.col("matches")
-        prefix = F.posexplode(F.slice("shared", 1, length.cast("int"))).alias("place", "shingle")
+        plain = _prefix("shared", _ceiling(F.col("size"), self._threshold), F.lit(1))
         remaining = (F.col("shared_size") - F.col("place")).alias("remaining")
-        return (
-            sets.withColumns({"shared_size": F.size("shared"), "component": F.col(component)})
-            .select("node", "size", "matches", "shared_size", "component", prefix)
-            .select(
-                "shingle",
-                "component",
-                F.struct("node", "size", "matches", remaining).alias("entry"),
-            )
-        )
+        return sets.select(
+            "node",
+            "size",
+            F.size("shared").alias("shared_size"),
+            F.col(component).alias("component"),
+            F.posexplode(plain).alias("place", "shingle"),
+        ).select("shingle", "component", F.struct("node", "size", remaining).alias("entry"))
 
     def _matched(self, pairs: DataFrame) -> DataFrame:
-        """From one row of ``entry, other`` per shared shingle, the pairs with enough ``hits``."""
-
-        def least(field: str) -> Column:
-            return F.least(f"entry.{field}", f"other.{field}")
+        """From one row of ``entry, other`` per shared shingle, the pairs and their ``hits``.
 
+        A shingle counts only if enough of both sets is left, from it on, for the overlap.
+        """
         needed = self._overlap_needed(F.col("entry.size"), F.col("other.size"))
         return (
-            pairs.where((least("size") >= needed) & (least("remaining") + least("matches") > needed))
-            .groupBy(
-                F.col("entry.node").alias("node"),
-                F.col("other.node").alias("neighbour"),
-                least("matches").alias("matches"),
-            )
+            pairs.where(F.least("entry.remaining", "other.remaining") >= needed)
+            .groupBy(F.col("entry.node").alias("node"), F.col("other.node").alias("neighbour"))
             .agg(F.count("*").alias("hits"))
-            .where("hits >= matches")
         )
 
     def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
@@ -142,17 +145,17 @@ class PrefixJoin:
             )
             .where("components > 1")
         )
-        reach = F.col("entry.remaining") + F.col("entry.matches")
+        needed = self._overlap_needed(F.col("entry.size"), F.col("smallest"))
         outsider = (F.col("component") != F.col("largest")).alias("outsider")
         return settle(
             postings.join(settle(shingles, "shingles"), "shingle")
-            .where(reach > self._overlap_needed(F.col("entry.size"), F.col("smallest")))
+            .where(F.col("entry.remaining") >= needed)
             .select("shingle", "component", "entry", "postings", outsider),
             "postings",
         )
 
     def _candidates(self, undecided: DataFrame) -> DataFrame:
-        """All pairs across components with enough matches. A long posting list is cut into tiles."""
+        """All pairs across components with a first match. A long posting list is cut into tiles."""
         tiles = F.ceil(F.col("postings") / _POSTINGS_PER_TILE)
         probes = undecided.where("outsider").select(
             "shingle", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), "component", "entry"
@@ -171,17 +174,33 @@ class PrefixJoin:
         )
         return self._matched(pairs.toDF("entry", "other"))
 
+    def _with_enough_matches(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose lengthened prefixes share as many shingles as both demand."""
+        least_overlap = _ceiling(F.col("size"), self._threshold)
+        prefixes = self._sets.select(
+            "node",
+            "size",
+            "matches",
+            F.size("shared").alias("shared_size"),
+            _prefix("shared", least_overlap, F.col("matches")).alias("prefix"),
+        )
+        matches = F.least("one.matches", "other.matches")
+        left_out = self._overlap_needed(F.col("one.size"), F.col("other.size")) - matches
+        one, other = (
+            F.slice(f"{side}.prefix", 1, (F.col(f"{side}.shared_size") - left_out).cast("int"))
+            for side in ("one", "other")
+        )
+        shared = F.size(F.array_intersect(one, other))
+        return _with_both(candidates, prefixes).where(shared >= matches)
+
     def _verified(self, candidates: DataFrame) -> DataFrame:
         sets = self._sets.select("node", "size", "shared")
-        common = F.col("common")
-        union = F.col("size") + F.col("other_size") - common
+        common = F.size(F.array_intersect("one.shared", "other.shared"))
+        sizes = F.col("one.size"), F.col("other.size")
         return (
-            candidates.select("node", "neighbour")
-            .join(sets, "node")
-            .join(sets.toDF("neighbour", "other_size", "other_shared"), "neighbour")
-            .withColumn("common", F.size(F.array_intersect("shared", "other_shared")).cast("long"))
-            .where(common >= _ceiling(union, self._threshold))
-            .select("node", "neighbour", (common / union).alias("jaccard"))
+            _with_both(self._with_enough_matches(candidates), sets)
+            .where(common >= self._overlap_needed(*sizes))
+            .select("node", "neighbour", (common / (sum(sizes) - common)).alias("jaccard"))
         )
 
     def _label(self, links: DataFrame) -> DataFrame:

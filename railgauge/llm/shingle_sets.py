@@ -21,8 +21,6 @@ from xxhash import xxh3_64_intdigest
 from railgauge.llm.arrays import offsets_of, pack, ranges, tally, unpack
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# What verifying a pair costs per shingle, where finding one shared prefix shingle costs 1.
-_VERIFYING_COST = 0.1
 
 
 @dataclass(frozen=True)
@@ -60,14 +58,16 @@ def choose_matches(partners: np.ndarray, size: int, similarity: Similarity) -> i
     """How many prefix shingles a set should demand of a candidate, at the least estimated cost.
 
     ``partners`` counts the other texts that have each of its shared shingles, rarest first. Each
-    further match adds a shingle to the prefix, and its partners to the search. In return, a
-    candidate must use up that many of the hits, and cannot owe them all to the added shingles.
+    further match adds a shingle to the prefix that all candidates are compared on. In return fewer
+    are verified on the whole set, as each uses up that many of the prefix's hits. A very frequent
+    shingle brings so many hits that it rules out nothing.
     """
     least_overlap = math.ceil(similarity.threshold * size)
     matches = np.arange(1, min(similarity.max_matches, least_overlap) + 1)
     hits = np.cumsum(partners)[len(partners) - least_overlap + matches - 1]
-    candidates = np.minimum(hits / matches, hits[0])
-    return int(matches[np.argmin(hits + candidates * size * _VERIFYING_COST)])
+    candidates = hits[0]
+    verified = np.minimum(hits / matches, candidates)
+    return int(matches[np.argmin(candidates * matches + verified * size)])
 
 
 def _block_sets(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
