@@ -1,133 +1,144 @@
-"""The themes hidden in alerts that were filed under a catch-all effect."""
+"""The themes hidden in alerts that were filed under a catch-all effect.
+
+Agencies write alerts from stock phrases, so headers are clustered by the phrases they share. A
+phrase is strong if it recurs and its words are telling and seldom appear without it. Each header
+joins its strongest phrase, which also names the theme. The number of themes thus follows from the
+texts, every word of every header counts, and the vocabulary never leaves the cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.alert_rules import effect_in
 from railgauge.functions.arithmetic import percent
-from railgauge.models.training import SEED, in_fixed_order
-from railgauge.models.wording import ordinary_words, words
+from railgauge.models.wording import words, words_as_written
 from railgauge.operators.joins import broadcast_if_small
+from railgauge.operators.scans import scan, sum_before
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 
-# A header first says what happens, and then why and what to do. All its words count, but the
-# first few count several times.
-_LEADING_WORDS = 3
-_LEADING_WEIGHT = 4
-_PHRASE_WORDS = 3
+_PHRASE_WORDS = 5
 _KEYWORDS = 5
+# A word is a keyword of a theme that has more than this share of the headers with it.
+_KEYWORD_SHARE = 1 / 3
+# Names, causes and added advice say where, why and what to do, but not what happened. Their words
+# are those that no header of a single sentence has in lower case outside its cause.
+_SIDE_WEIGHT = 0.15
+_CAUSE = r"(?is)\b(owing to|due to|because|while)\b.*"
+_FURTHER_SENTENCE = r"[.!?]\s+\p{L}"
+# Slightly negative, so that a phrase may span a stop word but does not begin or end with one.
+_STOP_WORD_WEIGHT = -0.01
+_CLAUSE_BREAK = r"[.,:;!?()\n]"
 _UNNAMED = "(no wording)"
 
 
-def _phrases(vocabulary: list[str]) -> Column:
-    """The runs of a few ordinary words in a header that begin with one of its ``terms``."""
+def _vocabulary(headers: DataFrame, n_headers: int) -> DataFrame:
+    """Each ``word`` with its ``weight`` and its ``holders``, the number of headers with it."""
+    word = F.col("word")
+    is_one_sentence = ~F.col("header").rlike(_FURTHER_SENTENCE)
+    happening = F.when(is_one_sentence, F.regexp_replace("header", _CAUSE, ""))
+    is_central = F.array_contains(words_as_written(happening), word)
+    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), "due", "owing"]
+    rarity = F.log1p(n_headers / F.col("holders"))
+    weight = F.when(word.isin(stop_words), _STOP_WORD_WEIGHT).otherwise(
+        rarity * F.when(F.col("central"), 1.0).otherwise(_SIDE_WEIGHT)
+    )
+    return (
+        headers.withColumn("word", F.explode(F.array_distinct(words(F.col("header")))))
+        .groupBy("word")
+        .agg(F.count("*").alias("holders"), F.bool_or(is_central).alias("central"))
+        .select("word", "holders", weight.alias("weight"))
+    )
+
+
+def _phrases(header: Column) -> Column:
+    """The distinct runs of up to a few words that stay within a clause."""
 
-    def readable(phrase: Column) -> Column:
-        ordinary = F.size(F.filter(phrase, lambda word: word.isin(vocabulary))) == _PHRASE_WORDS
-        return ordinary & F.array_contains("terms", phrase[0])
+    def runs(clause: Column) -> Column:
+        def starting_at(_: Column, index: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.lit(_PHRASE_WORDS))
+            return F.transform(lengths, lambda n: F.array_join(F.slice(clause, index + 1, n), " "))
 
-    runs = F.transform("words", lambda _, index: F.slice("words", index + 1, _PHRASE_WORDS))
-    phrases = F.transform(F.filter(runs, readable), lambda run: F.concat_ws(" ", run))
-    return F.array_distinct(phrases)
+        return F.flatten(F.transform(clause, starting_at))
 
+    clauses = F.transform(F.split(header, _CLAUSE_BREAK), words)
+    return F.array_distinct(F.flatten(F.transform(clauses, runs)))
 
-def _themes(headers: DataFrame, vocabulary: list[str], max_topics: int) -> DataFrame:
-    """A ``theme`` for each distinct list of terms, by k-means on their TF-IDF directions."""
-    wordings, count = in_fixed_order(
-        headers.where(F.size("terms") > 0).select("terms").distinct(), "terms"
+
+def _named_headers(headers: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Give each distinct header the ``name`` of its theme."""
+    offers = headers.withColumn("phrase", F.explode(_phrases(F.col("header"))))
+    share_in_phrase = F.col("count") / F.col("holders")
+    worth = (F.col("weight") * share_in_phrase).cast("decimal(18, 9)")
+    strengths = (
+        offers.groupBy("phrase")
+        .count()
+        .withColumn("word", F.explode(F.split("phrase", " ")))
+        .join(vocabulary, "word")
+        .groupBy("phrase")
+        .agg((F.sum(worth) * F.log(F.max("count") + 0.1)).alias("strength"))
     )
-    one_theme = wordings.withColumn("theme", F.lit(0))
-    if not count:
-        return one_theme
-    leading = F.array_repeat(F.slice("terms", 1, _LEADING_WORDS), _LEADING_WEIGHT - 1)
-    stressed = wordings.withColumn("stressed", F.concat("terms", F.flatten(leading)))
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="stressed", outputCol="counts"),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    points = Pipeline(stages=stages).fit(stressed).transform(stressed)
-    if len(points.select("features").distinct().take(2)) < 2:
-        return one_theme
-    k = max(2, min(max_topics, round(count**0.5)))
-    model = KMeans(k=k, seed=SEED, predictionCol="theme").fit(points)
-    return model.transform(points).select("terms", "theme")
-
-
-def _most_telling(headers: DataFrame, group: str, texts: Column, how_many: int) -> DataFrame:
-    """Per group, the ``best`` of some texts: those that are common in it and rare elsewhere."""
-    exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("text"))
-    best_first = Window.partitionBy(group).orderBy(F.desc("score"), "position", "text")
+    strongest = F.min(F.struct(-F.col("strength"), "phrase"))["phrase"]
+    unworded = headers.where(F.size(words(F.col("header"))) == 0)
     return (
-        headers.select(group, F.posexplode(texts).alias("position", "text"))
-        .groupBy(group, "text")
-        .agg(F.count("*").alias("count"), F.avg("position").alias("position"))
-        .withColumn("score", F.col("count") * F.sqrt(exclusiveness))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= how_many)
-        .groupBy(group)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("best"))
+        offers.join(broadcast_if_small(strengths), "phrase")
+        .groupBy(headers.columns)
+        .agg(strongest.alias("name"))
+        .union(unworded.withColumn("name", F.lit(_UNNAMED)))
     )
 
 
-def _named_headers(headers: DataFrame, max_topics: int) -> DataFrame:
-    """Give each distinct header its ``terms`` and the ``name`` of its theme."""
-    ordinary = ordinary_words(headers)
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    vocabulary = [word for word in ordinary if word not in stop_words]
-    headers = checkpoint(
-        headers.withColumn("words", words(F.col("header"))).withColumn(
-            "terms", F.array_distinct(F.filter("words", lambda word: word.isin(vocabulary)))
-        )
-    )
-    themed = checkpoint(headers.join(_themes(headers, vocabulary, max_topics), "terms", "left"))
-    # A header too short for any phrase offers its first term.
-    candidates = F.when(F.size("phrases") > 0, F.col("phrases")).otherwise(F.slice("terms", 1, 1))
-    names = _most_telling(themed.withColumn("phrases", _phrases(ordinary)), "theme", candidates, 1)
-    return themed.join(broadcast_if_small(names), "theme", "left").withColumn(
-        "name", F.coalesce(F.col("best")[0], F.lit(_UNNAMED))
+def _keywords(named: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per theme, the words that are common in it and rare elsewhere."""
+    share = F.col("count") / F.col("holders")
+    score = F.col("count") * share * F.col("weight")
+    best_first = Window.partitionBy("name").orderBy(F.desc(score), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        named.select("name", F.explode(F.array_distinct(words(F.col("header")))).alias("word"))
+        .groupBy("name", "word")
+        .count()
+        .join(vocabulary, "word")
+        .where((F.col("weight") > 0) & (share > _KEYWORD_SHARE))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= _KEYWORDS)
+        .groupBy("name")
+        .agg(F.array_join(in_order, ", ").alias("keywords"))
     )
 
 
-def catch_all_topics(
-    alerts: DataFrame, max_topics: int = 24, settings: Settings = DEFAULTS
-) -> DataFrame:
+def catch_all_topics(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per theme, largest first, with a name, keywords, its size and an example.
 
-    The name is the theme's most telling phrase, and clusters with the same one are merged.
-    Alerts without a usable header form a theme of their own, so that every alert is counted.
+    Alerts whose header has no word at all form a theme of their own, so that all are counted.
     """
     headers = checkpoint(
         alerts.where(effect_in(settings.catch_all_effects))
         .groupBy(F.coalesce("header", F.lit("")).alias("header"))
         .agg(F.count("*").alias("occurrences"))
     )
-    named = _named_headers(headers, max_topics)
-    off_name = ~F.lower("header").contains(F.col("name"))
-    typical = F.struct(off_name, -F.col("occurrences"), F.length("header"), "header")
-    largest_first = Window.orderBy(F.desc("occurrences"), "name")
-    all_themes = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    n_headers, n_alerts = headers.agg(F.count("*"), F.sum("occurrences")).first()
+    vocabulary = broadcast_if_small(_vocabulary(headers, n_headers))
+    named = checkpoint(_named_headers(headers, vocabulary))
+    typical = F.struct(-F.col("occurrences"), F.length("header"), "header")
+    themes = checkpoint(
         named.groupBy("name")
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.count("*").alias("distinct_headers"),
             F.min(typical)["header"].alias("example_header"),
         )
-        .join(_most_telling(named, "name", F.col("terms"), _KEYWORDS), "name", "left")
-        .select(
-            F.row_number().over(largest_first).alias("topic"),
-            "name",
-            F.concat_ws(", ", "best").alias("keywords"),
-            "occurrences",
-            percent(F.col("occurrences"), F.sum("occurrences").over(all_themes)).alias("share_pct"),
-            "distinct_headers",
-            "example_header",
-        )
+        .join(_keywords(named, vocabulary), "name", "left")
+    )
+    return scan(themes, [], "name", -F.col("occurrences"), larger=sum_before(F.lit(1))).select(
+        (F.col("larger") + 1).cast("int").alias("topic"),
+        "name",
+        F.coalesce("keywords", F.lit("")).alias("keywords"),
+        "occurrences",
+        percent(F.col("occurrences"), F.lit(n_alerts or 0)).alias("share_pct"),
+        "distinct_headers",
+        "example_header",
     )

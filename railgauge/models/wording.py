@@ -1,35 +1,16 @@
-"""Alert headers as lists of ordinary words."""
+"""Alert headers as lists of words."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VOCABULARY_SIZE = 5_000
 
-
-def _letters(text: Column) -> Column:
+def words_as_written(text: Column) -> Column:
+    """All words of a text. Numbers and punctuation are dropped."""
     return F.regexp_extract_all(text, F.lit(r"\p{L}+(?:['-]\p{L}+)*+"), 0)
 
 
 def words(header: Column) -> Column:
-    """All words of a header in lower case. Numbers and punctuation are dropped."""
-    return _letters(F.lower(header))
-
-
-def ordinary_words(headers: DataFrame) -> list[str]:
-    """The vocabulary of a ``header`` column without its names, commonest word first.
-
-    Names of lines and stations tell where something happened and would drown out what did. They
-    are recognized by never being written in lower case, unless nothing ever is.
-    """
-    word = F.col("word")
-    counts = (
-        headers.select(F.explode(F.array_distinct(_letters(F.col("header")))).alias("word"))
-        .groupBy("word")
-        .count()
-        .groupBy(F.lower(word).alias("term"))
-        .agg(F.sum("count").alias("count"), F.bool_or(word == F.lower(word)).alias("ordinary"))
-    )
-    commonest = counts.orderBy(F.desc("ordinary"), F.desc("count"), "term").take(_VOCABULARY_SIZE)
-    return [row.term for row in commonest if row.ordinary] or [row.term for row in commonest]
+    """All words of a header in lower case."""
+    return words_as_written(F.lower(header))

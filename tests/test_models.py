@@ -168,3 +168,27 @@ def test_topics_go_by_what_happened_and_not_by_where_or_why(build):
 def test_topics_of_next_to_nothing(build, headers):
     alerts = build.alerts(*(alert(effect="OTHER_EFFECT", header=header) for header in headers))
     assert sum(values(catch_all_topics(alerts), "occurrences")) == len(headers)
+
+
+def test_a_theme_of_rare_words_is_found_among_very_many_commoner_ones(build):
+    places = ["".join(letters).title() for letters in product("bcdfghjklmnpqrstvwx", repeat=3)]
+    headers = [
+        f"{place}: speed limit applies for {n} minutes" for place in places for n in "123"
+    ]
+    headers += [f"Zither recital delays {number} trains" for number in (1, 2)]
+    alerts = build.alerts(*(alert(effect="OTHER_EFFECT", header=header) for header in headers))
+    assert len(places) > 6000
+    assert values(catch_all_topics(alerts), "occurrences", "name") == [
+        (2, "zither recital delays trains"),
+        (3 * len(places), "speed limit applies for minutes"),
+    ]
+
+
+def test_headers_get_a_theme_whatever_their_case(build):
+    headers = ["SPEED LIMIT APPLIES"] * 5 + ["Parking Deck Shut"] * 5 + ["lifts stand still"]
+    alerts = build.alerts(*(alert(effect="OTHER_EFFECT", header=header) for header in headers))
+    assert values(catch_all_topics(alerts), "name", "occurrences") == [
+        ("lifts stand still", 1),
+        ("parking deck shut", 5),
+        ("speed limit applies", 5),
+    ]
