@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.arithmetic import floor_div
-from railgauge.functions.clock import HOUR, midnight
+from railgauge.functions.clock import HOUR, midnight, wall_second_at
 from railgauge.operators.history import date_extent
 from railgauge.operators.schedule import SERVICE, Schedule, service_calls, service_days
 from railgauge.scratch import checkpoint
@@ -40,49 +40,60 @@ def snapshot_outcomes(snapshots: DataFrame, settings: Settings = DEFAULTS) -> Da
 def repeated_reports(delays: DataFrame) -> DataFrame:
     """Per line and day, how many of the counted arrivals are further reports of the same call.
 
-    The percentiles count every report, so a chatty train weighs more than a quiet one.
+    The percentiles count every report, so a chatty train weighs more than a quiet one. A report
+    without a stop sequence cannot be matched with others and is counted apart, so that ``calls``,
+    ``extra_reports`` and ``unsequenced_reports`` add up to all ``arrivals``.
     """
-    spread = F.max("stop_timestamp") - F.min("stop_timestamp")
+    sequenced, reports = F.isnotnull("stop_sequence"), F.col("reports")
+    spread = F.when(sequenced, F.max("stop_timestamp") - F.min("stop_timestamp"))
     return (
-        delays.where(F.isnotnull("stop_sequence"))
-        .groupBy("service_date", "line", "trip_id", "stop_sequence")
+        delays.groupBy("service_date", "line", "trip_id", "stop_sequence")
         .agg(F.count("*").alias("reports"), spread.alias("spread"))
         .groupBy("service_date", "line")
         .agg(
-            F.count("*").alias("calls"),
-            (F.sum("reports") - F.count("*")).alias("extra_reports"),
+            F.sum(reports).alias("arrivals"),
+            F.count_if(sequenced).alias("calls"),
+            F.sum(F.when(sequenced, reports - 1).otherwise(0)).alias("extra_reports"),
+            F.sum(F.when(sequenced, 0).otherwise(reports)).alias("unsequenced_reports"),
             F.count_if(F.col("spread") > 0).alias("conflicting_calls"),
             F.max("spread").alias("max_conflict_sec"),
         )
     )
 
 
-def silent_hours(events: DataFrame, schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
+def silent_hours(
+    events: DataFrame, index: DataFrame, schedule: Schedule, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stretches of a route's service day in which trains were due and none was reported.
 
     Such hours are simply missing from the summaries, so a line that stood still looks no worse
-    for it. Hours count from the service date's midnight and can exceed 23. Only dates from the
-    feed's first observation to its last are considered.
+    for it. An hour was heard from if a train was seen in it, or one that was due in it was seen at
+    all. Hours count from the service date's midnight and can exceed 23. The dates run from the
+    first to the last that the events or the index have, so a feed that is down now shows too.
     """
     route_day = ["route_id", "service_date"]
-    heard = checkpoint(
-        events.where(F.isnotnull("stop_timestamp"))
-        .select(*route_day, floor_div(F.col("scheduled_arrival_time"), HOUR).alias("hour"))
-        .distinct()
+    day_start = F.unix_date("service_date") * 24
+    due_in = day_start + floor_div(F.col("scheduled_arrival_time"), HOUR)
+    seen_in = floor_div(wall_second_at(F.col("stop_timestamp"), settings.time_zone), HOUR)
+    hours = F.when(F.isnotnull("stop_timestamp"), F.array(due_in, seen_in))
+    reported = checkpoint(
+        events.select(*route_day, F.explode_outer(hours).alias("wall_hour")).distinct()
     )
+    expected = date_extent(reported.select("service_date").union(index.select("service_date")))
+    heard = reported.select("route_id", "wall_hour", F.lit(True).alias("heard")).distinct()
     due = (
         service_calls(schedule, settings)
         .select(*SERVICE, floor_div(F.col("arrival_time"), HOUR).alias("hour"))
         .dropna()
         .distinct()
         .join(service_days(schedule.calendar), SERVICE)
-        .where(F.col("service_date").between(*date_extent(heard)))
-        .select(heard.columns)
+        .where(F.col("service_date").between(*expected))
+        .select(*route_day, "hour", (day_start + F.col("hour")).alias("wall_hour"))
         .distinct()
     )
     hours_heard = F.count("heard").over(Window.partitionBy(route_day).orderBy("hour"))
     return (
-        due.join(heard.withColumn("heard", F.lit(True)), heard.columns, "left")
+        due.join(heard, ["route_id", "wall_hour"], "left")
         .withColumn("stretch", hours_heard)
         .where(F.isnull("heard"))
         .groupBy(*route_day, "stretch")
