@@ -83,18 +83,18 @@ def fastest_legs(stop_times: DataFrame) -> DataFrame:
 
 
 def _ride_one_more_leg(best: DataFrame, legs: DataFrame) -> DataFrame:
-    """Extend the rides that just improved. On a tie the ride already known stays."""
+    """Extend only the rides that just improved. On a tie the ride already known stays."""
     offers = F.array(
         F.struct("stop_id", "ride_sec", "legs", F.lit(False).alias("improved")),
         F.struct(
-            F.when(F.col("improved"), F.col("next_stop_id")).alias("stop_id"),
+            F.col("next_stop_id").alias("stop_id"),
             (F.col("ride_sec") + F.col("leg_sec")).alias("ride_sec"),
             (F.col("legs") + 1).alias("legs"),
             "improved",
         ),
     )
     return (
-        best.join(legs, _VERSION_STOP, "left")
+        best.join(legs.withColumn("improved", F.lit(True)), [*_VERSION_STOP, "improved"], "left")
         .select("static_version_key", F.inline(offers))
         .where(F.col("stop_id").isNotNull())
         .groupBy(_VERSION_STOP)
@@ -133,6 +133,22 @@ def _timetable_days(calendar: DataFrame) -> DataFrame:
     )
 
 
+def _boardable_trips(best: DataFrame, timetables: DataFrame, calls: DataFrame) -> DataFrame:
+    """The trips that call, late enough, at a stop that just improved in one of their timetables."""
+    ready = (
+        best.where("improved")
+        .join(timetables.select("timetable", F.inline("services")), "timetable")
+        .groupBy(*SERVICE, "stop_id")
+        .agg(F.min("earliest_arrival").alias("ready"))
+    )
+    return (
+        calls.join(broadcast_if_small(ready), [*SERVICE, "stop_id"])
+        .where(F.col("arrival_time") >= F.col("ready"))
+        .groupBy(TRIP)
+        .agg(F.min("stop_sequence").alias("first_boarding"))
+    )
+
+
 def _ride_one_more_trip(best: DataFrame, calls: DataFrame) -> DataFrame:
     """Board every trip that the arrivals just improved allow, and ride it to each later stop."""
     place = ["timetable", "stop_id"]
@@ -187,8 +203,11 @@ def earliest_arrivals(
     while not best.where("improved").isEmpty():
         unsettled = timetables.join(best.where("improved"), "timetable", "left_semi")
         services = broadcast_if_small(unsettled.select("timetable", F.inline("services")))
-        # Trips are shuffled once each, and only then copied to the timetables that have them.
-        dated_calls = calls.repartition(*TRIP).join(services, SERVICE)
+        boardable = broadcast_if_small(_boardable_trips(best, timetables, calls))
+        # Only calls that can now be ridden to are shuffled, once each. After that they are copied
+        # to the timetables that have them.
+        reachable = calls.join(boardable, TRIP).where("stop_sequence >= first_boarding")
+        dated_calls = reachable.drop("first_boarding").repartition(*TRIP).join(services, SERVICE)
         best = checkpoint(_ride_one_more_trip(best, dated_calls))
     return (
         best.where(F.col("stop_id") != origin)
