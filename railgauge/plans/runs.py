@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import runs
+from railgauge.operators import journeys, runs
+from railgauge.operators.schedule import dated_timetable
 from railgauge.plans.inputs import alerts_in, delays_in
+from railgauge.sources.feeds import Feeds
 
 
 def observed_trip_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,14 @@ def segment_slow_zones(spark: SparkSession, folder: str) -> DataFrame:
 def headway_regularity(spark: SparkSession, folder: str) -> DataFrame:
     """The real gaps between trains at each stop, and the wait that riders can expect."""
     return runs.headway_regularity(delays_in(spark, folder))
+
+
+def stop_pair_ride_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the ride between any two stops of a line really takes, month by month."""
+    return journeys.stop_pair_ride_times(delays_in(spark, folder))
+
+
+def transfer_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long riders who change routes wait for the onward train, against the timetable."""
+    timetable = dated_timetable(Feeds(spark, folder).schedule)
+    return journeys.transfer_waits(delays_in(spark, folder), timetable)
