@@ -9,8 +9,8 @@ class UnindexedDateError(RailgaugeError):
     """A date was requested that the source index does not list."""
 
 
-class UnreadableEventsError(RailgaugeError):
-    """A date's event file cannot be opened, or is not an event file."""
+class UnreadableFileError(RailgaugeError):
+    """An input file cannot be opened, or is not a whole Parquet file."""
 
 
 class NoAlertsError(RailgaugeError):
@@ -25,5 +25,9 @@ class MissingDocumentError(RailgaugeError):
     """A published report is not where it should be."""
 
 
+class UnreadableDocumentError(RailgaugeError):
+    """A published report is not a whole JSON document."""
+
+
 class NoSharedFolderError(RailgaugeError):
     """The cluster names no folder that all executors can reach."""

@@ -10,11 +10,11 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions import bitsets
-from railgauge.functions.dates import date_from_number, on_dates
+from railgauge.functions.dates import date_from_number
 from railgauge.functions.lines import lacks_branch, line_id
 from railgauge.operators.instants import with_scheduled_epoch
 from railgauge.operators.joins import broadcast_if_small
@@ -26,9 +26,9 @@ TRIP = ["trip_id", "static_version_key"]
 
 
 def calendar_on(calendar: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The calendar rows of some dates."""
-    dated = calendar.withColumn("_day", date_from_number(F.col("service_date")))
-    return dated.where(on_dates("_day", dates)).drop("_day")
+    """The calendar rows of some dates, by a filter on the stored numbers that reaches the scan."""
+    numbers = ", ".join(f"{day:%Y%m%d}" for day in sorted(dates))
+    return calendar.where(f"service_date IN ({numbers})" if dates else "false")
 
 
 def in_versions_of(calendar: DataFrame) -> Column:
@@ -117,6 +117,36 @@ def dates_with_trips(schedule: Schedule) -> DataFrame:
     )
 
 
+def _in_just_one(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables has."""
+    sides = one.withColumn("side", F.lit(1)).unionByName(other.withColumn("side", F.lit(2)))
+    found_in = sides.groupBy(one.columns).agg(F.bit_or("side").alias("sides"))
+    return found_in.where(F.col("sides") != 3).drop("sides")
+
+
+def changed_dates(before: Schedule, after: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
+    """The dates whose roster or timetable differs between two editions of the schedule.
+
+    Trips and stop times are compared once, undated. Only the services that differ get dates.
+    """
+    trips = [
+        resolve_line(edition.trips, settings).select("trip_id", *SERVICE, "line", "direction_id")
+        for edition in (before, after)
+    ]
+    days = [
+        service_days(edition.calendar).join(own.select(SERVICE).distinct(), SERVICE, "left_semi")
+        for edition, own in zip((before, after), trips, strict=True)
+    ]
+    retimed = trips[1].join(_in_just_one(before.stop_times, after.stop_times), TRIP, "left_semi")
+    revised = _in_just_one(*trips).unionByName(retimed).select(SERVICE).distinct()
+    return (
+        _in_just_one(*days)
+        .unionByName(days[1].join(revised, SERVICE, "left_semi"))
+        .select("service_date")
+        .distinct()
+    )
+
+
 def running_trips(schedule: Schedule, settings: Settings = DEFAULTS) -> DataFrame:
     """The trips that run on any date, once each and with their line, to join stop times with."""
     return broadcast_if_small(

@@ -5,23 +5,33 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.errors import UnreadableEventsError
+from railgauge.errors import UnreadableFileError
 from railgauge.functions.dates import on_dates
 from railgauge.sources import schemas
+from railgauge.sources.files import Files
+from railgauge.sources.parquet import FILE_URI, Footer, in_parallel, read_files, read_footer
 
 # The columns without which a file would pass for a day on which nothing was measured.
 _REQUIRED = {"trip_id", "route_id", "direction_id", "stop_timestamp", "scheduled_arrival_time"}
 
 
+class Fault(NamedTuple):
+    """Why a date cannot be ingested: a short code for programs, and a sentence for people."""
+
+    reason: str
+    message: str
+
+
 class EventSource(Protocol):
+    def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
+        """What can be seen to be wrong with some of the dates without reading their rows."""
+
     def read(self, links: Mapping[date, str]) -> DataFrame:
         """The events of one or more dates, given each date's link from the index."""
 
@@ -32,6 +42,9 @@ class EventTable:
 
     events: DataFrame
 
+    def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
+        return {}
+
     def read(self, links: Mapping[date, str]) -> DataFrame:
         return self.events.where(on_dates("service_date", links))
 
@@ -42,16 +55,40 @@ class LinkedEventFiles:
 
     spark: SparkSession
 
+    def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
+        files = Files(self.spark)
+        found = in_parallel(lambda link: _fault(files, link), list(links.values()))
+        return {day: fault for day, fault in zip(links, found, strict=True) if fault}
+
     def read(self, links: Mapping[date, str]) -> DataFrame:
-        days = [self._open(links[day]).withColumn("service_date", F.lit(day)) for day in links]
-        return reduce(DataFrame.union, days)
-
-    def _open(self, link: str) -> DataFrame:
-        """Look at the footer first: under a declared schema, a file of no bytes reads as empty."""
-        try:
-            present = self.spark.read.parquet(link).columns
-        except (PySparkException, Py4JJavaError) as failure:
-            raise UnreadableEventsError(f"Cannot open {link}.") from failure
-        if missing := _REQUIRED.difference(present):
-            raise UnreadableEventsError(f"{link} lacks {', '.join(sorted(missing))}.")
-        return self.spark.read.schema(schemas.STOP_EVENTS).parquet(link)
+        """One scan for all files of a layout. A list of these files gives them their dates."""
+        files = Files(self.spark)
+        found = in_parallel(lambda link: _footers(files, link), list(links.values()))
+        dated = [(day, footer) for day, own in zip(links, found, strict=True) for footer in own]
+        days, footers = zip(*dated, strict=True)
+        uris = [footer.file.uri for footer in footers]
+        file_dates = self.spark.createDataFrame(pa.table({FILE_URI: uris, "indexed": list(days)}))
+        unlisted = F.raise_error(F.concat(F.lit("No date is known for "), FILE_URI))
+        return (
+            read_files(self.spark, footers, schemas.UNDATED_STOP_EVENTS)
+            .join(F.broadcast(file_dates), FILE_URI, "left")
+            .select(F.coalesce("indexed", unlisted).alias("service_date"), "*")
+            .drop(FILE_URI, "indexed")
+        )
+
+
+def _footers(files: Files, link: str) -> list[Footer]:
+    if footers := [read_footer(file) for file in files.data_files(link)]:
+        return footers
+    raise UnreadableFileError(f"There is no file at {link}.")
+
+
+def _fault(files: Files, link: str) -> Fault | None:
+    try:
+        footers = _footers(files, link)
+    except UnreadableFileError as failure:
+        return Fault("unreadable", str(failure))
+    for footer in footers:
+        if footer.rows and (missing := _REQUIRED.difference(footer.columns)):
+            return Fault("missing_column", f"{link} lacks {', '.join(sorted(missing))}.")
+    return None

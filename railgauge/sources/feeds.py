@@ -10,6 +10,7 @@ from railgauge.operators.schedule import Schedule
 from railgauge.sources import schemas
 from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.files import Files
+from railgauge.sources.parquet import read_table
 from railgauge.sources.tables import empty_frame
 
 
@@ -25,7 +26,7 @@ class Feeds:
         return f"{self.folder}/{table}.parquet"
 
     def table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), schema)
 
     @property
     def stop_events(self) -> DataFrame:
@@ -47,9 +48,24 @@ class Feeds:
     def schedule(self) -> Schedule:
         return Schedule(self.trips, self.calendar, self.stop_times)
 
+    @property
+    def roster_schedule(self) -> Schedule:
+        """The schedule without its stop times, which a roster does not need."""
+        return Schedule(self.trips, self.calendar, empty_frame(self.spark, schemas.STOP_TIMES))
+
+    @property
+    def schedule_stamps(self) -> dict[str, str]:
+        """For each table of the schedule, a text that changes whenever its files do."""
+        tables = {"trips": "trips", "calendar": "service_calendar", "stop_times": "stop_times"}
+        stamps = {}
+        for part, table in tables.items():
+            times = [file.modified for file in Files(self.spark).data_files(self.path(table))]
+            stamps[part] = f"{len(times)} files until {max(times, default=0)}"
+        return stamps
+
     @property
     def alert_snapshots(self) -> DataFrame:
-        return self.archive_format.read(self.spark.read, self.path("alert_snapshots"))
+        return self.archive_format.load(self.spark, self.path("alert_snapshots"))
 
     @property
     def source_index(self) -> DataFrame:

@@ -2,13 +2,57 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from railgauge.errors import UnreadableFileError
+
+
+@dataclass(frozen=True)
+class DataFile:
+    """A file of a table. Its ``uri`` is spelled as Spark's readers report it."""
+
+    path: str
+    uri: str
+    size: int
+    _system: JavaObject
+    _status: JavaObject
+
+    @property
+    def modified(self) -> int:
+        return self._status.getModificationTime()
+
+    def tail(self, length: int) -> bytes:
+        with _opening(self.path), closing(self._system.open(self._status.getPath())) as stream:
+            if self.size > length:
+                stream.seek(self.size - length)
+            return bytes(stream.readAllBytes())
+
+
+@contextmanager
+def _opening(path: str) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as failure:
+        raise UnreadableFileError(f"Cannot open {path}.") from failure
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith((".", "_")) and "=" not in name
+
+
+def _has_colon(path: str) -> bool:
+    return ":" in path.rpartition("/")[2]
+
 
 class Files:
     """Lists and moves files on whichever file system a path names."""
@@ -17,6 +61,7 @@ class Files:
         context = spark.sparkContext
         self._gateway = context._gateway
         self._api = context._jvm.org.apache.hadoop.fs
+        self._path = self._api.Path
         self._conf = context._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -34,11 +79,57 @@ class Files:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder, in order."""
+        system, location = self._locate(folder)
+        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+    def data_files(self, path: str) -> Iterator[DataFile]:
+        """A file, or the files at any depth of a folder that Spark would read; none if absent."""
+        with _opening(path):
+            system, location = self._locate(path)
+            pending = [location] if system.exists(location) else []
+            while pending:
+                entries = system.listStatusIterator(pending.pop())
+                while entries.hasNext():
+                    status = entries.next()
+                    found = status.getPath().toString()
+                    if _is_hidden(found.rpartition("/")[2]):
+                        continue
+                    if status.isDirectory():
+                        pending.append(status.getPath())
+                    else:
+                        uri = self._path(found).toUri().toString()
+                        yield DataFile(found, uri, status.getLen(), system, status)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file. An older one is replaced in one step."""
+        with self.staging_folder(path.rpartition("/")[0]) as staging:
+            system, location = self._locate(f"{staging}/text")
+            with closing(system.create(location)) as stream:
+                stream.write(text.encode())
+            self.move(f"{staging}/text", path)
+
+    def read_note(self, path: str) -> dict[str, Any]:
+        """What ``write_note`` left there, or nothing."""
+        return json.loads(self.read_text(path)) if self.exists(path) else {}
+
+    def write_note(self, path: str, note: Mapping[str, Any]) -> None:
+        """Keep a few values as JSON."""
+        self.write_text(path, json.dumps(note))
+
     def move(self, source: str, target: str) -> None:
         """Put a file in place, also of an older edition; atomically where the file system can."""
         (system, origin), (_, destination) = self._locate(source), self._locate(target)
         system.mkdirs(destination.getParent())
-        if system.exists(destination):
+        overwrites_anyway = _has_colon(target) and system.getUri().getScheme() == "file"
+        if system.exists(destination) and not overwrites_anyway:
             options = self._gateway.new_array(self._api.Options.Rename, 1)
             options[0] = self._api.Options.Rename.OVERWRITE
             context = self._api.FileContext.getFileContext(system.getUri(), self._conf)
@@ -68,6 +159,9 @@ class Files:
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """A path's file system, and the path in full."""
-        location = self._api.Path(path)
+        location = self._path(path)
         system = location.getFileSystem(self._conf)
+        # Hadoop cannot name a checksum file for a name with a colon.
+        if _has_colon(path) and is_instance_of(self._gateway, system, self._api.ChecksumFileSystem):
+            system = system.getRawFileSystem()
         return system, system.makeQualified(location)

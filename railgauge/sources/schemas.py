@@ -1,11 +1,13 @@
-"""Declared schemas of everything that is read. Nothing is inferred from files."""
+"""Declared schemas of everything that is read. Files are converted to them."""
 
-STOP_EVENTS = """
-    service_date date, trip_id string, route_id string, branch_route_id string,
+UNDATED_STOP_EVENTS = """
+    trip_id string, route_id string, branch_route_id string,
     direction_id boolean, stop_sequence int, stop_id string,
     stop_timestamp bigint, scheduled_arrival_time bigint
 """
 
+STOP_EVENTS = f"service_date date, {UNDATED_STOP_EVENTS}"
+
 QUARANTINE = f"{STOP_EVENTS}, outcome string"
 
 TRIPS = """
@@ -34,6 +36,8 @@ ALERT_ARCHIVE_COLUMNS = (
     ("last_modified_datetime", "timestamp_ntz", "stamp"),
 )
 
+ALERT_SNAPSHOTS = ", ".join(f"`{name}` {kind}" for _, kind, name in ALERT_ARCHIVE_COLUMNS)
+
 SOURCE_INDEX = "service_date date, last_modified timestamp, file_url string"
 
 MANIFEST = "service_date date, last_modified timestamp, status string"

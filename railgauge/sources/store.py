@@ -5,13 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from railgauge.errors import NoAlertsError
 from railgauge.sources import schemas
-from railgauge.sources.files import Files
 from railgauge.sources.ledger import read_manifest, write_ledger
-from railgauge.sources.tables import PartitionedTable
+from railgauge.sources.tables import PartitionedTable, SwappedTable
 
 
 @dataclass(frozen=True)
@@ -33,6 +31,15 @@ class Store:
     def delay_sketches(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/delay_sketches", schemas.DELAY_SKETCHES)
 
+    @property
+    def alerts(self) -> SwappedTable:
+        return SwappedTable(self.spark, f"{self.root}/alerts", schemas.ALERTS)
+
+    @property
+    def alert_snapshots(self) -> SwappedTable:
+        schema = f"{schemas.ALERT_SNAPSHOTS}, copies bigint"
+        return SwappedTable(self.spark, f"{self.root}/alert_snapshots", schema)
+
     def by_date(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: all cores at work, and one file to a date.
 
@@ -47,13 +54,10 @@ class Store:
         write_ledger(manifest, f"{self.root}/manifest.csv")
 
     def read_alerts(self) -> DataFrame:
-        path = f"{self.root}/alerts"
-        if not Files(self.spark).exists(path):
+        if not self.alerts.exists():
             raise NoAlertsError(f"There is no alert table in {self.root}; ingest alerts first.")
-        alerts = self.spark.read.schema(schemas.ALERTS).parquet(path)
-        return alerts.select(StructType.fromDDL(schemas.ALERTS).names)
+        return self.alerts.read()
 
     def write_alerts(self, alerts: DataFrame) -> None:
-        """Overwrite the alert table, in an order that lets readers skip routes and dates."""
-        ordered = alerts.orderBy("route_id", "start", "id", "direction_id")
-        ordered.write.mode("overwrite").parquet(f"{self.root}/alerts")
+        """Replace the alert table, in an order that lets readers skip routes and dates."""
+        self.alerts.write(alerts.orderBy("route_id", "start", "id", "direction_id"))

@@ -1,4 +1,4 @@
-"""Parquet tables that are rewritten one date partition at a time."""
+"""Parquet tables that are rewritten one date partition at a time, or as a whole."""
 
 from __future__ import annotations
 
@@ -70,3 +70,50 @@ class PartitionedTable:
             .partitionBy(self.partition, *subfolders)
             .parquet(self.path)
         )
+
+
+@dataclass(frozen=True)
+class SwappedTable:
+    """A table that is replaced whole, and stays as it was if writing the new edition fails.
+
+    Editions take turns in the folders ``a`` and ``b``, and ``current.json`` names the one in force.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def exists(self) -> bool:
+        return bool(self._current())
+
+    def stamp(self) -> str | None:
+        return self._current().get("stamp")
+
+    def read(self) -> DataFrame:
+        """The edition in force; no rows before there is one."""
+        slot = self._current().get("slot")
+        return self._read(slot) if slot else empty_frame(self.spark, self.schema)
+
+    def write(self, rows: DataFrame) -> None:
+        self.prepare(rows)
+        self.swap()
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Write the next edition without putting it in force, and read it back."""
+        slot = self._spare()
+        rows.write.mode("overwrite").parquet(f"{self.path}/{slot}")
+        return self._read(slot)
+
+    def swap(self, stamp: str | None = None) -> None:
+        """Put the prepared edition in force."""
+        note = {"slot": self._spare(), "stamp": stamp}
+        Files(self.spark).write_note(f"{self.path}/current.json", note)
+
+    def _current(self) -> dict[str, str | None]:
+        return Files(self.spark).read_note(f"{self.path}/current.json")
+
+    def _spare(self) -> str:
+        return "b" if self._current().get("slot") == "a" else "a"
+
+    def _read(self, slot: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{slot}")

@@ -23,7 +23,7 @@ def event_stream(spark: SparkSession, inbox: str) -> DataFrame:
 def snapshot_stream(
     spark: SparkSession, inbox: str, archive_format: ArchiveFormat | None = None
 ) -> DataFrame:
-    return (archive_format or ArchiveFormat()).read(_reader(spark), inbox)
+    return (archive_format or ArchiveFormat()).stream(_reader(spark), inbox)
 
 
 def index_stream(spark: SparkSession, inbox: str) -> DataFrame:

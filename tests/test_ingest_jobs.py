@@ -193,5 +193,5 @@ def test_an_archive_without_usable_alerts_leaves_the_old_table(spark, build, tmp
 def test_archives_with_dotted_names_and_true_instants(spark, tmp_path):
     path = tmp_path / "archive.parquet"
     write_archive(path, [alert(start=at(0, 12))], separator=".")
-    snapshots = ArchiveFormat(".", instants_in="America/New_York").read(spark.read, str(path))
+    snapshots = ArchiveFormat(".", instants_in="America/New_York").load(spark, str(path))
     assert values(snapshots, "route_id", "start") == [("Blue", at(0, 7))]
