@@ -55,12 +55,34 @@ def stop_mentions(snapshots: DataFrame, keys: Sequence[str] = OCCURRENCE) -> Dat
     )
 
 
-def compact(mentions: DataFrame, keys: Sequence[str] = OCCURRENCE) -> DataFrame:
+def condense(snapshots: DataFrame) -> DataFrame:
+    """The fewest snapshots that say the same: each revision once, and each stop once.
+
+    A stop's row has no text and no end, and the stamp at which the stop was first named. Both kinds
+    come from one scan and a hash aggregate, so no raw snapshot is ever sorted with its text, and a
+    text is not shuffled again for every stop.
+    """
+    revision = ["stamp", "header", "effect", "cause"]
+    is_revision = F.grouping("stop_id") == 1
+    return (
+        snapshots.withColumn("named_at", F.col("stamp"))
+        .groupingSets(
+            [[*OCCURRENCE, *revision], [*OCCURRENCE, "stop_id"]], *OCCURRENCE, *revision, "stop_id"
+        )
+        .agg(F.when(is_revision, F.max("end")).alias("end"), F.min("named_at").alias("named_at"))
+        .drop("stamp")
+        .withColumnRenamed("named_at", "stamp")
+    )
+
+
+def compact(
+    mentions: DataFrame, keys: Sequence[str] = OCCURRENCE, stops_repeat: bool = True
+) -> DataFrame:
     """One row per occurrence: latest wording, furthest end and number of stops ever named."""
     merged = mentions.groupBy(*keys).agg(
         F.max("wording").alias("wording"),
         F.max("end").alias("end"),
-        F.count_distinct("stop_id").alias("n_stops"),
+        (F.count_distinct if stops_repeat else F.count)("stop_id").alias("n_stops"),
     )
     extra_keys = [key for key in keys if key not in OCCURRENCE]
     return unpack_wording(merged).select(*_TABLE_ORDER, *extra_keys)
@@ -68,7 +90,8 @@ def compact(mentions: DataFrame, keys: Sequence[str] = OCCURRENCE) -> DataFrame:
 
 def alert_occurrences(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The alert table. Every effect is kept, so that policy can change without a new ingest."""
-    return compact(tracked_snapshots(snapshots, settings).withColumn("wording", wording()))
+    condensed = condense(tracked_snapshots(snapshots, settings))
+    return compact(condensed.withColumn("wording", wording()), stops_repeat=False)
 
 
 def named_stops(snapshots: DataFrame, alerts: DataFrame) -> DataFrame:

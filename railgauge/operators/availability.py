@@ -16,6 +16,7 @@ from railgauge.operators import status
 from railgauge.operators.alerts import (
     OCCURRENCE,
     alert_occurrences,
+    condense,
     eligible_alerts,
     tracked_snapshots,
     unpack_wording,
@@ -170,7 +171,8 @@ def status_known_in_advance(
     snapshots: DataFrame, period: DateRange, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each day's final status beside the one riders could have known when the day began."""
-    editions = occurrences_as_known(tracked_snapshots(snapshots, settings), period)
+    snapshots = checkpoint(condense(tracked_snapshots(snapshots, settings)))
+    editions = occurrences_as_known(snapshots, period)
     while_current = status.touched_days(eligible_alerts(editions, settings), period).withColumns(
         {
             "first_day": F.greatest("first_day", "known_from"),

@@ -5,6 +5,9 @@ Everything up to ``event_delays`` is stateless and works on a streaming DataFram
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from railgauge.functions import bitsets
 from railgauge.functions.clock import scheduled_hour
 from railgauge.operators.instants import with_scheduled_epoch
 from railgauge.operators.percentiles import DELAY_PERCENTILES, percentiles
-from railgauge.operators.schedule import resolve_line
+from railgauge.operators.schedule import Schedule, packed_roster, resolve_line
 from railgauge.settings import DEFAULTS, Settings
 
 DELAY = "arrival_delay_sec"
@@ -50,6 +53,19 @@ def flag_rostered(events: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def only_rostered(events: DataFrame, roster: DataFrame) -> DataFrame:
+    """The events that ``flag_rostered`` would flag. Those without a trip go before any shuffle."""
+    day = F.unix_date("service_date")
+    runs_that_day = (
+        (F.col("trip_id") == F.col("rostered_trip"))
+        & (bitsets.block(day) == F.col("day_block"))
+        & bitsets.holds(F.col("run_days"), day)
+    )
+    return events.where(F.isnotnull("trip_id")).join(
+        roster.withColumnRenamed("trip_id", "rostered_trip"), runs_that_day, "left_semi"
+    )
+
+
 def measured_arrivals(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The events that have a line, a direction and a plausible delay, rostered or not."""
     complete = events.where(is_complete() & F.isnotnull("route_id") & F.isnotnull("direction_id"))
@@ -73,8 +89,30 @@ def measured_arrivals(events: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def event_delays(events: DataFrame, roster: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How late each trustworthy arrival was. Repeated events stay repeated."""
-    arrivals = flag_rostered(measured_arrivals(events, settings), roster)
-    return arrivals.where("rostered").drop("rostered")
+    return only_rostered(measured_arrivals(events, settings), roster)
+
+
+class DatedDelays:
+    """``event_delays`` for a few dates at a time, with a roster of just those dates.
+
+    The latest roster is used again for dates that it covers.
+    """
+
+    def __init__(
+        self, events: DataFrame, schedule: Schedule, settings: Settings = DEFAULTS
+    ) -> None:
+        self._events, self._schedule, self._settings = events, schedule, settings
+        self._covered: set[date] = set()
+        self._delays: DataFrame | None = None
+
+    def on(self, dates: Collection[date]) -> DataFrame:
+        """A frame that has all delays of these dates, and perhaps of others."""
+        if self._delays is None or not self._covered.issuperset(dates):
+            schedule = self._schedule.on(dates)
+            roster = packed_roster(schedule.trips, schedule.calendar, self._settings)
+            self._covered = set(dates)
+            self._delays = event_delays(self._events, roster, self._settings)
+        return self._delays
 
 
 def hourly_delay_summary(delays: DataFrame, counted: bool = False) -> DataFrame:

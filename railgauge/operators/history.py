@@ -6,7 +6,7 @@ by their number of arrivals. They are not pooled percentiles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
@@ -23,6 +23,9 @@ from railgauge.settings import DEFAULTS, NO_DATES, DateRange, Settings
 
 SERIES_KEY = ["line", "route_id", "direction_id", "service_date"]
 
+# Gives a frame that has all rows of the dates asked for, and perhaps of others.
+RowsOn = Callable[[Collection[date]], DataFrame]
+
 _FIRST_PROBE_DAYS = 16
 _MIN_TREND_POINTS = 4
 _FLAT_TREND_SEC = 6
@@ -39,10 +42,11 @@ def date_extent(rows: DataFrame) -> DateRange:
     return NO_DATES if first is None else DateRange(first, last)
 
 
-def search_date_extent(rows: DataFrame, bounds: DateRange) -> DateRange:
+def search_date_extent(rows_on: RowsOn, bounds: DateRange, lead_days: int = 0) -> DateRange:
     """Like ``date_extent``, for rows that are costly to compute and known to lie within bounds.
 
-    It works inwards from both bounds in growing steps, so the dates between are never read.
+    It works inwards from both bounds in growing steps, so the dates between are never read. The
+    ``lead_days`` before the late ones are asked for too, for a caller that will read them next.
     """
     day = F.col("service_date")
     first = last = None
@@ -52,7 +56,9 @@ def search_date_extent(rows: DataFrame, bounds: DateRange) -> DateRange:
         early = F.lit(not first) & (day < F.date_add(F.lit(bounds.first), reach))
         late = F.lit(not last) & (day > F.date_sub(F.lit(bounds.last), reach))
         ends = F.min(F.when(early, day)), F.max(F.when(late, day))
-        earliest, latest = rows.where(early | late).agg(*ends).first()
+        dates = [] if first else bounds.dates()[:reach]
+        dates += [] if last else DateRange.ending(bounds.last, reach + lead_days).dates()
+        earliest, latest = rows_on(dates).where(early | late).agg(*ends).first()
         first, last = first or earliest, last or latest
     return DateRange(first, last) if first else NO_DATES
 
@@ -140,17 +146,26 @@ class DelayHistory(History):
 
 
 def report_windows(
-    delays: DataFrame, calendar: DataFrame, settings: Settings = DEFAULTS
+    delays_on: RowsOn, calendar: DataFrame, settings: Settings = DEFAULTS
 ) -> Windows:
     """The report windows of raw delays, found from just their first and last few dates."""
     scheduled = calendar.select(date_from_number(F.col("service_date")).alias("service_date"))
-    reported = delays.where(is_reported_line(settings))
-    return Windows(search_date_extent(reported, date_extent(scheduled)), settings)
+    span = search_date_extent(
+        lambda dates: delays_on(dates).where(is_reported_line(settings)),
+        date_extent(scheduled),
+        lead_days=settings.overview_days,
+    )
+    return Windows(span, settings)
+
+
+def overview_delays(delays_on: RowsOn, windows: Windows) -> DataFrame:
+    """The delays of the overview window."""
+    window = windows.overview_window
+    return delays_on(window.dates()).where(F.col("service_date").between(*window))
 
 
-def overview_history(delays: DataFrame, windows: Windows) -> DelayHistory:
-    """A history that holds only the overview window, for when older dates need no summary."""
-    recent = delays.where(F.col("service_date").between(*windows.overview_window))
+def overview_history(recent: DataFrame, windows: Windows) -> DelayHistory:
+    """A history of just the ``overview_delays``, for when older dates need no summary."""
     summarized = DelayHistory.of(hourly_delay_summary(recent), windows.settings, windows.span)
     return replace(summarized, held_from=windows.overview_window.first)
 

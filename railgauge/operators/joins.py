@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from railgauge.scratch import checkpoint
@@ -15,12 +15,12 @@ _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
+def _size_in_bytes(frame: DataFrame) -> Column:
     row_bytes = F.lit(_BYTES_PER_FIELD * len(frame.columns))
     for name, kind in frame.dtypes:
         if kind.startswith(_VARIABLE_WIDTH):
             row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.sum(row_bytes).alias("bytes")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -33,8 +33,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     sides shuffle: into a hash join while a partition's share is under the limit, which spares
     sorting the larger side, and else into a sort-merge join, which can spill.
     """
-    frame = checkpoint(frame)
-    size, conf = _size_in_bytes(frame), frame.sparkSession.conf
+    measured = Observation()
+    frame = checkpoint(frame.observe(measured, _size_in_bytes(frame)))
+    size, conf = measured.get["bytes"] or 0, frame.sparkSession.conf
     limit_bytes = int(conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT_BYTES)))
     if size <= limit_bytes and not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return F.broadcast(frame)

@@ -60,8 +60,9 @@ def alert_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_alert_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days each stop spent under each kind of alert, those that line status ignores too."""
-    snapshots = _snapshots_in(spark, folder)
-    return alert_patterns.stop_alert_days(snapshots, alerts_in(spark, folder), STATUS_PERIOD)
+    snapshots = checkpoint(alerts.condense(_snapshots_in(spark, folder)))
+    occurrences = alerts.alert_occurrences(snapshots)
+    return alert_patterns.stop_alert_days(snapshots, occurrences, STATUS_PERIOD)
 
 
 def disruption_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.jobs.quarantine import quarantine_events
 from railgauge.operators import event_audits, feed_health, punctuality, runs, schedule_audits
-from railgauge.operators.history import overview_history, report_windows
+from railgauge.operators.history import overview_history
 from railgauge.operators.schedule import schedule_footprint
 from railgauge.operators.status import with_day_effect
-from railgauge.plans.inputs import alerts_in, delays_in, roster_in
+from railgauge.plans.inputs import alerts_in, delays_in, overview_delays_in, roster_in
 from railgauge.scratch import new_folder
 from railgauge.sources.feeds import Feeds
 
@@ -41,7 +41,7 @@ def service_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
 def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which a route had trains due and the feed reported none."""
     feeds = Feeds(spark, folder)
-    return feed_health.silent_hours(feeds.stop_events, feeds.schedule)
+    return feed_health.silent_hours(feeds.stop_events, feeds.source_index, feeds.schedule)
 
 
 def repeated_report_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +78,6 @@ def blend_error_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_time_estimate_check(spark: SparkSession, folder: str) -> DataFrame:
     """The published trip times beside the end-to-end times that were really observed."""
-    delays, schedule = delays_in(spark, folder), Feeds(spark, folder).schedule
-    history = overview_history(delays, report_windows(delays, schedule.calendar))
-    return runs.trip_time_estimate_check(history, runs.observed_trip_times(delays), schedule)
+    recent, windows = overview_delays_in(spark, folder)
+    history, schedule = overview_history(recent, windows), Feeds(spark, folder).schedule
+    return runs.trip_time_estimate_check(history, runs.observed_trip_times(recent), schedule)

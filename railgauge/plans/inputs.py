@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.jobs.delay_ingest import DelayIngest
 from railgauge.operators.alerts import alert_occurrences
-from railgauge.operators.delays import event_delays, hourly_delay_summary
-from railgauge.operators.history import DelayHistory, History, overview_history, report_windows
+from railgauge.operators.delays import DatedDelays, event_delays, hourly_delay_summary
+from railgauge.operators.history import (
+    DelayHistory,
+    History,
+    Windows,
+    overview_delays,
+    overview_history,
+    report_windows,
+)
 from railgauge.operators.reconcile import with_stored_counts
 from railgauge.operators.schedule import packed_roster
 from railgauge.scratch import new_folder
@@ -38,10 +45,18 @@ def history_in(spark: SparkSession, folder: str) -> DelayHistory:
     return DelayHistory.of(hourly_in(spark, folder))
 
 
+def overview_delays_in(spark: SparkSession, folder: str) -> tuple[DataFrame, Windows]:
+    """The delays of the overview window, and the report windows. Other dates get no roster."""
+    feeds = Feeds(spark, folder)
+    schedule = feeds.roster_schedule
+    delays = DatedDelays(feeds.stop_events, schedule)
+    windows = report_windows(delays.on, schedule.calendar)
+    return overview_delays(delays.on, windows), windows
+
+
 def overview_history_in(spark: SparkSession, folder: str) -> DelayHistory:
-    """The delays of just the overview window."""
-    delays = delays_in(spark, folder)
-    return overview_history(delays, report_windows(delays, Feeds(spark, folder).calendar))
+    """The daily delays of just the overview window."""
+    return overview_history(*overview_delays_in(spark, folder))
 
 
 def line_dates_in(spark: SparkSession, folder: str) -> History:

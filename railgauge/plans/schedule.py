@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import schedule
-from railgauge.operators.history import report_windows
-from railgauge.plans.inputs import delays_in
+from railgauge.plans.inputs import overview_delays_in
 from railgauge.sources.feeds import Feeds
 
 
@@ -34,5 +33,5 @@ def scheduled_trip_spans(spark: SparkSession, folder: str) -> DataFrame:
 def scheduled_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's normal scheduled trip time, as of the newest date with delays."""
     feeds = Feeds(spark, folder)
-    as_of = report_windows(delays_in(spark, folder), feeds.calendar).as_of
+    as_of = overview_delays_in(spark, folder)[1].as_of
     return schedule.scheduled_duration(feeds.schedule, as_of)

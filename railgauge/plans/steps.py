@@ -10,15 +10,15 @@ from railgauge.functions.lines import is_reported_line
 from railgauge.operators import alerts, calendar_grid, delays, history, schedule, status
 from railgauge.plans.inputs import (
     alerts_in,
-    delays_in,
     hourly_in,
     line_dates_in,
     new_store,
+    overview_delays_in,
     overview_history_in,
     roster_in,
 )
 from railgauge.plans.status import line_status_ranges
-from railgauge.settings import DEFAULTS, STATUS_PERIOD
+from railgauge.settings import DEFAULTS
 from railgauge.sources.events import EventTable
 from railgauge.sources.feeds import Feeds
 
@@ -47,8 +47,7 @@ def complete_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def rostered_events(spark: SparkSession, folder: str) -> DataFrame:
     """The complete events whose trip was scheduled on their date."""
-    flagged = delays.flag_rostered(complete_events(spark, folder), roster_in(spark, folder))
-    return flagged.where("rostered").drop("rostered")
+    return delays.only_rostered(complete_events(spark, folder), roster_in(spark, folder))
 
 
 def resolve_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +79,8 @@ def drop_unbranched_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_window(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly summaries that the overview is blended from."""
-    arrivals = delays_in(spark, folder).where(is_reported_line(DEFAULTS))
-    window = history.report_windows(arrivals, Feeds(spark, folder).calendar).overview_window
-    return delays.hourly_delay_summary(arrivals).where(F.col("service_date").between(*window))
+    recent, _ = overview_delays_in(spark, folder)
+    return delays.hourly_delay_summary(recent.where(is_reported_line(DEFAULTS)))
 
 
 def weighted_delay_blend(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,9 +99,10 @@ def eligible_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_day_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Every eligible alert on every date that it competes for, whether or not it wins."""
+    """Every eligible alert on every date of the history that it competes for, won or not."""
+    _, windows = overview_delays_in(spark, folder)
     dates = each_day(F.col("first_day"), F.col("last_day")).alias("date")
-    touching = status.touched_days(eligible_alerts(spark, folder), STATUS_PERIOD)
+    touching = status.touched_days(eligible_alerts(spark, folder), windows.span)
     return touching.select(dates, *alerts.OCCURRENCE, "end", "effect")
 
 

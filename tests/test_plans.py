@@ -8,13 +8,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from railgauge.operators import delays as delay_operators
 from railgauge.operators.alerts import alert_occurrences
 from railgauge.operators.delays import flag_rostered
-from railgauge.plans import audits, delays, runs, schedule, status, steps
+from railgauge.plans import audits, delays, network, runs, schedule, status, steps
 from railgauge.plans.inputs import roster_in
+from railgauge.plans.sql import statement
 from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.feeds import Feeds
-from tests.builders import alert, write_archive
+from tests.builders import alert, values, write_archive
+from tests.comparison import assert_matches_sql
 from tests.inspection import configured, physical_plan
 
 
@@ -49,6 +52,32 @@ def test_a_roster_too_large_to_broadcast_is_shuffled_and_its_hot_trip_split(spar
         assert "skew=true" in physical_plan(flagged)
 
 
+def test_without_broadcasts_only_events_with_a_trip_are_shuffled(spark, sample_feeds):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = physical_plan(delays.event_delays(spark, sample_feeds))
+    assert re.findall(r"(?:ShuffledHash|SortMerge)Join (\w+)", plan) == ["LeftSemi"]
+    assert re.search(r"PushedFilters.*IsNotNull\(trip_id\)", plan)
+
+
+def test_last_months_figures_need_one_roster_of_few_dates(spark, sample_feeds, monkeypatch):
+    rostered, pack = [], delay_operators.packed_roster
+
+    def recording(trips, calendar, settings):
+        rostered.append(len(set(values(calendar, "service_date"))))
+        assert re.search(r"PushedFilters.*In\(service_date", physical_plan(calendar))
+        return pack(trips, calendar, settings)
+
+    monkeypatch.setattr(delay_operators, "packed_roster", recording)
+    delays.daily_delay_trend(spark, sample_feeds)
+    assert len(rostered) == 1 and rostered[0] <= 2 * 31
+
+
+@pytest.mark.parametrize("query", [network.earliest_arrivals, network.shortest_ride_times])
+def test_the_graph_searches_do_without_broadcasts(spark, awkward_feeds, query):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert_matches_sql(query(spark, awkward_feeds), statement(query.__name__), awkward_feeds)
+
+
 def test_the_overview_window_reaches_the_scan_of_events(spark, sample_feeds):
     plan = physical_plan(steps.trailing_window(spark, sample_feeds))
     assert re.search(r"PushedFilters.*GreaterThanOrEqual\(service_date", plan)
@@ -57,7 +86,7 @@ def test_the_overview_window_reaches_the_scan_of_events(spark, sample_feeds):
 @pytest.mark.parametrize("separator", ["_", "."])
 def test_the_alert_filters_reach_the_scan(spark, tmp_path, separator):
     write_archive(tmp_path / "archive.parquet", [alert()], separator)
-    snapshots = ArchiveFormat(separator).read(spark.read, str(tmp_path))
+    snapshots = ArchiveFormat(separator).load(spark, str(tmp_path))
     [pushed] = re.findall("PushedFilters.*", physical_plan(alert_occurrences(snapshots)))
     assert "In(" in pushed and "GreaterThanOrEqual(" in pushed
 

@@ -42,14 +42,15 @@ def test_windows_count_back_from_the_newest_date_with_delays(build):
 @pytest.mark.parametrize("offsets", [[], [0], [999], [0, 999], [15, 16], [300, 500, 984]])
 def test_searching_inwards_finds_the_true_first_and_last_date(build, offsets):
     rows = build.hourly(*(hour_row(0, 1, day(offset)) for offset in offsets))
-    found = history.search_date_extent(rows, DateRange(day(0), day(999)))
+    found = history.search_date_extent(lambda _: rows, DateRange(day(0), day(999)))
     assert found == history.date_extent(rows)
 
 
 def test_a_history_of_the_overview_window_knows_the_span_but_refuses_older_days(build):
     delays = build.delays(arrival(1, day(-100)), arrival(2, day(-30)), arrival(4))
     calendar = build.schedule([], [service(day(-100)), service(day(200))]).calendar
-    recent = history.overview_history(delays, history.report_windows(delays, calendar))
+    windows = history.report_windows(lambda _: delays, calendar)
+    recent = history.overview_history(history.overview_delays(lambda _: delays, windows), windows)
 
     assert recent.availability_window == DateRange(day(-100), day(0))
     assert values(history.recent_delay(recent)) == [("Blue", 3.0, 3.0, 2)]
