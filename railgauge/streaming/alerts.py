@@ -13,6 +13,7 @@ from railgauge.operators.alerts import compact, stop_mentions, tracked_snapshots
 from railgauge.operators.status import daily_status, touched_days
 from railgauge.settings import DEFAULTS, NO_DATES, DateRange, Settings
 from railgauge.sources import schemas
+from railgauge.sources.files import Files
 from railgauge.streaming.incremental import IncrementalTable, PeriodTable
 
 
@@ -29,6 +30,7 @@ class AlertTable(IncrementalTable):
         >,
         `end` timestamp_ntz
     """
+    folds = {"wording": F.max, "end": F.max}
     schema = schemas.ALERTS
 
     def period(self) -> Column:
@@ -45,7 +47,8 @@ class DailyStatus(AlertTable):
     """Every route's status on each date of a fixed range, fed with snapshots.
 
     The months that a batch's alerts reach into are decided afresh from whole occurrences, so a
-    status that a revision overturns passes to the next alert or is withdrawn.
+    status that a revision overturns passes to the next alert or is withdrawn. The first batch
+    under a new range decides all of its dates, the quiet ones included.
     """
 
     status_schema = "route_id string, date date, effect string, reason string"
@@ -55,20 +58,24 @@ class DailyStatus(AlertTable):
     ) -> None:
         super().__init__(spark, folder, settings)
         self.dates = dates
+        self._files = Files(spark)
         month = month_start("date")
         self.status = PeriodTable(spark, f"{folder}/status", self.status_schema, month)
 
     def merge(self, batch: DataFrame, batch_id: int) -> set[date]:
         touched = super().merge(batch, batch_id)
-        # The first batch lays down every date, the quiet ones included.
-        affected = self._reach(touched) if batch_id else self.dates
+        note, wanted = f"{self.folder}/decided.json", {"dates": list(map(str, self.dates))}
+        is_new_range = self._files.read_note(note) != wanted
+        affected = self.dates if is_new_range else self._reach(touched)
         if affected.days:
             still_active = self.table.read().where(F.col("end") > midnight(affected.first))
             self.status.overwrite(daily_status(still_active, affected, self.settings))
+        if is_new_range:
+            self._files.write_note(note, wanted)
         return touched
 
     def read(self) -> DataFrame:
-        return self.status.read()
+        return self.status.read().where(F.col("date").between(*self.dates))
 
     def _reach(self, touched: set[date]) -> DateRange:
         """The whole months that alerts filed under these periods touch.

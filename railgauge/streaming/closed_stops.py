@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railgauge.functions.clock import first_wall_second
+from railgauge.functions.arithmetic import floor_div
+from railgauge.functions.clock import DAY, first_wall_second
 from railgauge.functions.dates import month_start, week_start
 from railgauge.operators import feed_state
+from railgauge.operators.joins import broadcast_if_small
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
-from railgauge.streaming.incremental import PeriodTable, for_each_batch
+from railgauge.streaming.incremental import FoldedTable, PeriodTable, for_each_batch
 
 _SIGHTINGS = """
     service_date date, route_id string, stop_id string, trip_id string,
     stop_timestamp bigint, wall_second bigint
 """
+_VISITS = "service_date date, route_id string, stop_id string, wall_day bigint"
 _CLOSURES = "route_id string, stop_id string, `start` timestamp_ntz, `end` timestamp_ntz"
 _CONFLICTS = """
     service_date date, route_id string, stop_id string, n_trips bigint,
@@ -30,15 +33,19 @@ class ClosedStopArrivals:
     """Conflicts between where trains were seen and where alerts said there would be none.
 
     Either side may come first, by any margin, so both are stored. A batch rebuilds the weeks in
-    which it brought sightings, and those that hold sightings within the span of its closures.
+    which it brought sightings, and those with a visit on a day and at a stop that it newly closes.
+    A sighting's time can lie far from its service date, so ``visits`` lists the days on which each
+    stop saw trains. A closure that is merely repeated costs nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder = folder
         self.settings = settings
         week, month = week_start("service_date"), month_start(F.col("start").cast("date"))
-        self.sightings = PeriodTable(spark, f"{folder}/sightings", _SIGHTINGS, week)
-        self.closures = PeriodTable(spark, f"{folder}/closures", _CLOSURES, month)
+        year = F.trunc("service_date", "year")
+        self.sightings = FoldedTable(spark, f"{folder}/sightings", _SIGHTINGS, week, {})
+        self.visits = FoldedTable(spark, f"{folder}/visits", _VISITS, year, {})
+        self.closures = FoldedTable(spark, f"{folder}/closures", _CLOSURES, month, {})
         self.table = PeriodTable(spark, f"{folder}/table", _CONFLICTS, week)
 
     def follow(
@@ -58,22 +65,24 @@ class ClosedStopArrivals:
         closures = checkpoint(
             batch.where(is_closure).select("route_id", "stop_id", "start", "end").distinct()
         )
-        self.closures.add(closures, batch_id)
-        weeks = self._weeks_seen_during(closures)
-        weeks |= self.sightings.add(batch.where(~is_closure).drop("start", "end"), batch_id)
+        known = self.closures.read(self.closures.periods_of(closures), before=batch_id)
+        announced = checkpoint(closures.subtract(known))
+        months, _ = self.closures.add(announced, batch_id)
+
+        weeks, seen = self.sightings.add(batch.where(~is_closure).drop("start", "end"), batch_id)
+        if weeks:
+            wall_day = floor_div(F.col("wall_second"), DAY).alias("wall_day")
+            visits = seen.select("service_date", "route_id", "stop_id", wall_day)
+            self.visits.add(visits.distinct(), batch_id)
+        if months:
+            weeks |= self._weeks_visited_during(announced)
         if weeks:
             seen = self.sightings.read(weeks)
             self.table.overwrite(feed_state.closed_stop_arrivals(seen, self.closures.read()))
 
-    def _weeks_seen_during(self, closures: DataFrame) -> set[date]:
-        """A sighting's time can lie far from its service date, so this asks the stored rows.
-
-        The bounds are literals, which lets Parquet statistics rule out most files.
-        """
-        first, until = closures.agg(
-            first_wall_second(F.min("start")), first_wall_second(F.max("end"))
-        ).first()
-        if first is None:
-            return set()
-        during = self.sightings.read().where(F.col("wall_second").between(first, until - 1))
-        return self.sightings.periods_of(during)
+    def _weeks_visited_during(self, closures: DataFrame) -> set[date]:
+        first_day = floor_div(first_wall_second(F.col("start")), DAY).alias("first_day")
+        last_day = floor_div(first_wall_second(F.max("end")) - 1, DAY).alias("last_day")
+        closed_days = closures.groupBy("route_id", "stop_id", first_day).agg(last_day)
+        visits = self.visits.read().join(broadcast_if_small(closed_days), ["route_id", "stop_id"])
+        return self.sightings.periods_of(visits.where("wall_day BETWEEN first_day AND last_day"))

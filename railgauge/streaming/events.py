@@ -33,6 +33,7 @@ class HourlyDelays(IncrementalTable):
         service_date date, line string, route_id string, direction_id boolean, hour int,
         arrival_delay_sec bigint, n bigint
     """
+    folds = {"n": F.sum}
     schema = schemas.DELAY_SUMMARY
 
     def period(self) -> Column:
@@ -52,6 +53,7 @@ class TripProgress(IncrementalTable):
         service_date date, trip_id string, block int, stops bigint, reports bigint,
         furthest struct<stop_sequence: int, stop_timestamp: bigint, stop_id: string>
     """
+    folds = {"stops": F.bit_or, "reports": F.sum, "furthest": F.max}
     schema = """
         service_date date, trip_id string, stops_seen bigint, reports bigint,
         last_sequence int, last_timestamp bigint, last_stop_id string
@@ -74,6 +76,7 @@ class SlidingDelays(IncrementalTable):
         line string, window_start bigint, n bigint, n_late bigint,
         total_delay_sec bigint, max_delay_sec bigint
     """
+    folds = {"n": F.sum, "n_late": F.sum, "total_delay_sec": F.sum, "max_delay_sec": F.max}
     schema = """
         line string, window_start bigint, n bigint, n_late bigint,
         mean_delay_sec double, max_delay_sec bigint
@@ -101,6 +104,7 @@ class LateSpells(IncrementalTable):
         line string, direction_id boolean, slot bigint, trip_id string,
         earliest bigint, latest bigint, arrivals bigint, max_delay_sec bigint
     """
+    folds = {"earliest": F.min, "latest": F.max, "arrivals": F.sum, "max_delay_sec": F.max}
     schema = "line string, direction_id boolean, slot bigint, earliest bigint, latest bigint"
     spell_schema = """
         line string, direction_id boolean, first_timestamp bigint, last_timestamp bigint,

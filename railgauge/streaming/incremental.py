@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from typing import ClassVar
 
@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railgauge.functions.dates import on_dates
+from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 from railgauge.sources.tables import PartitionedTable
 
 PERIOD = "period"
 
+# For each column that is not a key, the aggregate that merges two of its values.
+Folds = Mapping[str, Callable[[str], Column]]
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -42,18 +47,6 @@ class PeriodTable:
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         return self._table.read(periods).drop(PERIOD)
 
-    def periods_of(self, rows: DataFrame) -> set[date]:
-        return {row[0] for row in rows.select(self._period).distinct().collect()}
-
-    def add(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Store a batch's rows beside earlier ones, and return the periods that they fall in.
-
-        Each batch overwrites folders of its own, so storing it again doubles nothing.
-        """
-        numbered = rows.withColumns({PERIOD: self._period, "batch": F.lit(batch_id)})
-        self._table.overwrite(numbered, "batch")
-        return self._table.partitions(holding=f"batch={batch_id}")
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the periods that these rows fall in."""
         self._table.overwrite(self._filed(rows))
@@ -67,21 +60,89 @@ class PeriodTable:
         return rows.withColumn(PERIOD, self._period).hint("rebalance", PERIOD)
 
 
+class FoldedTable:
+    """The rows of all batches so far, merged by key and filed by period.
+
+    A period has two sides. A batch merges its rows with the side that an earlier batch wrote last,
+    and writes the other one. So however many batches there were, a period is read from one set of
+    files, and a batch that runs again starts from the same rows as it did the first time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, period: Column, folds: Folds
+    ) -> None:
+        stored = f"{schema}, batch bigint, {PERIOD} date, side int"
+        self._table = PartitionedTable(spark, path, stored, PERIOD)
+        self._period, self._folds = period, folds
+
+    def read(self, periods: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows as they stand, or as they stood ``before`` the batch that is under way."""
+        stored = self._table.read(periods)
+        return _rows_in(stored, _latest_sides(_editions(stored), before))
+
+    def periods_of(self, rows: DataFrame) -> set[date]:
+        return {row[0] for row in rows.select(self._period).distinct().collect()}
+
+    def add(self, rows: DataFrame, batch_id: int) -> tuple[set[date], DataFrame]:
+        """Merge a batch, and return the periods that it touched with their rows as they now stand.
+
+        Batch numbers must rise. A period that a later batch has written already stays as it is.
+        """
+        rows = checkpoint(rows)
+        touched = self.periods_of(rows)
+        stored = self._table.read(touched)
+        editions = _editions(stored)
+        touched -= {period for batch, period, _ in editions if batch > batch_id}
+        earlier = _latest_sides(editions, batch_id)
+        sides = {period: 1 - earlier.get(period, 1) for period in touched}
+        if touched:
+            merged = self._fold(rows.unionByName(_rows_in(stored, earlier)))
+            filed = merged.withColumn(PERIOD, self._period).where(on_dates(PERIOD, touched))
+            filed = filed.withColumns({"batch": F.lit(batch_id).cast("long"), "side": _side(sides)})
+            self._table.overwrite(filed.hint("rebalance", PERIOD), "side")
+        return touched, _rows_in(self._table.read(touched), sides)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in self._folds]
+        merged = [fold(name).alias(name) for name, fold in self._folds.items()]
+        return rows.groupBy(keys).agg(*merged) if merged else rows.distinct()
+
+
+def _editions(stored: DataFrame) -> list[tuple[int, date, int]]:
+    return sorted(stored.select("batch", PERIOD, "side").distinct().collect())
+
+
+def _latest_sides(editions: list[tuple[int, date, int]], before: int | None) -> dict[date, int]:
+    return {period: side for batch, period, side in editions if before is None or batch < before}
+
+
+def _side(sides: Mapping[date, int]) -> Column:
+    return on_dates(PERIOD, [period for period, side in sides.items() if side]).cast("int")
+
+
+def _rows_in(stored: DataFrame, sides: Mapping[date, int]) -> DataFrame:
+    chosen = on_dates(PERIOD, sides) & (F.col("side") == _side(sides))
+    return stored.where(chosen).drop("batch", PERIOD, "side")
+
+
 class IncrementalTable(ABC):
-    """An aggregate over a feed, kept current from batches that may come in any order.
+    """An aggregate over a feed, kept current from rows that may come in any order.
 
-    A batch is reduced to partial results, which are stored by period. The periods it touched are
-    then combined anew from all their partial results. Neither step reads what it writes, so a
-    batch that failed at any point is put right by merging it again.
+    A batch is reduced to partial results, which are folded into the stored ones of their periods.
+    Those periods are then combined anew. Neither step reads what it writes, so a batch that failed
+    at any point is put right by merging it again.
     """
 
     partial_schema: ClassVar[str]
+    folds: ClassVar[Folds]
     schema: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder = folder
         self.settings = settings
-        self.partials = PeriodTable(spark, f"{folder}/partials", self.partial_schema, self.period())
+        self.partials = FoldedTable(
+            spark, f"{folder}/partials", self.partial_schema, self.period(), self.folds
+        )
         self.table = PeriodTable(spark, f"{folder}/table", self.schema, self.period())
 
     @abstractmethod
@@ -98,24 +159,24 @@ class IncrementalTable(ABC):
 
     def merge(self, batch: DataFrame, batch_id: int) -> set[date]:
         """Take in a numbered batch, and return the periods that it touched."""
-        touched = self.partials.add(self.reduce(batch), batch_id)
+        touched, partials = self.partials.add(self.reduce(batch), batch_id)
         if touched:
-            self.table.overwrite(self.combine(self.partials.read(touched)))
+            self.table.overwrite(self.combine(partials))
         return touched
 
     def follow(
         self,
         stream: DataFrame,
         interval: str | None = None,
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        prepare: Callable[[DataFrame, int], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Merge a stream's batches, from where the last query on this folder left off.
 
-        ``prepare`` turns each batch into the rows that this table is fed with.
+        ``prepare`` turns each batch, given its number, into the rows that this table is fed with.
         """
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
-            self.merge(prepare(batch) if prepare else batch, batch_id)
+            self.merge(prepare(batch, batch_id) if prepare else batch, batch_id)
 
         return for_each_batch(stream, take_in, f"{self.folder}/progress", interval)
 

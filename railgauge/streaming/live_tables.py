@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.operators.delays import event_delays
-from railgauge.operators.history import service_dates
-from railgauge.operators.schedule import calendar_on, in_versions_of, packed_roster
+from railgauge.operators.schedule import packed_roster
 from railgauge.settings import DEFAULTS, STATUS_PERIOD, DateRange, Settings
 from railgauge.sources.feeds import Feeds
 from railgauge.streaming.alerts import AlertTable, DailyStatus
@@ -18,6 +18,7 @@ from railgauge.streaming.closed_stops import ClosedStopArrivals
 from railgauge.streaming.events import HourlyDelays, LateSpells, SlidingDelays, TripProgress
 from railgauge.streaming.incremental import IncrementalTable
 from railgauge.streaming.readers import event_stream, snapshot_stream
+from railgauge.streaming.waiting import WaitingEvents
 
 TABLES = {
     "alert_occurrences": AlertTable,
@@ -53,7 +54,8 @@ class LiveTables:
             case TripProgress():
                 return table.follow(self._events(), interval)
             case _:
-                return table.follow(self._events(), interval, prepare=self._delays)
+                waiting = WaitingEvents(self.feeds.spark, f"{table.folder}/waiting")
+                return table.follow(self._events(), interval, partial(self._delays, waiting))
 
     def read(self, name: str) -> DataFrame:
         """A table as it stands."""
@@ -71,11 +73,11 @@ class LiveTables:
     def _events(self) -> DataFrame:
         return event_stream(self.feeds.spark, self._inbox("stop_events"))
 
-    def _delays(self, events: DataFrame) -> DataFrame:
-        """A batch's delays, by the schedule as it is now and for the batch's own dates only."""
-        calendar = calendar_on(self.feeds.calendar, service_dates(events))
-        trips = self.feeds.trips.where(in_versions_of(calendar))
-        return event_delays(events, packed_roster(trips, calendar, self.settings), self.settings)
+    def _delays(self, waiting: WaitingEvents, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The delays that a batch brings or releases, by the schedule as it is now."""
+        events, schedule = waiting.admit(batch, batch_id, self.feeds.roster_schedule)
+        roster = packed_roster(schedule.trips, schedule.calendar, self.settings)
+        return event_delays(events, roster, self.settings)
 
     def _snapshots(self) -> DataFrame:
         folder = self._inbox("alert_snapshots")

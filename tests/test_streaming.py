@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from railgauge.jobs.delay_ingest import DelayIngest
 from railgauge.plans.sql import statement
@@ -18,10 +19,11 @@ from railgauge.sources.feeds import Feeds
 from railgauge.sources.store import Store
 from railgauge.streaming.alerts import AlertTable, DailyStatus
 from railgauge.streaming.events import HourlyDelays, LateSpells, TripProgress
-from railgauge.streaming.incremental import PeriodTable
+from railgauge.streaming.incremental import FoldedTable, PeriodTable
 from railgauge.streaming.index_refresh import follow_index
 from railgauge.streaming.live_tables import LiveTables
 from railgauge.streaming.readers import index_stream
+from railgauge.streaming.waiting import WaitingEvents
 from tests.builders import (
     alert,
     arrival,
@@ -101,6 +103,57 @@ def test_a_late_event_revises_its_own_week_exactly_and_no_other(spark, build, tm
     assert other_week and other_week <= files_in(tmp_path)
 
 
+def test_the_files_of_a_period_do_not_grow_with_the_number_of_batches(spark, build, tmp_path):
+    schema = "day date, n bigint"
+    table = FoldedTable(spark, str(tmp_path), schema, F.col("day"), {"n": F.sum})
+    one = build.tuples(schema, [(day(0), 1)]).coalesce(1)
+    for batch_id in [*range(30), 29, 7]:
+        table.add(one, batch_id)
+        assert len(files_in(tmp_path)) <= 2
+    assert values(table.read(), "n") == [30]
+
+
+def test_events_wait_for_their_schedule_and_are_then_judged_once(spark, build, tmp_path):
+    waiting = WaitingEvents(spark, str(tmp_path))
+    behind, published = (build.schedule([trip()], [service(day(n))]) for n in (-1, 0))
+
+    def admitted(batch_id, schedule):
+        batch = build.events(event(stop_sequence=batch_id))
+        return values(waiting.admit(batch, batch_id, schedule)[0], "stop_sequence")
+
+    for batch_id in (0, 1, 2):
+        admitted(batch_id, behind)
+    assert admitted(2, published) == admitted(2, published) == [0, 1, 2]
+    assert admitted(3, published) == [3]
+
+
+def test_a_status_resumed_with_a_longer_range_has_all_its_dates(spark, build, tmp_path):
+    batches = [build.snapshots(alert(start=at(40), end=at(41))), build.snapshots()]
+    for batch_id, last in enumerate((day(5), day(50))):
+        dates = DateRange(day(0), last)
+        table = DailyStatus(spark, str(tmp_path), dates, Settings(alert_routes=["Blue"]))
+        table.merge(batches[batch_id], batch_id)
+    assert values(table.read(), "date", "effect") == [
+        (day(n), "DETOUR" if n == 40 else None) for n in range(51)
+    ]
+
+
+def test_an_old_closure_beside_a_current_one_leaves_the_weeks_between_alone(spark, tmp_path):
+    def closure(offset):
+        return alert(effect="NO_SERVICE", stop_id="a", start=at(offset), end=at(offset + 1))
+
+    live = LiveTables(Feeds(spark, str(tmp_path)), str(tmp_path / "live"))
+    events = [event(0, day(offset)) for offset in (0, 30, 60)]
+    write_table(tmp_path / "stop_events.parquet/all.parquet", schemas.STOP_EVENTS, events)
+    between = []
+    for number, offsets in enumerate(([30], [0, 30, 60])):
+        write_archive(tmp_path / f"alert_snapshots.parquet/{number}.parquet", map(closure, offsets))
+        live.follow("closed_stop_arrivals").awaitTermination()
+        between.append(files_in(tmp_path / f"live/closed_stop_arrivals/table/period={day(24)}"))
+    assert between[0] and between[0] == between[1]
+    assert values(live.read("closed_stop_arrivals"), "service_date") == [day(0), day(30), day(60)]
+
+
 def test_a_late_report_never_moves_a_train_back(spark, build, tmp_path):
     table = TripProgress(spark, str(tmp_path))
     table.merge(build.events(event(0, stop_sequence=70, stop_id="far"), event(0)), 0)
