@@ -114,8 +114,8 @@ def format_conversations(
 ) -> DataFrame:
     """From ``conv_id, turn, role, text``: ``conv_id, n_turns, n_messages, text, loss_spans``.
 
-    ``loss_spans`` has the ``start``, from 0, and the ``length``, in code points, of each turn's text
-    that one of ``loss_roles`` wrote. Control strings are outside it.
+    ``loss_spans`` has the ``start``, from 0, and the ``length``, in code points, of each turn's
+    text that one of ``loss_roles`` wrote. Control strings are outside it.
 
     Turns go by ``turn``, nulls last; ties go by role and then text, and a repeated row is a turn
     like any other. A null role or text is empty. Rows without a ``conv_id`` form one conversation.

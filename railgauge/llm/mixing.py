@@ -101,7 +101,9 @@ def _leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         children = (
             leaves.where(F.col("capacity") > 0)
             .groupBy(F.slice("path", 1, depth + 1).alias("node"))
-            .agg(F.sum("capacity").alias("capacity"), F.max(F.get("weights", depth)).alias("weight"))
+            .agg(
+                F.sum("capacity").alias("capacity"), F.max(F.get("weights", depth)).alias("weight")
+            )
             .withColumn("parent", F.slice("node", 1, depth))
         )
         budgets = _share_out(children.join(budgets.toDF("parent", "budget"), "parent"))

@@ -31,7 +31,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PORTION_BYTES = 1 << 17
 _POSITION_STRIDE = np.uint64(0x9E3779B97F4A7C15)
-_PROBE = "  Unhappily, the \N{LATIN SMALL LIGATURE FI}rst  interchange\treopened in 2024\n\U00010348"
+_PROBE = "  Sadly, the \N{LATIN SMALL LIGATURE FI}rst  interchange\treopened in 2024\n\U00010348"
 
 
 @dataclass(frozen=True)

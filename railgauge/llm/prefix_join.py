@@ -157,9 +157,8 @@ class PrefixJoin:
     def _candidates(self, undecided: DataFrame) -> DataFrame:
         """All pairs across components with a first match. A long posting list is cut into tiles."""
         tiles = F.ceil(F.col("postings") / _POSTINGS_PER_TILE)
-        probes = undecided.where("outsider").select(
-            "shingle", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), "component", "entry"
-        )
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+        probes = undecided.where("outsider").select("shingle", every_tile, "component", "entry")
         index = undecided.select(
             "shingle",
             F.pmod(F.xxhash64("entry.node"), tiles).alias("tile"),

@@ -43,7 +43,8 @@ WITH words AS (
     FROM postings q JOIN postings d USING (term), corpus
     WHERE q.doc_id % 50 = 0 GROUP BY ALL
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id))::INT AS rank,
        doc_id, score
 FROM scores QUALIFY rank <= 10
 """
@@ -128,7 +129,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's article, without its site's template."""
     extracted = with_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:

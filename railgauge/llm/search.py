@@ -108,7 +108,8 @@ def _query_blocks(queries: DataFrame, index: SearchIndex, block_bytes: int) -> I
     placed = scan(weighted, [], "query_id", bucket, offset=sum_before(F.col("bytes")))
     for start in range(0, weighted.agg(F.sum("bytes")).first()[0] or 0, block_bytes):
         block = placed.where(F.col("offset").between(start, start + block_bytes - 1))
-        yield block.selectExpr("query_id", "pairs.term AS terms", "pairs.weight AS weights").toArrow()
+        columns = "query_id", "pairs.term AS terms", "pairs.weight AS weights"
+        yield block.selectExpr(*columns).toArrow()
 
 
 def _search_shard(shard: Shard, block: pa.Table, thresholds: np.ndarray, k: int) -> pa.RecordBatch:

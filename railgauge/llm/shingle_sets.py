@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 from railgauge.llm.arrays import offsets_of, pack, ranges, tally, unpack
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK_COUNTS = "bucket long, block long, first long, tags binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def ordered_sets(texts: DataFrame, blocks: int, similarity: Similarity) -> DataF
         .groupBy("block")
     )
     answers = (
-        by_block.applyInArrow(count, "bucket long, block long, first long, tags binary, counts binary")
+        by_block.applyInArrow(count, _BLOCK_COUNTS)
         .groupBy("bucket")
         .applyInArrow(_total_bucket, "block long, places binary, totals binary")
     )

@@ -119,9 +119,10 @@ def _with_payloads(revisits: DataFrame, responses: DataFrame, revisits_per_task:
     copies = F.coalesce("copies", F.lit(1))
     spread = F.xxhash64("record_id", "captured_at")
     salt = F.when(F.isnull("response_key"), spread).otherwise(F.pmod(spread, copies))
+    every_salt = F.explode(F.sequence(F.lit(0), copies - 1)).alias("salt")
     payloads = (
         responses.join(popular, "response_key", "left")
-        .select("response_key", F.explode(F.sequence(F.lit(0), copies - 1)).alias("salt"), "payload")
+        .select("response_key", every_salt, "payload")
         .dropDuplicates(["response_key", "salt"])
     )
     return (

@@ -123,7 +123,7 @@ def test_the_threshold_itself_and_odd_rows(spark):
         (14, 79_996, 13),
         (None, 1, 12),
     ]
-    kept = [(doc_id, dict(rows)[doc_id], 0, 0, 0) for doc_id in (1, 3, 4, 5, 6, 8, 9, 10, 11, 12, 13)]
+    kept = [(n, dict(rows)[n], 0, 0, 0) for n in (1, 3, 4, 5, 6, 8, 9, 10, 11, 12, 13)]
     assert tuples(drop_near_duplicates(docs)) == kept
 
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from railgauge.llm.language import keep_identified, learn_profiles, with_language
 from railgauge.llm.queries import predicted_languages, read_table
@@ -77,6 +76,6 @@ def test_too_many_labels_are_an_error_not_a_cut(spark):
 def test_held_out_documents_are_identified(spark, sample_feeds):
     labels = read_table(spark, sample_feeds, "documents").select("doc_id", "lang")
     held_out = predicted_languages(spark, sample_feeds).where("held_out").join(labels, "doc_id")
-    right = Counter(row[0] for row in held_out.select(F.col("lang") == F.col("lang_pred")).collect())
+    right = Counter(row.lang == row.lang_pred for row in held_out.collect())
     assert 200 < right.total() < 300
     assert right[True] / right.total() > 0.97

@@ -44,7 +44,8 @@ def test_places_follow_from_the_key_order_however_the_input_is_split(spark, part
 
 
 def test_repeated_rows_get_places_of_their_own_and_working_names_do_not_clash(spark):
-    rows = table(spark, [(1, "x", "y", "z")] * 10, "doc_id long, shard string, _id string, count string")
+    schema = "doc_id long, shard string, _id string, count string"
+    rows = table(spark, [(1, "x", "y", "z")] * 10, schema)
     placed = assign_shards(rows, 4).collect()
     assert sorted(row.slot * 4 + row.shard for row in placed) == list(range(10))
     assert Counter((row["_id"], row["count"]) for row in placed) == {("y", "z"): 10}
@@ -52,7 +53,8 @@ def test_repeated_rows_get_places_of_their_own_and_working_names_do_not_clash(sp
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
-    write_shards(assign_shards(table(spark, [(i, "a") for i in range(50)]), 3), str(tmp_path / "out"))
+    docs = table(spark, [(i, "a") for i in range(50)])
+    write_shards(assign_shards(docs, 3), str(tmp_path / "out"))
     for shard, rows in enumerate((17, 17, 16)):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]

@@ -58,7 +58,7 @@ def test_very_deep_and_very_long_pages_lose_nothing():
     assert main_text(Page("<div><b>a " * 30_000)) == " ".join("a" * 30_000)
 
 
-@given(st.lists(st.sampled_from(re.split(",", "<,>,/,p,b,li,div,body,nav,main,article,h1,\",=, ,&"))))
+@given(st.lists(st.sampled_from([*'<>/"= &', *"p b li div body nav main article h1".split()])))
 def test_any_soup_of_tags_gives_tidy_text(parts):
     text = main_text(Page("".join(parts)))
     assert text == " ".join(text.split())
@@ -68,7 +68,7 @@ def test_any_soup_of_tags_gives_tidy_text(parts):
 def test_only_what_recurs_on_a_pages_own_host_is_deleted(spark, broadcast_threshold):
     slogan, plea, saying = "<div>Best <i>site</i></div>", "<p>Do tell</p>", "<p>So it goes</p>"
     cases = [
-        (f"http://Plain.example:80/{i}", f"{slogan}<p>Story {i} of <i>site</i>", f"Story {i} of site")
+        (f"http://Own.example:80/{i}", f"{slogan}<p>Story {i} of <i>site</i>", f"Story {i} of site")
         for i in range(3)
     ]
     cases += [
