@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.scratch import stage
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ROWS_PER_FILE_SETTING = "spark.sql.files.maxRecordsPerFile"
+ROWS_PER_FILE_SETTING = "spark.sql.files.maxRecordsPerFile"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -28,18 +29,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def settle(frame: DataFrame, purpose: str, rows_per_file: int | None = None) -> DataFrame:
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 4 MB at a time, from now on.
+
+    Each batch is held several times over, on and off the heap. At Spark's default of 64 MB that
+    fills a small executor in the course of a long job.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
+
+def settle(frame: DataFrame, purpose: str, settings: Mapping[str, int] | None = None) -> DataFrame:
     """Write a frame to the shared folder, and have Spark free the shuffles behind it at once.
 
     A job of many steps then needs the disk of its largest step, not of all of them together.
-    Very wide rows need a small ``rows_per_file``, as Parquet buffers many rows at a time.
+    Further ``settings`` hold for this write only.
     """
     conf = frame.sparkSession.conf
-    settings = {_SHUFFLE_CLEANUP_SETTING: "true"}
-    if rows_per_file:
-        settings[_ROWS_PER_FILE_SETTING] = str(rows_per_file)
     with ExitStack() as restore:
-        for key, value in settings.items():
+        for key, value in {_SHUFFLE_CLEANUP_SETTING: "true", **(settings or {})}.items():
             restore.callback(conf.set, key, conf.get(key))
-            conf.set(key, value)
+            conf.set(key, str(value))
         return stage(frame, purpose)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.llm.frames import use_small_batches
 from railgauge.llm.jaccard import jaccard_components
 from railgauge.llm.language import learn_profiles, with_language
 from railgauge.llm.mixing import Mixture, lookup, mix
@@ -120,6 +121,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by profiles learned without the ``held_out`` quarter."""
+    use_small_batches(spark)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     profiles = learn_profiles(docs.where("NOT held_out"))
@@ -135,6 +137,7 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids under merge dropout, and whether they decode to its text."""
+    use_small_batches(spark)
     return encode_documents(read_table(spark, folder, "documents"), load_model())
 
 

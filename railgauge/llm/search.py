@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import offsets_of, portions
-from railgauge.llm.frames import settle
+from railgauge.llm.frames import BATCH_BYTES_SETTING, ROWS_PER_FILE_SETTING, settle
 from railgauge.llm.wand import SHARD_SCHEMA, Shard, build_shard, split_terms
 from railgauge.operators.scans import scan, sum_before
 
@@ -75,7 +75,8 @@ def build_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> SearchIndex:
         .mapInArrow(build, SHARD_SCHEMA)
         .withColumn("draw", draw),
         "index",
-        rows_per_file=1,
+        # A shard is cut from one batch, and is too wide a row for Parquet to buffer many of.
+        {BATCH_BYTES_SETTING: 4 * shard_bytes, ROWS_PER_FILE_SETTING: 1},
     )
     totals = shards.agg(F.count("*"), F.sum(F.size("doc_ids")), F.sum("n_words")).first()
     return SearchIndex(shards, *(total or 0 for total in totals))

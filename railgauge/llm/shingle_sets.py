@@ -35,7 +35,7 @@ class Similarity:
     words: int = 5
     threshold: Fraction = Fraction(3, 4)
     max_matches: int = 8
-    block_bytes: int = 16 << 20
+    block_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
