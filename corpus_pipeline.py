@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.llm.frames import settle, unused_name
+from railgauge.llm.frames import settle, unused_name, use_small_batches
 from railgauge.llm.jaccard import drop_near_duplicates
 from railgauge.llm.language import keep_identified, learn_profiles
 from railgauge.llm.mixing import selected_documents
@@ -17,6 +17,7 @@ from railgauge.llm.queries import domain, read_table, training_mixture
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters or fit none of the corpus's languages."""
+    use_small_batches(spark)
     return keep_identified(docs, learn_profiles(docs))
 
 
@@ -34,6 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each document into piece ids with merge dropout, and check that they decode to it."""
+    use_small_batches(spark)
     return encode_documents(docs, load_model())
 
 
