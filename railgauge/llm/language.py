@@ -142,7 +142,7 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles, compared: int = 3
 
 
 def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, compared: int = 300
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3, compared: int = 300
 ) -> DataFrame:
     """The rows, unchanged, to which ``with_language`` gives a language and at least this score."""
     found = _prediction(profiles, compared)

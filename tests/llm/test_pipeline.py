@@ -26,8 +26,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_feeds):
         assert kept[-1].items() < kept[-2].items()
 
     given, identified, distinct, mixed = kept
-    prose = {doc_id for doc_id, text in given.items() if len(set((text or "").split())) > 20}
-    assert prose <= identified.keys() and not {5000, 5001, 5002} & identified.keys()
+    assert given.keys() - identified.keys() == {5000, 5001, 5002}
     assert original.doc_id in distinct and not {5003, 5004} & distinct.keys()
     assert len(set(distinct.values())) == len(distinct)
     supply, taken = (sum(len(text.split()) for text in one.values()) for one in (distinct, mixed))
