@@ -58,6 +58,11 @@ class _Column(NamedTuple):
     stored_name: str
     stored_kind: str
 
+    @property
+    def is_as_declared(self) -> bool:
+        may_hold_nan = self.kind in ("float", "double")
+        return (self.name, self.kind) == (self.stored_name, self.stored_kind) and not may_hold_nan
+
     @property
     def field(self) -> str:
         kind = {_NANOSECONDS: "bigint", _ALL_NULL: "int"}.get(self.stored_kind, self.stored_kind)
@@ -133,6 +138,8 @@ def _scan(
     spark: SparkSession, layout: Sequence[_Column], paths: Iterable[str], *more: str
 ) -> DataFrame:
     stored = spark.read.schema(", ".join(column.field for column in layout)).parquet(*paths)
+    if not more and all(column.is_as_declared for column in layout):
+        return stored
     return stored.selectExpr(*[column.expression for column in layout], *more)
 
 
