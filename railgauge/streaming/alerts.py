@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.clock import midnight
 from railgauge.functions.dates import month_start
@@ -47,8 +49,8 @@ class DailyStatus(AlertTable):
     """Every route's status on each date of a fixed range, fed with snapshots.
 
     The months that a batch's alerts reach into are decided afresh from whole occurrences, so a
-    status that a revision overturns passes to the next alert or is withdrawn. The first batch
-    under a new range decides all of its dates, the quiet ones included.
+    status that a revision overturns passes to the next alert or is withdrawn. A new range has all
+    of its dates decided, the quiet ones included: by the first batch, or on resuming.
     """
 
     status_schema = "route_id string, date date, effect string, reason string"
@@ -58,30 +60,47 @@ class DailyStatus(AlertTable):
     ) -> None:
         super().__init__(spark, folder, settings)
         self.dates = dates
-        self._files = Files(spark)
+        self._files, self._note = Files(spark), f"{folder}/decided.json"
         month = month_start("date")
         self.status = PeriodTable(spark, f"{folder}/status", self.status_schema, month)
 
     def merge(self, batch: DataFrame, batch_id: int) -> set[date]:
         touched = super().merge(batch, batch_id)
-        note, wanted = f"{self.folder}/decided.json", {"dates": list(map(str, self.dates))}
-        is_new_range = self._files.read_note(note) != wanted
+        self._decide(touched)
+        return touched
+
+    def follow(
+        self,
+        stream: DataFrame,
+        interval: str | None = None,
+        prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Cover a changed range before resuming, since a feed without news brings no batch."""
+        if self._files.exists(self._note):
+            self._decide(set())
+        return super().follow(stream, interval, prepare)
+
+    def read(self) -> DataFrame:
+        return self.status.read().where(F.col("date").between(*self.dates))
+
+    def _decide(self, touched: set[date]) -> None:
+        """Store the status of the dates that these periods reach, or of all in a new range."""
+        wanted = {"dates": list(map(str, self.dates))}
+        is_new_range = self._files.read_note(self._note) != wanted
         affected = self.dates if is_new_range else self._reach(touched)
         if affected.days:
             still_active = self.table.read().where(F.col("end") > midnight(affected.first))
             self.status.overwrite(daily_status(still_active, affected, self.settings))
         if is_new_range:
-            self._files.write_note(note, wanted)
-        return touched
-
-    def read(self) -> DataFrame:
-        return self.status.read().where(F.col("date").between(*self.dates))
+            self._files.write_note(self._note, wanted)
 
     def _reach(self, touched: set[date]) -> DateRange:
         """The whole months that alerts filed under these periods touch.
 
         An occurrence's end never moves back, so that includes every date they touched before.
         """
+        if not touched:
+            return NO_DATES
         first, last = (
             touched_days(self.table.read(touched), self.dates)
             .agg(month_start(F.min("first_day")), F.last_day(F.max("last_day")))

@@ -138,6 +138,17 @@ def test_a_status_resumed_with_a_longer_range_has_all_its_dates(spark, build, tm
     ]
 
 
+def test_a_longer_range_is_filled_even_if_the_feed_has_nothing_new(spark, tmp_path):
+    write_archive(tmp_path / "alert_snapshots.parquet/0.parquet", [alert(start=at(40), end=at(41))])
+    feeds, settings = Feeds(spark, str(tmp_path)), Settings(alert_routes=["Blue"])
+    for last in (5, 50, 50):
+        live = LiveTables(feeds, str(tmp_path / "live"), DateRange(day(0), day(last)), settings)
+        live.follow("daily_status").awaitTermination()
+        assert values(live.read("daily_status"), "date", "effect") == [
+            (day(n), "DETOUR" if n == 40 else None) for n in range(last + 1)
+        ]
+
+
 def test_an_old_closure_beside_a_current_one_leaves_the_weeks_between_alone(spark, tmp_path):
     def closure(offset):
         return alert(effect="NO_SERVICE", stop_id="a", start=at(offset), end=at(offset + 1))
