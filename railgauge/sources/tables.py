@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from railgauge.scratch import checkpoint
 from railgauge.sources.files import Files
+from railgauge.sources.parquet import in_parallel
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -51,16 +52,17 @@ class PartitionedTable:
         """Make ``rows`` the whole content of these partitions, and leave all others alone.
 
         Dynamic overwrite keeps the old rows of a partition that gets no new ones, so each of
-        those is overwritten with an empty file. Doing it all twice changes nothing.
+        those is overwritten with an empty file, many at once. Doing it all twice changes nothing.
         """
         outdated = self.partitions() & set(partitions)
         if outdated:
             rows = checkpoint(rows)
             outdated -= {row[0] for row in rows.select(self.partition).distinct().collect()}
         self.overwrite(rows)
-        for day in outdated:
+        if outdated:
             nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-            nothing.write.mode("overwrite").parquet(self.folder(day))
+            folders = [self.folder(day) for day in outdated]
+            in_parallel(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders)
 
     def overwrite(self, rows: DataFrame, *subfolders: str) -> None:
         """Overwrite just the partitions, or their named ``subfolders``, that ``rows`` fall into."""

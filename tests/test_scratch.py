@@ -52,3 +52,10 @@ def test_a_store_works_on_a_file_system_that_is_not_the_local_one(spark, build,
 
     assert values(store.read_manifest(), "status") == ["empty"]
     assert values(store.delay_summary.read(), "delay_p50_sec") == [3]
+
+
+def test_dates_left_without_rows_are_all_cleared_and_no_others(spark, build, tmp_path):
+    table = Store(spark, str(tmp_path)).delay_summary
+    table.overwrite(build.hourly(*[hour_row(n, 1, day(n)) for n in range(20)]))
+    table.replace(build.hourly(hour_row(99)), [day(n) for n in range(19)])
+    assert values(table.read(), "service_date", "delay_p50_sec") == [(day(0), 99), (day(19), 19)]
