@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,3 +29,33 @@ def tuples(frame: DataFrame) -> list[tuple]:
 def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     """Words of which a few are very frequent and most are rare."""
     return [f"w{int(vocabulary ** rng.random())}" for _ in range(count)]
+
+
+def awkward_documents(spark: SparkSession) -> DataFrame:
+    """Made up: nulls in each column, blank and very long texts, repeats, and clashing columns."""
+    rng = random.Random(7)
+
+    def prose(count: int) -> str:
+        return " ".join("".join(rng.choices("etaoins", k=4)) for _ in range(count))
+
+    copied = prose(200)
+    rows = [
+        *[(doc_id, copied, "en", "src1", 999) for doc_id in (0, 0, 1)],
+        (2, f"{copied} end", "en", "src10", 1003),
+        (3, None, "en", "src1", None),
+        (4, "", None, None, 0),
+        (5, " \t\n", "de", "src16", 3),
+        (6, prose(200), None, "src1", 999),
+        (7, prose(200), "en", None, 999),
+        (50, prose(30_000), "en", "src1", 149_999),
+        (None, prose(200), "en", "src2", 999),
+        (None, None, None, None, None),
+    ]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    return with_clashing_columns(table(spark, rows, schema))
+
+
+def with_clashing_columns(frame: DataFrame) -> DataFrame:
+    """Add columns that are named like the operators' own."""
+    names = "count digest domain epoch path size score shard tokens _row _drawn _domain _key"
+    return frame.withColumns(dict.fromkeys(names.split(), F.lit("mine")))

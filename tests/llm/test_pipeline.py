@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from railgauge.llm.frames import settle
 from railgauge.llm.pieces import decode_documents, load_model
 from railgauge.llm.queries import CORPUS_SHARE, read_table
-from tests.llm.corpus import table
+from tests.llm.corpus import awkward_documents, table, tuples
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_feeds):
@@ -39,3 +42,30 @@ def test_an_empty_corpus_gives_no_tokens(spark, sample_feeds, tmp_path):
     nothing = read_table(spark, sample_feeds, "documents").limit(0)
     nothing.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("language_id", [0, 0, 1, 2, 6, 7, 50, None]),
+        ("near_duplicates", [0, 3, 4, 5, 6, 7, 50, None, None]),
+    ],
+)
+def test_a_filter_keeps_the_right_awkward_rows_unchanged(spark, stage, kept_ids):
+    docs = awkward_documents(spark)
+    kept = tuples(dict(corpus_pipeline.STAGES)[stage](spark, docs, ""))
+    assert [row[0] for row in kept] == kept_ids
+    assert Counter(kept) <= Counter(tuples(docs))
+
+
+def test_mixing_serves_small_and_unnamed_sources_beside_a_dominant_one(spark):
+    docs = awkward_documents(spark)
+    kept = tuples(corpus_pipeline.mix_sources(spark, docs, ""))
+    assert Counter(kept) <= Counter(tuples(docs))
+    assert [row[0] for row in kept if row[0] not in (0, 1)] == [2, 6, 7, 50, None]
+
+
+def test_every_awkward_row_is_encoded_without_loss(spark):
+    docs = awkward_documents(spark)
+    decoded = decode_documents(corpus_pipeline.encode_pieces(spark, docs, ""), load_model())
+    assert tuples(decoded.select("doc_id", "text")) == tuples(docs.select("doc_id", "text"))
