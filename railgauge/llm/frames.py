@@ -13,6 +13,9 @@ from railgauge.scratch import stage
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_FILE_SETTING = "spark.sql.files.maxRecordsPerFile"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch of texts is held several times over, on and off the heap. At Spark's default of 64 MB
+# that fills a small executor in the course of a long job.
+SMALL_BATCHES = {BATCH_BYTES_SETTING: 4 << 20}
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.llm.frames import use_small_batches
+from railgauge.llm.importance import Draw, Features, resample
 from railgauge.llm.jaccard import jaccard_components
 from railgauge.llm.language import learn_profiles, with_language
+from railgauge.llm.lexical_search import Ranking, index_terms, rank_documents
 from railgauge.llm.mixing import Mixture, lookup, mix
 from railgauge.llm.pieces import encode_documents, load_model
 from railgauge.llm.search import build_index, search
+from railgauge.llm.secret_scan import with_secrets
 from railgauge.llm.sharding import assign_shards
 from railgauge.llm.site_templates import with_main_text
 
@@ -82,6 +85,33 @@ SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached US
 GROUP BY ALL
 """
 
+_LOWER_CASED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_EACH_WORD = rf"unnest(regexp_extract_all({_LOWER_CASED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, {_EACH_WORD} AS term FROM documents
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS holders
+    FROM words GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_words FROM words
+), asked AS (
+    SELECT DISTINCT item_id, {_EACH_WORD} AS term FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * holders + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * n_docs // n_words)))
+    )::BIGINT AS score
+    FROM asked JOIN postings USING (term), corpus GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -159,3 +189,37 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
     return search(build_index(docs), queries.select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight for resembling the benchmark, and its rank if in the drawn tenth."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    draw = Draw(percent=10, min_words=20, seed=2024)
+    return resample(docs, target, Features(longest=1, buckets=10_000), draw).drop("n_words")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds parts of credentials, and a digest of the strong ones alone."""
+
+    def listed(findings: Column | str) -> Column:
+        spelled = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda found: found["kind"] == kind)).cast("long")
+
+    strong = F.filter("secrets", lambda found: found["partner_start"].isNull())
+    return with_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents of the whole corpus that match each benchmark item best."""
+    index = index_terms(read_table(spark, folder, "documents"))
+    items = read_table(spark, folder, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranking = Ranking(k=50, k1_tenths=20, b_percent=50)
+    return rank_documents(index, items, ranking).withColumnRenamed("query_id", "item_id")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,12 +22,26 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(kind)), kind)
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
-    """All rows in a fixed order, nulls last."""
-    rows = map(tuple, frame.collect())
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows in a fixed order, nulls last."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def tuples(frame: DataFrame) -> list[tuple]:
+    return in_order(map(tuple, frame.collect()))
+
+
+def sample_rows(folder: str, name: str = "documents", key: str = "doc_id") -> list[tuple]:
+    """The ids and texts of a sample table, read without Spark."""
+    columns = pq.read_table(f"{folder}/{name}.parquet").to_pydict()
+    return list(zip(columns[key], columns["text"]))
+
+
+def plain_words(text: str | None) -> list[str]:
+    """The runs of ASCII letters, digits and other scripts, with only A to Z lower-cased."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     """Words of which a few are very frequent and most are rare."""
     return [f"w{int(vocabulary ** rng.random())}" for _ in range(count)]
