@@ -30,23 +30,6 @@ def scheduled_wall_second(service_date: Column, seconds: Column) -> Column:
     return F.when(representable(seconds), F.unix_date(service_date).cast("long") * DAY + seconds)
 
 
-def epoch_at(wall_second: Column, zone: str) -> Column:
-    """The UTC epoch second at which the wall clock shows a time.
-
-    A time that the spring change skips moves to the end of the gap; one that the autumn change
-    repeats gives null. Both show in how long the following wall-clock hour really lasts. Clocks
-    must change by one hour, on the hour.
-    """
-
-    def instant(wall: Column) -> Column:
-        return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), zone))
-
-    epoch = instant(wall_second)
-    gap_end = epoch - F.pmod(wall_second, F.lit(HOUR))
-    next_hour_lasts = instant(wall_second + HOUR) - epoch
-    return F.when(next_hour_lasts == HOUR, epoch).when(next_hour_lasts < HOUR, gap_end)
-
-
 def scheduled_hour(seconds: Column) -> Column:
     """The hour of the day, 0 to 23, of a schedule time: 25:10 falls in hour 1."""
     return (F.pmod(seconds, F.lit(DAY)) / HOUR).cast("int")

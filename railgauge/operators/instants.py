@@ -1,40 +1,106 @@
-"""Schedule times as true instants, for tables with very many rows."""
+"""Wall-clock times as true instants, by a range lookup in a table of a zone's clock changes.
+
+Clocks may change by any amount and at any time of day. The table covers the years from before the
+first change anywhere until the rules have been through a whole cycle of the calendar, so it answers
+for every time. That is about two thousand rows a zone, whatever the data.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+from functools import cache
+from itertools import pairwise
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.arithmetic import floor_div
-from railgauge.functions.clock import DAY, epoch_at, scheduled_wall_second
+from railgauge.functions.clock import DAY, scheduled_wall_second
+
+_FIRST = int(datetime(1840, 1, 1, tzinfo=UTC).timestamp())
+# From here on every zone follows a yearly rule, and the calendar repeats itself every 400 years.
+_REGULAR_FROM = int(datetime(2100, 1, 1, tzinfo=UTC).timestamp())
+_CYCLE = 146_097 * DAY
+# No zone has changed its clocks twice within this time.
+_STEP = 3 * DAY
+# Times are looked up by spans of 2 to this power of seconds, a little over three months.
+_SPAN_BITS = 23
+
+
+def _changes(zone: ZoneInfo) -> Iterator[tuple[int, int, int]]:
+    """The instant of each change with the offsets before and after, led by one of no effect."""
+
+    def offset(instant: int) -> int:
+        return int(datetime.fromtimestamp(instant, zone).utcoffset().total_seconds())
+
+    before = offset(_FIRST)
+    yield _FIRST - before, before, before
+    for instant in range(_FIRST, _REGULAR_FROM + _CYCLE + 2 * _STEP, _STEP):
+        if (after := offset(instant)) != before:
+            step = range(instant - _STEP, instant + 1)
+            unchanged = bisect_left(step, True, key=lambda one: offset(one) != before)
+            yield step[unchanged], before, after
+            before = after
+
 
-_TABULATED_DAYS = (date(2070, 1, 1) - date(1970, 1, 1)).days
+@cache
+def clock_changes(zone: str) -> pa.Table:
+    """Each change once for every ``span`` of wall-clock time up to the next one.
+
+    The times from ``first`` to ``steady_from`` are those that the change skips or repeats. From
+    there to ``end`` the clock is ``after`` seconds ahead of UTC.
+    """
+    changes = list(_changes(ZoneInfo(zone)))
+    edges = [instant + min(offsets) for instant, *offsets in changes] + [_REGULAR_FROM + _CYCLE]
+    rows = [
+        (span, first, instant + max(before, after), end, instant, before, after)
+        for (instant, before, after), (first, end) in zip(changes, pairwise(edges), strict=True)
+        for span in range(first >> _SPAN_BITS, (end >> _SPAN_BITS) + 1)
+    ]
+    names = "span", "first", "steady_from", "end", "instant", "before", "after"
+    return pa.table({f"_{name}": column for name, column in zip(names, zip(*rows), strict=True)})
 
 
-def _steady_days(spark: SparkSession, zone: str) -> DataFrame:
-    """For a century of days, how far the wall clock is behind UTC; null if that changes in one."""
-    first = F.col("id") * DAY
-    at_first, at_last = (epoch_at(wall, zone) - wall for wall in (first, first + (DAY - 1)))
-    return spark.range(_TABULATED_DAYS, numPartitions=1).select(
-        F.col("id").alias("_day"), F.when(at_first == at_last, at_first).alias("_behind")
+def with_reading(rows: DataFrame, wall: Column, zones: str | Sequence[str]) -> DataFrame:
+    """Add ``reading``: what a wall-clock second means in a zone, or in the row's own ``zone``.
+
+    Its ``epoch`` is the instant of the change for a time that is ``skipped``, and null for one
+    that occurs twice; ``first_epoch`` is then the earlier of the two. For ``steady_since`` seconds
+    before the time and ``steady_for`` seconds from it, no time is skipped or repeated.
+    """
+    spark, matched = rows.sparkSession, ["_span = _own_span", "_time >= _first", "_time < _end"]
+    if isinstance(zones, str):
+        table = clock_changes(zones)
+    else:
+        tables = {zone: clock_changes(zone) for zone in zones}
+        named = (one.append_column("_zone", pa.repeat(z, len(one))) for z, one in tables.items())
+        table, matched = pa.concat_tables(named), [*matched, "_zone = zone"]
+    in_range = f"""CASE WHEN _wall < {_REGULAR_FROM} THEN greatest(_wall, {_FIRST})
+        ELSE {_REGULAR_FROM} + (_wall - {_REGULAR_FROM}) % {_CYCLE} END"""
+    is_steady, is_skipped = "_time >= _steady_from", "_time < _steady_from AND _after > _before"
+    epoch = f"""CASE WHEN {is_steady} THEN _wall - _after
+        WHEN _after > _before THEN _instant + _wall - _time END"""
+    reading = f"""struct(
+        {epoch} AS epoch, {is_skipped} AS skipped,
+        coalesce({epoch}, _wall - _before) AS first_epoch,
+        _time - _steady_from AS steady_since, _end - _time AS steady_for
+    ) AS reading"""
+    return (
+        rows.withColumn("_wall", wall)
+        .selectExpr("*", f"{in_range} AS _time")
+        .selectExpr("*", f"shiftright(_time, {_SPAN_BITS}) AS _own_span")
+        .join(F.broadcast(spark.createDataFrame(table)), F.expr(" AND ".join(matched)), "left")
+        .select(*rows.columns, F.expr(reading))
     )
 
 
 def with_scheduled_epoch(rows: DataFrame, seconds: str, zone: str) -> DataFrame:
     """Add ``scheduled_epoch``: the instant of a time in ``seconds`` since the service date began.
 
-    Asking the zone's rules for every row costs as much as reading the row. So the offset comes
-    from a table of a fixed size, and the rules are asked only on days when the clocks change.
+    A time that a change skips moves to the end of the gap; one that a change repeats gives null.
     """
-    wall = F.col("_wall")
-    return (
-        rows.withColumn("_wall", scheduled_wall_second(F.col("service_date"), F.col(seconds)))
-        .withColumn("_day", floor_div(wall, DAY))
-        .join(F.broadcast(_steady_days(rows.sparkSession, zone)), "_day", "left")
-        .select(
-            *rows.columns,
-            F.coalesce(wall + F.col("_behind"), epoch_at(wall, zone)).alias("scheduled_epoch"),
-        )
-    )
+    read = with_reading(rows, scheduled_wall_second(F.col("service_date"), F.col(seconds)), zone)
+    return read.select(*rows.columns, F.col("reading.epoch").alias("scheduled_epoch"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import schedule
+from railgauge.operators import clock_audit, schedule
 from railgauge.plans.inputs import overview_delays_in
 from railgauge.sources.feeds import Feeds
 
+# Zones whose clocks change by an hour, by half an hour, at a quarter to the hour, and by two hours.
+_AUDITED_ZONES = ("America/New_York", "Australia/Lord_Howe", "Pacific/Chatham", "Antarctica/Troll")
+
 
 def scheduled_roster(spark: SparkSession, folder: str) -> DataFrame:
     """The trips scheduled on each date, with the line each belongs to."""
@@ -35,3 +38,8 @@ def scheduled_duration(spark: SparkSession, folder: str) -> DataFrame:
     feeds = Feeds(spark, folder)
     as_of = overview_delays_in(spark, folder)[1].as_of
     return schedule.scheduled_duration(feeds.schedule, as_of)
+
+
+def clock_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled calls that a clock change skips, repeats or shifts, in zones of four kinds."""
+    return clock_audit.clock_change_audit(Feeds(spark, folder).schedule, _AUDITED_ZONES)

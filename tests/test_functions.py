@@ -46,7 +46,6 @@ def test_schedule_times_across_clock_changes(build):
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Europe/Berlin", "America/Santiago"])
 def test_schedule_times_agree_with_pandas_all_year(build, zone):
-    # The first year lies before the table of daily offsets, and so goes by the zone's rules alone.
     rows = [(date(year, 1, 1), s) for year in (1967, 2025) for s in range(0, 365 * 86400, 1500)]
     walls = pd.DatetimeIndex([pd.Timestamp(first) + pd.Timedelta(seconds=s) for first, s in rows])
     instants = walls.tz_localize(zone, nonexistent="shift_forward", ambiguous="NaT")
