@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import journeys, runs
+from railgauge.operators import journeys, knock_on, reconstruction, runs
 from railgauge.operators.schedule import dated_timetable
 from railgauge.plans.inputs import alerts_in, delays_in
 from railgauge.sources.feeds import Feeds
@@ -39,3 +39,14 @@ def transfer_waits(spark: SparkSession, folder: str) -> DataFrame:
     """How long riders who change routes wait for the onward train, against the timetable."""
     timetable = dated_timetable(Feeds(spark, folder).schedule)
     return journeys.transfer_waits(delays_in(spark, folder), timetable)
+
+
+def reconstructed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observed run's arrivals, with estimates for the stops that the feed missed."""
+    timetable = dated_timetable(Feeds(spark, folder).schedule)
+    return reconstruction.reconstructed_arrivals(delays_in(spark, folder), timetable)
+
+
+def knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Where bad lateness began, and how much followed from each such origin."""
+    return knock_on.knock_on_delays(delays_in(spark, folder))
