@@ -40,16 +40,18 @@ def _vocabulary(headers: DataFrame, n_headers: int) -> DataFrame:
     word = F.col("word")
     is_one_sentence = ~F.col("header").rlike(_FURTHER_SENTENCE)
     happening = F.when(is_one_sentence, F.regexp_replace("header", _CAUSE, ""))
-    is_central = F.array_contains(words_as_written(happening), word)
+    own, written = words(F.col("header")), F.coalesce(words_as_written(happening), F.array())
+    by_role = F.array(F.array_except(own, written), F.array_intersect(own, written))
     stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), "due", "owing"]
     rarity = F.log1p(n_headers / F.col("holders"))
     weight = F.when(word.isin(stop_words), _STOP_WORD_WEIGHT).otherwise(
         rarity * F.when(F.col("central"), 1.0).otherwise(_SIDE_WEIGHT)
     )
     return (
-        headers.withColumn("word", F.explode(F.array_distinct(words(F.col("header")))))
+        headers.select(F.posexplode(by_role).alias("role", "words"))
+        .select("role", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("holders"), F.bool_or(is_central).alias("central"))
+        .agg(F.count("*").alias("holders"), (F.max("role") == 1).alias("central"))
         .select("word", "holders", weight.alias("weight"))
     )
 
@@ -69,8 +71,11 @@ def _phrases(header: Column) -> Column:
 
 
 def _named_headers(headers: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Give each distinct header the ``name`` of its theme."""
-    offers = headers.withColumn("phrase", F.explode(_phrases(F.col("header"))))
+    """Give each distinct header the ``name`` of its theme.
+
+    A header's phrases carry its ``key`` and not its text, or a long one would cost its square.
+    """
+    offers = headers.select("key", F.explode(_phrases(F.col("header"))).alias("phrase"))
     share_in_phrase = F.col("count") / F.col("holders")
     worth = (F.col("weight") * share_in_phrase).cast("decimal(18, 9)")
     strengths = (
@@ -82,13 +87,9 @@ def _named_headers(headers: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .agg((F.sum(worth) * F.log(F.max("count") + 0.1)).alias("strength"))
     )
     strongest = F.min(F.struct(-F.col("strength"), "phrase"))["phrase"]
-    unworded = headers.where(F.size(words(F.col("header"))) == 0)
-    return (
-        offers.join(broadcast_if_small(strengths), "phrase")
-        .groupBy(headers.columns)
-        .agg(strongest.alias("name"))
-        .union(unworded.withColumn("name", F.lit(_UNNAMED)))
-    )
+    chosen = offers.join(broadcast_if_small(strengths), "phrase").groupBy("key")
+    named = headers.join(chosen.agg(strongest.alias("name")), "key", "left")
+    return named.fillna(_UNNAMED, ["name"])
 
 
 def _keywords(named: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -119,6 +120,7 @@ def catch_all_topics(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         alerts.where(effect_in(settings.catch_all_effects))
         .groupBy(F.coalesce("header", F.lit("")).alias("header"))
         .agg(F.count("*").alias("occurrences"))
+        .withColumn("key", F.sha2("header", 224))
     )
     n_headers, n_alerts = headers.agg(F.count("*"), F.sum("occurrences")).first()
     vocabulary = broadcast_if_small(_vocabulary(headers, n_headers))
