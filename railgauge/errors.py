@@ -10,7 +10,11 @@ class UnindexedDateError(RailgaugeError):
 
 
 class UnreadableFileError(RailgaugeError):
-    """An input file cannot be opened, or is not a whole Parquet file."""
+    """An input file cannot be opened, is not a whole Parquet file, or lacks a column."""
+
+
+class UnknownVersionError(RailgaugeError):
+    """A version was requested that the store does not have."""
 
 
 class NoAlertsError(RailgaugeError):

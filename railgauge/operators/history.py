@@ -192,6 +192,25 @@ def direction_delay_series(history: DelayHistory) -> DataFrame:
     return weighted_delay_blend(history.within(history.series_window), SERIES_KEY).drop("n")
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The points that were ``added``, ``removed`` or ``revised`` between two delay series."""
+    figures = F.struct("delay_p50_sec", "delay_p90_sec")
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised")
+    return (
+        before.select(*SERIES_KEY, figures.alias("old"))
+        .join(after.select(*SERIES_KEY, figures.alias("new")), SERIES_KEY, "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            *SERIES_KEY,
+            change.alias("change"),
+            old["delay_p50_sec"].alias("p50_before_sec"),
+            old["delay_p90_sec"].alias("p90_before_sec"),
+            "new.*",
+        )
+    )
+
+
 def trend_change(trend: DataFrame) -> DataFrame:
     """Compare the later half of each line's daily delays with the earlier half.
 

@@ -18,7 +18,6 @@ from railgauge.operators.history import (
 from railgauge.operators.reconcile import with_stored_counts
 from railgauge.operators.schedule import packed_roster
 from railgauge.scratch import new_folder
-from railgauge.sources.events import EventTable
 from railgauge.sources.feeds import Feeds
 from railgauge.sources.ledger import read_index, write_ledger
 from railgauge.sources.store import Store
@@ -78,7 +77,7 @@ def new_ingest(feeds: Feeds, manifest: DataFrame | None = None) -> DelayIngest:
     store = new_store(feeds.spark)
     if manifest is not None:
         store.write_manifest(manifest)
-    return DelayIngest(EventTable(feeds.stop_events), feeds.schedule, store)
+    return DelayIngest(feeds.event_source, feeds.schedule, store)
 
 
 def index_as_csv(feeds: Feeds) -> DataFrame:

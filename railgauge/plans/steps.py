@@ -19,7 +19,6 @@ from railgauge.plans.inputs import (
 )
 from railgauge.plans.status import line_status_ranges
 from railgauge.settings import DEFAULTS
-from railgauge.sources.events import EventTable
 from railgauge.sources.feeds import Feeds
 
 
@@ -27,7 +26,7 @@ def scan_stop_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that an ingest can reach: those of the dates that the index has a link for."""
     feeds = Feeds(spark, folder)
     links = feeds.source_index.select("service_date", "file_url").dropna().collect()
-    return EventTable(feeds.stop_events).read(dict(links))
+    return feeds.event_source.read(dict(links))
 
 
 def scan_stop_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from railgauge.sources.parquet import read_table
 from railgauge.sources.schemas import ALERT_ARCHIVE_COLUMNS
 
 
@@ -16,37 +14,27 @@ from railgauge.sources.schemas import ALERT_ARCHIVE_COLUMNS
 class ArchiveFormat:
     """How a publisher wrote its alert archive.
 
-    ``separator`` joins the parts of its flattened column names and is ``_`` or ``.``; only a
-    stream needs to be told.
     ``instants_in`` is for archives that hold true instants rather than wall-clock times, and
     names the zone on whose wall clock to read them.
     """
 
-    separator: str = "_"
     instants_in: str | None = None
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{self._quoted(name)} {kind}" for name, kind, _ in ALERT_ARCHIVE_COLUMNS)
+        """The ten columns that matter. Files may have a dot for any of the underscores."""
+        return ", ".join(f"{_flat(name)} {kind}" for name, kind, _ in ALERT_ARCHIVE_COLUMNS)
 
-    def load(self, spark: SparkSession, path: str) -> DataFrame:
-        """The ten columns that matter, from files that may each name and type them differently."""
-        plain = replace(self, separator="_")
-        return plain._shortened(read_table(spark, path, plain.schema, mixed=True))
-
-    def stream(self, reader: DataStreamReader, path: str) -> DataFrame:
-        """The same columns from files yet to come, which must have exactly this format."""
-        return self._shortened(reader.schema(self.schema).parquet(path))
-
-    def _shortened(self, archive: DataFrame) -> DataFrame:
+    def snapshots(self, archive: DataFrame) -> DataFrame:
         columns = [self._value(name, kind).alias(own) for name, kind, own in ALERT_ARCHIVE_COLUMNS]
         return archive.select(columns)
 
-    def _quoted(self, name: str) -> str:
-        return f"`{name.replace('.', self.separator)}`"
-
     def _value(self, name: str, kind: str) -> Column:
-        value = F.col(self._quoted(name))
+        value = F.col(_flat(name))
         if kind == "timestamp_ntz" and self.instants_in:
             return F.convert_timezone(F.lit("UTC"), F.lit(self.instants_in), value)
         return value
+
+
+def _flat(name: str) -> str:
+    return name.replace(".", "_")

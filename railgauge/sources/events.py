@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple, Protocol
+from typing import ClassVar, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +15,24 @@ from railgauge.errors import UnreadableFileError
 from railgauge.functions.dates import on_dates
 from railgauge.sources import schemas
 from railgauge.sources.files import Files
-from railgauge.sources.parquet import FILE_URI, Footer, in_parallel, read_files, read_footer
+from railgauge.sources.parquet import FILE_URI, Fault, fault_in, read_files
+from railgauge.threads import in_parallel
 
-# The columns without which a file would pass for a day on which nothing was measured.
-_REQUIRED = {"trip_id", "route_id", "direction_id", "stop_timestamp", "scheduled_arrival_time"}
-
-
-class Fault(NamedTuple):
-    """Why a date cannot be ingested: a short code for programs, and a sentence for people."""
-
-    reason: str
-    message: str
+# Without one of these a file would pass for a day on which some line, or all, went unmeasured.
+_REQUIRED = (
+    "trip_id",
+    "route_id",
+    "branch_route_id",
+    "direction_id",
+    "stop_timestamp",
+    "scheduled_arrival_time",
+)
 
 
 class EventSource(Protocol):
+    # Whether some dates can be read without touching the rows of all others.
+    by_date: bool
+
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         """What can be seen to be wrong with some of the dates without reading their rows."""
 
@@ -38,9 +42,10 @@ class EventSource(Protocol):
 
 @dataclass(frozen=True)
 class EventTable:
-    """All dates in one table. The index's links are then only names."""
+    """All dates in one table, partitioned ``by_date`` or not. The index's links are only names."""
 
     events: DataFrame
+    by_date: bool = False
 
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         return {}
@@ -54,6 +59,7 @@ class LinkedEventFiles:
     """One Parquet file or folder per date, at its link. The index says which date it is for."""
 
     spark: SparkSession
+    by_date: ClassVar[bool] = True
 
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         files = Files(self.spark)
@@ -62,33 +68,23 @@ class LinkedEventFiles:
 
     def read(self, links: Mapping[date, str]) -> DataFrame:
         """One scan for all files of a layout. A list of these files gives them their dates."""
-        files = Files(self.spark)
-        found = in_parallel(lambda link: _footers(files, link), list(links.values()))
-        dated = [(day, footer) for day, own in zip(links, found, strict=True) for footer in own]
-        days, footers = zip(*dated, strict=True)
-        uris = [footer.file.uri for footer in footers]
+        found = in_parallel(Files(self.spark).whole_files, list(links.values()))
+        dated = [(day, file) for day, own in zip(links, found, strict=True) for file in own]
+        days, files = zip(*dated, strict=True)
+        uris = [file.uri for file in files]
         file_dates = self.spark.createDataFrame(pa.table({FILE_URI: uris, "indexed": list(days)}))
         unlisted = F.raise_error(F.concat(F.lit("No date is known for "), FILE_URI))
         return (
-            read_files(self.spark, footers, schemas.UNDATED_STOP_EVENTS)
+            read_files(self.spark, files, schemas.UNDATED_STOP_EVENTS, with_uri=True)
             .join(F.broadcast(file_dates), FILE_URI, "left")
             .select(F.coalesce("indexed", unlisted).alias("service_date"), "*")
             .drop(FILE_URI, "indexed")
         )
 
 
-def _footers(files: Files, link: str) -> list[Footer]:
-    if footers := [read_footer(file) for file in files.data_files(link)]:
-        return footers
-    raise UnreadableFileError(f"There is no file at {link}.")
-
-
 def _fault(files: Files, link: str) -> Fault | None:
     try:
-        footers = _footers(files, link)
+        faults = [fault_in(file, _REQUIRED) for file in files.whole_files(link)]
     except UnreadableFileError as failure:
         return Fault("unreadable", str(failure))
-    for footer in footers:
-        if footer.rows and (missing := _REQUIRED.difference(footer.columns)):
-            return Fault("missing_column", f"{link} lacks {', '.join(sorted(missing))}.")
-    return None
+    return next(filter(None, faults), None)

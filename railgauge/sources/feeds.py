@@ -2,36 +2,66 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators.schedule import Schedule
+from railgauge.scratch import shared_folder
 from railgauge.sources import schemas
 from railgauge.sources.alert_archive import ArchiveFormat
+from railgauge.sources.buckets import BucketedTable
+from railgauge.sources.catalogue import FileCatalogue, read_table, stamp_of
+from railgauge.sources.events import EventTable
 from railgauge.sources.files import Files
-from railgauge.sources.parquet import read_table
 from railgauge.sources.tables import empty_frame
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """Opens each table when it is asked for, so a folder need only hold what a job reads."""
+    """Opens each table when it is asked for, so a folder need only hold what a job reads.
+
+    The tables' file catalogues are kept under ``catalogues``, or else in the shared folder.
+    ``staged`` names a folder with bucketed copies of some tables, to be read in their place.
+    """
 
     spark: SparkSession
     folder: str
     archive_format: ArchiveFormat = ArchiveFormat()
+    catalogues: str | None = None
+    staged: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def staged_path(self, table: str) -> str:
+        return f"{self.staged}/{table}.parquet"
+
+    def catalogue(self, name: str) -> FileCatalogue:
+        folder = Files(self.spark).in_full(self.path(name))
+        root = self.catalogues or f"{shared_folder(self.spark)}/catalogues"
+        own = f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+        return FileCatalogue(self.spark, folder, f"{root}/{own}")
+
     def table(self, name: str, schema: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), schema)
+        if copy := self._staged_copy(name, schema):
+            return copy.read()
+        return read_table(self.spark, self.path(name), schema, lambda: self.catalogue(name))
 
     @property
     def stop_events(self) -> DataFrame:
         return self.table("stop_events", schemas.STOP_EVENTS)
 
+    @property
+    def event_source(self) -> EventTable:
+        """The stop events for an ingest, which should know whether they are stored by date."""
+        files, path = Files(self.spark), self.path("stop_events")
+        by_date = self._staged_copy("stop_events", schemas.STOP_EVENTS) or (
+            files.is_folder(path) and files.matching(path, "service_date=*")
+        )
+        return EventTable(self.stop_events, bool(by_date))
+
     @property
     def trips(self) -> DataFrame:
         return self.table("trips", schemas.TRIPS)
@@ -57,15 +87,12 @@ class Feeds:
     def schedule_stamps(self) -> dict[str, str]:
         """For each table of the schedule, a text that changes whenever its files do."""
         tables = {"trips": "trips", "calendar": "service_calendar", "stop_times": "stop_times"}
-        stamps = {}
-        for part, table in tables.items():
-            times = [file.modified for file in Files(self.spark).data_files(self.path(table))]
-            stamps[part] = f"{len(times)} files until {max(times, default=0)}"
-        return stamps
+        return {part: stamp_of(self.spark, self.path(table)) for part, table in tables.items()}
 
     @property
     def alert_snapshots(self) -> DataFrame:
-        return self.archive_format.load(self.spark, self.path("alert_snapshots"))
+        archive = self.table("alert_snapshots", self.archive_format.schema)
+        return self.archive_format.snapshots(archive)
 
     @property
     def source_index(self) -> DataFrame:
@@ -83,6 +110,10 @@ class Feeds:
     def effect_labels(self) -> DataFrame:
         return self._optional("effect_labels", schemas.EFFECT_LABELS)
 
+    def _staged_copy(self, name: str, schema: str) -> BucketedTable | None:
+        copy = BucketedTable(self.spark, self.staged_path(name), schema)
+        return copy if self.staged and copy.exists() else None
+
     def _optional(self, name: str, schema: str) -> DataFrame:
         present = Files(self.spark).exists(self.path(name))
         return self.table(name, schema) if present else empty_frame(self.spark, schema)

@@ -6,7 +6,6 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -15,27 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from railgauge.errors import UnreadableFileError
-
-
-@dataclass(frozen=True)
-class DataFile:
-    """A file of a table. Its ``uri`` is spelled as Spark's readers report it."""
-
-    path: str
-    uri: str
-    size: int
-    _system: JavaObject
-    _status: JavaObject
-
-    @property
-    def modified(self) -> int:
-        return self._status.getModificationTime()
-
-    def tail(self, length: int) -> bytes:
-        with _opening(self.path), closing(self._system.open(self._status.getPath())) as stream:
-            if self.size > length:
-                stream.seek(self.size - length)
-            return bytes(stream.readAllBytes())
+from railgauge.sources.footers import DataFile, with_footer
 
 
 @contextmanager
@@ -60,7 +39,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         context = spark.sparkContext
         self._gateway = context._gateway
-        self._api = context._jvm.org.apache.hadoop.fs
+        self._api = getattr(context._jvm, "org.apache.hadoop.fs")
         self._path = self._api.Path
         self._conf = context._jsc.hadoopConfiguration()
 
@@ -70,19 +49,28 @@ class Files:
 
     def is_folder(self, path: str) -> bool:
         system, location = self._locate(path)
-        return system.getFileStatus(location).isDirectory()
+        return system.isDirectory(location)
+
+    def in_full(self, path: str) -> str:
+        """A path with its file system, and from the root."""
+        return self._locate(path)[1].toString()
+
+    def make_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The paths under a folder that match a glob, relative to the folder and in order."""
         system, glob = self._locate(f"{folder}/{pattern}")
-        paths = [entry.getPath().toString() for entry in system.globStatus(glob) or []]
+        paths = self._paths_of(system.globStatus(glob))
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder, in order."""
         system, location = self._locate(folder)
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        paths = self._paths_of(system.listStatus(location))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def data_files(self, path: str) -> Iterator[DataFile]:
         """A file, or the files at any depth of a folder that Spark would read; none if absent."""
@@ -100,7 +88,22 @@ class Files:
                         pending.append(status.getPath())
                     else:
                         uri = self._path(found).toUri().toString()
-                        yield DataFile(found, uri, status.getLen(), system, status)
+                        yield DataFile(found, uri, status.getLen(), status.getModificationTime())
+
+    def inspect(self, file: DataFile) -> DataFile:
+        """A listed file with what its footer says, or with the reason why that cannot be read."""
+        try:
+            return with_footer(file, self._tail)
+        except UnreadableFileError as failure:
+            return file._replace(fault=str(failure))
+
+    def whole_files(self, path: str) -> list[DataFile]:
+        """The inspected ``data_files``, of which there must be some and none may be damaged."""
+        files = [self.inspect(file) for file in self.data_files(path)]
+        faults = [file.fault for file in files] if files else [f"There is no file at {path}."]
+        if any(faults):
+            raise UnreadableFileError(" ".join(filter(None, faults)))
+        return files
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
@@ -108,12 +111,16 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode(errors="replace")
 
+    def create(self, path: str, text: str) -> None:
+        """Write a small file where nobody reads yet."""
+        system, location = self._locate(path)
+        with closing(system.create(location)) as stream:
+            stream.write(text.encode())
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small file. An older one is replaced in one step."""
         with self.staging_folder(path.rpartition("/")[0]) as staging:
-            system, location = self._locate(f"{staging}/text")
-            with closing(system.create(location)) as stream:
-                stream.write(text.encode())
+            self.create(f"{staging}/text", text)
             self.move(f"{staging}/text", path)
 
     def read_note(self, path: str) -> dict[str, Any]:
@@ -137,6 +144,17 @@ class Files:
         elif not system.rename(origin, destination):
             raise OSError(f"Cannot move {source} to {target}.")
 
+    def claim(self, staging: str, target: str) -> None:
+        """Give a ``staging_folder`` its final name, unless a folder of that name is there.
+
+        If one appears at the same moment it stays as it is, and this one may end up hidden in it.
+        """
+        (system, origin), (_, destination) = self._locate(staging), self._locate(target)
+        if not system.exists(destination):
+            system.rename(origin, destination)
+        if not system.exists(destination):
+            raise OSError(f"Cannot move {staging} to {target}.")
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in which to prepare files for ``move``; gone again afterwards."""
@@ -157,6 +175,21 @@ class Files:
         finally:
             system.deleteOnExit(made_here)
 
+    def _tail(self, file: DataFile, length: int) -> bytes:
+        with _opening(file.path):
+            system, location = self._locate(file.path)
+            with closing(system.open(location)) as stream:
+                if file.size > length:
+                    stream.seek(file.size - length)
+                return bytes(stream.readAllBytes())
+
+    def _paths_of(self, statuses: JavaObject | None) -> list[str]:
+        """Fetched from the JVM as one text, instead of with several calls for each."""
+        if not statuses:
+            return []
+        paths = self._api.FileUtil.stat2Paths(statuses)
+        return self._gateway.jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         """A path's file system, and the path in full."""
         location = self._path(path)

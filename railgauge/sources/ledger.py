@@ -5,13 +5,21 @@ Both have one row per date, so each is kept as a single file that people can rea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from railgauge.scratch import checkpoint
 from railgauge.sources import schemas
 from railgauge.sources.files import Files
 from railgauge.sources.tables import empty_frame
 
+log = logging.getLogger(__name__)
+
+UNPARSED = "_unparsed"
+_ROWS_LOGGED = 20
 _DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
 READ_OPTIONS = {
     **_DIALECT,
@@ -22,6 +30,8 @@ READ_OPTIONS = {
     # A bare empty field is null in any case. This keeps a quoted one from being null as well.
     "nullValue": "\\N",
 }
+# The index is someone else's file, so one bad row must not hold up the other dates.
+INDEX_OPTIONS = {**READ_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNPARSED}
 WRITE_OPTIONS = {
     **_DIALECT,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -30,12 +40,36 @@ WRITE_OPTIONS = {
 }
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """The index, whose columns may come in any order and among others. Bare stamps are UTC."""
+def read_index(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """The index's ``usable_rows``. Its columns may come in any order and among others.
+
+    Stamps without a zone are UTC.
+    """
     declared = {field.name: field for field in StructType.fromDDL(schemas.SOURCE_INDEX)}
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    fields = [declared.get(name, StructField(name, StringType())) for name in header]
-    return spark.read.schema(StructType(fields)).options(**READ_OPTIONS).csv(path).select(*declared)
+    names = [*spark.read.options(**_DIALECT).csv(path).columns, UNPARSED]
+    fields = [declared.get(name, StructField(name, StringType())) for name in names]
+    parsed = spark.read.schema(StructType(fields)).options(**INDEX_OPTIONS).csv(path)
+    return usable_rows(parsed.select(*declared, UNPARSED), quarantine)
+
+
+def usable_rows(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Index rows read with ``INDEX_OPTIONS``, without those that are garbled or have no date.
+
+    These are logged, and written to the CSV file ``quarantine`` as ``service_date, reason, text``.
+    Their dates count as not indexed, so they keep what is stored until the rows are mended.
+    """
+    reason = F.when(F.isnotnull(UNPARSED), "garbled").when(F.isnull("service_date"), "no_date")
+    seen = Observation()
+    # Spark parses only the fields that are asked for, so a row is judged once, with all of them.
+    judged = checkpoint(parsed.withColumn("reason", reason).observe(seen, F.count("reason")))
+    text = F.coalesce(UNPARSED, F.to_csv(F.struct(*parsed.drop(UNPARSED).columns), WRITE_OPTIONS))
+    rejected = judged.dropna(subset="reason").select("service_date", "reason", text.alias("text"))
+    if count := sum(seen.get.values()):
+        examples = [row.text for row in rejected.take(_ROWS_LOGGED)]
+        log.warning("Set aside %d rows of the index: %s", count, examples)
+    if quarantine:
+        write_ledger(rejected, quarantine)
+    return judged.where(F.isnull("reason")).drop(UNPARSED, "reason")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +80,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ledger(rows: DataFrame, path: str) -> None:
-    """Write an index or manifest in date order.
+    """Write an index, a manifest or the like in date order.
 
     The new file takes the old one's place only when it is complete, so ``rows`` may be derived
     from the old one, and a crash never leaves half a file.

@@ -1,8 +1,8 @@
 """Reading Parquet files under a declared schema, whatever physical types their writer chose.
 
-Writers turn integers with gaps into doubles with NaN, keep times in nanoseconds, and flatten nested
-names with dots. Files are grouped by how they store the declared columns, and each group is one
-scan. Only footers are read beforehand.
+Writers turn integers with gaps into doubles with NaN, give an empty column no type at all, keep
+times in nanoseconds, and flatten nested names with dots. Files are grouped by how they store the
+declared columns, and each group is one scan, so no file is ever read by another's layout.
 """
 
 from __future__ import annotations
@@ -10,44 +10,27 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable, Sequence
 from functools import cache, reduce
-from itertools import islice
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railgauge.errors import UnreadableFileError
-from railgauge.sources.files import DataFile, Files
+from railgauge.sources.footers import ALL_NULL, NANOSECONDS, DataFile
 
 FILE_URI = "_file_uri"
+READ_FAILURES = (UnreadableFileError, PySparkException, Py4JJavaError)
 
-_FOOTER_GUESS_BYTES = 8192
-_PARALLEL_REQUESTS = 16
-_NANOSECONDS, _ALL_NULL = "nanoseconds", "void"
-# The Spark type that reads each physical Parquet type when no annotation says more.
-_PLAIN_TYPES = {
-    "BOOLEAN": "boolean",
-    "INT32": "int",
-    "INT64": "bigint",
-    "FLOAT": "float",
-    "DOUBLE": "double",
-    "BYTE_ARRAY": "string",
-}
 
-Item, Answer = TypeVar("Item"), TypeVar("Answer")
+class Fault(NamedTuple):
+    """Why some input cannot be used: a short code for programs, and a sentence for people."""
 
-
-class Footer(NamedTuple):
-    """A file's number of rows, and its columns by their lower-case names with ``_`` for ``.``."""
-
-    file: DataFile
-    rows: int
-    columns: dict[str, pq.ColumnSchema]
+    reason: str
+    message: str
 
 
 class _Column(NamedTuple):
@@ -65,110 +48,115 @@ class _Column(NamedTuple):
 
     @property
     def field(self) -> str:
-        kind = {_NANOSECONDS: "bigint", _ALL_NULL: "int"}.get(self.stored_kind, self.stored_kind)
+        kind = {NANOSECONDS: "bigint", ALL_NULL: "int"}.get(self.stored_kind, self.stored_kind)
+        if kind.startswith("timestamp"):
+            kind = "timestamp" if self.kind == "timestamp" else "timestamp_ntz"
         return f"`{self.stored_name}` {kind}"
 
     @property
     def expression(self) -> str:
         value = f"`{self.stored_name}`"
-        if self.stored_kind == _ALL_NULL:
+        if self.stored_kind == ALL_NULL:
             value = "NULL"
         elif self.stored_kind in ("float", "double"):
             value = f"nanvl({value}, NULL)"
-        elif self.stored_kind == _NANOSECONDS:
+        elif self.stored_kind == NANOSECONDS:
             zoned = self.kind == "timestamp"
             epoch = "timestamp_micros(0)" if zoned else "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
             value = f"timestampadd(MICROSECOND, ({value} - pmod({value}, 1000)) DIV 1000, {epoch})"
         return f"CAST({value} AS {self.kind}) AS `{self.name}`"
 
 
-def in_parallel(ask: Callable[[Item], Answer], items: Sequence[Item]) -> list[Answer]:
-    """Make a request to the file system for each item, many at a time."""
-    if len(items) < 2:
-        return list(map(ask, items))
-    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-        return list(pool.map(ask, items))
-
-
-def read_footer(file: DataFile) -> Footer:
-    tail = file.tail(_FOOTER_GUESS_BYTES)
-    length = int.from_bytes(tail[-8:-4], "little") + 8
-    if tail.endswith(b"PAR1") and len(tail) < length <= file.size:
-        tail = file.tail(length)
-    try:
-        metadata = pq.read_metadata(pa.BufferReader(tail))
-    except (pa.ArrowInvalid, OSError) as failure:
-        raise UnreadableFileError(f"{file.path} is not a whole Parquet file.") from failure
-    columns = map(metadata.schema.column, range(metadata.num_columns))
-    flat = {c.name.replace(".", "_").lower(): c for c in columns if c.name == c.path}
-    return Footer(file, metadata.num_rows, flat)
-
-
-def _stored_kind(column: pq.ColumnSchema, declared: str) -> str:
-    annotation = json.loads(column.logical_type.to_json())
-    match annotation["Type"]:
-        case "Timestamp" if annotation["timeUnit"] == _NANOSECONDS:
-            return _NANOSECONDS
-        case "Timestamp":
-            return "timestamp" if declared == "timestamp" else "timestamp_ntz"
-        case "Date":
-            return "date"
-        case "Decimal":
-            return f"decimal({column.precision}, {column.scale})"
-        case "Null":
-            return _ALL_NULL
-    return _PLAIN_TYPES.get(column.physical_type, declared)
+@cache
+def declared_types(schema: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
+def _stored_columns(layout: str) -> dict[str, tuple[str, str]]:
+    """A layout's names and types, by those names in lower case and with ``_`` for ``.``."""
+    return {column[0].replace(".", "_").lower(): column for column in json.loads(layout).items()}
 
 
 @cache
-def _declared(schema: str) -> list[tuple[str, str]]:
-    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+def _conversion(layout: str, schema: str) -> tuple[_Column, ...]:
+    stored = _stored_columns(layout)
+    return tuple(_Column(*own, *stored.get(own[0], own)) for own in declared_types(schema).items())
+
+
+def drifted_columns(layout: str, schema: str) -> list[str]:
+    """The declared columns that a layout stores in another type."""
+    return [one.name for one in _conversion(layout, schema) if one.stored_kind != one.kind]
+
 
+def fault_in(file: DataFile, required: Collection[str]) -> Fault | None:
+    """What an inspected file shows to be wrong. A folder ``NAME=VALUE`` stands in for a column."""
+    if file.fault:
+        return Fault("unreadable", file.fault)
+    absent = set(required).difference(_stored_columns(file.layout)) if file.rows else ()
+    if missing := sorted(name for name in absent if f"/{name}=" not in file.path):
+        return Fault("missing_column", f"{file.path} lacks {', '.join(missing)}.")
+    return None
 
-def _layout(schema: str, columns: dict[str, pq.ColumnSchema]) -> tuple[_Column, ...]:
-    return tuple(
-        _Column(name, kind, columns[name].name, _stored_kind(columns[name], kind))
-        if name in columns
-        else _Column(name, kind, name, kind)
-        for name, kind in _declared(schema)
-    )
+
+def fault_behind(failure: Exception) -> Fault | None:
+    """What is wrong with a file or value, if that is why a job failed rather than the cluster."""
+    if isinstance(failure, UnreadableFileError):
+        return Fault("unreadable", str(failure))
+    for line in str(failure).splitlines():
+        if "[FAILED_READ_FILE" in line or "SQLSTATE: 22" in line:
+            return Fault("unreadable", line)
+    return None
+
+
+def without_globbing(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _scan(
-    spark: SparkSession, layout: Sequence[_Column], paths: Iterable[str], *more: str
+    spark: SparkSession,
+    conversion: Sequence[_Column],
+    paths: Iterable[str],
+    base: str | None,
+    with_uri: bool,
 ) -> DataFrame:
-    stored = spark.read.schema(", ".join(column.field for column in layout)).parquet(*paths)
-    if not more and all(column.is_as_declared for column in layout):
+    reader = spark.read.schema(", ".join(column.field for column in conversion))
+    if base:
+        reader = reader.option("basePath", base)
+    stored = reader.parquet(*map(without_globbing, sorted(paths)))
+    if not base and not with_uri and all(column.is_as_declared for column in conversion):
         return stored
-    return stored.selectExpr(*[column.expression for column in layout], *more)
+    origin = [f"_metadata.file_path AS {FILE_URI}"] if with_uri else []
+    return stored.selectExpr(*[column.expression for column in conversion], *origin)
 
 
-def read_files(spark: SparkSession, footers: Iterable[Footer], schema: str) -> DataFrame:
-    """The rows of some files, each file once, with its URI in the column ``FILE_URI``.
+def read_paths(
+    spark: SparkSession,
+    layouts: Iterable[tuple[str, str]],
+    schema: str,
+    base: str | None = None,
+    with_uri: bool = False,
+) -> DataFrame:
+    """The rows at some paths, each given with its layout and read once.
 
     NaN becomes null, a column that a file lacks is null, and undeclared columns are ignored.
+    Folders ``NAME=VALUE`` below ``base`` give columns. ``with_uri`` adds the column ``FILE_URI``.
     """
     groups: dict[tuple[_Column, ...], set[str]] = defaultdict(set)
-    for footer in footers:
-        if footer.rows:
-            no_glob = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", footer.file.path)
-            groups[_layout(schema, footer.columns)].add(no_glob)
+    for path, layout in layouts:
+        groups[_conversion(layout, schema)].add(path)
     if not groups:
-        return spark.createDataFrame([], f"{schema}, {FILE_URI} string").limit(0)
-    origin = f"_metadata.file_path AS {FILE_URI}"
-    scans = [_scan(spark, layout, sorted(paths), origin) for layout, paths in groups.items()]
+        return spark.createDataFrame([], schema + f", {FILE_URI} string" * with_uri).limit(0)
+    scans = [_scan(spark, *group, base, with_uri) for group in groups.items()]
     return reduce(DataFrame.union, scans)
 
 
-def read_table(spark: SparkSession, path: str, schema: str, mixed: bool = False) -> DataFrame:
-    """A file or folder, converted as by ``read_files``.
-
-    Its first file speaks for all, so that opening a large table costs one footer. For a folder that
-    is ``mixed`` from several writers, every footer is read.
-    """
-    files = list(islice(Files(spark).data_files(path), None if mixed else 1))
-    footers = in_parallel(read_footer, files)
-    layouts = {_layout(schema, footer.columns) for footer in footers} or {_layout(schema, {})}
-    if len(layouts) == 1:
-        return _scan(spark, layouts.pop(), [path])
-    return read_files(spark, footers, schema).drop(FILE_URI)
+def read_files(
+    spark: SparkSession,
+    files: Iterable[DataFile],
+    schema: str,
+    base: str | None = None,
+    with_uri: bool = False,
+) -> DataFrame:
+    """``read_paths`` for inspected files. Those without rows, or without columns, add nothing."""
+    layouts = ((file.path, file.layout) for file in files if file.rows)
+    return read_paths(spark, layouts, schema, base, with_uri)

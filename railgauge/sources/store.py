@@ -1,31 +1,67 @@
-"""What the ingest jobs keep between runs."""
+"""What the ingest jobs keep between runs.
+
+Delay summaries, footprints and their manifest change together, as numbered versions. Data files are
+never overwritten: a writer adds new ones that nobody reads yet, and then commits a version that
+holds the manifest and says which files each date has. So a crash shows nothing, a reader sees one
+state throughout, earlier versions stay readable, and several writers can work at once.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railgauge.errors import NoAlertsError
+from railgauge.errors import NoAlertsError, UnknownVersionError
+from railgauge.functions.dates import on_dates
+from railgauge.operators.history import service_dates
+from railgauge.operators.reconcile import upsert_manifest
 from railgauge.sources import schemas
 from railgauge.sources.ledger import read_manifest, write_ledger
-from railgauge.sources.tables import PartitionedTable, SwappedTable
+from railgauge.sources.tables import EditionedTable, PartitionedTable, SwappedTable
+from railgauge.sources.versions import VersionLog
+
+log = logging.getLogger(__name__)
+
+DELAY_SUMMARY, FOOTPRINT = "delay_summary", "footprint"
+_SCHEMAS = {DELAY_SUMMARY: schemas.DELAY_SUMMARY, FOOTPRINT: schemas.FOOTPRINT}
 
 
 @dataclass(frozen=True)
 class Store:
-    """A folder with the delay summaries, the footprints, their manifest and the alert table."""
+    """A folder of stored tables. Without a ``version``, each read is of the latest one."""
 
     spark: SparkSession
     root: str
+    version: int | None = None
+
+    @property
+    def versions(self) -> VersionLog:
+        return VersionLog(self.spark, f"{self.root}/versions")
+
+    def at(self, version: int | None = None) -> Store:
+        """The store fixed at a version, or at the one that it would read now; 0 is the empty."""
+        if version is None:
+            is_fixed = self.version is not None
+            return self if is_fixed else replace(self, version=self.versions.latest())
+        if not 0 <= version <= self.versions.latest():
+            raise UnknownVersionError(f"{self.root} has no version {version}.")
+        return replace(self, version=version)
+
+    def begin(self) -> Draft:
+        return Draft(self.at())
 
     @property
-    def delay_summary(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/delay_summary", schemas.DELAY_SUMMARY)
+    def delay_summary(self) -> DailyTable:
+        return DailyTable(self, DELAY_SUMMARY)
 
     @property
-    def footprint(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/footprint", schemas.FOOTPRINT)
+    def footprint(self) -> DailyTable:
+        return DailyTable(self, FOOTPRINT)
 
     @property
     def delay_sketches(self) -> PartitionedTable:
@@ -47,11 +83,19 @@ class Store:
         """
         return rows.repartition(self.spark.sparkContext.defaultParallelism, "service_date")
 
+    @property
+    def manifest_path(self) -> str:
+        """The manifest's CSV file, which lies with the last version that changed it."""
+        versions = self.versions
+        written_in = versions.note(self.at().version).get("manifest", 0)
+        return f"{versions.folder(written_in)}/manifest.csv"
+
     def read_manifest(self) -> DataFrame:
-        return read_manifest(self.spark, f"{self.root}/manifest.csv")
+        return read_manifest(self.spark, self.manifest_path)
 
-    def write_manifest(self, manifest: DataFrame) -> None:
-        write_ledger(manifest, f"{self.root}/manifest.csv")
+    def write_manifest(self, entries: DataFrame) -> None:
+        """Commit manifest entries on their own, in place of any for the same dates."""
+        self.begin().commit(entries)
 
     def read_alerts(self) -> DataFrame:
         if not self.alerts.exists():
@@ -61,3 +105,99 @@ class Store:
     def write_alerts(self, alerts: DataFrame) -> None:
         """Replace the alert table, in an order that lets readers skip routes and dates."""
         self.alerts.write(alerts.orderBy("route_id", "start", "id", "direction_id"))
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """The delay summaries or the footprints of a store."""
+
+    store: Store
+    name: str
+
+    @property
+    def files(self) -> EditionedTable:
+        path = f"{self.store.root}/{self.name}"
+        return EditionedTable(self.store.spark, path, _SCHEMAS[self.name], "service_date")
+
+    def read(self) -> DataFrame:
+        note = self.store.versions.note(self.store.at().version)
+        return self.files.read(note.get(self.name, {}))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Commit ``rows`` as the whole content of their dates, and change nothing else."""
+        self.replace(rows, ())
+
+    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Like ``overwrite``, and clear those of the ``dates`` that have no rows."""
+        draft = self.store.begin()
+        draft.write(self.name, rows, dates)
+        draft.commit()
+
+
+class Draft:
+    """One writer's changes to a store, of which nothing shows until it is committed."""
+
+    def __init__(self, base: Store) -> None:
+        self._base = base
+        self._editions: dict[str, dict[date, str | None]] = {name: {} for name in _SCHEMAS}
+        self._changed_by_others: set[date] = set()
+
+    def write(self, table: str, rows: DataFrame, dates: Collection[date] = ()) -> set[date]:
+        """Store the new content of ``dates`` and of the rows' own, and return the latter."""
+        written = DailyTable(self._base, table).files.write(rows)
+        filled = {date.fromisoformat(day): edition for day, edition in written.items()}
+        self._editions[table].update(dict.fromkeys(dates) | filled)
+        return set(filled)
+
+    def clear(self, table: str, dates: Collection[date]) -> None:
+        self._editions[table].update(dict.fromkeys(dates))
+
+    def commit(
+        self, entries: DataFrame | None = None, dates: Collection[date] | None = None
+    ) -> int:
+        """Show the data and manifest ``entries`` of some dates, or of all; return the version.
+
+        If another writer has committed since this one began, the changes are laid over that work.
+        Where both have a date, the other's stays unless the entry here has a newer stamp or none.
+        """
+        if dates is None:
+            entered = set() if entries is None else service_dates(entries)
+            dates = entered.union(*self._editions.values())
+        while True:
+            self._catch_up()
+            taken = set(dates) - self._outdone(entries, self._changed_by_others.intersection(dates))
+            if self._append(entries, taken):
+                self._base = replace(self._base, version=self._base.version + 1)
+                return self._base.version
+
+    def _catch_up(self) -> None:
+        versions = self._base.versions
+        for number in range(self._base.version + 1, versions.latest() + 1):
+            log.info("Another writer made version %d first; building on it", number)
+            changed = versions.note(number)["changed"]
+            self._changed_by_others.update(map(date.fromisoformat, changed))
+            self._base = replace(self._base, version=number)
+
+    def _outdone(self, entries: DataFrame | None, contested: set[date]) -> set[date]:
+        if entries is None or not contested:
+            return set()
+        theirs = self._base.read_manifest().selectExpr("service_date", "last_modified AS theirs")
+        ours = entries.where(on_dates("service_date", contested) & F.isnotnull("last_modified"))
+        both = ours.join(theirs, "service_date")
+        return service_dates(both.where("theirs IS NULL OR theirs >= last_modified"))
+
+    def _append(self, entries: DataFrame | None, dates: set[date]) -> bool:
+        versions, parent = self._base.versions, self._base.version
+        note = versions.note(parent) | {"changed": sorted(map(str, dates))}
+        for table, editions in self._editions.items():
+            merged = note.get(table, {}) | {str(d): editions[d] for d in dates if d in editions}
+            note[table] = {day: edition for day, edition in sorted(merged.items()) if edition}
+        if entries is None or not dates:
+            return versions.append(parent, note)
+        entries = entries.where(on_dates("service_date", dates))
+        manifest = upsert_manifest(self._base.read_manifest(), entries)
+        return versions.append(
+            parent,
+            note | {"manifest": parent + 1},
+            lambda folder: write_ledger(manifest, f"{folder}/manifest.csv"),
+        )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railgauge.scratch import checkpoint
 from railgauge.sources.files import Files
-from railgauge.sources.parquet import in_parallel
+from railgauge.threads import in_parallel
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -33,7 +34,7 @@ class PartitionedTable:
 
     def partitions(self, holding: str | None = None) -> set[date]:
         """The partitions in storage, or only those ``holding`` an entry of that name."""
-        pattern = f"{self.partition}=*" + (f"/{holding}" if holding else "")
+        pattern = f"{self.partition}=[0-9]*" + (f"/{holding}" if holding else "")
         folders = [name.split("/")[0] for name in Files(self.spark).matching(self.path, pattern)]
         return {date.fromisoformat(name.split("=")[1]) for name in folders}
 
@@ -74,6 +75,38 @@ class PartitionedTable:
         )
 
 
+@dataclass(frozen=True)
+class EditionedTable:
+    """A partitioned table in which nothing is overwritten: each write is a folder of its own.
+
+    Whoever keeps the table remembers which edition holds each value of ``partition``.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: str
+
+    def write(self, rows: DataFrame) -> dict[str, str]:
+        """Write a new edition, and return its name for each partition that has rows."""
+        edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        folder, prefix = f"{self.path}/edition={edition}", f"{self.partition}="
+        rows.write.partitionBy(self.partition).parquet(folder)
+        names = Files(self.spark).names(folder)
+        return {name.removeprefix(prefix): edition for name in names if name.startswith(prefix)}
+
+    def read(self, editions: Mapping[str, str]) -> DataFrame:
+        """These partitions, each from its edition. No other file is listed."""
+        if not editions:
+            return empty_frame(self.spark, self.schema)
+        paths = [
+            f"{self.path}/edition={edition}/{self.partition}={value}"
+            for value, edition in sorted(editions.items())
+        ]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(StructType.fromDDL(self.schema).names)
+
+
 @dataclass(frozen=True)
 class SwappedTable:
     """A table that is replaced whole, and stays as it was if writing the new edition fails.

@@ -1,6 +1,7 @@
 """Stored tables that Structured Streaming keeps current.
 
-Events arrive days late and alerts are revised months on, and none may be dropped. That rules out
-watermarks, and a state store would then grow for ever. So the state lives in dated Parquet
-partitions, where old periods cost nothing until a row for them turns up.
+Events arrive days late and alerts are revised months on, and none may be dropped, so there are no
+watermarks. Tables whose groups are small keep them in Spark's keyed state store (``keyed``). The
+others keep partial results in dated Parquet partitions (``incremental``), where old periods cost
+nothing until a row for them turns up.
 """

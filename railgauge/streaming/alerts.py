@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.clock import midnight
 from railgauge.functions.dates import month_start
-from railgauge.operators.alerts import compact, stop_mentions, tracked_snapshots
+from railgauge.operators.alerts import OCCURRENCE, compact, stop_mentions, tracked_snapshots
 from railgauge.operators.status import daily_status, touched_days
 from railgauge.settings import DEFAULTS, NO_DATES, DateRange, Settings
 from railgauge.sources import schemas
-from railgauge.sources.files import Files
-from railgauge.streaming.incremental import IncrementalTable, PeriodTable
+from railgauge.streaming.incremental import PeriodTable
+from railgauge.streaming.keyed import KeyedTable
 
 
-class AlertTable(IncrementalTable):
-    """One row per alert occurrence, fed with snapshots and filed under the month of its start.
+class AlertTable(KeyedTable):
+    """One row per alert occurrence, fed with snapshots and filed under the day of its start.
 
     ``merge`` also takes plain deliveries, and never needs the earlier ones again.
     """
@@ -32,17 +31,20 @@ class AlertTable(IncrementalTable):
         >,
         `end` timestamp_ntz
     """
-    folds = {"wording": F.max, "end": F.max}
+    keys = OCCURRENCE
     schema = schemas.ALERTS
 
-    def period(self) -> Column:
-        return month_start(F.col("start").cast("date"))
+    def day(self) -> Column:
+        return F.col("start").cast("date")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return stop_mentions(tracked_snapshots(batch, self.settings))
 
     def combine(self, partials: DataFrame) -> DataFrame:
-        return compact(partials)
+        """A stop is counted when it is first seen, so no state holds a list of stops."""
+        stops = partials.dropna(subset="stop_id").select(*OCCURRENCE, "stop_id").dropDuplicates()
+        mentions = partials.drop("stop_id").unionByName(stops, allowMissingColumns=True)
+        return compact(mentions, stops_repeat=False)
 
 
 class DailyStatus(AlertTable):
@@ -60,31 +62,26 @@ class DailyStatus(AlertTable):
     ) -> None:
         super().__init__(spark, folder, settings)
         self.dates = dates
-        self._files, self._note = Files(spark), f"{folder}/decided.json"
+        self._note = f"{folder}/decided.json"
         month = month_start("date")
         self.status = PeriodTable(spark, f"{folder}/status", self.status_schema, month)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> set[date]:
-        touched = super().merge(batch, batch_id)
+    def update(self, changed: DataFrame) -> set[date]:
+        touched = super().update(changed)
         self._decide(touched)
         return touched
 
-    def follow(
-        self,
-        stream: DataFrame,
-        interval: str | None = None,
-        prepare: Callable[[DataFrame, int], DataFrame] | None = None,
-    ) -> StreamingQuery:
+    def aggregate(self, interval: str | None = None) -> StreamingQuery:
         """Cover a changed range before resuming, since a feed without news brings no batch."""
         if self._files.exists(self._note):
             self._decide(set())
-        return super().follow(stream, interval, prepare)
+        return super().aggregate(interval)
 
     def read(self) -> DataFrame:
         return self.status.read().where(F.col("date").between(*self.dates))
 
     def _decide(self, touched: set[date]) -> None:
-        """Store the status of the dates that these periods reach, or of all in a new range."""
+        """Store the status of the dates that these days reach, or of all in a new range."""
         wanted = {"dates": list(map(str, self.dates))}
         is_new_range = self._files.read_note(self._note) != wanted
         affected = self.dates if is_new_range else self._reach(touched)
@@ -95,7 +92,7 @@ class DailyStatus(AlertTable):
             self._files.write_note(self._note, wanted)
 
     def _reach(self, touched: set[date]) -> DateRange:
-        """The whole months that alerts filed under these periods touch.
+        """The whole months that alerts filed under these days touch.
 
         An occurrence's end never moves back, so that includes every date they touched before.
         """

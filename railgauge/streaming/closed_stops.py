@@ -15,7 +15,8 @@ from railgauge.operators import feed_state
 from railgauge.operators.joins import broadcast_if_small
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
-from railgauge.streaming.incremental import FoldedTable, PeriodTable, for_each_batch
+from railgauge.streaming.incremental import FoldedTable, PeriodTable
+from railgauge.streaming.readers import FileFeed, follow_files
 
 _SIGHTINGS = """
     service_date date, route_id string, stop_id string, trip_id string,
@@ -49,27 +50,22 @@ class ClosedStopArrivals:
         self.table = PeriodTable(spark, f"{folder}/table", _CONFLICTS, week)
 
     def follow(
-        self, events: DataFrame, snapshots: DataFrame, interval: str | None = None
+        self, events: FileFeed, snapshots: FileFeed, interval: str | None = None
     ) -> StreamingQuery:
         """Follow both feeds in one query, so that they share one record of progress."""
-        both = feed_state.sightings(events, self.settings).unionByName(
-            feed_state.stop_closures(snapshots), allowMissingColumns=True
-        )
-        return for_each_batch(both, self._merge, f"{self.folder}/progress", interval)
+        return follow_files([events, snapshots], self._merge, self.folder, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        is_closure = F.col("start").isNotNull()
-        closures = checkpoint(
-            batch.where(is_closure).select("route_id", "stop_id", "start", "end").distinct()
-        )
+    def _merge(self, events: DataFrame, snapshots: DataFrame, batch_id: int) -> None:
+        closures = feed_state.stop_closures(snapshots).select("route_id", "stop_id", "start", "end")
+        closures = checkpoint(closures.distinct())
         known = self.closures.read(self.closures.periods_of(closures), before=batch_id)
         announced = checkpoint(closures.subtract(known))
         months, _ = self.closures.add(announced, batch_id)
 
-        weeks, seen = self.sightings.add(batch.where(~is_closure).drop("start", "end"), batch_id)
+        weeks, seen = self.sightings.add(feed_state.sightings(events, self.settings), batch_id)
         if weeks:
             wall_day = floor_div(F.col("wall_second"), DAY).alias("wall_day")
             visits = seen.select("service_date", "route_id", "stop_id", wall_day)

@@ -17,27 +17,28 @@ from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 from railgauge.sources import schemas
 from railgauge.streaming.incremental import IncrementalTable, PeriodTable
+from railgauge.streaming.keyed import KeyedTable
 
 
 def _week_of_epoch(column: str) -> Column:
     return week_start(F.date_from_unix_date(floor_div(F.col(column), DAY).cast("int")))
 
 
-class HourlyDelays(IncrementalTable):
+class HourlyDelays(KeyedTable):
     """The exact hourly delay summary, fed with event delays.
 
-    Partial results are counts per delay, so a late event revises its hour exactly.
+    An hour's state is a count per distinct delay, 7201 at most, so a late event revises it exactly.
     """
 
     partial_schema = """
         service_date date, line string, route_id string, direction_id boolean, hour int,
         arrival_delay_sec bigint, n bigint
     """
-    folds = {"n": F.sum}
+    keys = HOURLY_GROUP
     schema = schemas.DELAY_SUMMARY
 
-    def period(self) -> Column:
-        return week_start("service_date")
+    def day(self) -> Column:
+        return F.col("service_date")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return histogram(batch, HOURLY_GROUP, DELAY)

@@ -1,4 +1,4 @@
-"""What all incrementally maintained tables share."""
+"""Aggregates whose partial results are kept in Parquet, and folded a period at a time."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from railgauge.functions.dates import on_dates
 from railgauge.scratch import checkpoint
 from railgauge.settings import DEFAULTS, Settings
 from railgauge.sources.tables import PartitionedTable
+from railgauge.streaming.readers import FileFeed, follow_files
 
 PERIOD = "period"
 
@@ -22,21 +23,6 @@ PERIOD = "period"
 Folds = Mapping[str, Callable[[str], Column]]
 
 
-def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    progress_folder: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Run a handler on a stream every ``interval``, or without one until the stream is drained.
-
-    A batch that was cut short is handed over again, with the same number and the same rows.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", progress_folder)
-    return writer.foreachBatch(handle).trigger(**trigger).start()
-
-
 class PeriodTable:
     """Rows filed under the week or month that an expression gives them."""
 
@@ -166,11 +152,11 @@ class IncrementalTable(ABC):
 
     def follow(
         self,
-        stream: DataFrame,
+        feed: FileFeed,
         interval: str | None = None,
         prepare: Callable[[DataFrame, int], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Merge a stream's batches, from where the last query on this folder left off.
+        """Merge a feed's batches, from where the last query on this folder left off.
 
         ``prepare`` turns each batch, given its number, into the rows that this table is fed with.
         """
@@ -178,7 +164,7 @@ class IncrementalTable(ABC):
         def take_in(batch: DataFrame, batch_id: int) -> None:
             self.merge(prepare(batch, batch_id) if prepare else batch, batch_id)
 
-        return for_each_batch(stream, take_in, f"{self.folder}/progress", interval)
+        return follow_files([feed], take_in, self.folder, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

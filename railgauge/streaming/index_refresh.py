@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.jobs.delay_ingest import DelayIngest
 from railgauge.operators.reconcile import latest_announcements
-from railgauge.streaming.incremental import for_each_batch
+from railgauge.sources.ledger import usable_rows
+from railgauge.streaming.readers import for_each_batch
 
 
 def follow_index(
@@ -18,7 +19,7 @@ def follow_index(
     progress_folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run the ingest on every batch of index rows.
+    """Run the ingest on every batch of an ``index_stream``. Garbled rows are logged and left out.
 
     ``open_ingest`` is called for each batch, so that it sees the event and schedule files as they
     are by then. The manifest decides what is stale, which makes a repeated batch harmless. A date
@@ -26,6 +27,6 @@ def follow_index(
     """
 
     def ingest_batch(batch: DataFrame, _batch_id: int) -> None:
-        open_ingest().run(latest_announcements(batch), dates_per_save=0)
+        open_ingest().run(latest_announcements(usable_rows(batch)), dates_per_save=0)
 
     return for_each_batch(announcements, ingest_batch, progress_folder, interval)

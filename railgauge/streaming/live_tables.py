@@ -17,7 +17,8 @@ from railgauge.streaming.alerts import AlertTable, DailyStatus
 from railgauge.streaming.closed_stops import ClosedStopArrivals
 from railgauge.streaming.events import HourlyDelays, LateSpells, SlidingDelays, TripProgress
 from railgauge.streaming.incremental import IncrementalTable
-from railgauge.streaming.readers import event_stream, snapshot_stream
+from railgauge.streaming.keyed import KeyedTable, Relay
+from railgauge.streaming.readers import FileFeed, event_feed, rejected_files, snapshot_feed
 from railgauge.streaming.waiting import WaitingEvents
 
 TABLES = {
@@ -44,7 +45,7 @@ class LiveTables:
     settings: Settings = DEFAULTS
     inboxes: Mapping[str, str] = field(default_factory=dict)
 
-    def follow(self, name: str, interval: str | None = None) -> StreamingQuery:
+    def follow(self, name: str, interval: str | None = None) -> StreamingQuery | Relay:
         """Start or resume the query that maintains a table."""
         match table := self._table(name):
             case ClosedStopArrivals():
@@ -61,7 +62,11 @@ class LiveTables:
         """A table as it stands."""
         return self._table(name).read()
 
-    def _table(self, name: str) -> IncrementalTable | ClosedStopArrivals:
+    def rejected(self, name: str) -> DataFrame:
+        """The files that a table had to do without, and why."""
+        return rejected_files(self.feeds.spark, f"{self.root}/{name}")
+
+    def _table(self, name: str) -> KeyedTable | IncrementalTable | ClosedStopArrivals:
         kind, folder = TABLES[name], f"{self.root}/{name}"
         if kind is DailyStatus:
             return DailyStatus(self.feeds.spark, folder, self.status_dates, self.settings)
@@ -70,8 +75,8 @@ class LiveTables:
     def _inbox(self, feed: str) -> str:
         return self.inboxes.get(feed, self.feeds.path(feed))
 
-    def _events(self) -> DataFrame:
-        return event_stream(self.feeds.spark, self._inbox("stop_events"))
+    def _events(self) -> FileFeed:
+        return event_feed(self.feeds.spark, self._inbox("stop_events"))
 
     def _delays(self, waiting: WaitingEvents, batch: DataFrame, batch_id: int) -> DataFrame:
         """The delays that a batch brings or releases, by the schedule as it is now."""
@@ -79,6 +84,6 @@ class LiveTables:
         roster = packed_roster(schedule.trips, schedule.calendar, self.settings)
         return event_delays(events, roster, self.settings)
 
-    def _snapshots(self) -> DataFrame:
+    def _snapshots(self) -> FileFeed:
         folder = self._inbox("alert_snapshots")
-        return snapshot_stream(self.feeds.spark, folder, self.feeds.archive_format)
+        return snapshot_feed(self.feeds.spark, folder, self.feeds.archive_format)

@@ -1,31 +1,171 @@
-"""The feeds as streams of files that land in a folder."""
+"""The feeds as streams of files that land in a folder.
+
+Spark's own Parquet stream reads every file by one schema. So what is streamed here is the files'
+names, and each batch of them is inspected and converted just as a batch job would.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from railgauge.sources import ledger, schemas
 from railgauge.sources.alert_archive import ArchiveFormat
+from railgauge.sources.catalogue import FEW_FILES, inspect_files, list_files
+from railgauge.sources.files import Files
+from railgauge.sources.footers import DataFile, as_table
+from railgauge.sources.parquet import (
+    READ_FAILURES,
+    Fault,
+    declared_types,
+    fault_behind,
+    fault_in,
+    read_files,
+)
+from railgauge.sources.tables import empty_frame
+from railgauge.threads import in_parallel
+
+log = logging.getLogger(__name__)
 
 # A backlog is worked off in batches of this size, so that a failure repeats no more than one.
 _BATCH_BYTES = 256 * 1024**3
+_REJECTED = "path string, reason string, message string, batch bigint"
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES)
 
 
-def event_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    return _reader(spark).schema(schemas.STOP_EVENTS).parquet(inbox)
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    progress_folder: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Run a handler on a stream every ``interval``, or without one until the stream is drained.
+
+    A batch that was cut short is handed over again, with the same number and the same rows. The
+    batch of an aggregate has the groups that changed.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
+    return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """Parquet files of any layout that land in ``inbox``, each whole and under a new name."""
+
+    spark: SparkSession
+    inbox: str
+    schema: str
+    finish: Callable[[DataFrame], DataFrame] | None = None
+
+    def names(self) -> DataFrame:
+        # By default Spark passes over a file whose stamp is a week older than the newest one's.
+        return list_files(_reader(self.spark).option("maxFileAge", "36500d"), self.inbox)
+
+    def inspect(self, listed: list[DataFile]) -> list[DataFile]:
+        if len(listed) <= FEW_FILES:
+            return in_parallel(Files(self.spark).inspect, listed)
+        inspected = inspect_files(self.spark.createDataFrame(as_table(listed)))
+        return [DataFile(*row) for row in inspected.collect()]
+
+    def rows(self, files: Sequence[DataFile]) -> DataFrame:
+        rows = read_files(self.spark, files, self.schema, self.inbox)
+        return self.finish(rows) if self.finish else rows
+
+    def hidden_faults(self, files: Sequence[DataFile]) -> dict[str, Fault]:
+        """The files with a whole footer whose rows cannot be read, found by halving."""
+        try:
+            self.rows(files).write.format("noop").mode("overwrite").save()
+            return {}
+        except READ_FAILURES as failure:
+            if not (fault := fault_behind(failure)):
+                raise
+        if middle := len(files) // 2:
+            return self.hidden_faults(files[:middle]) | self.hidden_faults(files[middle:])
+        return {files[0].path: fault}
+
+
+def event_feed(spark: SparkSession, inbox: str) -> FileFeed:
+    return FileFeed(spark, inbox, schemas.STOP_EVENTS)
+
+
+def snapshot_feed(
+    spark: SparkSession, inbox: str, archive_format: ArchiveFormat = ArchiveFormat()
+) -> FileFeed:
+    return FileFeed(spark, inbox, archive_format.schema, archive_format.snapshots)
+
+
+def follow_files(
+    feeds: Sequence[FileFeed],
+    handle: Callable[..., object],
+    folder: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Call ``handle`` with each feed's new rows and then the batch's number, as files land.
+
+    A file that is unreadable, or has rows but lacks a column, is left out and entered among the
+    ``rejected_files``. One without columns is empty. The handler must bear being called again for
+    a batch, as it is after a restart and after a file has failed under its hands.
+    """
+
+    def take_in(names: DataFrame, batch_id: int) -> None:
+        landed = names.collect()
+        inspected = [
+            feed.inspect([DataFile(*file) for *file, origin in landed if origin == number])
+            for number, feed in enumerate(feeds)
+        ]
+        faults = {
+            file.path: fault
+            for feed, files in zip(feeds, inspected, strict=True)
+            for file in files
+            if (fault := fault_in(file, declared_types(feed.schema)))
+        }
+        while True:
+            sound = [[file for file in files if file.path not in faults] for files in inspected]
+            try:
+                handle(*map(FileFeed.rows, feeds, sound), batch_id)
+                break
+            except READ_FAILURES as failure:
+                searches = map(FileFeed.hidden_faults, feeds, sound)
+                if not fault_behind(failure) or not (found := ChainMap(*searches)):
+                    raise
+                faults |= found
+        if faults:
+            _reject(feeds[0].spark, faults, f"{folder}/rejected/batch={batch_id}")
+
+    streams = (feed.names().withColumn("feed", F.lit(n)) for n, feed in enumerate(feeds))
+    return for_each_batch(reduce(DataFrame.union, streams), take_in, f"{folder}/progress", interval)
+
+
+def _reject(spark: SparkSession, faults: Mapping[str, Fault], path: str) -> None:
+    for file, (reason, message) in faults.items():
+        log.warning("Cannot take in %s (%s): %s", file, reason, message)
+    rows = pa.Table.from_pylist([{"path": file, **one._asdict()} for file, one in faults.items()])
+    spark.createDataFrame(rows).coalesce(1).write.mode("append").parquet(path)
+
 
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, reason, message, batch`` of the files that the stream in a folder left out.
 
-def snapshot_stream(
-    spark: SparkSession, inbox: str, archive_format: ArchiveFormat | None = None
-) -> DataFrame:
-    return (archive_format or ArchiveFormat()).stream(_reader(spark), inbox)
+    To have one taken in after all, deliver it again under a new name.
+    """
+    if not Files(spark).exists(f"{folder}/rejected"):
+        return empty_frame(spark, _REJECTED)
+    return spark.read.schema(_REJECTED).parquet(f"{folder}/rejected").dropDuplicates(["path"])
 
 
 def index_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """CSV files that have exactly the index's three columns."""
-    return _reader(spark).schema(schemas.SOURCE_INDEX).options(**ledger.READ_OPTIONS).csv(inbox)
+    """CSV files that have exactly the index's three columns, for ``ledger.usable_rows`` to sift."""
+    schema = f"{schemas.SOURCE_INDEX}, {ledger.UNPARSED} string"
+    return _reader(spark).schema(schema).options(**ledger.INDEX_OPTIONS).csv(inbox)

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from railgauge.operators.history import DelayHistory
 from railgauge.operators.schedule import Schedule
 from railgauge.sources import schemas
-from railgauge.sources.alert_archive import ArchiveFormat
 
 DAY = date(2026, 1, 15)
 EIGHT = 8 * 3600
@@ -140,7 +139,8 @@ def write_archive(path: Path, snapshots: Rows, separator: str = "_") -> None:
     """Write snapshots under the archive's long column names."""
     names = {own: name.replace(".", separator) for name, _, own in schemas.ALERT_ARCHIVE_COLUMNS}
     renamed = [{name: row.get(own) for own, name in names.items()} for row in snapshots]
-    write_table(path, ArchiveFormat(separator).schema, renamed)
+    schema = ", ".join(f"`{names[own]}` {kind}" for _, kind, own in schemas.ALERT_ARCHIVE_COLUMNS)
+    write_table(path, schema, renamed)
 
 
 def values(frame: DataFrame, *columns: str) -> list:

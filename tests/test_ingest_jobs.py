@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,6 +17,7 @@ from railgauge.jobs.delay_ingest import DelayIngest
 from railgauge.sources import schemas
 from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.events import EventTable, LinkedEventFiles
+from railgauge.sources.feeds import Feeds
 from railgauge.sources.ledger import read_index, write_ledger
 from railgauge.sources.store import Store
 from tests.builders import (
@@ -103,7 +105,7 @@ def test_arrivals_without_a_schedule_or_a_file_are_errors(publisher):
     publisher.entries[1] = f"{day(1)},,{publisher.folder}/missing.parquet\n"
 
     assert list(publisher.run().values()) == ["error", "error", "error", "ok"]
-    assert (publisher.folder / "store/manifest.csv").read_text().splitlines() == [
+    assert Path(publisher.store.manifest_path).read_text().splitlines() == [
         "service_date,last_modified,status",
         f"{day(SCHEDULED_DAYS + 1)},2026-02-01T10:02:00.000000Z,ok",
     ]
@@ -147,15 +149,15 @@ def test_a_run_that_stops_before_a_save_is_finished_by_the_next(publisher, monke
         publisher.publish(offset, offset)
     record = DelayIngest.record
 
-    def fail_on_second_save(ingest, outcomes):
+    def fail_on_second_save(ingest, outcomes, draft):
         if outcomes[0].service_date != day(0):
             raise InterruptedError
-        record(ingest, outcomes)
+        record(ingest, outcomes, draft)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DelayIngest, "record", fail_on_second_save)
         publisher.run(dates_per_save=2)
-    assert list(publisher.medians()) == [0, 1, 2, 3]
+    assert list(publisher.medians()) == publisher.days_with_footprint() == [0, 1]
 
     assert list(publisher.run()) == [2, 3, 4]
     assert publisher.medians() == {offset: offset for offset in range(5)}
@@ -191,7 +193,31 @@ def test_an_archive_without_usable_alerts_leaves_the_old_table(spark, build, tmp
 
 
 def test_archives_with_dotted_names_and_true_instants(spark, tmp_path):
-    path = tmp_path / "archive.parquet"
+    path = tmp_path / "alert_snapshots.parquet"
     write_archive(path, [alert(start=at(0, 12))], separator=".")
-    snapshots = ArchiveFormat(".", instants_in="America/New_York").load(spark, str(path))
+    snapshots = Feeds(spark, str(tmp_path), ArchiveFormat("America/New_York")).alert_snapshots
     assert values(snapshots, "route_id", "start") == [("Blue", at(0, 7))]
+
+
+def test_a_file_without_the_branch_column_fails_its_date(publisher):
+    publisher.publish(0, 10)
+    branchless = schemas.STOP_EVENTS.replace("branch_route_id string,", "")
+    write_table(publisher.publish(1), branchless, [event(10, day(1))])
+    assert publisher.run() == {0: "ok", 1: "error"}
+    assert values(publisher.store.read_manifest(), "service_date") == [day(0)]
+
+
+def test_bad_index_rows_are_set_aside_and_the_other_dates_ingested(spark, publisher, caplog):
+    for offset in (0, 4):
+        publisher.publish(offset, 10)
+    # Rows that are deliberately garbled for this test.
+    bad = [f"{day(1)},yesterday,link", f"{day(2)},,link,more", "soon,,link", ",,link"]
+    publisher.entries[0] += "".join(f"{row}\n" for row in bad)
+    assert publisher.run() == {0: "ok", 4: "ok"}
+    assert "Set aside 4 rows" in caplog.text
+
+    quarantine = publisher.folder / "rejected.csv"
+    assert read_index(spark, str(publisher.folder / "index.csv"), str(quarantine)).count() == 2
+    with quarantine.open() as lines:
+        reasons = {row["text"]: row["reason"] for row in csv.DictReader(lines)}
+    assert reasons == dict(zip(bad, ["garbled", "garbled", "garbled", "no_date"]))

@@ -14,7 +14,6 @@ from railgauge.operators.delays import flag_rostered
 from railgauge.plans import audits, delays, network, runs, schedule, status, steps
 from railgauge.plans.inputs import roster_in
 from railgauge.plans.sql import statement
-from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.feeds import Feeds
 from tests.builders import alert, values, write_archive
 from tests.comparison import assert_matches_sql
@@ -85,8 +84,8 @@ def test_the_overview_window_reaches_the_scan_of_events(spark, sample_feeds):
 
 @pytest.mark.parametrize("separator", ["_", "."])
 def test_the_alert_filters_reach_the_scan(spark, tmp_path, separator):
-    write_archive(tmp_path / "archive.parquet", [alert()], separator)
-    snapshots = ArchiveFormat(separator).load(spark, str(tmp_path))
+    write_archive(tmp_path / "alert_snapshots.parquet", [alert()], separator)
+    snapshots = Feeds(spark, str(tmp_path)).alert_snapshots
     [pushed] = re.findall("PushedFilters.*", physical_plan(alert_occurrences(snapshots)))
     assert "In(" in pushed and "GreaterThanOrEqual(" in pushed
 

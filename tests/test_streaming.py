@@ -17,10 +17,12 @@ from railgauge.sources import schemas
 from railgauge.sources.events import EventTable
 from railgauge.sources.feeds import Feeds
 from railgauge.sources.store import Store
+from railgauge.sources.tables import PartitionedTable
 from railgauge.streaming.alerts import AlertTable, DailyStatus
 from railgauge.streaming.events import HourlyDelays, LateSpells, TripProgress
-from railgauge.streaming.incremental import FoldedTable, PeriodTable
+from railgauge.streaming.incremental import FoldedTable
 from railgauge.streaming.index_refresh import follow_index
+from railgauge.streaming.keyed import KeyedTable
 from railgauge.streaming.live_tables import LiveTables
 from railgauge.streaming.readers import index_stream
 from railgauge.streaming.waiting import WaitingEvents
@@ -44,25 +46,37 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_a_batch_that_failed_half_way_is_not_counted_twice(spark, awkward_feeds, tmp_path):
+@pytest.mark.parametrize(
+    ("table", "expected", "owner", "step"),
+    [
+        ("hourly_delay", "hourly_delay_summary", KeyedTable, "_hand_on"),
+        ("hourly_delay", "hourly_delay_summary", PartitionedTable, "overwrite"),
+        ("trip_progress", "trip_progress", FoldedTable, "add"),
+    ],
+)
+def test_a_batch_that_failed_half_way_is_not_counted_twice(
+    spark, awkward_feeds, tmp_path, table, expected, owner, step
+):
     inboxes = {"stop_events": str(tmp_path / "stop_events")}
     live = LiveTables(Feeds(spark, awkward_feeds), str(tmp_path / "live"), inboxes=inboxes)
     events = pq.read_table(f"{awkward_feeds}/stop_events.parquet")
     (tmp_path / "stop_events").mkdir()
 
     pq.write_table(events.slice(500), tmp_path / "stop_events/first.parquet")
-    live.follow("hourly_delay").awaitTermination()
+    live.follow(table).awaitTermination()
+    complete = getattr(owner, step)
 
-    def lose_the_cluster(*_arguments):
+    def lose_the_cluster_afterwards(*arguments):
+        complete(*arguments)
         raise InterruptedError
 
     pq.write_table(events.slice(0, 500), tmp_path / "stop_events/second.parquet")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PeriodTable, "overwrite", lose_the_cluster)
-        live.follow("hourly_delay").awaitTermination()
-    live.follow("hourly_delay").awaitTermination()
+        patch.setattr(owner, step, lose_the_cluster_afterwards)
+        live.follow(table).awaitTermination()
+    live.follow(table).awaitTermination()
 
-    assert_matches_sql(live.read("hourly_delay"), statement("hourly_delay_summary"), awkward_feeds)
+    assert_matches_sql(live.read(table), statement(expected), awkward_feeds)
 
 
 def test_a_running_query_takes_up_a_new_schedule_version(spark, tmp_path):
@@ -92,15 +106,21 @@ def test_a_running_query_takes_up_a_new_schedule_version(spark, tmp_path):
     assert values(live.read("hourly_delay"), "service_date") == [day(1), day(2)]
 
 
-def test_a_late_event_revises_its_own_week_exactly_and_no_other(spark, build, tmp_path):
+def test_a_late_event_revises_its_own_hour_and_stores_its_own_day(spark, build, tmp_path):
     table = HourlyDelays(spark, str(tmp_path))
-    table.merge(build.delays(arrival(0), arrival(0), arrival(10), arrival(7, day(30))), 0)
-    other_week = files_in(tmp_path / f"table/period={day(24)}")
+    others = arrival(3, due=9 * 3600), arrival(7, day(1))
+    table.merge(build.delays(arrival(0), arrival(0), arrival(10), *others), 0)
+    stored = files_in(tmp_path / "table")
 
-    assert table.merge(build.delays(arrival(1000)), 1) == {day(-4)}
+    table._hand_on(lambda: build.delays(arrival(1000)), 1)
+    resumed = table.aggregate()
+    resumed.awaitTermination()
 
-    assert values(table.read(), "delay_p50_sec", "n") == [(5.0, 4), (7.0, 1)]
-    assert other_week and other_week <= files_in(tmp_path)
+    assert values(table.read(), "delay_p50_sec", "n") == [(3.0, 1), (5.0, 4), (7.0, 1)]
+    [state] = resumed.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 3)
+    [written] = files_in(tmp_path / "table") ^ stored
+    assert f"period={day(0)}" in written.parts
 
 
 def test_the_files_of_a_period_do_not_grow_with_the_number_of_batches(spark, build, tmp_path):
@@ -250,6 +270,7 @@ def test_only_a_newer_announcement_ingests_a_date_again(spark, build, tmp_path):
 
     def median_after(delay, *hours):
         lines = "".join(f"{day(0)},{at(1, hour)},link\n" for hour in hours)
+        lines += f"{day(1)},deliberately garbled,link\n"
         (inbox / f"{delay}.csv").write_text(f"service_date,last_modified,file_url\n{lines}")
         ingest = DelayIngest(EventTable(build.events(event(delay))), schedule, store)
         announcements = index_stream(spark, str(inbox))
