@@ -1,71 +1,57 @@
-"""Choosing the article of one page, given the subtrees that make up its site's template.
+"""One page's article: where it lies, and what is left once the site's template is deleted.
 
-Adverts, comments and some menus are worded anew on every page, so no count can find them. They
-are recognised by their markup instead.
+The article is located first, only so that neither it nor anything around it can be deleted as a
+whole. The counted template then goes. Markup decides last, about whatever no count has settled:
+on hosts with too few pages, and for adverts and comments that few of a host's pages have.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from itertools import accumulate
+from typing import NamedTuple
 
-from railgauge.llm.html_tree import BLOCKS, Element, Page
-
-# Elements, and words in a class, id or role, that mark something other than the article.
-_FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form iframe menu nav noscript select svg template".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
-_LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?![\w-])", re.IGNORECASE)
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_LINK_LISTS = frozenset(("div", "ol", "section", "table", "td", "ul"))
-_MENU_LINK_SHARE = 0.8
-
-
-def _label_words(element: Element) -> set[str]:
-    labels = " ".join(_LABEL.findall(element.attributes))
-    return {word.lower() for word in _LABEL_WORD.findall(labels)}
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
-        return True
-    if not element.attributes:
-        return False
-    words = _label_words(element)
-    return bool(
-        words & _FURNITURE_WORDS
-        or ("header" in words and not in_article and not words & _ARTICLE_WORDS)
-        or _NOT_DISPLAYED.search(element.attributes)
-        or _HIDDEN.search(_QUOTED.sub("", element.attributes))
-    )
+from xxhash import xxh3_64_intdigest
+
+from railgauge.llm.furniture import is_furniture, labels
+from railgauge.llm.html_tree import BLOCKS, HEADINGS, Element, Page
+
+_NEVER_WRAPPERS = ("aside", "footer", "nav", "template")
+# Parts of a text that every article of a kind may have in the same words.
+_OUTLINE = HEADINGS - {"h1"} | {"dd", "dt", "li", "td", "th", "thead", "tr"}
+_PROSE = HEADINGS | _OUTLINE | {"blockquote", "figcaption", "p", "pre"}
+# Text in any other block is prose if it ends a sentence or runs to five words.
+_SENTENCE = re.compile(r"[.!?。](?:\s|$)|^(?:\S++ ){4}")
+
+
+class Extraction(NamedTuple):
+    """A page's text, and how much was deleted for recurring and how much more for its markup."""
+
+    text: str
+    template_chars: int
+    markup_chars: int
 
 
 class Remainder:
     """What is left of a page as subtrees are deleted from it."""
 
-    def __init__(self, page: Page) -> None:
+    def __init__(self, page: Page, without: Iterable[Element] = ()) -> None:
         self.elements, self._pieces = page.elements, list(page.pieces)
-        self._measure()
-
-    def _measure(self) -> None:
-        self._before = [0, *accumulate(map(len, map(str.strip, self._pieces)))]
+        self.delete(without)
 
     def size(self, element: Element) -> int:
         return self._before[element.stop] - self._before[element.first]
 
-    def text(self, element: Element) -> str:
-        return " ".join("".join(self._pieces[element.first : element.stop]).split())
+    def has_text_around(self, element: Element, first: int, stop: int) -> bool:
+        """Whether there is text both before and after an element, between these pieces."""
+        before = self._before
+        return before[first] < before[element.first] and before[element.stop] < before[stop]
+
+    def text(self, *elements: Element) -> str:
+        spelled = " ".join("".join(self._pieces[e.first : e.stop]) for e in elements)
+        return " ".join(spelled.split())
 
     def tagged(self, *tags: str) -> list[Element]:
         return [element for element in self.elements if element.tag in tags]
@@ -73,79 +59,183 @@ class Remainder:
     def below(self, tops: Iterable[Element]) -> set[Element]:
         """The elements strictly inside any of these."""
         tops, inside = set(tops), set()
-        for element in self.elements:
+        for element in self.elements if tops else ():
             if element.parent in tops or element.parent in inside:
                 inside.add(element)
         return inside
 
-    def above(self, bottoms: Iterable[Element]) -> set[Element]:
-        """These elements and all that hold one of them."""
-        holders = set(bottoms)
-        for element in reversed(self.elements):
-            if element in holders and element.parent:
-                holders.add(element.parent)
-        return holders
-
     def delete(self, subtrees: Iterable[Element]) -> None:
         if subtrees := set(subtrees):
             inside = self.below(subtrees)
             for top in subtrees - inside:
                 self._pieces[top.first : top.stop] = [""] * (top.stop - top.first)
             self.elements = [e for e in self.elements if e not in subtrees and e not in inside]
-            self._measure()
-
-
-def _furniture(left: Remainder, root: Element, in_article: set[Element]) -> list[Element]:
-    """Whatever is marked as furniture, unless it wraps the content, as a page-wide form does."""
-    headed = left.above(left.tagged("h1"))
-    with_prose = headed & left.above(left.tagged("p"))
-    wrappers = left.above(left.tagged("main") + [e for e in left.tagged("article") if e in headed])
-    wrappers.update(e for e in with_prose if 2 * left.size(e) > left.size(root))
-    wrappers.difference_update(left.tagged("aside", "footer", "nav", "template"))
-    return [e for e in left.elements if e not in wrappers and _is_furniture(e, e in in_article)]
-
-
-def _link_lists(left: Remainder) -> list[Element]:
-    linked = dict.fromkeys(left.elements, 0)
-    for element in reversed(left.elements[1:]):
-        linked[element.parent] += left.size(element) if element.tag == "a" else linked[element]
-    return [e for e in left.tagged(*_LINK_LISTS) if linked[e] > _MENU_LINK_SHARE * left.size(e)]
+        self._before = [0, *accumulate(map(len, map(str.strip, self._pieces)))]
 
 
-def _around_headline(left: Remainder, root: Element) -> Element:
-    """The smallest element that holds a headline and most of the other text."""
-    headlines = left.tagged("h1")
-    needed = (left.size(root) + sum(map(left.size, headlines))) / 2
-    holders = (element for element in left.above(headlines) if left.size(element) > needed)
-    return min([root, *holders], key=left.size)
+def _above(bottoms: Iterable[Element]) -> set[Element]:
+    """These elements and all that hold one of them."""
+    holders: set[Element] = set()
+    for element in bottoms:
+        while element and element not in holders:
+            holders.add(element)
+            element = element.parent
+    return holders
 
 
-def main_text(
-    page: Page, template: Collection[int] = (), template_in_article: Collection[int] = ()
-) -> str:
-    """The article's text, without the block subtrees that have one of the given digests.
+class Layout:
+    """A page's ``furniture``, and the elements that hold its ``content``.
 
-    Inside an ``article`` or ``main`` element only ``template_in_article`` applies.
+    The content is ``marked`` if it is a ``main`` element, or else all ``article`` elements with the
+    headlines beside them. Otherwise it is the element that holds the headline and all prose, or the
+    whole body if there is no headline.
     """
-    left = Remainder(page)
-    containers = left.tagged("article", "main")
-    in_article = left.below(containers)
-    furniture = _furniture(left, page.root, in_article)
-    around_article = left.above([page.root, *containers])
-    recurring = (
-        element
-        for element in left.elements
-        if element.digest in (template_in_article if element in in_article else template)
-    )
-    left.delete(e for e in recurring if e.tag in BLOCKS and e not in around_article)
-    left.delete(furniture)
-
-    if articles := left.tagged("article"):
-        headed = left.above(left.tagged("h1"))
-        article = max(articles, key=lambda e: (e in headed, left.size(e), e.first))
-        # The standard's way to mark a comment is an article inside the article.
-        left.delete(left.below([article]).intersection(articles) - headed)
-        return left.text(article)
-    left.delete(_link_lists(left))
-    region = max(left.tagged("main"), key=left.size, default=page.root)
-    return left.text(_around_headline(left, region))
+
+    def __init__(self, page: Page) -> None:
+        self.page, self._whole = page, Remainder(page)
+        self._headed = _above(self._whole.tagged("h1"))
+        self.furniture = self._furniture()
+        self._bare = Remainder(page, self.furniture)
+        self.content = self._marked_content()
+        self.marked = bool(self.content)
+        if not self.marked:
+            self._unlinked = Remainder(page, [*self.furniture, *self._whole.tagged("a")])
+            self.content = [self._around_prose()]
+        self._inside, around = self._whole.below(self.content), _above(self.content)
+        self.blocks = [
+            e for e in page.elements if e.tag in BLOCKS and e not in around and self._whole.size(e)
+        ]
+
+    def identity(self) -> int:
+        """A hash that pages share if they have the same article."""
+        return xxh3_64_intdigest(self._bare.text(*self.content).encode()) >> 1
+
+    def shapes(self) -> dict[Element, int]:
+        """A hash of position and structure, but not of words, for each block that is no prose.
+
+        The position is the tags and names on the way from the body. The structure is the subtree's
+        tags with alike siblings counted once, so a menu keeps its shape whatever its entries.
+        """
+        apart = [e for e in self.page.elements if not (self.marked and e in self._inside)]
+        position: dict[Element | None, int] = {None: 0}
+        for element in apart:
+            names = sorted(map(sorted, labels(element.attributes))) if element.tag in BLOCKS else ()
+            step = f"{element.tag}{names}".encode()
+            position[element] = xxh3_64_intdigest(step, position[element.parent])
+        structure, children = {}, defaultdict(set)
+        for element in reversed(apart):
+            structure[element] = f"{element.tag}{sorted(children.pop(element, ()))}".encode()
+            children[element.parent].add(xxh3_64_intdigest(structure[element]))
+        return {
+            block: xxh3_64_intdigest(structure[block], position[block]) >> 1
+            for block in self.blocks
+            if block not in self._inside or self._is_link_list(block)
+        }
+
+    def template_blocks(self, anywhere: Collection[int], inside: Collection[int]) -> list[Element]:
+        """The blocks whose words or shape are in a template; ``inside`` is that of marked content.
+
+        Within the content an outline always stays, and so does a block without a link that has the
+        page's own text on both sides.
+        """
+        shapes = self.shapes() if anywhere else {}
+        recurring = [
+            block
+            for block in self.blocks
+            if shapes.get(block) in anywhere
+            or block.digest in (inside if self.marked and block in self._inside else anywhere)
+        ]
+        if self._inside.isdisjoint(recurring):
+            return recurring
+        own = Remainder(self.page, [*recurring, *self.furniture])
+        span = self.content[0].first, self.content[-1].stop
+        linking = _above(self._whole.tagged("a"))
+
+        def belongs(block: Element) -> bool:
+            enclosed = own.has_text_around(block, *span) and block not in linking
+            return block in self._inside and (block.tag in _OUTLINE or enclosed)
+
+        return [block for block in recurring if not belongs(block)]
+
+    def menus(self) -> list[Element]:
+        """Where no content is marked, the lists of links that come before any other text."""
+        if self.marked or not self._unlinked.size(self.content[0]):
+            return []
+        first = min(e.first for e in self._prose() or self.content)
+        return [e for e in self.blocks if e.stop <= first and self._is_link_list(e)]
+
+    def _is_link_list(self, block: Element) -> bool:
+        if self.marked or block.tag in _PROSE or block in self._headed:
+            return False
+        return not self._unlinked.size(block)
+
+    def _furniture(self) -> list[Element]:
+        """What is marked as such and does not wrap the content, as a page-wide form does."""
+        whole, root = self._whole, self.page.root
+        in_article = whole.below(whole.tagged("article", "main"))
+        marked = [e for e in whole.elements if is_furniture(e, e in in_article)]
+        articles, headed = whole.tagged("article"), self._headed
+        with_prose = headed & _above(whole.tagged("p"))
+        stories = [e for e in with_prose if 2 * whole.size(e) > whole.size(root)]
+        anchors = [*whole.tagged("main"), *headed.intersection(articles), *stories]
+        if not anchors and not Remainder(self.page, marked).size(root):
+            anchors = articles
+        wrappers = {element for element in _above(anchors) if element.tag not in _NEVER_WRAPPERS}
+        # The standard's way to mark a comment is an article inside the one with the headline.
+        comments = whole.below(headed.intersection(articles)).intersection(articles) - headed
+        return [*(element for element in marked if element not in wrappers), *comments]
+
+    def _marked_content(self) -> list[Element]:
+        bare = self._bare
+        found = {e for e in bare.tagged("main") if bare.size(e)}
+        if not found:
+            found = {e for e in bare.tagged("article") if bare.size(e)}
+            parents, headlines = {article.parent for article in found}, bare.tagged("h1")
+            if found.isdisjoint(_above(headlines)):
+                found.update(headline for headline in headlines if headline.parent in parents)
+        return sorted(found - bare.below(found), key=lambda element: element.first)
+
+    def _prose(self) -> list[Element]:
+        """The blocks that have prose outside their links and outside any smaller block."""
+        unlinked, enclosing, own_size = self._unlinked, {}, {}
+        for element in unlinked.elements:
+            if element.tag not in BLOCKS:
+                enclosing[element] = enclosing[element.parent]
+                continue
+            enclosing[element], own_size[element] = element, unlinked.size(element)
+            if element.parent:
+                own_size[enclosing[element.parent]] -= own_size[element]
+
+        def is_caption(block: Element) -> bool:
+            is_plain = own_size[block] == unlinked.size(block) and block.tag not in _PROSE
+            return is_plain and not _SENTENCE.search(unlinked.text(block))
+
+        worded = [block for block, size in own_size.items() if size and not is_caption(block)]
+        return worded + self._bare.tagged("h1")
+
+    def _around_prose(self) -> Element:
+        prose = self._prose()
+        if all(block.tag == "h1" for block in prose) or not self._bare.tagged("h1"):
+            return self.page.root
+        first, stop = min(e.first for e in prose), max(e.stop for e in prose)
+        holder = prose[0]
+        while holder.first > first or holder.stop < stop:
+            holder = holder.parent
+        return holder
+
+
+def extract(
+    page: Page,
+    template: Collection[int] = (),
+    template_in_article: Collection[int] = (),
+    by_markup: bool = True,
+) -> Extraction:
+    """Delete a template from a page, and then, ``by_markup``, all else that is not the article."""
+    layout, left = Layout(page), Remainder(page)
+    whole = left.size(page.root)
+    left.delete(layout.template_blocks(template, template_in_article))
+    counted, kept = left.size(page.root), [page.root]
+    if by_markup:
+        left.delete([*layout.furniture, *layout.menus()])
+        kept = layout.content
+    return Extraction(left.text(*kept), whole - counted, counted - sum(map(left.size, kept)))

@@ -2,7 +2,9 @@
 
 Every block subtree of every page is hashed, the hashes are counted per host, and those that recur
 across many of a host's pages are deleted from each of them (Gibson, Punera and Tomkins, "The
-volume and evolution of web page templates", 2005). Only hashes are shuffled for the counting.
+volume and evolution of web page templates", 2005). A block beside the article is hashed twice, by
+its words and by its position and structure, so that menus and footers recur even where every page
+words them anew. Only hashes are shuffled for the counting.
 """
 
 from __future__ import annotations
@@ -12,11 +14,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from railgauge.llm.frames import settle, unused_name
-from railgauge.llm.html_tree import BLOCKS, Page
-from railgauge.llm.main_text import Remainder, main_text
+from railgauge.llm.html_tree import Page
+from railgauge.llm.main_text import Extraction, Layout, extract
 from railgauge.llm.urls import host_of
 from railgauge.operators.joins import broadcast_if_small
 
@@ -34,10 +35,9 @@ class Recurrence:
 
 
 def _hash_page(html: str | None) -> tuple[int, list[int]]:
-    page = Page(html or "")
-    whole = Remainder(page)
-    worded = {e.digest for e in page.elements[1:] if e.tag in BLOCKS and whole.size(e)}
-    return xxh3_64_intdigest(main_text(page).encode()) >> 1, sorted(worded)
+    layout = Layout(Page(html or ""))
+    worded = {block.digest for block in layout.blocks}
+    return layout.identity(), sorted(worded.union(layout.shapes().values()))
 
 
 def recurring_subtrees(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -72,26 +72,33 @@ def recurring_subtrees(pages: DataFrame, recurrence: Recurrence = Recurrence())
     )
 
 
-def with_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+def with_main_text(
+    pages: DataFrame, recurrence: Recurrence = Recurrence(), by_markup: bool = True
+) -> DataFrame:
     """Add ``text``: the article in the whole ``html``, with its blocks joined by single spaces.
 
-    The host's template goes, and so do scripts, styles, forms and whatever is marked as a menu,
-    header, footer, sidebar, notice, advert or comment. Character references are decoded. A null or
-    empty page, or one without an article, gets an empty text. A page without a host has no
-    template. Every row stays, repeated or not, and a column called ``text`` is replaced.
+    Scripts and styles go, and so does the host's template, whose size is ``template_chars``. Then,
+    ``by_markup``, go ``markup_chars`` more: whatever still lies beside the article, or is marked as
+    a menu, header, footer, sidebar, form, notice, advert or comment. An article in several parts is
+    kept whole, whatever their sizes. Character references are decoded.
 
-    A host's template has at most ``1 / min_share`` times the blocks of its average page. Pages are
+    A null or empty page, or one without an article, gets an empty text. A page without a host has
+    no template. Every row stays, repeated or not, so an empty table stays empty. Columns with one
+    of the new names are replaced.
+
+    A host's template has at most ``2 / min_share`` times the blocks of its average page. Pages are
     shuffled only if the templates are too many to broadcast; adaptive execution then splits the
     large hosts.
     """
 
-    @F.arrow_udf("string")
-    def extract(htmls: pa.Array, anywhere: pa.Array, in_article: pa.Array) -> pa.Array:
-        texts = [
-            main_text(Page(html.as_py() or ""), *(set(known.as_py() or ()) for known in template))
-            for html, *template in zip(htmls, anywhere, in_article)
+    @F.arrow_udf("text string, template_chars long, markup_chars long")
+    def clean(htmls: pa.Array, anywhere: pa.Array, in_article: pa.Array) -> pa.Array:
+        found = [
+            extract(Page(html.as_py() or ""), *(set(one.as_py() or ()) for one in known), by_markup)
+            for html, *known in zip(htmls, anywhere, in_article)
         ]
-        return pa.array(texts, pa.string())
+        kinds = pa.string(), pa.int64(), pa.int64()
+        return pa.array(found, pa.struct(zip(Extraction._fields, kinds)))
 
     host, anywhere, in_article = (unused_name(pages, s) for s in ("host", "anywhere", "in_article"))
     on_nearly_all = F.col("share") >= recurrence.min_share_in_article
@@ -103,9 +110,10 @@ def with_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
             F.collect_list(F.when(on_nearly_all, F.col("digest"))).alias(in_article),
         )
     )
+    cleaned = clean("html", anywhere, in_article)
     return (
         pages.withColumn(host, host_of(F.col("url")))
         .join(broadcast_if_small(templates), host, "left")
-        .withColumn("text", extract("html", anywhere, in_article))
+        .withColumns({name: cleaned[name] for name in Extraction._fields})
         .drop(host, anywhere, in_article)
     )

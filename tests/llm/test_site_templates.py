@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -8,9 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from railgauge.llm.html_tree import Page
-from railgauge.llm.main_text import main_text
+from railgauge.llm.main_text import extract
 from railgauge.llm.queries import page_main_texts, read_table
-from railgauge.llm.site_templates import with_main_text
+from railgauge.llm.site_templates import recurring_subtrees, with_main_text
 from tests.inspection import configured
 from tests.llm.corpus import table, tuples
 
@@ -19,6 +21,10 @@ PAGES = "page_id long, url string, html string"
 STORY = "<h1>Title</h1><p>The story itself.</p>"
 
 
+def main_text(page):
+    return extract(page).text
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -44,7 +50,18 @@ def test_markup_becomes_text(html, expected):
         f"<header><h1>Site</h1></header><main>{STORY}<form>Search</form></main>Imprint",
         "<article><header><h1>Title</h1></header><div class='adSlot'>Buy</div>The story itself.",
         f"<article>{STORY}<article><p>A comment, longer than the story.</article></article>",
-        f"<article>{STORY}</article><article><p>A teaser, longer than the story.</p></article>",
+        f"<article>{STORY}</article><article class=teaser><p>Longer than the story itself.</p>",
+        f"<article>{STORY}</article><aside><article><p>A teaser, longer than the story.</p>",
+        "<article class='post tag-social-media'><h2>Title</h2><p>The story itself.</p></article>",
+        "<div class='layout has-sidebar'><h2>Title</h2><p>The story itself.</p></div>",
+        "<div class=widget><article><h2>Title</h2><p>The story itself.</p></article></div>",
+        "<article><h1>Title</h1>The <span class=share-price>story</span> <b class=ad>itself.</b>",
+        "<article><h2 id=related-work>Title</h2><section id=social-impact>The story itself.",
+        "<article><h1>Title</h1>The</article><article>story itself.</article>",
+        "<h1>Title</h1><article>The story itself.</article><div class=share-buttons>Share</div>",
+        "<div><h1>Title</h1><p>The story</p></div><div><p>itself.</p></div>",
+        "<div><h1>Title</h1>The story</div><div>itself.</div>",
+        "<main><h1>Title</h1><ul><li><a>The story</a><li><a>itself.</a></ul></main>",
         f"<form><div class='has-sidebar'>{STORY}<div id=sidebar>Side</div></div></form>",
         f"<div id='cookie-notice'>OK?</div><div>{STORY}</div><div class=comments><p>{'No. ' * 30}",
         f"<div><a>Home page</a> <a>All the news</a></div><div>{STORY}</div><div>Buy now</div>",
@@ -88,9 +105,9 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "::", None, "old", "mine"), *[(1, "http://a.example", "<p>x", "old", None)] * 2]
     pages = table(spark, rows, f"{PAGES}, text string, _host string")
     assert tuples(with_main_text(pages).drop("url", "html")) == [
-        (1, "x", None),
-        (1, "x", None),
-        (None, "", "mine"),
+        (1, "x", None, 0, 0),
+        (1, "x", None, 0, 0),
+        (None, "", "mine", 0, 0),
     ]
     assert with_main_text(pages.limit(0)).collect() == []
 
@@ -102,4 +119,48 @@ def test_the_sample_pages_give_their_articles(spark, sample_feeds):
 
     pages = tuples(read_table(spark, sample_feeds, "pages"))
     expected = [(i, url, article(html), len(article(html))) for i, url, html in pages]
-    assert tuples(page_main_texts(spark, sample_feeds)) == expected
+    assert [row[:4] for row in tuples(page_main_texts(spark, sample_feeds))] == expected
+
+
+def test_counting_alone_removes_the_reworded_furniture_of_the_sample(spark, sample_feeds):
+    pages = read_table(spark, sample_feeds, "pages")
+    expected = tuples(with_main_text(pages).select("page_id", "url", "text"))
+    counted = dict(tuples(with_main_text(pages, by_markup=False).select("page_id", "text")))
+    hosts = {page_id: url.split("/")[2].lower() for page_id, url, _ in expected}
+    articles = Counter(host for host, _ in {(hosts[n], text) for n, _, text in expected})
+    assert sum(articles[host] >= 3 for host in hosts.values()) > 0.8 * len(hosts)
+    for page_id, _, text in expected:
+        assert (counted[page_id] == text) == (articles[hosts[page_id]] >= 3)
+
+
+def test_what_every_recipe_has_in_the_same_words_stays(spark):
+    def recipe(n):
+        lists = f"<h2>Ingredients</h2><ul><li>salt<li>{n}</ul><h2>Method</h2><p>Boil.</p>"
+        return f"{lists}<ol><li>Wait {n}<li>Serve</ol>"
+
+    wrappings = ("<article>{}</article>", "<div>{}</div>")
+    rows = [
+        (n, f"http://{kind}.example/{n}", f"<div><a>menu {n}</a></div>{wrap.format(recipe(n))}")
+        for kind, wrap in enumerate(wrappings)
+        for n in range(5)
+    ]
+    for row in with_main_text(table(spark, rows, PAGES)).collect():
+        assert row.text == f"Ingredients salt {row.page_id} Method Boil. Wait {row.page_id} Serve"
+        assert (row.template_chars, row.markup_chars) == (len("menu 0"), 0)
+
+
+def test_subtrees_are_counted_as_a_plain_count_per_host_would(spark):
+    rng = random.Random(2)
+    blocks = [f"<p>notice {n}</p>" for n in range(8)]
+    chosen = [(f"h{rng.randrange(20)}.example", rng.sample(blocks, 4) * 2) for _ in range(90)]
+    rows = [
+        (n, f"http://{host}/{n}", f"<article>{n}{''.join(own)}</article>")
+        for n, (host, own) in enumerate(chosen)
+    ]
+    sizes = Counter(host for host, _ in chosen)
+    counts = Counter((host, block) for host, own in chosen for block in set(own))
+    assert tuples(recurring_subtrees(table(spark, rows * 2, PAGES))) == sorted(
+        (host, Page(block).elements[1].digest, count, count / sizes[host])
+        for (host, block), count in counts.items()
+        if count >= max(3, sizes[host] / 2)
+    )
