@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 from railgauge.llm.arrays import offsets_of, pack, ranges, tally, unpack
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BLOCKS_PER_TASK = 2
 _BLOCK_COUNTS = "bucket long, block long, first long, tags binary, counts binary"
 
 
@@ -144,7 +145,8 @@ def ordered_sets(texts: DataFrame, blocks: int, similarity: Similarity) -> DataF
 
     ``node`` numbers the text and ``size`` counts its shingles. ``shared`` lists those that other
     texts have too, by frequency and then hash; the rest would come before them and match nothing.
-    It is null, like ``matches``, if they are too few for any link. The texts are shuffled once.
+    It is null, like ``matches``, if they are too few for any link. The texts are shuffled once,
+    into as many tasks as their size asks for.
     """
 
     def count(block: pa.Table) -> pa.Table:
@@ -153,16 +155,19 @@ def ordered_sets(texts: DataFrame, blocks: int, similarity: Similarity) -> DataF
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _order_block(block, answers, similarity)
 
+    tasks = max(blocks // _BLOCKS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
     by_block = (
         texts.select(F.pmod(F.xxhash64("digest"), blocks).alias("block"), "digest", "text")
-        .repartition("block")
+        .repartition(tasks, "block")
         .dropDuplicates(["block", "digest"])
         .groupBy("block")
     )
     answers = (
         by_block.applyInArrow(count, _BLOCK_COUNTS)
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_total_bucket, "block long, places binary, totals binary")
+        .repartition(tasks, "block")
     )
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         order, "digest binary, node long, size long, matches int, shared array<long>"
