@@ -44,7 +44,8 @@ def with_fingerprints(
 
     A fingerprint is an ascending array of at most ``size`` hashes, taken over the whole text. It
     depends on nothing but the text, and is empty for a null or empty one. Nothing is shuffled,
-    and every row and column stays, except that a column with one of the new names is replaced.
+    and every row and column stays, except that a column with one of the new names is replaced. An
+    empty table stays empty.
     """
 
     @F.arrow_udf("array<array<int>>")

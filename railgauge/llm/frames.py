@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
+from weakref import WeakSet
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.scratch import stage
@@ -17,6 +18,8 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # that fills a small executor in the course of a long job.
 SMALL_BATCHES = {BATCH_BYTES_SETTING: 4 << 20}
 
+_settled: WeakSet[DataFrame] = WeakSet()
+
 
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
@@ -32,24 +35,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand texts to Python 4 MB at a time, from now on.
-
-    Each batch is held several times over, on and off the heap. At Spark's default of 64 MB that
-    fills a small executor in the course of a long job.
-    """
-    spark.conf.set(BATCH_BYTES_SETTING, "4m")
-
-
 def settle(frame: DataFrame, purpose: str, settings: Mapping[str, int] | None = None) -> DataFrame:
     """Write a frame to the shared folder, and have Spark free the shuffles behind it at once.
 
     A job of many steps then needs the disk of its largest step, not of all of them together.
-    Further ``settings`` hold for this write only.
+    Further ``settings`` hold for this write only. A frame that came from here is not written again.
     """
+    if frame in _settled:
+        return frame
     conf = frame.sparkSession.conf
     with ExitStack() as restore:
         for key, value in {_SHUFFLE_CLEANUP_SETTING: "true", **(settings or {})}.items():
             restore.callback(conf.set, key, conf.get(key))
             conf.set(key, str(value))
-        return stage(frame, purpose)
+        written = stage(frame, purpose)
+    _settled.add(written)
+    return written

@@ -7,6 +7,7 @@ categorization", 1994). Case is ignored, and whatever is not a letter counts as
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.llm.arrays import code_points, portions, tally
+from railgauge.llm.arrays import code_points, portions, ranges, tally
+from railgauge.llm.frames import SMALL_BATCHES, settle, unused_name
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
@@ -49,14 +53,15 @@ class _GramCounter:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[i, j]`` is the place of ``grams[i]`` in the profile of ``languages[j]``.
+    """``grams[i]`` has the place ``ranks[i]`` in the profile of ``languages[owners[i]]``.
 
-    The grams ascend and end in one that no text has. A gram that a profile lacks has a place so
-    far beyond it that it always draws the largest penalty, which is ``size``.
+    The grams ascend, each once for every profile that has it. One that a profile lacks draws the
+    largest penalty there, which is ``size``.
     """
 
     languages: tuple[str, ...]
     grams: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
     size: int
     longest_gram: int
@@ -66,23 +71,24 @@ class LanguageProfiles:
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         leading = np.sort((-counts << 32) | grams)[: min(compared, self.size)] & 0xFFFFFFFF
-        rows = np.searchsorted(self.grams, leading)
-        rows[self.grams[rows] != leading] = -1
-        out_of_place = np.abs(self.ranks[rows].T - np.arange(len(leading)))
-        distances = np.minimum(out_of_place, self.size).sum(axis=1)
-        best = distances.argmin()
-        return self.languages[best], 1.0 - distances[best] / (self.size * len(leading))
+        first = np.searchsorted(self.grams, leading)
+        holders = np.searchsorted(self.grams, leading, "right") - first
+        found = ranges(first, holders)
+        out_of_place = np.abs(self.ranks[found] - np.arange(len(leading)).repeat(holders))
+        spared = np.bincount(self.owners[found], self.size - out_of_place, len(self.languages))
+        best = spared.argmax()
+        return self.languages[best], spared[best] / (self.size * len(leading))
 
 
 def learn_profiles(
-    labelled: DataFrame, size: int = 1000, longest_gram: int = 4, max_languages: int = 250
+    labelled: DataFrame, size: int = 1000, longest_gram: int = 4
 ) -> LanguageProfiles:
     """Rank the n-grams of each ``lang`` over the whole ``text`` of all its rows.
 
     Rows with a null in either column teach nothing, and a repeated row counts each time. Equally
     frequent grams are ranked by their hash. Tasks count before they shuffle, so a dominant
-    language costs no more than another. At most ``max_languages * size`` rows are collected; more
-    languages than that are an error.
+    language costs no more than another. There may be any number of languages, and ``size``
+    rows are collected for each. An empty table teaches none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,17 +110,11 @@ def learn_profiles(
         .agg(F.sum("count").alias("count"))
         .select("lang", "gram", F.row_number().over(by_frequency).alias("place"))
         .where(F.col("place") <= size)
-        .orderBy("place", "lang")
-        .limit(max_languages * size + 1)
-        .toArrow()
     )
-    languages, columns = np.unique(ranked["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages.")
-    grams, rows = np.unique(ranked["gram"].to_numpy(), return_inverse=True)
-    ranks = np.full((len(grams) + 1, len(languages)), 2 * size, np.min_scalar_type(2 * size))
-    ranks[rows, columns] = ranked["place"].to_numpy() - 1
-    return LanguageProfiles(tuple(languages), np.append(grams, 1 << 32), ranks, size, longest_gram)
+    entries = settle(ranked, "profiles", SMALL_BATCHES).toArrow().sort_by("gram")
+    languages, owners = np.unique(entries["lang"].to_numpy(), return_inverse=True)
+    grams, ranks = entries["gram"].to_numpy(), entries["place"].to_numpy() - 1
+    return LanguageProfiles(tuple(languages), grams, owners, ranks, size, longest_gram)
 
 
 def _prediction(profiles: LanguageProfiles, compared: int) -> Column:
@@ -126,7 +126,8 @@ def _prediction(profiles: LanguageProfiles, compared: int) -> Column:
             counted = (counter.count(text.as_py() or "") for text in texts)
             yield pa.array([profiles.closest(*grams, compared) for grams in counted], kind)
 
-    return predict("text")
+    # Otherwise Spark would copy the call into a filter on its result, and so make it twice.
+    return predict.asNondeterministic()("text")
 
 
 def with_language(docs: DataFrame, profiles: LanguageProfiles, compared: int = 300) -> DataFrame:
@@ -135,15 +136,30 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles, compared: int = 3
     The score is 1 less the distance as a share of the largest possible, so it is near 0 for a text
     unlike any profile. A text that is null or has no letter gets ``und`` and 0, and so does every
     text if no language was learned. A tie goes to the first language in alphabetical order. Every
-    row stays, and columns with one of the new names are replaced.
+    row stays, so an empty table stays empty, and columns with one of the new names are replaced.
     """
-    found = _prediction(profiles, compared)
-    return docs.withColumns({"lang_pred": found["language"], "score": found["score"]})
+    found = unused_name(docs, "found")
+    added = {"lang_pred": F.col(found)["language"], "score": F.col(found)["score"]}
+    return docs.withColumn(found, _prediction(profiles, compared)).withColumns(added).drop(found)
 
 
 def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3, compared: int = 300
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    min_score: float = 0.3,
+    compared: int = 300,
+    fill: str | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, to which ``with_language`` gives a language and at least this score."""
-    found = _prediction(profiles, compared)
-    return docs.where((found["language"] != UNDETERMINED) & (found["score"] >= min_score))
+    """The rows to which ``with_language`` gives a language and at least this score.
+
+    They are unchanged, except that the column named by ``fill`` gets that language where it is
+    null. Without any profile no text can be judged, so all that have a letter stay, with a warning.
+    """
+    if not profiles.languages:
+        log.warning("No language was learned; keeping every text that has a letter.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = unused_name(docs, "found")
+    language, score = F.col(found)["language"], F.col(found)["score"]
+    judged = docs.withColumn(found, _prediction(profiles, compared))
+    kept = judged.where((language != UNDETERMINED) & (score >= min_score))
+    return (kept.withColumn(fill, F.coalesce(fill, language)) if fill else kept).drop(found)

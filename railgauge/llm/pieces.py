@@ -152,7 +152,7 @@ def encode_documents(
 
     Rows with the same keys, null or not, and the same text get the same ids; add a column such as
     the epoch to ``keys`` to vary them. A null text has null ids and an empty text none, and both
-    have 0 pieces. Other columns are ignored. Nothing is shuffled.
+    have 0 pieces. An empty table stays empty, other columns are ignored, and nothing is shuffled.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("The dropout is a probability.")

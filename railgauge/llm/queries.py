@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.llm.frames import use_small_batches
 from railgauge.llm.importance import Draw, Features, resample
 from railgauge.llm.jaccard import jaccard_components
 from railgauge.llm.language import learn_profiles, with_language
@@ -151,7 +150,6 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by profiles learned without the ``held_out`` quarter."""
-    use_small_batches(spark)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     profiles = learn_profiles(docs.where("NOT held_out"))
@@ -159,15 +157,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's article, without its site's template."""
+    """Every page's article, and how much went as its site's template or for its markup."""
     extracted = with_main_text(read_table(spark, folder, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars)
+    return extracted.select("page_id", "url", "text", n_chars, "template_chars", "markup_chars")
 
 
 def dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids under merge dropout, and whether they decode to its text."""
-    use_small_batches(spark)
     return encode_documents(read_table(spark, folder, "documents"), load_model())
 
 

@@ -75,3 +75,11 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     """Add columns that are named like the operators' own."""
     names = "count digest domain epoch path size score shard tokens _row _drawn _domain _key"
     return frame.withColumns(dict.fromkeys(names.split(), F.lit("mine")))
+
+
+def splitmix(value: int) -> int:
+    """The finalizer of SplitMix64, in Python's own integers."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from xxhash import xxh32_intdigest
 
 from railgauge.llm.fingerprints import SIGNATURE_SIZE, as_text, likeness, phrases, with_fingerprints
 from tests.inspection import physical_plan
@@ -57,3 +58,28 @@ def test_rows_and_other_columns_stay_and_nothing_is_shuffled(spark):
     assert first[1] == " ".join(map(str, first[2]))
     assert "Exchange" not in physical_plan(signed)
     assert with_fingerprints(docs.limit(0), {"fingerprint": "text"}).collect() == []
+
+
+def plain_fingerprint(text):
+    dictionary, start = [], 0
+    for stop in range(1, len(text) + 1):
+        if text[start:stop] not in dictionary:
+            dictionary.append(text[start:stop])
+            start = stop
+    return sorted({xxh32_intdigest(phrase.encode()) // 2 for phrase in dictionary})[:SIGNATURE_SIZE]
+
+
+def plain_likeness(one, other):
+    left, right = set(plain_fingerprint(one)), set(plain_fingerprint(other))
+    smallest = sorted(left | right)[:SIGNATURE_SIZE]
+    return len(left & right & set(smallest)) / len(smallest) if smallest else 1.0
+
+
+def test_fingerprints_and_likeness_equal_a_plain_parse(spark):
+    rng = random.Random(4)
+    texts = [" ".join(words(rng, count)) for count in (0, 1, 30, 30, 900, 900)] + ["é😀" * 99]
+    pairs = list(zip(texts, texts[1:] + texts[:1]))
+    signed = with_fingerprints(table(spark, pairs, "a string, b string"), {"x": "a", "y": "b"})
+    assert tuples(signed.select("a", "x", likeness("x", "y"))) == sorted(
+        (a, plain_fingerprint(a), plain_likeness(a, b)) for a, b in pairs
+    )

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
+from statistics import mean
 
 import pytest
 
@@ -68,9 +70,32 @@ def test_without_lessons_nothing_is_determined(spark):
     assert predict(spark, nothing, ["the north"]) == [("und", 0.0)]
 
 
-def test_too_many_labels_are_an_error_not_a_cut(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        learn_profiles(table(spark, LESSONS, LABELLED), size=5, max_languages=2)
+def test_hundreds_of_languages_are_told_apart(spark):
+    lessons = [(f"l{n:03}", f"{chr(0x4E00 + n)}a{chr(0x5E00 + n)}") for n in range(300)]
+    many = learn_profiles(table(spark, lessons, LABELLED))
+    found = predict(spark, many, [text for _, text in lessons])
+    assert found == [(language, 1.0) for language, _ in lessons]
+
+
+def test_scores_equal_those_of_plainly_counted_grams(spark):
+    def ranking(text, length):
+        stream = f" {' '.join(text.lower().split())} "
+        grams = Counter(stream[i : i + n] for n in (1, 2, 3, 4) for i in range(len(stream) - n + 1))
+        del grams[" "]
+        tiebreak = {g: reduce(lambda h, c: (h * 0x9E3779B1 + ord(c)) % 2**32, g, 0) for g in grams}
+        return sorted(grams, key=lambda gram: (-grams[gram], tiebreak[gram]))[:length]
+
+    def distance(text, profile):
+        own = enumerate(ranking(text, 100))
+        return mean(abs(n - profile.index(gram)) if gram in profile else 100 for n, gram in own)
+
+    texts = ["the train is there", "der Zug ist oft late", "поезд на север", "wet Wetter"]
+    nearest = [
+        min((distance(text, ranking(lesson, 100)), language) for language, lesson in LESSONS[:3])
+        for text in texts
+    ]
+    found = predict(spark, learn_profiles(table(spark, LESSONS, LABELLED), size=100), texts)
+    assert found == [(language, pytest.approx(1 - far / 100)) for far, language in nearest]
 
 
 def test_held_out_documents_are_identified(spark, sample_feeds):

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -86,3 +88,36 @@ def test_odd_rows_and_clashing_columns(spark):
     kept = selected_documents(docs, Mixture(levels()))
     assert Counter(map(tuple, kept.collect())) == Counter((*row, *["mine"] * 4) for row in rows)
     assert mix(docs.limit(0), Mixture(levels(), total_tokens=5)).collect() == []
+
+
+def test_budgets_equal_plain_repeated_redistribution(spark):
+    rng = random.Random(6)
+    leaves = product(("web", "news", "books"), "xyz", "abc")
+    supply = {leaf: int(2 ** rng.uniform(0, 10)) for leaf in leaves}
+    expected = {}
+
+    def share_out(node, budget):
+        expected[node] = budget
+        room = Counter()
+        for leaf in supply:
+            if len(node) < 3 and leaf[: len(node)] == node:
+                room[leaf[: len(node) + 1]] += supply[leaf]
+        weights, shares = {child: 3 if child == ("web",) else 1 for child in room}, {}
+        while weights:
+            level = Fraction(budget - sum(shares.values()), sum(weights.values()))
+            full = {one: room[one] for one in weights if room[one] <= level * weights[one]}
+            shares |= full or {child: level * weight for child, weight in weights.items()}
+            weights = {child: weight for child, weight in weights.items() if child not in shares}
+        spare = budget - sum(map(int, shares.values()))
+        for place, child in enumerate(sorted(shares, key=lambda one: (-(shares[one] % 1), one))):
+            share_out(child, int(shares[child]) + (place < spare))
+
+    total = sum(supply.values()) * 2 // 3
+    share_out((), total)
+    assert budgets(spark, supply, total_tokens=total) == [expected[leaf] for leaf in supply]
+
+
+def test_repeated_rows_that_end_a_leaf_are_drawn_together(spark):
+    docs = table(spark, [(1, "web", "en", "a", "one two three")] * 2, DOCS)
+    mixed = mix(docs, Mixture(levels(), total_tokens=2))
+    assert tuples(mixed.select("doc_id", "taken_tokens")) == [(1, 2), (1, 2)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from railgauge.llm import merge_agenda
 from railgauge.llm.pieces import DEFAULT_MODEL_FILE, decode_documents, encode_documents, load_model
 from railgauge.llm.queries import dropout_pieces, read_table
-from tests.llm.corpus import table, tuples
+from tests.llm.corpus import splitmix, table, tuples
 
 SENTENCE = "Unfortunately the international timetable was rescheduled   again"
 AWKWARD = st.text(st.sampled_from("theinr  \n\t.é語😀\x00<>s/") | st.characters(codec="utf-8"))
@@ -95,3 +96,25 @@ def test_the_sample_corpus_comes_back_exactly(spark, library, sample_feeds):
     rows = dropout_pieces(spark, sample_feeds).toArrow().to_pylist()
     assert {row["doc_id"]: library.decode(row["piece_ids"]) for row in rows} == texts
     assert all(row["lossless"] for row in rows)
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_with_dropout_the_ids_are_those_of_a_plain_merge_loop(model, library, dropout):
+    def merged(text, key):
+        pieces = list(f" {text}".replace(" ", "▁"))
+        while True:
+            offers, position = [], 0
+            for place, pair in enumerate(pairwise(pieces)):
+                made = library.piece_to_id("".join(pair))
+                draw = splitmix(key + position * 0x9E3779B97F4A7C15 + made) >> 32
+                if made != library.unk_id() and draw >= int(dropout * 2**32):
+                    offers.append((-library.get_score(made), place))
+                position += len(pair[0])
+            if not offers:
+                return library.piece_to_id(pieces)
+            place = min(offers)[1]
+            pieces[place : place + 2] = ["".join(pieces[place : place + 2])]
+
+    texts = [SENTENCE] * 10 + ["interesting" * 12]
+    expected = [merged(text, number << 40) for number, text in enumerate(texts)]
+    assert encode(model, texts, dropout).to_pylist() == expected

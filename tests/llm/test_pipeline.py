@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from railgauge.llm.frames import settle
+from railgauge.llm.frames import BATCH_BYTES_SETTING, settle
+from railgauge.llm.language import learn_profiles
 from railgauge.llm.pieces import decode_documents, load_model
 from railgauge.llm.queries import CORPUS_SHARE, read_table
+from tests.inspection import configured
 from tests.llm.corpus import awkward_documents, table, tuples
 
 
@@ -51,13 +53,26 @@ def test_an_empty_corpus_gives_no_tokens(spark, sample_feeds, tmp_path):
         ("near_duplicates", [0, 3, 4, 5, 6, 7, 50, None, None]),
     ],
 )
-def test_a_filter_keeps_the_right_awkward_rows_unchanged(spark, stage, kept_ids):
+def test_a_filter_keeps_the_right_awkward_rows_and_only_fills_in_languages(spark, stage, kept_ids):
     docs = awkward_documents(spark)
     kept = tuples(dict(corpus_pipeline.STAGES)[stage](spark, docs, ""))
     assert [row[0] for row in kept] == kept_ids
+    if stage == "language_id":
+        docs = docs.fillna("en", ["lang"])
     assert Counter(kept) <= Counter(tuples(docs))
 
 
+def test_an_unlabelled_corpus_is_kept_or_judged_by_given_profiles(spark, caplog):
+    docs = awkward_documents(spark)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for profiles, language in ((None, None), (learn_profiles(docs), "en")):
+        with configured(spark, BATCH_BYTES_SETTING, "7m"):
+            kept = corpus_pipeline.identify_languages(spark, unlabelled, "", profiles)
+            assert spark.conf.get(BATCH_BYTES_SETTING) == "7m"
+        assert tuples(kept.select("lang")) == [(language,)] * 8
+        assert caplog.text.count("No language was learned") == 1
+
+
 def test_mixing_serves_small_and_unnamed_sources_beside_a_dominant_one(spark):
     docs = awkward_documents(spark)
     kept = tuples(corpus_pipeline.mix_sources(spark, docs, ""))

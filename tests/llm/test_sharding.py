@@ -5,10 +5,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from railgauge.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.inspection import configured
-from tests.llm.corpus import table, tuples
+from tests.llm.corpus import splitmix, table, tuples
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -59,3 +60,17 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert slots == list(range(rows))
+
+
+def test_places_equal_a_network_worked_through_number_by_number(spark):
+    def position(number):
+        left, right = divmod(number, 32)
+        for layer in range(8):
+            key = xxh64_intdigest(f"9/{layer}".encode())
+            left, right = right, left ^ splitmix(right + key) % 32
+        number = right * 32 + left
+        return number if number < 300 else position(number)
+
+    placed = assign_shards(table(spark, [(n * 5, "") for n in range(300)][::-1]), 7, seed=9)
+    expected = [(n * 5, *divmod(position(n), 7)) for n in range(300)]
+    assert tuples(placed.select("doc_id", "slot", "shard")) == expected
