@@ -1,42 +1,62 @@
 """From raw documents to training tokens: filter by language, deduplicate, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows of their input unchanged.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows of their input with all of
+its columns, whatever those are called. Every stage reads whole texts, however long, and makes an
+empty table of an empty one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.llm.frames import settle, unused_name, use_small_batches
+from railgauge.llm.frames import SMALL_BATCHES, settle, unused_name
 from railgauge.llm.jaccard import drop_near_duplicates
-from railgauge.llm.language import keep_identified, learn_profiles
+from railgauge.llm.language import LanguageProfiles, keep_identified, learn_profiles
 from railgauge.llm.mixing import selected_documents
 from railgauge.llm.pieces import encode_documents, load_model
 from railgauge.llm.queries import domain, read_table, training_mixture
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or fit none of the corpus's languages."""
-    use_small_batches(spark)
-    return keep_identified(docs, learn_profiles(docs))
+def identify_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, profiles: LanguageProfiles | None = None
+) -> DataFrame:
+    """Drop the documents that fit no language, and give the others one where ``lang`` is null.
+
+    The languages are those of ``profiles``, or else the corpus's own labels; a tie goes to the
+    first by name. Null texts and those without letters go, and repeated rows go or stay together.
+    If there are no labels at all, every text with a letter stays and a warning is logged.
+    """
+    kept = keep_identified(docs, profiles or learn_profiles(docs), fill="lang")
+    return settle(kept, "identified", SMALL_BATCHES)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of repeated rows one stays, and a null id comes last. Null and blank texts are copies of
+    nothing, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of the training mixture. One epoch only, so that no copies come back."""
+    """Keep the documents of the training mixture. One epoch only, so that no copies come back.
+
+    A null language or source is a branch of its own, and a null or blank text is never drawn.
+    Rows with the same id and text tie in the seeded order, and are drawn together.
+    """
     name = unused_name(docs, "domain")
     mixture = training_mixture(max_epochs=1, domain_column=name)
     return selected_documents(docs.withColumn(name, domain()), mixture).drop(name)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into piece ids with merge dropout, and check that they decode to it."""
-    use_small_batches(spark)
-    return encode_documents(docs, load_model())
+    """Turn each document into piece ids with merge dropout, and check that they decode to it.
+
+    A null text has null ids and an empty one none. Repeated rows get the same ids, and of equally
+    good merges the leftmost is made first. Only ``doc_id`` is carried over.
+    """
+    return settle(encode_documents(docs, load_model()), "pieces", SMALL_BATCHES)
 
 
 STAGES = [
