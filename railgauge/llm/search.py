@@ -173,7 +173,8 @@ def search(
     A query is the set of all terms in its text; rows that share an id are one query. Scores have
     six decimals, and ties go to the smaller id. A document with none of the terms is never a hit,
     so a query may get fewer than ``k``, and gets none if its id or text is null or it has no known
-    term. Queries are broadcast ``block_bytes`` at a time, and each block reads the index once.
+    term. Queries are broadcast ``block_bytes`` at a time, and each block reads the index once. An
+    empty index or query table gives no rows.
     """
     spark = queries.sparkSession
     mean_length = index.n_words / max(index.n_docs, 1)

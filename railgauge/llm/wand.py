@@ -1,10 +1,13 @@
 """One shard of an inverted index, and block-max WAND over it.
 
-A document is scored in full only if an upper bound on its score reaches the threshold, the score
-of the k-th best so far. The bound takes each long posting list's maximum over the document's block
-instead of reading the list (Ding and Suel, "Faster top-k document retrieval using block-max
-indexes", 2011). The pivots are found for a whole shard with array operations, not by moving one
-cursor at a time, and are scored best bound first so that the threshold rises early.
+Every posting list is stored with a maximum for each block of documents that it reaches into. A
+document is scored in full only if it passes two checks against the threshold, the score of the
+k-th best so far (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
+
+By the lists' maxima, the longest lists cannot make a pivot on their own. They trail: only the other
+lists are walked, and their documents are the pivots. By the maxima of the blocks that a pivot lies
+in, most pivots cannot reach the threshold either. The trailing lists skip straight to the few that
+can. Each step is taken for a whole shard with array operations, not a cursor at a time.
 """
 
 from __future__ import annotations
@@ -16,17 +19,19 @@ import pyarrow.compute as pc
 from railgauge.llm.arrays import offsets_of, ranges, tally
 
 SHARD_SCHEMA = (
-    "doc_ids array<long>, lengths array<long>, n_words long, "
-    "terms array<string>, frequencies array<int>, postings binary"
+    "doc_ids array<long>, lengths array<long>, n_words long, terms array<string>, "
+    "frequencies array<int>, postings binary, block_counts binary, blocks binary"
 )
 SCORE_DECIMALS = 6
 
 _NOT_A_TERM = r"[^\pL\pN]+"
 _POSTING = np.dtype([("doc", np.int32), ("count", np.int32)])
-_BLOCK = 8
-# A list is long if it holds one in this many of the shard's documents. A shorter one is hardly
-# more to read than its block maxima, which would also bound it badly.
-_LONG_LIST = 4
+# A block of a list is stored as a posting that none of its own can beat: the greatest count, in
+# the block's first document, which is its shortest.
+_BLOCK_BITS = 6
+# The share of the threshold that trailing lists may account for. More would spare few postings,
+# and let many more pivots through.
+_TRAILING_SHARE = 0.4
 # Bounds are compared with rounded scores, so they are given the rounding's width.
 _SLACK = 10.0**-SCORE_DECIMALS
 
@@ -49,6 +54,10 @@ def build_shard(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     )
     postings = np.empty(len(pairs), _POSTING)
     postings["doc"], postings["count"] = pairs & 0xFFFFFFFF, counts
+    keys, sizes = tally(pairs >> _BLOCK_BITS << _BLOCK_BITS)
+    blocks = np.empty(len(keys), _POSTING)
+    blocks["doc"] = keys & 0xFFFFFFFF
+    blocks["count"] = np.maximum.reduceat(counts, offsets_of(sizes)[:-1])
     return pa.record_batch(
         {
             "doc_ids": [doc_ids.to_numpy()[by_length]],
@@ -57,72 +66,92 @@ def build_shard(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             "terms": pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary),
             "frequencies": [np.bincount(pairs >> 32).astype(np.int32)],
             "postings": [postings.tobytes()],
+            "block_counts": [np.bincount(keys >> 32).astype(np.int32).tobytes()],
+            "blocks": [blocks.tobytes()],
         }
     )
 
 
 class Shard:
-    """A stored shard with its BM25 impacts worked out for the corpus's ``mean_length``.
+    """A stored shard, with its counts turned into BM25 impacts for the corpus's ``mean_length``.
 
-    A term adds its weight times its impact to a document's score. Long lists are laid out by
-    document, so that a pivot is looked up without reading the documents that were skipped.
+    A term adds its weight times its impact to a document's score. ``postings_read`` and ``scored``
+    count the postings, and the documents scored in full, of all searches so far.
     """
 
     def __init__(self, row: pa.StructScalar, mean_length: float, k1: float, b: float) -> None:
+        damping = k1 * (1 - b + b * row["lengths"].values.to_numpy() / mean_length)
+
+        def impacts(postings: np.ndarray) -> np.ndarray:
+            return postings["count"] * (k1 + 1) / (postings["count"] + damping[postings["doc"]])
+
         self.terms = row["terms"].values
         self._doc_ids = row["doc_ids"].values.to_numpy()
         self._frequencies = row["frequencies"].values.to_numpy()
         self._starts = offsets_of(self._frequencies)
         postings = np.frombuffer(row["postings"].as_buffer(), _POSTING)
-        self._docs = postings["doc"].astype(np.intp)
-        damping = k1 * (1 - b + b * row["lengths"].values.to_numpy() / mean_length)
-        self._impacts = postings["count"] * (k1 + 1) / (postings["count"] + damping[self._docs])
-
-        blocks = -(-len(self._doc_ids) // _BLOCK)
-        long = np.flatnonzero(self._frequencies * _LONG_LIST >= blocks * _BLOCK)
-        self._long_row = np.full(len(self.terms), -1)
-        self._long_row[long] = np.arange(len(long))
-        self._long_impacts = np.zeros((len(long), blocks * _BLOCK))
-        at, rows = self._postings_of(long, self._long_row[long])
-        self._long_impacts[rows, self._docs[at]] = self._impacts[at]
-        self._block_maxima = self._long_impacts.reshape(len(long), blocks, _BLOCK).max(axis=2)
-        self.scored = 0
-
-    def _postings_of(self, terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the terms' postings are, and each term's value once for each of them."""
-        lengths = self._frequencies[terms]
-        return ranges(self._starts[terms], lengths), values.repeat(lengths)
+        self._docs, self._impacts = postings["doc"].astype(np.intp), impacts(postings)
+        self._skip_index = np.arange(len(self.terms)).repeat(self._frequencies) << 32 | self._docs
+
+        blocks = np.frombuffer(row["blocks"].as_buffer(), _POSTING)
+        self._block_counts = np.frombuffer(row["block_counts"].as_buffer(), np.int32)
+        self._block_starts = offsets_of(self._block_counts)
+        self._block_numbers = (blocks["doc"] >> _BLOCK_BITS).astype(np.intp)
+        self._block_maxima = impacts(blocks)
+        self._list_maxima = np.maximum.reduceat(self._block_maxima, self._block_starts[:-1])
+        self.postings_read = self.scored = 0
 
     def top(
         self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents that have a term and reach the threshold."""
-        rows = self._long_row[terms]
-        is_long = rows >= 0
-        at, short_weights = self._postings_of(terms[~is_long], weights[~is_long])
-        rows, weights = rows[is_long], weights[is_long]
-        known = np.bincount(
-            self._docs[at], self._impacts[at] * short_weights, self._long_impacts.shape[1]
-        )
-        bounds = known + (weights @ self._block_maxima[rows]).repeat(_BLOCK)
-
-        ids, scores = self._doc_ids[:0], bounds[:0]
-        pivots = (bounds > max(threshold - _SLACK, 0)).nonzero()[0]
+        longest_first = np.argsort(-self._frequencies[terms], kind="stable")
+        terms, weights = terms[longest_first].astype(np.int64), weights[longest_first]
+        reach = np.cumsum(weights * self._list_maxima[terms])
+        ids, scores = self._doc_ids[:0], reach[:0]
+        if not len(terms) or reach[-1] <= threshold - _SLACK:
+            return ids, scores
+        cut = np.searchsorted(reach, _TRAILING_SHARE * (threshold - _SLACK))
+        trailing = terms[:cut], weights[:cut]
+        known = self._walk(terms[cut:], weights[cut:])
+        bounds = known + self._block_bounds(*trailing)
+
+        pivots = np.flatnonzero((bounds > threshold - _SLACK) & (known > 0))
         stride = 4 * k
         while len(pivots):
             if len(pivots) > stride:
                 pivots = pivots[np.argpartition(-bounds[pivots], stride)]
-            docs, pivots = pivots[:stride], pivots[stride:]
-            self.scored += len(docs)
-            exact = known[docs] + weights @ self._long_impacts[rows[:, None], docs]
-            rounded = exact.round(SCORE_DECIMALS)
-            good = (exact > 0) & (rounded >= threshold)
-            ids = np.concatenate([ids, self._doc_ids[docs[good]]])
-            scores = np.concatenate([scores, rounded[good]])
+            docs, pivots = np.sort(pivots[:stride]), pivots[stride:]
+            exact = (known[docs] + self._skip_to(docs, *trailing)).round(SCORE_DECIMALS)
+            ids = np.concatenate([ids, self._doc_ids[docs[exact >= threshold]]])
+            scores = np.concatenate([scores, exact[exact >= threshold]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
                 threshold = scores[-1]
                 pivots = pivots[bounds[pivots] > threshold - _SLACK]
-            stride *= 4
         return ids, scores
+
+    def _walk(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these lists, read whole, add to each document."""
+        lengths = self._frequencies[terms]
+        at = ranges(self._starts[terms], lengths)
+        self.postings_read += len(at)
+        gains = self._impacts[at] * weights.repeat(lengths)
+        return np.bincount(self._docs[at], gains, len(self._doc_ids))
+
+    def _block_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The most that these lists could add to each document, without reading a posting."""
+        counts, n_docs = self._block_counts[terms], len(self._doc_ids)
+        at = ranges(self._block_starts[terms], counts)
+        maxima = self._block_maxima[at] * weights.repeat(counts)
+        per_block = np.bincount(self._block_numbers[at], maxima, (n_docs >> _BLOCK_BITS) + 1)
+        return per_block.repeat(1 << _BLOCK_BITS)[:n_docs]
+
+    def _skip_to(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these lists add to a few documents, reading one posting of each list for each."""
+        wanted = terms[:, None] << 32 | docs
+        at = np.searchsorted(self._skip_index[:-1], wanted)
+        self.postings_read += at.size
+        self.scored += len(docs)
+        return weights @ ((self._skip_index[at] == wanted) * self._impacts[at])

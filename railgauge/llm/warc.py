@@ -152,6 +152,8 @@ def resolve_revisits(
     - ``no_validator`` if only the original has one, and ``validator_mismatch`` otherwise.
     - ``no_original`` if there is none, as for a revisit without a time or a usable URL.
 
+    A payload comes back whole, however long, and an empty table gives no rows.
+
     Null headers count as none. A repeated revisit gives a repeated row, and a repeated response
     changes nothing. Each URL's captures are searched an hour at a time, so no URL fills a task,
     and payloads take no part in the search.

@@ -81,3 +81,9 @@ def test_a_long_conversation_can_be_formatted_in_segments(spark):
         (1, ["2", "3"]),
         (2, ["4"]),
     ]
+
+
+def test_one_very_long_text_is_read_back_whole(spark):
+    text = "so </turn> é " * 200_000
+    formatted = format_conversations(table(spark, [(1, 0, "assistant", text)], TURNS))
+    assert read_back(formatted).first().loss == [text]

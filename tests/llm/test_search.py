@@ -62,12 +62,19 @@ def test_most_documents_are_never_scored_and_the_best_are_still_found():
     shard = Shard(row, row["n_words"].as_py() / len(docs), 1.2, 0.75)
     holders = row["frequencies"].values.to_numpy()
     weights = np.log1p((len(docs) - holders + 0.5) / (holders + 0.5))
-    found = []
-    for _, text in docs[:10]:
-        terms = pc.index_in(pa.array(set(text.split())), shard.terms).to_numpy()
-        found += zip(*shard.top(terms, weights[terms], 10))
-    assert found == [hit[2:] for hit in brute_force(docs, docs[:10], Bm25())]
-    assert shard.scored < 0.15 * 10 * len(docs)
+    expected = [hit[2:] for hit in brute_force(docs, docs[:10], Bm25())]
+
+    def postings_read(thresholds, hits):
+        found, shard.postings_read, shard.scored = [], 0, 0
+        for (_, text), threshold in zip(docs, thresholds):
+            terms = pc.index_in(pa.array(set(text.split())), shard.terms).to_numpy()
+            found += zip(*shard.top(terms, weights[terms], 10, threshold))
+        assert found == hits and shard.scored < 0.15 * 10 * len(docs)
+        return shard.postings_read
+
+    tenth_best = [score for _, score in expected[9::10]]
+    assert postings_read(tenth_best, expected) < 0.5 * postings_read([0.0] * 10, expected)
+    assert postings_read([1e6] * 10, []) == 0
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -137,3 +137,10 @@ def test_a_crawl_with_a_hot_url_matches_brute_force(spark):
 
 def test_an_empty_archive_has_no_revisits(spark):
     assert resolve_revisits(parsed(spark, [])).collect() == []
+
+
+def test_a_very_long_payload_comes_back_whole(spark):
+    payload = bytes(range(256)) * 20_000
+    original = record("a", "response", "http://x.example/", 0, message(200, (), payload))
+    records = parsed(spark, [original, revisit("b", "http://x.example/", 1)])
+    assert resolve_revisits(records).first().payload == payload
