@@ -48,8 +48,17 @@ def latest_announcements(announcements: DataFrame) -> DataFrame:
 
 
 def upsert_manifest(manifest: DataFrame, entries: DataFrame) -> DataFrame:
-    """The manifest with these entries added, in place of any for the same dates."""
-    return manifest.join(entries, "service_date", "left_anti").unionByName(entries)
+    """The manifest with these entries added, in place of any for the same dates.
+
+    Both have a row per date at most, so one task merges them and a commit costs no shuffle.
+    """
+    entry = F.struct("last_modified", "status").alias("entry")
+    old, new = (
+        rows.select("service_date", entry, F.lit(age).alias("age"))
+        for rows, age in ((manifest, 1), (entries, 0))
+    )
+    merged = old.union(new).coalesce(1).groupBy("service_date")
+    return merged.agg(F.min_by("entry", "age").alias("entry")).select("service_date", "entry.*")
 
 
 def with_stored_counts(

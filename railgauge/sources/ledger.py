@@ -87,7 +87,7 @@ def write_ledger(rows: DataFrame, path: str) -> None:
     """
     files = Files(rows.sparkSession)
     with files.staging_folder(path.rpartition("/")[0] or ".") as staging:
-        in_order = rows.repartition(1).sortWithinPartitions("service_date")
+        in_order = rows.coalesce(1).sortWithinPartitions("service_date")
         in_order.write.options(**WRITE_OPTIONS).csv(staging)
         [written] = files.matching(staging, "part-*")
         files.move(f"{staging}/{written}", path)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge.functions.arithmetic import floor_div
 from railgauge.functions.clock import DAY, first_wall_second
-from railgauge.functions.dates import month_start, week_start
+from railgauge.functions.dates import month_start
 from railgauge.operators import feed_state
 from railgauge.operators.joins import broadcast_if_small
 from railgauge.scratch import checkpoint
@@ -33,7 +33,7 @@ _CONFLICTS = """
 class ClosedStopArrivals:
     """Conflicts between where trains were seen and where alerts said there would be none.
 
-    Either side may come first, by any margin, so both are stored. A batch rebuilds the weeks in
+    Either side may come first, by any margin, so both are stored. A batch rebuilds the dates on
     which it brought sightings, and those with a visit on a day and at a stop that it newly closes.
     A sighting's time can lie far from its service date, so ``visits`` lists the days on which each
     stop saw trains. A closure that is merely repeated costs nothing.
@@ -42,12 +42,12 @@ class ClosedStopArrivals:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder = folder
         self.settings = settings
-        week, month = week_start("service_date"), month_start(F.col("start").cast("date"))
+        day, month = F.col("service_date"), month_start(F.col("start").cast("date"))
         year = F.trunc("service_date", "year")
-        self.sightings = FoldedTable(spark, f"{folder}/sightings", _SIGHTINGS, week, {})
+        self.sightings = FoldedTable(spark, f"{folder}/sightings", _SIGHTINGS, day, {})
         self.visits = FoldedTable(spark, f"{folder}/visits", _VISITS, year, {})
         self.closures = FoldedTable(spark, f"{folder}/closures", _CLOSURES, month, {})
-        self.table = PeriodTable(spark, f"{folder}/table", _CONFLICTS, week)
+        self.table = PeriodTable(spark, f"{folder}/table", _CONFLICTS, day)
 
     def follow(
         self, events: FileFeed, snapshots: FileFeed, interval: str | None = None
@@ -65,18 +65,18 @@ class ClosedStopArrivals:
         announced = checkpoint(closures.subtract(known))
         months, _ = self.closures.add(announced, batch_id)
 
-        weeks, seen = self.sightings.add(feed_state.sightings(events, self.settings), batch_id)
-        if weeks:
+        dates, seen = self.sightings.add(feed_state.sightings(events, self.settings), batch_id)
+        if dates:
             wall_day = floor_div(F.col("wall_second"), DAY).alias("wall_day")
             visits = seen.select("service_date", "route_id", "stop_id", wall_day)
             self.visits.add(visits.distinct(), batch_id)
         if months:
-            weeks |= self._weeks_visited_during(announced)
-        if weeks:
-            seen = self.sightings.read(weeks)
+            dates |= self._dates_visited_during(announced)
+        if dates:
+            seen = self.sightings.read(dates)
             self.table.overwrite(feed_state.closed_stop_arrivals(seen, self.closures.read()))
 
-    def _weeks_visited_during(self, closures: DataFrame) -> set[date]:
+    def _dates_visited_during(self, closures: DataFrame) -> set[date]:
         first_day = floor_div(first_wall_second(F.col("start")), DAY).alias("first_day")
         last_day = floor_div(first_wall_second(F.max("end")) - 1, DAY).alias("last_day")
         closed_days = closures.groupBy("route_id", "stop_id", first_day).agg(last_day)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.arithmetic import floor_div
 from railgauge.functions.clock import DAY
-from railgauge.functions.dates import on_dates, week_start
+from railgauge.functions.dates import on_dates
 from railgauge.operators import feed_state
 from railgauge.operators.delays import DELAY, HOURLY_GROUP, hourly_delay_summary
 from railgauge.operators.percentiles import histogram
@@ -20,8 +20,8 @@ from railgauge.streaming.incremental import IncrementalTable, PeriodTable
 from railgauge.streaming.keyed import KeyedTable
 
 
-def _week_of_epoch(column: str) -> Column:
-    return week_start(F.date_from_unix_date(floor_div(F.col(column), DAY).cast("int")))
+def _day_of_epoch(column: str) -> Column:
+    return F.date_from_unix_date(floor_div(F.col(column), DAY).cast("int"))
 
 
 class HourlyDelays(KeyedTable):
@@ -61,7 +61,7 @@ class TripProgress(IncrementalTable):
     """
 
     def period(self) -> Column:
-        return week_start("service_date")
+        return F.col("service_date")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return feed_state.progress_partials(batch)
@@ -70,21 +70,21 @@ class TripProgress(IncrementalTable):
         return feed_state.trip_progress(partials)
 
 
-class SlidingDelays(IncrementalTable):
+class SlidingDelays(KeyedTable):
     """Each line's delay over the past hour, every quarter of an hour, fed with event delays."""
 
     partial_schema = """
         line string, window_start bigint, n bigint, n_late bigint,
         total_delay_sec bigint, max_delay_sec bigint
     """
-    folds = {"n": F.sum, "n_late": F.sum, "total_delay_sec": F.sum, "max_delay_sec": F.max}
+    keys = ("line", "window_start")
     schema = """
         line string, window_start bigint, n bigint, n_late bigint,
         mean_delay_sec double, max_delay_sec bigint
     """
 
-    def period(self) -> Column:
-        return _week_of_epoch("window_start")
+    def day(self) -> Column:
+        return _day_of_epoch("window_start")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return feed_state.window_partials(batch, self.settings)
@@ -96,9 +96,9 @@ class SlidingDelays(IncrementalTable):
 class LateSpells(IncrementalTable):
     """Unbroken spells of badly late arrivals, fed with event delays.
 
-    A spell can run on over any number of weeks, and one late row can join two. Its bounds come
+    A spell can run on over any number of days, and one late row can join two. Its bounds come
     from the table of late slots, which has at most 96 rows a day per line and direction. Arrivals
-    and trips are counted again only for the weeks in which a spell changed.
+    and trips are counted again only for the days in which a spell changed.
     """
 
     partial_schema = """
@@ -114,11 +114,11 @@ class LateSpells(IncrementalTable):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        began = _week_of_epoch("first_timestamp")
+        began = _day_of_epoch("first_timestamp")
         self.spells = PeriodTable(spark, f"{folder}/spells", self.spell_schema, began)
 
     def period(self) -> Column:
-        return _week_of_epoch("slot")
+        return _day_of_epoch("slot")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return feed_state.late_partials(batch, self.settings)
@@ -138,14 +138,14 @@ class LateSpells(IncrementalTable):
     def _refresh_spells(self, touched: set[date]) -> None:
         slots = checkpoint(
             feed_state.slot_spells(self.table.read()).withColumns(
-                {"began": _week_of_epoch("first_timestamp"), "week": self.period()}
+                {"began": _day_of_epoch("first_timestamp"), "day": self.period()}
             )
         )
-        reaches = slots.select("began", "week").distinct().collect()
-        changed = {began for began, week in reaches if week in touched}
-        # A spell that grew may have swallowed ones that were filed under its later weeks.
-        rewritten = {week for began, week in reaches if began in changed}
-        needed = {week for began, week in reaches if began in rewritten}
+        reaches = slots.select("began", "day").distinct().collect()
+        changed = {began for began, day in reaches if day in touched}
+        # A spell that grew may have swallowed ones that were filed under its later days.
+        rewritten = {day for began, day in reaches if began in changed}
+        needed = {day for began, day in reaches if began in rewritten}
         spells = feed_state.late_spells(
             self.partials.read(needed), slots.where(on_dates("began", rewritten))
         )

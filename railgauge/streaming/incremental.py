@@ -24,7 +24,7 @@ Folds = Mapping[str, Callable[[str], Column]]
 
 
 class PeriodTable:
-    """Rows filed under the week or month that an expression gives them."""
+    """Rows filed under the day or month that an expression gives them."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: Column) -> None:
         self._table = PartitionedTable(spark, path, f"{schema}, {PERIOD} date", PERIOD)

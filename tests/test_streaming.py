@@ -169,7 +169,7 @@ def test_a_longer_range_is_filled_even_if_the_feed_has_nothing_new(spark, tmp_pa
         ]
 
 
-def test_an_old_closure_beside_a_current_one_leaves_the_weeks_between_alone(spark, tmp_path):
+def test_an_old_closure_beside_a_current_one_leaves_the_days_between_alone(spark, tmp_path):
     def closure(offset):
         return alert(effect="NO_SERVICE", stop_id="a", start=at(offset), end=at(offset + 1))
 
@@ -180,7 +180,7 @@ def test_an_old_closure_beside_a_current_one_leaves_the_weeks_between_alone(spar
     for number, offsets in enumerate(([30], [0, 30, 60])):
         write_archive(tmp_path / f"alert_snapshots.parquet/{number}.parquet", map(closure, offsets))
         live.follow("closed_stop_arrivals").awaitTermination()
-        between.append(files_in(tmp_path / f"live/closed_stop_arrivals/table/period={day(24)}"))
+        between.append(files_in(tmp_path / f"live/closed_stop_arrivals/table/period={day(30)}"))
     assert between[0] and between[0] == between[1]
     assert values(live.read("closed_stop_arrivals"), "service_date") == [day(0), day(30), day(60)]
 
@@ -192,8 +192,8 @@ def test_a_late_report_never_moves_a_train_back(spark, build, tmp_path):
     assert values(table.read(), "stops_seen", "reports", "last_stop_id") == [(3, 4, "far")]
 
 
-def test_a_late_arrival_joins_two_spells_across_the_turn_of_the_week(spark, build, tmp_path):
-    # Weeks of epoch seconds turn at midnight UTC, which is 19:00 on this Saturday.
+def test_a_late_arrival_joins_two_spells_across_the_turn_of_the_day(spark, build, tmp_path):
+    # Days of epoch seconds turn at midnight UTC, which is 19:00 on this Saturday.
     saturday, turn = day(2), 19 * 3600
 
     def late(seconds, trip_id):
