@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import offsets_of, portions
-from railgauge.llm.frames import BATCH_BYTES_SETTING, ROWS_PER_FILE_SETTING, settle
+from railgauge.llm.frames import BATCH_BYTES_SETTING, ROWS_PER_FILE_SETTING, SMALL_BATCHES, settle
 from railgauge.llm.wand import SHARD_SCHEMA, Shard, build_shard, split_terms
 from railgauge.operators.scans import scan, sum_before
 
@@ -75,8 +75,9 @@ def build_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> SearchIndex:
         .mapInArrow(build, SHARD_SCHEMA)
         .withColumn("draw", draw),
         "index",
-        # A shard is cut from one batch, and is too wide a row for Parquet to buffer many of.
-        {BATCH_BYTES_SETTING: 4 * shard_bytes, ROWS_PER_FILE_SETTING: 1},
+        # A batch, which may overrun its limit by a row, makes one shard. That is too wide a row
+        # for Parquet to buffer many of.
+        {BATCH_BYTES_SETTING: shard_bytes - shard_bytes // 16, ROWS_PER_FILE_SETTING: 1},
     )
     totals = shards.agg(F.count("*"), F.sum(F.size("doc_ids")), F.sum("n_words")).first()
     return SearchIndex(shards, *(total or 0 for total in totals))
@@ -154,6 +155,8 @@ def _search_wave(
             for row in batch.to_struct_array():
                 shard = Shard(row, mean_length, ranking.k1, ranking.b)
                 yield _search_shard(shard, block.value, thresholds, ranking.k)
+                # Or it would still be held while the next one is laid out.
+                del shard
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return settle(
@@ -162,6 +165,7 @@ def _search_wave(
         .withColumn("rank", F.row_number().over(by_score))
         .where(F.col("rank") <= ranking.k),
         "hits",
+        SMALL_BATCHES,
     )
 
 
