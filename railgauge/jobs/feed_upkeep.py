@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.sources import schemas
 from railgauge.sources.buckets import BucketedTable
+from railgauge.sources.catalogue import stamp_of
 from railgauge.sources.feeds import Feeds
+from railgauge.sources.files import Files
 from railgauge.threads import together
 
 CATALOGUED = {
@@ -19,6 +22,7 @@ CATALOGUED = {
     "stop_times": schemas.STOP_TIMES,
 }
 _STAGED_BY = {"stop_events": "service_date", "stop_times": "static_version_key"}
+_FILE_BYTES = 128 * 1024**2
 
 
 def audit_feed_files(feeds: Feeds) -> DataFrame:
@@ -32,18 +36,25 @@ def audit_feed_files(feeds: Feeds) -> DataFrame:
     return reduce(DataFrame.union, audits).select(*reported)
 
 
-def stage_feeds(feeds: Feeds, folder: str, buckets: int) -> Feeds:
+def _buckets_for(feeds: Feeds, name: str, partition: str) -> int:
+    partitions = max(feeds.calendar.select(partition).distinct().count(), 1)
+    return max(ceil(Files(feeds.spark).total_bytes(feeds.path(name)) / partitions / _FILE_BYTES), 1)
+
+
+def stage_feeds(feeds: Feeds, folder: str, buckets: int | None = None) -> Feeds:
     """Store the two large tables once in a new folder, and return the feeds that read them there.
 
     Events go by date and stop times by version, so a batch of dates reads only its own. Both are
-    bucketed by trip, so they stay where they are when the roster is too large to broadcast. Choose
-    as many ``buckets`` as the busiest date has hundreds of megabytes.
+    bucketed by trip, so they stay where they are when the roster is too large to broadcast. Unless
+    told, each gets as many ``buckets`` as make files of about 128 MB.
     """
     staged = replace(feeds, staged=folder)
 
     def stage(name: str, partition: str) -> None:
         table = BucketedTable(feeds.spark, staged.staged_path(name), CATALOGUED[name])
-        table.write(feeds.table(name, table.schema), partition, buckets)
+        stamp = stamp_of(feeds.spark, feeds.path(name))
+        rows = feeds.table(name, table.schema)
+        table.write(rows, partition, buckets or _buckets_for(feeds, name, partition), stamp)
 
     together(feeds.spark, *(partial(stage, *table) for table in _STAGED_BY.items()))
     return staged

@@ -2,7 +2,7 @@
 
 Clocks may change by any amount and at any time of day. The table covers the years from before the
 first change anywhere until the rules have been through a whole cycle of the calendar, so it answers
-for every time. That is about two thousand rows a zone, whatever the data.
+for every time. That is about four thousand rows a zone, whatever the data.
 """
 
 from __future__ import annotations

@@ -26,11 +26,11 @@ class BucketedTable:
     path: str
     schema: str
 
-    def exists(self) -> bool:
-        files = Files(self.spark)
-        return files.is_folder(self.path) and files.exists(self._note)
+    def stamp(self) -> str | None:
+        """The stamp that the table was written with; none until it is complete."""
+        return Files(self.spark).read_note(self._note).get("stamp")
 
-    def write(self, rows: DataFrame, partition: str, buckets: int) -> None:
+    def write(self, rows: DataFrame, partition: str, buckets: int, stamp: str) -> None:
         """Fill a new folder. Rebalancing splits the bucket of a hot trip over several tasks."""
         name = f"railgauge_{uuid.uuid4().hex}"
         (
@@ -43,7 +43,7 @@ class BucketedTable:
         )
         # The table has a path of its own, so this forgets the name and leaves the files.
         self.spark.sql(f"DROP TABLE {name}")
-        note = {"name": name, "partition": partition, "buckets": buckets}
+        note = {"name": name, "partition": partition, "buckets": buckets, "stamp": stamp}
         Files(self.spark).write_note(self._note, note)
 
     def read(self) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,13 +18,16 @@ from railgauge.sources.events import EventTable
 from railgauge.sources.files import Files
 from railgauge.sources.tables import empty_frame
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feeds:
     """Opens each table when it is asked for, so a folder need only hold what a job reads.
 
     The tables' file catalogues are kept under ``catalogues``, or else in the shared folder.
-    ``staged`` names a folder with bucketed copies of some tables, to be read in their place.
+    ``staged`` names a folder with bucketed copies of some tables. Each is read in place of its
+    table for as long as that stays as it was.
     """
 
     spark: SparkSession
@@ -56,11 +60,11 @@ class Feeds:
     @property
     def event_source(self) -> EventTable:
         """The stop events for an ingest, which should know whether they are stored by date."""
+        if copy := self._staged_copy("stop_events", schemas.STOP_EVENTS):
+            return EventTable(copy.read(), by_date=True)
         files, path = Files(self.spark), self.path("stop_events")
-        by_date = self._staged_copy("stop_events", schemas.STOP_EVENTS) or (
-            files.is_folder(path) and files.matching(path, "service_date=*")
-        )
-        return EventTable(self.stop_events, bool(by_date))
+        by_date = files.is_folder(path) and bool(files.matching(path, "service_date=*"))
+        return EventTable(replace(self, staged=None).stop_events, by_date)
 
     @property
     def trips(self) -> DataFrame:
@@ -112,7 +116,12 @@ class Feeds:
 
     def _staged_copy(self, name: str, schema: str) -> BucketedTable | None:
         copy = BucketedTable(self.spark, self.staged_path(name), schema)
-        return copy if self.staged and copy.exists() else None
+        if not self.staged or not (stamp := copy.stamp()):
+            return None
+        if stamp != stamp_of(self.spark, self.path(name)):
+            log.warning("%s has changed since it was staged; reading it instead", self.path(name))
+            return None
+        return copy
 
     def _optional(self, name: str, schema: str) -> DataFrame:
         present = Files(self.spark).exists(self.path(name))

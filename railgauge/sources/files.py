@@ -51,6 +51,10 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def total_bytes(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def in_full(self, path: str) -> str:
         """A path with its file system, and from the root."""
         return self._locate(path)[1].toString()

@@ -18,6 +18,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
+        # Without its native library Hadoop starts a process for each file, which vfork makes cheap.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn768m -Djdk.lang.Process.launchMechanism=VFORK"
+        ),
     }
     session = build_session(8, overrides)
     yield session

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 import pytest
 
@@ -77,3 +78,12 @@ def test_without_broadcasts_the_staged_side_is_not_shuffled(spark, plain, staged
         assert [len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) for plan in plans] == [2, 1]
         assert "Bucketed: true" in plans[1]
         assert values(frames[1]) == values(frames[0])
+
+
+def test_a_table_that_changed_since_it_was_staged_is_read_itself(spark, plain, tmp_path):
+    feeds = Feeds(spark, str(shutil.copytree(plain.folder, tmp_path / "feeds")))
+    staged = stage_feeds(feeds, str(tmp_path / "staged"))
+    assert staged.event_source.by_date
+    write_table(tmp_path / "feeds/stop_events.parquet", schemas.STOP_EVENTS, [event()])
+    source = staged.event_source
+    assert not source.by_date and source.events.count() == 1
