@@ -13,12 +13,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.frames import settle, unused_name
+from railgauge.llm.frames import SMALL_BATCHES, settle, unused_name
 from railgauge.llm.prefix_join import PrefixJoin
 from railgauge.llm.shingle_sets import Similarity, ordered_sets
 from railgauge.operators.joins import broadcast_if_small
 
-# Up to this many copies of a text may travel to its block. Of more, only one is sent.
+# Up to this many copies of a set may travel to its block. Of more, only one is sent.
 _COPIES_SHUFFLED = 64
 
 
@@ -47,7 +47,8 @@ def _members_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFram
     sent = texts.join(broadcast_if_small(much_copied), "digest", "left").where(
         "copies IS NULL OR doc_id <=> sender"
     )
-    return members.drop("bytes"), settle(ordered_sets(sent, blocks, similarity), "sets")
+    sets = ordered_sets(sent, blocks, similarity)
+    return members.drop("bytes"), settle(sets, "sets", SMALL_BATCHES)
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:

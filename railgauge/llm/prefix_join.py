@@ -173,33 +173,23 @@ class PrefixJoin:
         )
         return self._matched(pairs.toDF("entry", "other"))
 
-    def _with_enough_matches(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose lengthened prefixes share as many shingles as both demand."""
-        least_overlap = _ceiling(F.col("size"), self._threshold)
-        prefixes = self._sets.select(
-            "node",
-            "size",
-            "matches",
-            F.size("shared").alias("shared_size"),
-            _prefix("shared", least_overlap, F.col("matches")).alias("prefix"),
-        )
+    def _has_enough_matches(self) -> Column:
+        """Whether a pair's lengthened prefixes share as many shingles as both sets demand."""
         matches = F.least("one.matches", "other.matches")
-        left_out = self._overlap_needed(F.col("one.size"), F.col("other.size")) - matches
-        one, other = (
-            F.slice(f"{side}.prefix", 1, (F.col(f"{side}.shared_size") - left_out).cast("int"))
-            for side in ("one", "other")
-        )
-        shared = F.size(F.array_intersect(one, other))
-        return _with_both(candidates, prefixes).where(shared >= matches)
+        needed = self._overlap_needed(F.col("one.size"), F.col("other.size"))
+        one, other = (_prefix(f"{side}.shared", needed, matches) for side in ("one", "other"))
+        return F.size(F.array_intersect(one, other)) >= matches
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        sets = self._sets.select("node", "size", "shared")
-        common = F.size(F.array_intersect("one.shared", "other.shared"))
+        """Each side is joined once. Whole sets are compared only if their prefixes match enough."""
+        sets = self._sets.select("node", "size", "matches", "shared")
+        overlap = F.size(F.array_intersect("one.shared", "other.shared"))
+        common = F.when(self._has_enough_matches(), overlap).otherwise(0)
         sizes = F.col("one.size"), F.col("other.size")
         return (
-            _with_both(self._with_enough_matches(candidates), sets)
+            _with_both(candidates, sets)
             .where(common >= self._overlap_needed(*sizes))
-            .select("node", "neighbour", (common / (sum(sizes) - common)).alias("jaccard"))
+            .select("node", "neighbour", (overlap / (sum(sizes) - overlap)).alias("jaccard"))
         )
 
     def _label(self, links: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Texts as sets of word shingles, ordered from the rarest in the corpus, with adaptive prefixes.
 
-Texts are dealt into blocks of a bounded size. Each block counts its own shingles and sends the
-counts to as many counting buckets as there are blocks. A bucket adds them up and answers only for
-the shingles that several texts share. However frequent a shingle is, it is sent once per block.
+Each text is shingled once, where it is read. The sets are dealt into blocks of a bounded size, a
+block to a task. Each block counts its own shingles, learns their totals from a counting network,
+and orders its sets by them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,29 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from railgauge.llm.arrays import offsets_of, pack, ranges, tally, unpack
+from railgauge.llm.arrays import offsets_of, pack, portions, tally, unpack
+from railgauge.llm.shingle_counts import RUNS, CountingNetwork, shared_totals
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS_PER_TASK = 2
-_BLOCK_COUNTS = "bucket long, block long, first long, tags binary, counts binary"
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts link if their sets of ``words``-word shingles have a Jaccard index of ``threshold``.
 
-    The other two change the cost only. A prefix is lengthened to demand at most ``max_matches``
-    shared shingles, and a task holds about ``block_bytes`` of text at a time.
+    The others change the cost only. A prefix is lengthened to demand at most ``max_matches``
+    shared shingles. A task holds the sets of about ``block_bytes`` of text, and sends their counts
+    to at most ``max_fan_out`` other tasks.
     """
 
     words: int = 5
     threshold: Fraction = Fraction(3, 4)
     max_matches: int = 8
     block_bytes: int = 8 << 20
+    max_fan_out: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
+        if self.max_fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
 
 def shingle_hashes(text: bytes, words: int) -> np.ndarray:
@@ -72,53 +76,19 @@ def choose_matches(partners: np.ndarray, size: int, similarity: Similarity) -> i
     return int(matches[np.argmin(candidates * matches + verified * size)])
 
 
-def _block_sets(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
-    sets = [shingle_hashes(text.as_py(), words) for text in block["text"].cast(pa.binary())]
-    return np.concatenate(sets), offsets_of([len(one) for one in sets])
-
-
-def _count_block(block: pa.Table, words: int, buckets: int) -> pa.Table:
-    """The block's sorted vocabulary, cut by the hashes' high half and sent as their low half.
-
-    Now and then two shingles are thus counted as one. That makes both look more frequent to every
-    block alike, so the order stays the same everywhere, which is all that exactness needs.
-    """
-    vocabulary, counts = tally(_block_sets(block, words)[0])
-    targets, lengths = tally((vocabulary >> 32) * np.uint64(buckets) >> 32)
-    offsets = offsets_of(lengths)
-    return pa.table(
-        {
-            "bucket": targets.astype(np.int64),
-            "block": pa.repeat(block["block"][0], len(targets)),
-            "first": offsets[:-1],
-            "tags": pack(vocabulary.astype(np.uint32), offsets),
-            "counts": pack(counts.astype(np.uint32), offsets),
-        }
-    )
-
-
-def _total_bucket(bucket: pa.Table) -> pa.Table:
-    """For each block, the places in its vocabulary of the shared shingles, and their totals."""
-    tags, offsets = unpack(bucket["tags"], np.uint32)
-    shingle = pd.factorize(tags)[0]
-    totals = np.bincount(shingle, unpack(bucket["counts"], np.uint32)[0]).astype(np.int64)[shingle]
-    shared = np.flatnonzero(totals > 1)
-    places = ranges(bucket["first"].to_numpy(), np.diff(offsets))[shared]
-    edges = np.searchsorted(shared, offsets)
-    return pa.table(
-        {
-            "block": bucket["block"],
-            "places": pack(places.astype(np.uint32), edges),
-            "totals": pack(totals[shared], edges),
-        }
-    )
+def _shingled(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for rows in portions(batch["text"], similarity.block_bytes):
+        texts = batch["text"][rows].cast(pa.binary()).to_pylist()
+        sets = [shingle_hashes(text, similarity.words) for text in texts]
+        packed = pack(np.concatenate(sets), offsets_of([len(one) for one in sets]))
+        yield pa.record_batch({"digest": batch["digest"][rows], "shingles": packed})
 
 
 def _order_block(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:
-    shingles, offsets = _block_sets(block, similarity.words)
-    shared = pd.Index(tally(shingles)[0][unpack(answers["places"], np.uint32)[0]])
-    totals = np.append(unpack(answers["totals"], np.int64)[0], 1)
-    partners = totals[shared.get_indexer(shingles)] - 1
+    shingles, offsets = unpack(block["shingles"], np.uint64)
+    places, totals = shared_totals(answers)
+    shared = pd.Index(tally(shingles)[0][places])
+    partners = np.append(totals, 1)[shared.get_indexer(shingles)] - 1
 
     sizes = np.diff(offsets)
     matches: list[int | None] = [None] * len(sizes)
@@ -132,7 +102,7 @@ def _order_block(block: pa.Table, answers: pa.Table, similarity: Similarity) ->
     return pa.table(
         {
             "digest": block["digest"],
-            "node": (block["block"][0].as_py() << 32) + np.arange(len(sizes)),
+            "node": (block["cell"][0].as_py() << 32) + np.arange(len(sizes)),
             "size": sizes,
             "matches": pa.array(matches, pa.int32()),
             "shared": pa.array(ordered, pa.list_(pa.int64())),
@@ -145,30 +115,26 @@ def ordered_sets(texts: DataFrame, blocks: int, similarity: Similarity) -> DataF
 
     ``node`` numbers the text and ``size`` counts its shingles. ``shared`` lists those that other
     texts have too, by frequency and then hash; the rest would come before them and match nothing.
-    It is null, like ``matches``, if they are too few for any link. The texts are shuffled once,
-    into as many tasks as their size asks for.
+    It is null, like ``matches``, if they are too few for any link. No text is shuffled. The sets
+    are, once, into at least ``blocks`` tasks; counting and ordering both read that shuffle.
     """
+    network = CountingNetwork.spanning(blocks, similarity.max_fan_out)
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _shingled(batch, similarity)
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(block, similarity.words, blocks)
+        vocabulary, counts = tally(unpack(block["shingles"], np.uint64)[0])
+        return network.runs(block["cell"][0].as_py(), vocabulary, counts)
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _order_block(block, answers, similarity)
 
-    tasks = max(blocks // _BLOCKS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
-    by_block = (
-        texts.select(F.pmod(F.xxhash64("digest"), blocks).alias("block"), "digest", "text")
-        .repartition(tasks, "block")
-        .dropDuplicates(["block", "digest"])
-        .groupBy("block")
-    )
-    answers = (
-        by_block.applyInArrow(count, _BLOCK_COUNTS)
-        .repartition(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_total_bucket, "block long, places binary, totals binary")
-        .repartition(tasks, "block")
-    )
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(
+    sets = texts.select("digest", "text").mapInArrow(shingle, "digest binary, shingles binary")
+    placed = sets.withColumn("cell", F.pmod(F.xxhash64("digest"), network.cells).cast("int"))
+    by_block = network.deal(placed).dropDuplicates(["cell", "digest"]).groupBy("cell")
+    answers = network.answers(by_block.applyInArrow(count, RUNS))
+    return by_block.cogroup(answers.groupBy("cell")).applyInArrow(
         order, "digest binary, node long, size long, matches int, shared array<long>"
     )

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,7 +12,8 @@ import pytest
 from railgauge.llm import prefix_join
 from railgauge.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from railgauge.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
-from railgauge.llm.shingle_sets import Similarity, choose_matches
+from railgauge.llm.shingle_counts import CountingNetwork
+from railgauge.llm.shingle_sets import Similarity, choose_matches, ordered_sets, shingle_hashes
 from tests.comparison import assert_matches_sql
 from tests.inspection import configured
 from tests.llm.corpus import table, tuples, words
@@ -62,6 +64,33 @@ def test_every_link_is_found(spark, similarity):
     assert tuples(links) == brute_force(texts, similarity)[0]
 
 
+@pytest.mark.parametrize("max_fan_out", [2, 3, 8])
+def test_sets_are_ordered_by_true_frequency_through_any_number_of_hops(spark, max_fan_out):
+    texts = list(dict.fromkeys(drifting_copies(3, 120)))
+    hashes = [shingle_hashes(text.encode(), 5).tolist() for text in texts]
+    counts = Counter(shingle for own in hashes for shingle in own)
+    expected = {}
+    for number, own in enumerate(hashes):
+        shared = sorted((counts[shingle], shingle) for shingle in own if counts[shingle] > 1)
+        is_linkable = own and 4 * len(shared) >= 3 * len(own)
+        expected[number] = [shingle for _, shingle in shared] if is_linkable else []
+
+    docs = table(spark, enumerate(texts)).selectExpr("binary(string(doc_id)) AS digest", "text")
+    sets = ordered_sets(docs, 8, Similarity(max_fan_out=max_fan_out))
+    found = {int(row.digest): [one % 2**64 for one in row.shared or []] for row in sets.collect()}
+    assert found == expected
+    plan = sets._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == 1
+    assert "hashpartitioning" not in plan
+
+
+def test_a_cell_sends_a_bounded_number_of_runs_however_many_blocks_there_are():
+    network = CountingNetwork.spanning(12_500_000, 1024)
+    assert (network.hops, network.fan_out) == (3, 233)
+    vocabulary = np.sort(np.random.default_rng(4).integers(0, 2**64, 100_000, np.uint64))
+    assert len(network.runs(12_345_678, vocabulary, np.ones(100_000, np.int64))) == 233
+
+
 def test_components_match_brute_force_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(prefix_join, "_POSTINGS_PER_TILE", 7)
     monkeypatch.setattr(prefix_join, "_CHEAP_COMPARISONS", 0)
