@@ -172,13 +172,14 @@ class FileCatalogue:
 
     def _rows(self, entries: DataFrame, schema: str) -> DataFrame:
         present = entries.where(F.col("change") != REMOVED)
-        kinds = present.groupBy("layout", F.col("rows") > 0).agg(F.min(F.struct(*DataFile._fields)))
+        depth, example = F.regexp_count("path", F.lit("/")), F.min(F.struct(*DataFile._fields))
+        kinds = present.groupBy("layout", F.col("rows") > 0, depth).agg(example)
         examples = [DataFile(*row[-1]) for row in kinds.collect()]
         _require_sound(examples, schema)
         path = F.col("path")
-        # Files need only be named one by one if they must be told apart.
+        # Files need only be named one by one if they differ, or one's folder may hold another's.
         if len(examples) == 1 and not drifted_columns(examples[0].layout, schema):
-            path = F.regexp_replace(path, "/[^/]*$", "") if self._base() else path
+            path = F.regexp_replace(path, "[^/]+$", "") if self._base() else path
         layouts = present.where(F.col("rows") > 0).select(path, "layout").distinct()
         return read_paths(self._spark, layouts.toLocalIterator(), schema, self._base())
 

@@ -31,6 +31,8 @@ _PLAIN_TYPES = {
     "BYTE_ARRAY": "string",
     "FIXED_LEN_BYTE_ARRAY": "binary",
 }
+# By their bits, the unsigned integers that the signed type of the same width cannot hold.
+_UNSIGNED_TYPES = {32: "bigint", 64: "decimal(20, 0)"}
 
 
 class DataFile(NamedTuple):
@@ -70,6 +72,8 @@ def _stored_kind(column: pq.ColumnSchema) -> str:
             return "date"
         case "Decimal":
             return f"decimal({column.precision}, {column.scale})"
+        case "Int" if not annotation["isSigned"]:
+            return _UNSIGNED_TYPES.get(annotation["bitWidth"], "int")
         case "Null":
             return ALL_NULL
     return _PLAIN_TYPES[column.physical_type]

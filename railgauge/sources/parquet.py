@@ -1,8 +1,9 @@
 """Reading Parquet files under a declared schema, whatever physical types their writer chose.
 
-Writers turn integers with gaps into doubles with NaN, give an empty column no type at all, keep
-times in nanoseconds, and flatten nested names with dots. Files are grouped by how they store the
-declared columns, and each group is one scan, so no file is ever read by another's layout.
+Writers turn integers with gaps into doubles with NaN, take ids and dates for numbers, give an empty
+column no type at all, keep times in nanoseconds, and flatten nested names with dots. Files are
+grouped by how they store the declared columns and how their folders are nested. Each group is one
+scan, so no file is ever read by another's layout.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from railgauge.sources.footers import ALL_NULL, NANOSECONDS, DataFile
 FILE_URI = "_file_uri"
 READ_FAILURES = (UnreadableFileError, PySparkException, Py4JJavaError)
 
+_FLOATING = ("float", "double")
+_NUMBERS = ("int", "bigint", *_FLOATING)
+# How Spark's errors name a damaged file, a type that cannot be converted, and a bad value.
+_DATA_ERRORS = ("[FAILED_READ_FILE", "[DATATYPE_MISMATCH.CAST", "SQLSTATE: 22")
+
 
 class Fault(NamedTuple):
     """Why some input cannot be used: a short code for programs, and a sentence for people."""
@@ -43,7 +49,7 @@ class _Column(NamedTuple):
 
     @property
     def is_as_declared(self) -> bool:
-        may_hold_nan = self.kind in ("float", "double")
+        may_hold_nan = self.kind in _FLOATING
         return (self.name, self.kind) == (self.stored_name, self.stored_kind) and not may_hold_nan
 
     @property
@@ -58,13 +64,24 @@ class _Column(NamedTuple):
         value = f"`{self.stored_name}`"
         if self.stored_kind == ALL_NULL:
             value = "NULL"
-        elif self.stored_kind in ("float", "double"):
+        elif self.stored_kind in _FLOATING:
             value = f"nanvl({value}, NULL)"
         elif self.stored_kind == NANOSECONDS:
             zoned = self.kind == "timestamp"
             epoch = "timestamp_micros(0)" if zoned else "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
             value = f"timestampadd(MICROSECOND, ({value} - pmod({value}, 1000)) DIV 1000, {epoch})"
-        return f"CAST({value} AS {self.kind}) AS `{self.name}`"
+        return f"CAST({self._as_meant(value)} AS {self.kind}) AS `{self.name}`"
+
+    def _as_meant(self, value: str) -> str:
+        """Where a plain cast would not do: a date's number is yyyymmdd, and the id 7.0 is "7"."""
+        if self.kind == "date" and self.stored_kind in _NUMBERS:
+            return f"to_date(string(bigint({value})), 'yyyyMMdd')"
+        if self.kind in _NUMBERS and self.stored_kind == "date":
+            return f"year({value}) * 10000 + month({value}) * 100 + day({value})"
+        if self.kind == "string" and self.stored_kind in _FLOATING:
+            whole = f"try_cast({value} AS bigint)"
+            return f"if({whole} = {value}, string({whole}), string({value}))"
+        return value
 
 
 @cache
@@ -103,7 +120,7 @@ def fault_behind(failure: Exception) -> Fault | None:
     if isinstance(failure, UnreadableFileError):
         return Fault("unreadable", str(failure))
     for line in str(failure).splitlines():
-        if "[FAILED_READ_FILE" in line or "SQLSTATE: 22" in line:
+        if any(mark in line for mark in _DATA_ERRORS):
             return Fault("unreadable", line)
     return None
 
@@ -112,6 +129,15 @@ def without_globbing(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _nesting(path: str) -> str:
+    """The folders down to a path's last ``NAME=VALUE``, without the values.
+
+    Spark infers one set of folder columns per scan, so paths that differ in this cannot share one.
+    """
+    folders = re.match(r".*=[^/]*/", path)
+    return re.sub("=[^/]*", "=", folders[0]) if folders else ""
+
+
 def _scan(
     spark: SparkSession,
     conversion: Sequence[_Column],
@@ -136,17 +162,17 @@ def read_paths(
     base: str | None = None,
     with_uri: bool = False,
 ) -> DataFrame:
-    """The rows at some paths, each given with its layout and read once.
+    """The rows at some paths, each given with its layout and read once. A folder's ends in ``/``.
 
     NaN becomes null, a column that a file lacks is null, and undeclared columns are ignored.
     Folders ``NAME=VALUE`` below ``base`` give columns. ``with_uri`` adds the column ``FILE_URI``.
     """
-    groups: dict[tuple[_Column, ...], set[str]] = defaultdict(set)
+    groups: dict[tuple[tuple[_Column, ...], str], set[str]] = defaultdict(set)
     for path, layout in layouts:
-        groups[_conversion(layout, schema)].add(path)
+        groups[_conversion(layout, schema), _nesting(path) if base else ""].add(path)
     if not groups:
         return spark.createDataFrame([], schema + f", {FILE_URI} string" * with_uri).limit(0)
-    scans = [_scan(spark, *group, base, with_uri) for group in groups.items()]
+    scans = [_scan(spark, kind, paths, base, with_uri) for (kind, _), paths in groups.items()]
     return reduce(DataFrame.union, scans)
 
 

@@ -13,7 +13,7 @@ from railgauge.sources import catalogue, schemas
 from railgauge.sources.feeds import Feeds
 from railgauge.sources.files import Files
 from railgauge.sources.footers import as_table
-from tests.builders import calls, day, event, trip, values, write_table
+from tests.builders import calls, day, event, service, trip, values, write_table
 
 # For each table: a row with a null, which pandas leaves untyped, and one without.
 TABLES = {
@@ -102,6 +102,38 @@ def test_a_folder_per_date_gives_its_files_their_date(spark, tmp_path):
     assert source.by_date and values(source.events, "service_date") == [day(0), day(1), day(1)]
 
 
+@pytest.mark.parametrize("few_files", [catalogue.FEW_FILES, 0])
+@pytest.mark.parametrize(
+    "places",
+    [
+        ("service_date={}", ".", "older"),
+        ("service_date={}", "service_date={}/part=1", "older/service_date={}"),
+    ],
+)
+def test_files_in_and_outside_date_folders_all_count(
+    spark, tmp_path, monkeypatch, places, few_files
+):
+    monkeypatch.setattr(catalogue, "FEW_FILES", few_files)
+    for number, place in enumerate(places):
+        path = tmp_path / "stop_events.parquet" / place.format(day(number)) / "0.parquet"
+        write_table(path, schemas.STOP_EVENTS, [event(0, day(number))])
+    events = Feeds(spark, str(tmp_path)).stop_events
+    assert values(events, "service_date") == [day(0), day(1), day(2)]
+
+
+def test_ids_and_dates_keep_their_meaning_when_stored_as_numbers(spark, tmp_path):
+    feeds, numbered = Feeds(spark, str(tmp_path)), int(f"{day(0):%Y%m%d}")
+    events = pd.DataFrame([event()] * 3).assign(
+        service_date=numbered, trip_id=[67123456, None, 1.5], stop_timestamp=2**31 + 5
+    )
+    events.astype({"stop_timestamp": "uint32"}).to_parquet(feeds.path("stop_events"))
+    assert values(feeds.stop_events, "trip_id", "service_date", "stop_timestamp") == [
+        (trip_id, day(0), 2**31 + 5) for trip_id in (None, "1.5", "67123456")
+    ]
+    pd.DataFrame([service()]).assign(service_date=day(0)).to_parquet(feeds.path("service_calendar"))
+    assert values(feeds.calendar, "service_date") == [numbered]
+
+
 def test_the_audit_tells_what_became_of_every_file(spark, tmp_path, inspected):
     folder, feeds = tmp_path / "stop_times.parquet", Feeds(spark, str(tmp_path))
     for name in ("gone", "same", "touched"):
