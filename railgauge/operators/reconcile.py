@@ -6,8 +6,10 @@ whole index with the manifest.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,19 @@ def stale_dates(index: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def with_revisions(index: DataFrame, revisions: Mapping[date, int]) -> DataFrame:
+    """The index with each date's stamp moved on by a microsecond per revision of its rows.
+
+    A stamp then rises whenever the publisher's or the revision does, whatever any clock says.
+    """
+    if not revisions:
+        return index
+    numbers = pa.table({"service_date": list(revisions), "revision": list(revisions.values())})
+    stamp = F.timestamp_micros(F.unix_micros("last_modified") + F.zeroifnull("revision"))
+    revised = index.join(index.sparkSession.createDataFrame(numbers), "service_date", "left")
+    return revised.withColumn("last_modified", stamp).drop("revision")
+
+
 def backlog(
     index: DataFrame, manifest: DataFrame, start_date: date | None = None, limit: int = 0
 ) -> DataFrame:

@@ -33,6 +33,9 @@ class EventSource(Protocol):
     # Whether some dates can be read without touching the rows of all others.
     by_date: bool
 
+    def revisions(self) -> dict[date, int]:
+        """For the dates whose rows change unknown to the index, a number that rises each time."""
+
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         """What can be seen to be wrong with some of the dates without reading their rows."""
 
@@ -47,6 +50,9 @@ class EventTable:
     events: DataFrame
     by_date: bool = False
 
+    def revisions(self) -> dict[date, int]:
+        return {}
+
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         return {}
 
@@ -61,6 +67,9 @@ class LinkedEventFiles:
     spark: SparkSession
     by_date: ClassVar[bool] = True
 
+    def revisions(self) -> dict[date, int]:
+        return {}
+
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         files = Files(self.spark)
         found = in_parallel(lambda link: _fault(files, link), list(links.values()))

@@ -20,7 +20,8 @@ class LandedEvents:
     """The table under ``folder``. It is an ``EventSource``, so an ingest can read its dates.
 
     A batch writes a folder of its own under each date that it has rows for, and a batch that runs
-    again replaces just those. Readers see a batch only once all of its dates are written.
+    again replaces just those. Readers see a batch only once all of its dates are written. The
+    last batch of each date is noted as its revision, so late rows make their date due again.
     """
 
     by_date = True
@@ -42,6 +43,10 @@ class LandedEvents:
     def rejected(self) -> DataFrame:
         return rejected_files(self._spark, self._folder)
 
+    def revisions(self) -> dict[date, int]:
+        last_batches = Files(self._spark).read_note(self._note).get("dates", {})
+        return {date.fromisoformat(day): batch + 1 for day, batch in last_batches.items()}
+
     def faults(self, links: Mapping[date, str]) -> dict[date, Fault]:
         return {}
 
@@ -52,4 +57,7 @@ class LandedEvents:
         """Rebalancing gives a small date one file, and splits a large one over many tasks."""
         filed = events.hint("rebalance", "service_date").withColumn("batch", F.lit(batch_id))
         self._table.overwrite(filed, "batch")
-        Files(self._spark).write_note(self._note, {"batch": batch_id})
+        files, touched = Files(self._spark), self._table.partitions(holding=f"batch={batch_id}")
+        dates = files.read_note(self._note).get("dates", {})
+        dates |= {day.isoformat(): batch_id for day in touched}
+        files.write_note(self._note, {"batch": batch_id, "dates": dates})

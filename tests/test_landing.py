@@ -66,6 +66,34 @@ def test_a_batch_shows_whole_and_once_and_an_ingest_reads_one_date_of_it(spark,
     assert values(store.delay_summary.read(), "service_date", "n") == [(day(1), FEW_FILES // 2 + 1)]
 
 
+def test_a_file_whose_types_cannot_be_converted_does_not_stop_the_stream(spark, tmp_path):
+    inbox, landed = tmp_path / "inbox", LandedEvents(spark, str(tmp_path / "table"))
+    write_table(inbox / "typed", schemas.STOP_EVENTS, [event()])
+    pd.DataFrame([event()]).assign(service_date=True).to_parquet(inbox / "flagged")
+    pd.DataFrame([event()]).assign(service_date=20261345).to_parquet(inbox / "misdated")
+    landed.follow(str(inbox)).awaitTermination()
+    assert landed.events().count() == 1
+    assert values(landed.rejected(), "reason") == ["unreadable"] * 2
+
+
+def test_rows_that_land_after_their_date_was_ingested_make_it_due_again(spark, build, tmp_path):
+    inbox, landed = tmp_path / "inbox", LandedEvents(spark, str(tmp_path / "table"))
+    store, days = Store(spark, str(tmp_path / "store")), [day(n) for n in range(3)]
+    ingest = DelayIngest(landed, build.schedule([trip()], list(map(service, days))), store)
+    index = build.tuples(schemas.SOURCE_INDEX, [(one, at(5), "link") for one in days])
+
+    def land_and_ingest(name, *dates):
+        write_table(inbox / name, schemas.STOP_EVENTS, [event(7, one) for one in dates])
+        landed.follow(str(inbox)).awaitTermination()
+        return [outcome.service_date for outcome in ingest.run(index)]
+
+    assert land_and_ingest("first", *days[:2]) == days
+    assert land_and_ingest("late", *days[1:]) == days[1:]
+    assert ingest.due(index) == []
+    counted = values(store.delay_summary.read(), "service_date", "n")
+    assert counted == list(zip(days, (1, 2, 1), strict=True))
+
+
 def test_snapshots_from_pandas_that_land_mid_stream_give_the_batch_result(spark, tmp_path):
     inbox, feeds = tmp_path / "alert_snapshots.parquet", Feeds(spark, str(tmp_path))
     write_archive(inbox / "first.parquet", [alert(stop_id="a")])
