@@ -55,6 +55,27 @@ class Store:
     def begin(self) -> Draft:
         return Draft(self.at())
 
+    def restore(self, version: int) -> int:
+        """Undo all that came after a version, by committing its contents again as the newest.
+
+        No data is copied and no version is lost. The dates that go back lose their manifest stamps,
+        so the next ingest takes them from the events and schedule as they are by then.
+        """
+        earlier = self.at(version)
+        while True:
+            parent = self.versions.latest()
+            if earlier._repeat_after(parent):
+                return parent + 1
+
+    def _repeat_after(self, parent: int) -> bool:
+        versions, since = self.versions, range(self.version + 1, parent + 1)
+        changed = sorted({day for number in since for day in versions.note(number)["changed"]})
+        is_undone = on_dates("service_date", list(map(date.fromisoformat, changed)))
+        stamp = F.when(~is_undone, F.col("last_modified"))
+        manifest = self.read_manifest().withColumn("last_modified", stamp)
+        note = versions.note(self.version) | {"changed": changed}
+        return _append_with_manifest(versions, parent, note, manifest)
+
     @property
     def delay_summary(self) -> DailyTable:
         return DailyTable(self, DELAY_SUMMARY)
@@ -196,8 +217,14 @@ class Draft:
             return versions.append(parent, note)
         entries = entries.where(on_dates("service_date", dates))
         manifest = upsert_manifest(self._base.read_manifest(), entries)
-        return versions.append(
-            parent,
-            note | {"manifest": parent + 1},
-            lambda folder: write_ledger(manifest, f"{folder}/manifest.csv"),
-        )
+        return _append_with_manifest(versions, parent, note, manifest)
+
+
+def _append_with_manifest(
+    versions: VersionLog, parent: int, note: dict[str, object], manifest: DataFrame
+) -> bool:
+    return versions.append(
+        parent,
+        note | {"manifest": parent + 1},
+        lambda folder: write_ledger(manifest, f"{folder}/manifest.csv"),
+    )

@@ -94,6 +94,21 @@ def test_overlapping_writers_lose_no_date_and_no_newer_file(ingest_of, stamp, sh
     ]
 
 
+def test_restoring_a_version_undoes_later_ingests_and_makes_their_dates_due(build, ingest_of):
+    good, bad = ingest_of(10), ingest_of(20)
+    good.run(index_of(build, 0, 0))
+    bad.run(index_of(build, 0, 1, 1))
+    store = good.store
+    assert store.restore(1) == 3
+
+    assert medians(store) == [10, 10] and medians(store.at(2)) == [10, 20, 20]
+    assert values(store.footprint.read(), "service_date") == [day(0), day(1)]
+    assert [entry.service_date for entry in good.due(index_of(build, 0, 0, 0))] == [day(1), day(2)]
+    assert store.restore(0) == 4 and medians(store) == [] and store.read_manifest().isEmpty()
+    with pytest.raises(UnknownVersionError):
+        store.restore(5)
+
+
 def test_a_digest_ignores_order_but_not_repeats_or_where_the_nulls_are(build):
     groups = ["a-,-b", "-b,a-", "-a,-b", "a-,-b,-b,-b", "a-,a-,a-,-b"]
     rows = [
