@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import code_points, portions, ranges, tally
 from railgauge.llm.frames import SMALL_BATCHES, settle, unused_name
+from railgauge.operators.joins import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -154,12 +155,27 @@ def keep_identified(
 
     They are unchanged, except that the column named by ``fill`` gets that language where it is
     null. Without any profile no text can be judged, so all that have a letter stay, with a warning.
+
+    Every text is judged once, now. Only the exceptions are written down: the rows that were filled
+    in, and the ``doc_id`` and text digest of those that go. The others are read where they lie.
     """
     if not profiles.languages:
         log.warning("No language was learned; keeping every text that has a letter.")
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = unused_name(docs, "found")
+    found, key = unused_name(docs, "found"), unused_name(docs, "key")
+    identity = F.struct("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     language, score = F.col(found)["language"], F.col(found)["score"]
-    judged = docs.withColumn(found, _prediction(profiles, compared))
-    kept = judged.where((language != UNDETERMINED) & (score >= min_score))
-    return (kept.withColumn(fill, F.coalesce(fill, language)) if fill else kept).drop(found)
+    is_identified = (language != UNDETERMINED) & (score >= min_score)
+    is_blank, filled = F.lit(False), F.struct("*").dropFields(found)
+    if fill:
+        is_blank, filled = F.isnull(fill), filled.withField(fill, language)
+    exceptions = settle(
+        docs.withColumn(found, _prediction(profiles, compared))
+        .where(~is_identified | is_blank)
+        .select(identity.alias(key), F.when(is_identified, filled).alias("filled")),
+        "exceptions",
+        SMALL_BATCHES,
+    )
+    rejected = broadcast_if_small(exceptions.where(F.isnull("filled")).select(key).distinct())
+    untouched = docs.where(~is_blank).withColumn(key, identity).join(rejected, key, "left_anti")
+    return untouched.drop(key).union(exceptions.where(F.isnotnull("filled")).select("filled.*"))
