@@ -26,8 +26,7 @@ def identify_languages(
     first by name. Null texts and those without letters go, and repeated rows go or stay together.
     If there are no labels at all, every text with a letter stays and a warning is logged.
     """
-    kept = keep_identified(docs, profiles or learn_profiles(docs), fill="lang")
-    return settle(kept, "identified", SMALL_BATCHES)
+    return keep_identified(docs, profiles or learn_profiles(docs), fill="lang")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
