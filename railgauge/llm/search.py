@@ -4,6 +4,9 @@ Each stretch of the input becomes a shard where it lies, so no text is shuffled.
 one by one with the whole corpus's statistics, which makes their scores comparable and the merged
 result exact. They are searched in waves of growing size, and each query enters a wave with the
 k-th best score of the waves before, so most shards prune nearly everything and return nothing.
+
+Queries are packed into blocks of a bounded size and written to the shared folder like the shards.
+A task reads its shards and its blocks from there, so neither is broadcast or seen by the driver.
 """
 
 from __future__ import annotations
@@ -14,16 +17,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railgauge.functions.arithmetic import floor_div
 from railgauge.llm.arrays import offsets_of, portions
 from railgauge.llm.frames import BATCH_BYTES_SETTING, ROWS_PER_FILE_SETTING, SMALL_BATCHES, settle
 from railgauge.llm.wand import SHARD_SCHEMA, Shard, build_shard, split_terms
 from railgauge.operators.scans import scan, sum_before
 
-_HITS = "query_id long, doc_id long, score double"
+_BLOCK = (
+    "block long, query_ids array<long>, query_sizes array<int>, query_terms binary, "
+    "vocabulary array<string>, weights binary"
+)
+_HITS = "block long, query_id long, doc_id long, score double"
+_ROW_TO_A_FILE = {ROWS_PER_FILE_SETTING: 1}
 _WAVE_GROWTH = 4
 _QUERY_BUCKETS = 4096
 
@@ -77,14 +85,14 @@ def build_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> SearchIndex:
         "index",
         # A batch, which may overrun its limit by a row, makes one shard. That is too wide a row
         # for Parquet to buffer many of.
-        {BATCH_BYTES_SETTING: shard_bytes - shard_bytes // 16, ROWS_PER_FILE_SETTING: 1},
+        {BATCH_BYTES_SETTING: shard_bytes - shard_bytes // 16, **_ROW_TO_A_FILE},
     )
     totals = shards.agg(F.count("*"), F.sum(F.size("doc_ids")), F.sum("n_words")).first()
     return SearchIndex(shards, *(total or 0 for total in totals))
 
 
-def _query_blocks(queries: DataFrame, index: SearchIndex, block_bytes: int) -> Iterator[pa.Table]:
-    """``query_id, terms, weights`` in blocks that exceed ``block_bytes`` by one query at most."""
+def _weighted_queries(queries: DataFrame, index: SearchIndex) -> DataFrame:
+    """Each ``query_id`` with the ``pairs`` of term and weight that it asks for, and their size."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +105,7 @@ def _query_blocks(queries: DataFrame, index: SearchIndex, block_bytes: int) -> I
         .mapInArrow(split, "query_id long, term string")
         .distinct()
     )
-    weighted = settle(
+    return settle(
         terms.join(settle(index.term_weights(), "terms"), "term")
         .groupBy("query_id")
         .agg(
@@ -105,28 +113,62 @@ def _query_blocks(queries: DataFrame, index: SearchIndex, block_bytes: int) -> I
             F.sum(F.octet_length("term") + 12).alias("bytes"),
         ),
         "queries",
+        SMALL_BATCHES,
+    )
+
+
+def _pack_block(queries: pa.Table) -> pa.Table:
+    """One row of ``_BLOCK``. A term is spelled and weighted once, however many ask for it."""
+    asked = pc.list_flatten(queries["terms"]).combine_chunks().dictionary_encode()
+    numbers, weights = asked.indices.to_numpy(), np.empty(len(asked.dictionary))
+    weights[numbers] = pc.list_flatten(queries["weights"]).to_numpy()
+    return pa.table(
+        {
+            "block": queries["block"][:1],
+            "query_ids": [queries["query_id"].to_numpy()],
+            "query_sizes": [pc.list_value_length(queries["terms"]).to_numpy()],
+            "query_terms": [numbers.tobytes()],
+            "vocabulary": pa.ListArray.from_arrays([0, len(weights)], asked.dictionary),
+            "weights": [weights.tobytes()],
+        }
     )
+
+
+def query_blocks(queries: DataFrame, index: SearchIndex, block_bytes: int) -> DataFrame:
+    """The weighted queries in written blocks, each over ``block_bytes`` by one query at most."""
     bucket = F.pmod(F.xxhash64("query_id"), _QUERY_BUCKETS)
-    placed = scan(weighted, [], "query_id", bucket, offset=sum_before(F.col("bytes")))
-    for start in range(0, weighted.agg(F.sum("bytes")).first()[0] or 0, block_bytes):
-        block = placed.where(F.col("offset").between(start, start + block_bytes - 1))
-        columns = "query_id", "pairs.term AS terms", "pairs.weight AS weights"
-        yield block.selectExpr(*columns).toArrow()
+    weighted = _weighted_queries(queries, index)
+    blocks = (
+        scan(weighted, [], "query_id", bucket, offset=sum_before(F.col("bytes")))
+        .withColumn("block", floor_div(F.col("offset"), block_bytes))
+        .selectExpr("block", "query_id", "pairs.term AS terms", "pairs.weight AS weights")
+        .groupBy("block")
+        .applyInArrow(_pack_block, _BLOCK)
+    )
+    return settle(blocks, "query-blocks", {**SMALL_BATCHES, **_ROW_TO_A_FILE})
+
 
+def _search_block(shard: Shard, block: pa.StructScalar, k: int) -> pa.RecordBatch:
+    """The hits of a block's queries in one shard, each no worse than its ``last_places`` entry."""
+    query_ids, last_places = block["query_ids"].values, block["last_places"].values
+    places = pc.index_in(query_ids, last_places.field("query_id"))
+    thresholds = last_places.field("score").take(places).fill_null(0.0).to_numpy()
 
-def _search_shard(shard: Shard, block: pa.Table, thresholds: np.ndarray, k: int) -> pa.RecordBatch:
-    slots = pc.index_in(pc.list_flatten(block["terms"]), shard.terms).fill_null(-1).to_numpy()
+    numbers = np.frombuffer(block["query_terms"].as_buffer(), np.int32)
+    slots = pc.index_in(block["vocabulary"].values, shard.terms).fill_null(-1).to_numpy()[numbers]
     present = np.flatnonzero(slots >= 0)
-    slots, weights = slots[present], pc.list_flatten(block["weights"]).to_numpy()[present]
-    edges = np.searchsorted(present, offsets_of(pc.list_value_length(block["terms"]).to_numpy()))
+    slots, weights = slots[present], np.frombuffer(block["weights"].as_buffer())[numbers[present]]
+    edges = np.searchsorted(present, offsets_of(block["query_sizes"].values.to_numpy()))
     found = [
         shard.top(slots[start:stop], weights[start:stop], k, threshold)
         for start, stop, threshold in zip(edges, edges[1:], thresholds)
     ]
     ids, scores = zip(*found)
+    askers = query_ids.to_numpy().repeat([len(hits) for hits in ids])
     return pa.record_batch(
         {
-            "query_id": block["query_id"].to_numpy().repeat([len(hits) for hits in ids]),
+            "block": pa.repeat(block["block"], len(askers)),
+            "query_id": askers,
             "doc_id": np.concatenate(ids),
             "score": np.concatenate(scores),
         }
@@ -142,25 +184,38 @@ class Bm25:
     b: float = 0.75
 
 
+def _with_last_places(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Give each block the k-th best score so far of those of its queries that have one."""
+    last_places = (
+        best.where(F.col("rank") == k)
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("query_id", "score")).alias("last_places"))
+    )
+    entered = blocks.join(last_places.hint("shuffle_hash"), "block", "left").withColumn(
+        "last_places", F.coalesce("last_places", F.array())
+    )
+    return settle(entered, "query-blocks", _ROW_TO_A_FILE)
+
+
 def _search_wave(
-    wave: DataFrame, block: Broadcast, best: DataFrame, ranking: Bm25, mean_length: float
+    wave: DataFrame, blocks: DataFrame, best: DataFrame, ranking: Bm25, mean_length: float
 ) -> DataFrame:
-    """The ``best`` hits of a block of queries, brought up to date with some more shards."""
-    last_places = best.where(F.col("rank") == ranking.k).toArrow()
-    places = pc.index_in(block.value["query_id"], last_places["query_id"])
-    thresholds = last_places["score"].take(places).fill_null(0.0).to_numpy()
+    """The ``best`` hits of all queries, brought up to date with some more shards."""
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_struct_array():
-                shard = Shard(row, mean_length, ranking.k1, ranking.b)
-                yield _search_shard(shard, block.value, thresholds, ranking.k)
+            for tile in batch.to_struct_array():
+                shard = Shard(tile, mean_length, ranking.k1, ranking.b)
+                yield _search_block(shard, tile, ranking.k)
                 # Or it would still be held while the next one is laid out.
                 del shard
 
+    # A tile is one shard beside one block. The hint has each task read both from their files.
+    entered = _with_last_places(blocks, best, ranking.k)
+    tiles = wave.crossJoin(entered.hint("shuffle_replicate_nl"))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return settle(
-        wave.mapInArrow(search_shards, _HITS)
+        tiles.mapInArrow(search_tiles, _HITS)
         .unionByName(best.drop("rank"))
         .withColumn("rank", F.row_number().over(by_score))
         .where(F.col("rank") <= ranking.k),
@@ -177,17 +232,12 @@ def search(
     A query is the set of all terms in its text; rows that share an id are one query. Scores have
     six decimals, and ties go to the smaller id. A document with none of the terms is never a hit,
     so a query may get fewer than ``k``, and gets none if its id or text is null or it has no known
-    term. Queries are broadcast ``block_bytes`` at a time, and each block reads the index once. An
-    empty index or query table gives no rows.
+    term. An empty index or query table gives no rows. Queries meet a shard ``block_bytes`` at a
+    time; all blocks are searched side by side, so more queries never mean more jobs.
     """
-    spark = queries.sparkSession
+    blocks = query_blocks(queries, index, block_bytes)
     mean_length = index.n_words / max(index.n_docs, 1)
-    nothing = spark.createDataFrame([], f"{_HITS}, rank int").limit(0)
-    results = nothing
-    for table in filter(len, _query_blocks(queries, index, block_bytes)):
-        block, best = spark.sparkContext.broadcast(table), nothing
-        for wave in index.waves():
-            best = _search_wave(wave, block, best, ranking, mean_length)
-        block.destroy()
-        results = results.unionByName(best)
-    return results.select("query_id", "rank", "doc_id", "score")
+    best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
+    for wave in index.waves():
+        best = _search_wave(wave, blocks, best, ranking, mean_length)
+    return best.select("query_id", "rank", "doc_id", "score")

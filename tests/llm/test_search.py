@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from railgauge.llm import frames
 from railgauge.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
-from railgauge.llm.search import Bm25, build_index, search
+from railgauge.llm.search import Bm25, build_index, query_blocks, search
 from railgauge.llm.wand import Shard, build_shard
+from railgauge.scratch import stage
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import table, tuples, words
 
@@ -55,6 +57,38 @@ def test_many_shards_waves_and_query_blocks_give_the_exact_result(spark):
     assert tuples(found) == brute_force(docs, queries, ranking)
 
 
+def test_blocks_are_bounded_and_hold_every_query_once(spark):
+    docs = [(n, f"common w{n:03}") for n in range(300)]
+    blocks = query_blocks(table(spark, docs, QUERIES), build_index(table(spark, docs)), 340)
+    members = [row.query_ids for row in blocks.collect()]
+    # Two terms of ten bytes in all, with twelve more for each, make 34 bytes a query.
+    assert {len(ids) for ids in members} == {10}
+    assert sorted(sum(members, [])) == list(range(300))
+
+
+def test_queries_stay_on_the_executors_and_more_blocks_take_no_more_steps(spark, monkeypatch):
+    docs = [(n, f"common w{n % 7} w{n}") for n in range(60)]
+    index, queries = build_index(table(spark, docs)), table(spark, docs, QUERIES)
+
+    def steps(block_bytes):
+        written = []
+
+        def noted_stage(frame, purpose):
+            written.append(purpose)
+            return stage(frame, purpose)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(frames, "stage", noted_stage)
+            patched.setattr(type(spark.sparkContext), "broadcast", None)
+            for way_to_the_driver in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+                patched.setattr(type(queries), way_to_the_driver, None)
+            found = search(index, queries, block_bytes=block_bytes)
+        assert tuples(found) == brute_force(docs, docs, Bm25())
+        return written
+
+    assert steps(block_bytes=500) == steps(block_bytes=1 << 20)
+
+
 def test_most_documents_are_never_scored_and_the_best_are_still_found():
     rng = random.Random(8)
     docs = [(n, " ".join(words(rng, rng.randint(5, 150)))) for n in range(3000)]
@@ -90,5 +124,9 @@ def test_an_empty_index_finds_nothing(spark):
     assert search(build_index(table(spark, [])), table(spark, [(1, "a")], QUERIES)).collect() == []
 
 
+def test_no_queries_find_nothing(spark):
+    assert search(build_index(table(spark, [(1, "a")])), table(spark, [], QUERIES)).collect() == []
+
+
 def test_the_sample_corpus_matches_sql(spark, sample_feeds):
     assert_matches_sql(similar_documents(spark, sample_feeds), SIMILAR_DOCUMENTS_SQL, sample_feeds)
