@@ -3,18 +3,21 @@
 Agencies write alerts from stock phrases, so headers are clustered by the phrases they share. A
 phrase is strong if it recurs and its words are telling and seldom appear without it. Each header
 joins its strongest phrase, which also names the theme. The number of themes thus follows from the
-texts, every word of every header counts, and the vocabulary never leaves the cluster.
+texts, every word of every header counts, and the vocabulary never leaves the cluster. Letter case
+plays no part: what is a place or a cause is told by where it stands in the sentence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.alert_rules import effect_in
 from railgauge.functions.arithmetic import percent
-from railgauge.models.wording import words, words_as_written
+from railgauge.models.wording import words
 from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.scans import scan, sum_before
 from railgauge.scratch import checkpoint
@@ -24,35 +27,44 @@ _PHRASE_WORDS = 5
 _KEYWORDS = 5
 # A word is a keyword of a theme that has more than this share of the headers with it.
 _KEYWORD_SHARE = 1 / 3
-# Names, causes and added advice say where, why and what to do, but not what happened. Their words
-# are those that no header of a single sentence has in lower case outside its cause.
+# Places, causes and added advice say where, why and what to do, but not what happened. This is what
+# is left of the weight of a word that stands in such side remarks only.
 _SIDE_WEIGHT = 0.15
-_CAUSE = r"(?is)\b(owing to|due to|because|while)\b.*"
-_FURTHER_SENTENCE = r"[.!?]\s+\p{L}"
+_LEAD_IN = r"^[^.!?:]*+:(?=\s+\p{L})"
+_CAUSE = r"\b(?:owing to|due to|because|while)\b[^.,;!?]*+"
+_PLACE = (
+    r"\b(?:at|beside|between|beyond|from|near|outside|through|to|towards?|via)\b"
+    r".*?(?=\b(?:are|has|have|is|was|were|will)\b|[.,;!?]|$)"
+)
+_FURTHER_SENTENCES = r"[.!?]\s++\p{L}.*"
+_SIDE_REMARK = "(?sU)" + "|".join((_LEAD_IN, _CAUSE, _PLACE, _FURTHER_SENTENCES))
 # Slightly negative, so that a phrase may span a stop word but does not begin or end with one.
 _STOP_WORD_WEIGHT = -0.01
 _CLAUSE_BREAK = r"[.,:;!?()\n]"
 _UNNAMED = "(no wording)"
 
 
+def _pieces(headers: DataFrame, split: Callable[[Column], Column], name: str) -> DataFrame:
+    """Each header's distinct words or phrases, ``central`` if they stand outside side remarks."""
+    everywhere = split(F.col("header"))
+    central = split(F.regexp_replace("header", _SIDE_REMARK, ","))
+    by_role = F.array(F.array_except(everywhere, central), F.array_intersect(everywhere, central))
+    return headers.select("key", F.posexplode(by_role).alias("role", "pieces")).select(
+        "key", (F.col("role") == 1).alias("central"), F.explode("pieces").alias(name)
+    )
+
+
 def _vocabulary(headers: DataFrame, n_headers: int) -> DataFrame:
     """Each ``word`` with its ``weight`` and its ``holders``, the number of headers with it."""
-    word = F.col("word")
-    is_one_sentence = ~F.col("header").rlike(_FURTHER_SENTENCE)
-    happening = F.when(is_one_sentence, F.regexp_replace("header", _CAUSE, ""))
-    own, written = words(F.col("header")), F.coalesce(words_as_written(happening), F.array())
-    by_role = F.array(F.array_except(own, written), F.array_intersect(own, written))
     stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), "due", "owing"]
     rarity = F.log1p(n_headers / F.col("holders"))
-    weight = F.when(word.isin(stop_words), _STOP_WORD_WEIGHT).otherwise(
-        rarity * F.when(F.col("central"), 1.0).otherwise(_SIDE_WEIGHT)
-    )
+    centrality = _SIDE_WEIGHT + (1 - _SIDE_WEIGHT) * F.col("central") / F.col("holders")
+    weight = F.when(F.col("word").isin(stop_words), _STOP_WORD_WEIGHT)
     return (
-        headers.select(F.posexplode(by_role).alias("role", "words"))
-        .select("role", F.explode("words").alias("word"))
+        _pieces(headers, words, "word")
         .groupBy("word")
-        .agg(F.count("*").alias("holders"), (F.max("role") == 1).alias("central"))
-        .select("word", "holders", weight.alias("weight"))
+        .agg(F.count("*").alias("holders"), F.count_if("central").alias("central"))
+        .select("word", "holders", weight.otherwise(rarity * centrality).alias("weight"))
     )
 
 
@@ -73,9 +85,12 @@ def _phrases(header: Column) -> Column:
 def _named_headers(headers: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Give each distinct header the ``name`` of its theme.
 
+    A stock phrase, of several telling words that recur together, comes first if it stands outside
+    side remarks. A lone word would put "plans change" and "change trains" into one theme.
+
     A header's phrases carry its ``key`` and not its text, or a long one would cost its square.
     """
-    offers = headers.select("key", F.explode(_phrases(F.col("header"))).alias("phrase"))
+    offers = _pieces(headers, _phrases, "phrase")
     share_in_phrase = F.col("count") / F.col("holders")
     worth = (F.col("weight") * share_in_phrase).cast("decimal(18, 9)")
     strengths = (
@@ -84,9 +99,13 @@ def _named_headers(headers: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .withColumn("word", F.explode(F.split("phrase", " ")))
         .join(vocabulary, "word")
         .groupBy("phrase")
-        .agg((F.sum(worth) * F.log(F.max("count") + 0.1)).alias("strength"))
+        .agg(
+            (F.sum(worth) * F.log(F.max("count") + 0.1)).alias("strength"),
+            ((F.max("count") > 1) & (F.count_if(F.col("weight") > 0) > 1)).alias("stock"),
+        )
     )
-    strongest = F.min(F.struct(-F.col("strength"), "phrase"))["phrase"]
+    is_second_choice = ~(F.col("stock") & F.col("central"))
+    strongest = F.min(F.struct(is_second_choice, -F.col("strength"), "phrase"))["phrase"]
     chosen = offers.join(broadcast_if_small(strengths), "phrase").groupBy("key")
     named = headers.join(chosen.agg(strongest.alias("name")), "key", "left")
     return named.fillna(_UNNAMED, ["name"])
@@ -115,23 +134,25 @@ def catch_all_topics(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     """One row per theme, largest first, with a name, keywords, its size and an example.
 
     Alerts whose header has no word at all form a theme of their own, so that all are counted.
+    Headers that differ only in case are one header.
     """
+    written = F.coalesce("header", F.lit(""))
     headers = checkpoint(
         alerts.where(effect_in(settings.catch_all_effects))
-        .groupBy(F.coalesce("header", F.lit("")).alias("header"))
-        .agg(F.count("*").alias("occurrences"))
+        .groupBy(F.lower(written).alias("header"))
+        .agg(F.count("*").alias("occurrences"), F.max(written).alias("written"))
         .withColumn("key", F.sha2("header", 224))
     )
     n_headers, n_alerts = headers.agg(F.count("*"), F.sum("occurrences")).first()
     vocabulary = broadcast_if_small(_vocabulary(headers, n_headers))
     named = checkpoint(_named_headers(headers, vocabulary))
-    typical = F.struct(-F.col("occurrences"), F.length("header"), "header")
+    typical = F.struct(-F.col("occurrences"), F.length("header"), "header", "written")
     themes = checkpoint(
         named.groupBy("name")
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.count("*").alias("distinct_headers"),
-            F.min(typical)["header"].alias("example_header"),
+            F.min(typical)["written"].alias("example_header"),
         )
         .join(_keywords(named, vocabulary), "name", "left")
     )

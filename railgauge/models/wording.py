@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def words_as_written(text: Column) -> Column:
-    """All words of a text. Numbers and punctuation are dropped."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+(?:['-]\p{L}+)*+"), 0)
-
-
 def words(header: Column) -> Column:
-    """All words of a header in lower case."""
-    return words_as_written(F.lower(header))
+    """All words of a header in lower case. Numbers and punctuation are dropped."""
+    return F.regexp_extract_all(F.lower(header), F.lit(r"\p{L}+(?:['-]\p{L}+)*+"), 0)

@@ -192,3 +192,16 @@ def test_headers_get_a_theme_whatever_their_case(build):
         ("parking deck shut", 5),
         ("speed limit applies", 5),
     ]
+
+
+@pytest.mark.parametrize("recase", [str, str.lower, str.upper, str.title])
+def test_themes_that_share_a_word_stay_apart_in_any_case(build, recase):
+    happenings = {"plans change": 2, "change trains": 3, "trains turn back": 4}
+    places = ["Old Arden Mill", "Upper Brook Quay", "Old Arden Mill Yard", "Upper Brook Quay East"]
+    headers = [
+        recase(f"Red Line: {happening} at {place} owing to ice. Times may change.")
+        for happening, times in happenings.items()
+        for place in places[:times]
+    ]
+    alerts = build.alerts(*(alert(effect="OTHER_EFFECT", header=header) for header in headers))
+    assert dict(values(catch_all_topics(alerts), "name", "occurrences")) == happenings
