@@ -75,6 +75,7 @@ def build_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> SearchIndex:
         for batch in batches:
             for portion in portions(batch["text"], shard_bytes):
                 yield build_shard(*batch[portion].columns)
+                pa.default_memory_pool().release_unused()
 
     draw = F.pmod(F.xxhash64("doc_ids"), 1 << 32) / (1 << 32)
     shards = settle(
@@ -194,7 +195,8 @@ def _with_last_places(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
     entered = blocks.join(last_places.hint("shuffle_hash"), "block", "left").withColumn(
         "last_places", F.coalesce("last_places", F.array())
     )
-    return settle(entered, "query-blocks", _ROW_TO_A_FILE)
+    # A file is read in several splits, and the shards would be read again for each empty one.
+    return settle(entered, "query-blocks", _ROW_TO_A_FILE).coalesce(max(blocks.count(), 1))
 
 
 def _search_wave(
@@ -205,6 +207,8 @@ def _search_wave(
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in batch.to_struct_array():
+                # Arrow keeps what earlier tasks of this worker freed, where NumPy cannot use it.
+                pa.default_memory_pool().release_unused()
                 shard = Shard(tile, mean_length, ranking.k1, ranking.b)
                 yield _search_block(shard, tile, ranking.k)
                 # Or it would still be held while the next one is laid out.
