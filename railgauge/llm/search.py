@@ -63,6 +63,23 @@ class SearchIndex:
             start, stop = stop, stop * _WAVE_GROWTH
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows, cut into shards. Short ones are joined, up to a quarter over ``shard_bytes``.
+
+    However small a shard is, every query has to look up its terms there.
+    """
+    portioned = (batch[cut] for batch in batches for cut in portions(batch["text"], shard_bytes))
+    held = next(portioned, None)
+    for rows in portioned:
+        if held.nbytes + rows.nbytes <= shard_bytes + shard_bytes // 4:
+            held = pa.concat_batches([held, rows])
+        else:
+            yield held
+            held = rows
+    if held is not None:
+        yield held
+
+
 def build_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> SearchIndex:
     """Index every whole ``text`` under its ``doc_id``, in shards of about ``shard_bytes`` of text.
 
@@ -72,10 +89,9 @@ def build_index(docs: DataFrame, shard_bytes: int = 16 << 20) -> SearchIndex:
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch["text"], shard_bytes):
-                yield build_shard(*batch[portion].columns)
-                pa.default_memory_pool().release_unused()
+        for rows in _stretches(batches, shard_bytes):
+            yield build_shard(*rows.columns)
+            pa.default_memory_pool().release_unused()
 
     draw = F.pmod(F.xxhash64("doc_ids"), 1 << 32) / (1 << 32)
     shards = settle(
@@ -149,26 +165,38 @@ def query_blocks(queries: DataFrame, index: SearchIndex, block_bytes: int) -> Da
     return settle(blocks, "query-blocks", {**SMALL_BATCHES, **_ROW_TO_A_FILE})
 
 
-def _search_block(shard: Shard, block: pa.StructScalar, k: int) -> pa.RecordBatch:
+@dataclass(frozen=True)
+class Bm25:
+    """How many hits a query gets, and the two constants of the ranking function."""
+
+    k: int = 10
+    k1: float = 1.2
+    b: float = 0.75
+
+
+def _search_tile(tile: pa.StructScalar, ranking: Bm25, mean_length: float) -> pa.RecordBatch:
     """The hits of a block's queries in one shard, each no worse than its ``last_places`` entry."""
-    query_ids, last_places = block["query_ids"].values, block["last_places"].values
+    query_ids, last_places = tile["query_ids"].values, tile["last_places"].values
     places = pc.index_in(query_ids, last_places.field("query_id"))
     thresholds = last_places.field("score").take(places).fill_null(0.0).to_numpy()
 
-    numbers = np.frombuffer(block["query_terms"].as_buffer(), np.int32)
-    slots = pc.index_in(block["vocabulary"].values, shard.terms).fill_null(-1).to_numpy()[numbers]
-    present = np.flatnonzero(slots >= 0)
-    slots, weights = slots[present], np.frombuffer(block["weights"].as_buffer())[numbers[present]]
-    edges = np.searchsorted(present, offsets_of(block["query_sizes"].values.to_numpy()))
+    slots = pc.index_in(tile["vocabulary"].values, tile["terms"].values).fill_null(-1).to_numpy()
+    weights = np.zeros(len(tile["terms"]))
+    weights[slots[slots >= 0]] = np.frombuffer(tile["weights"].as_buffer())[slots >= 0]
+    shard = Shard(tile, weights, mean_length, ranking.k1, ranking.b)
+
+    asked = slots[np.frombuffer(tile["query_terms"].as_buffer(), np.int32)]
+    present = np.flatnonzero(asked >= 0)
+    edges = np.searchsorted(present, offsets_of(tile["query_sizes"].values.to_numpy()))
     found = [
-        shard.top(slots[start:stop], weights[start:stop], k, threshold)
+        shard.top(asked[present[start:stop]], ranking.k, threshold)
         for start, stop, threshold in zip(edges, edges[1:], thresholds)
     ]
     ids, scores = zip(*found)
     askers = query_ids.to_numpy().repeat([len(hits) for hits in ids])
     return pa.record_batch(
         {
-            "block": pa.repeat(block["block"], len(askers)),
+            "block": pa.repeat(tile["block"], len(askers)),
             "query_id": askers,
             "doc_id": np.concatenate(ids),
             "score": np.concatenate(scores),
@@ -176,15 +204,6 @@ def _search_block(shard: Shard, block: pa.StructScalar, k: int) -> pa.RecordBatc
     )
 
 
-@dataclass(frozen=True)
-class Bm25:
-    """How many hits a query gets, and the two constants of the ranking function."""
-
-    k: int = 10
-    k1: float = 1.2
-    b: float = 0.75
-
-
 def _with_last_places(blocks: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """Give each block the k-th best score so far of those of its queries that have one."""
     last_places = (
@@ -209,10 +228,7 @@ def _search_wave(
             for tile in batch.to_struct_array():
                 # Arrow keeps what earlier tasks of this worker freed, where NumPy cannot use it.
                 pa.default_memory_pool().release_unused()
-                shard = Shard(tile, mean_length, ranking.k1, ranking.b)
-                yield _search_block(shard, tile, ranking.k)
-                # Or it would still be held while the next one is laid out.
-                del shard
+                yield _search_tile(tile, ranking, mean_length)
 
     # A tile is one shard beside one block. The hint has each task read both from their files.
     entered = _with_last_places(blocks, best, ranking.k)

@@ -73,48 +73,51 @@ def build_shard(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
 
 
 class Shard:
-    """A stored shard, with its counts turned into BM25 impacts for the corpus's ``mean_length``.
+    """A stored shard, with its counts turned into impacts: what each adds to a BM25 score.
 
-    A term adds its weight times its impact to a document's score. ``postings_read`` and ``scored``
-    count the postings, and the documents scored in full, of all searches so far.
+    The ``weights`` of its terms and the ``mean_length`` are those of the whole corpus.
+    ``postings_read`` and ``scored`` count the postings, and the documents scored in full, so far.
     """
 
-    def __init__(self, row: pa.StructScalar, mean_length: float, k1: float, b: float) -> None:
+    def __init__(
+        self, row: pa.StructScalar, weights: np.ndarray, mean_length: float, k1: float, b: float
+    ) -> None:
         damping = k1 * (1 - b + b * row["lengths"].values.to_numpy() / mean_length)
 
-        def impacts(postings: np.ndarray) -> np.ndarray:
-            return postings["count"] * (k1 + 1) / (postings["count"] + damping[postings["doc"]])
+        def impacts(postings: np.ndarray, per_term: np.ndarray) -> np.ndarray:
+            saturation = postings["count"] / (postings["count"] + damping[postings["doc"]])
+            return saturation * (weights * (k1 + 1)).repeat(per_term)
 
         self.terms = row["terms"].values
         self._doc_ids = row["doc_ids"].values.to_numpy()
         self._frequencies = row["frequencies"].values.to_numpy()
         self._starts = offsets_of(self._frequencies)
         postings = np.frombuffer(row["postings"].as_buffer(), _POSTING)
-        self._docs, self._impacts = postings["doc"].astype(np.intp), impacts(postings)
+        self._docs = postings["doc"].astype(np.min_scalar_type(len(damping)))
+        self._impacts = impacts(postings, self._frequencies)
         self._skip_index = np.arange(len(self.terms)).repeat(self._frequencies) << 32 | self._docs
 
         blocks = np.frombuffer(row["blocks"].as_buffer(), _POSTING)
         self._block_counts = np.frombuffer(row["block_counts"].as_buffer(), np.int32)
         self._block_starts = offsets_of(self._block_counts)
         self._block_numbers = (blocks["doc"] >> _BLOCK_BITS).astype(np.intp)
-        self._block_maxima = impacts(blocks)
+        self._block_maxima = impacts(blocks, self._block_counts)
         self._list_maxima = np.maximum.reduceat(self._block_maxima, self._block_starts[:-1])
         self.postings_read = self.scored = 0
 
     def top(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float = 0.0
+        self, terms: np.ndarray, k: int, threshold: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents that have a term and reach the threshold."""
         longest_first = np.argsort(-self._frequencies[terms], kind="stable")
-        terms, weights = terms[longest_first].astype(np.int64), weights[longest_first]
-        reach = np.cumsum(weights * self._list_maxima[terms])
+        terms = terms[longest_first].astype(np.int64)
+        reach = self._list_maxima[terms].cumsum()
         ids, scores = self._doc_ids[:0], reach[:0]
         if not len(terms) or reach[-1] <= threshold - _SLACK:
             return ids, scores
         cut = np.searchsorted(reach, _TRAILING_SHARE * (threshold - _SLACK))
-        trailing = terms[:cut], weights[:cut]
-        known = self._walk(terms[cut:], weights[cut:])
-        bounds = known + self._block_bounds(*trailing)
+        trailing, known = terms[:cut], self._walk(terms[cut:])
+        bounds = known + self._block_bounds(trailing)
 
         pivots = np.flatnonzero((bounds > threshold - _SLACK) & (known > 0))
         stride = 4 * k
@@ -122,7 +125,7 @@ class Shard:
             if len(pivots) > stride:
                 pivots = pivots[np.argpartition(-bounds[pivots], stride)]
             docs, pivots = np.sort(pivots[:stride]), pivots[stride:]
-            exact = (known[docs] + self._skip_to(docs, *trailing)).round(SCORE_DECIMALS)
+            exact = (known[docs] + self._skip_to(docs, trailing)).round(SCORE_DECIMALS)
             ids = np.concatenate([ids, self._doc_ids[docs[exact >= threshold]]])
             scores = np.concatenate([scores, exact[exact >= threshold]])
             best = np.lexsort((ids, -scores))[:k]
@@ -132,26 +135,24 @@ class Shard:
                 pivots = pivots[bounds[pivots] > threshold - _SLACK]
         return ids, scores
 
-    def _walk(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _walk(self, terms: np.ndarray) -> np.ndarray:
         """What these lists, read whole, add to each document."""
-        lengths = self._frequencies[terms]
-        at = ranges(self._starts[terms], lengths)
+        at = ranges(self._starts[terms], self._frequencies[terms])
         self.postings_read += len(at)
-        gains = self._impacts[at] * weights.repeat(lengths)
-        return np.bincount(self._docs[at], gains, len(self._doc_ids))
+        return np.bincount(self._docs.take(at), self._impacts.take(at), len(self._doc_ids))
 
-    def _block_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _block_bounds(self, terms: np.ndarray) -> np.ndarray:
         """The most that these lists could add to each document, without reading a posting."""
         counts, n_docs = self._block_counts[terms], len(self._doc_ids)
         at = ranges(self._block_starts[terms], counts)
-        maxima = self._block_maxima[at] * weights.repeat(counts)
-        per_block = np.bincount(self._block_numbers[at], maxima, (n_docs >> _BLOCK_BITS) + 1)
+        numbers, maxima = self._block_numbers.take(at), self._block_maxima.take(at)
+        per_block = np.bincount(numbers, maxima, (n_docs >> _BLOCK_BITS) + 1)
         return per_block.repeat(1 << _BLOCK_BITS)[:n_docs]
 
-    def _skip_to(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _skip_to(self, docs: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """What these lists add to a few documents, reading one posting of each list for each."""
         wanted = terms[:, None] << 32 | docs
         at = np.searchsorted(self._skip_index[:-1], wanted)
         self.postings_read += at.size
         self.scored += len(docs)
-        return weights @ ((self._skip_index[at] == wanted) * self._impacts[at])
+        return ((self._skip_index[at] == wanted) * self._impacts[at]).sum(axis=0)

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from railgauge.llm import frames
 from railgauge.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
@@ -44,6 +45,20 @@ def brute_force(docs, queries, ranking):
     return hits
 
 
+def only_shard(docs, ranking):
+    row = build_shard(*map(pa.array, zip(*docs))).to_struct_array()[0]
+    holders = row["frequencies"].values.to_numpy()
+    weights = np.log1p((len(docs) - holders + 0.5) / (holders + 0.5))
+    return Shard(row, weights, row["n_words"].as_py() / len(docs), ranking.k1, ranking.b)
+
+
+@pytest.mark.parametrize(("n_docs", "n_shards"), [(95, 1), (110, 1), (150, 2), (200, 2)])
+def test_a_short_remainder_joins_the_shard_before_it(spark, n_docs, n_shards):
+    docs = table(spark, [(n, "word " * 200) for n in range(n_docs)]).coalesce(1)
+    index = build_index(docs, shard_bytes=100_000)
+    assert (index.n_docs, index.n_shards) == (n_docs, n_shards)
+
+
 def test_many_shards_waves_and_query_blocks_give_the_exact_result(spark):
     rng = random.Random(7)
     texts = [" ".join(words(rng, rng.randint(1, 120))) for _ in range(1000)]
@@ -92,17 +107,14 @@ def test_queries_stay_on_the_executors_and_more_blocks_take_no_more_steps(spark,
 def test_most_documents_are_never_scored_and_the_best_are_still_found():
     rng = random.Random(8)
     docs = [(n, " ".join(words(rng, rng.randint(5, 150)))) for n in range(3000)]
-    row = build_shard(*map(pa.array, zip(*docs))).to_struct_array()[0]
-    shard = Shard(row, row["n_words"].as_py() / len(docs), 1.2, 0.75)
-    holders = row["frequencies"].values.to_numpy()
-    weights = np.log1p((len(docs) - holders + 0.5) / (holders + 0.5))
+    shard = only_shard(docs, Bm25())
     expected = [hit[2:] for hit in brute_force(docs, docs[:10], Bm25())]
 
     def postings_read(thresholds, hits):
         found, shard.postings_read, shard.scored = [], 0, 0
         for (_, text), threshold in zip(docs, thresholds):
             terms = pc.index_in(pa.array(set(text.split())), shard.terms).to_numpy()
-            found += zip(*shard.top(terms, weights[terms], 10, threshold))
+            found += zip(*shard.top(terms, 10, threshold))
         assert found == hits and shard.scored < 0.15 * 10 * len(docs)
         return shard.postings_read
 
@@ -111,6 +123,20 @@ def test_most_documents_are_never_scored_and_the_best_are_still_found():
     assert postings_read([1e6] * 10, []) == 0
 
 
+@pytest.mark.parametrize("ranking", [Bm25(), Bm25(3, k1=0.0, b=0.0), Bm25(1, k1=30.0, b=1.0)])
+@pytest.mark.parametrize("n_docs", [1, 63, 700])
+def test_the_bounds_lose_no_document_that_just_reaches_the_threshold(ranking, n_docs):
+    rng = random.Random(n_docs)
+    docs = [(n, " ".join(words(rng, rng.choice([1, 4, 40, 900])))) for n in range(n_docs)]
+    shard = only_shard(docs, ranking)
+    for query in docs[:25]:
+        expected = [hit[2:] for hit in brute_force(docs, [query], ranking)]
+        terms = pc.index_in(pa.array(set(query[1].split())), shard.terms).to_numpy()
+        for threshold in (0.0, expected[-1][1], expected[0][1]):
+            found = zip(*shard.top(terms, ranking.k, threshold))
+            assert list(found) == [hit for hit in expected if hit[1] >= threshold]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = [(1, "Été, été!"), (1, "Été, été!"), (2, None), (3, ""), (4, "x " * 300_000 + "end")]
     given = table(spark, [*docs, (None, "été")]).selectExpr("*", "0 AS terms", "0 AS draw")
