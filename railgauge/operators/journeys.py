@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from railgauge.functions.arithmetic import floor_div
-from railgauge.functions.clock import HOUR
 from railgauge.functions.dates import month_start
 from railgauge.functions.lines import is_reported_line
 from railgauge.operators.delays import DELAY
 from railgauge.operators.joins import broadcast_if_small
 from railgauge.operators.percentiles import percentiles
+from railgauge.operators.run_order import latest_reports
 from railgauge.operators.runs import RUN
-from railgauge.operators.scans import min_after, scan
-from railgauge.scratch import stage
 from railgauge.settings import DEFAULTS, Settings
 
 _STOP_DAY = ["service_date", "stop_id"]
-_ONWARD = [*_STOP_DAY, "to_route_id", "to_direction_id"]
+_CHANGE = ["stop_id", "from_route_id", "to_route_id", "to_direction_id"]
+_WAIT_COUNTS = """
+    stop_id string, from_route_id string, to_route_id string, to_direction_id boolean,
+    kind string, seconds array<bigint>, n array<bigint>
+"""
 
 
 def stop_pair_ride_times(delays: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,24 +62,61 @@ def stop_pair_ride_times(delays: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
 
 
-def _waits(transfers: DataFrame, since: str, trains: DataFrame, name: str) -> DataFrame:
-    """The seconds from each ``since`` to the onward route's first train at or after it, or null.
+def _shared_stops(reports: DataFrame, calls: DataFrame) -> DataFrame:
+    """The stops and dates with more than one route, seen or due. No other can have a transfer."""
+    served = reports.select(*_STOP_DAY, "route_id").union(calls.select(*_STOP_DAY, "route_id"))
+    routes = served.distinct().groupBy(_STOP_DAY).count()
+    return broadcast_if_small(routes.where(F.col("count") > 1).drop("count"))
 
-    The search runs over distinct seconds, an hour at a time, so a busy interchange fills no task.
+
+def _count_waits(arrivals: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per change of route, the number ``n`` of transfers for each ``kind`` and ``seconds``.
+
+    A transfer counts either as ``stranded``, or once as ``planned`` and once as ``real``. There are
+    many times more transfers than arrivals, so they never become rows: a task takes one stop's day
+    at a time, finds the next trains by binary search, and returns the counts.
     """
-    moment = F.col("moment")
-    timeline = stage(
-        transfers.select(*_ONWARD, F.col(since).alias("moment"))
-        .unionByName(trains.withColumn("train", moment), allowMissingColumns=True)
-        .groupBy(*_ONWARD, "moment")
-        .agg(F.max("train").alias("train")),
-        "timeline",
-    )
-    searched = scan(
-        timeline, _ONWARD, "moment", floor_div(moment, HOUR), later=min_after(F.col("train"))
+    schema = StructType.fromDDL(_WAIT_COUNTS)
+    arrow_schema, onward = to_arrow_schema(schema), ["route_id", "direction_id"]
+
+    # These are nested so that they travel to the executors, which need not have this package.
+    def split(table: pa.Table, keys: list[str], *names: str) -> dict[tuple, np.ndarray]:
+        lists = table.group_by(keys, use_threads=False).aggregate([(n, "list") for n in names])
+        return {
+            tuple(key.values()): np.stack([lists[f"{n}_list"][row].values for n in names])
+            for row, key in enumerate(lists.select(keys).to_pylist())
+        }
+
+    def tally(trains: np.ndarray, since: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(trains[np.searchsorted(trains, since)] - since, return_counts=True)
+
+    def count(stop_day: tuple[pa.Scalar, ...], arrived: pa.Table, listed: pa.Table) -> pa.Table:
+        riders, rows = split(arrived, ["route_id"], "seen", "due"), []
+        observed = split(arrived, onward, "seen")
+        for target, times in split(listed, onward, "scheduled_epoch").items():
+            planned, real = np.unique(times), np.unique(observed.get(target, times[:0]))
+            for (route,), (seen, due) in riders.items():
+                offered = due <= planned[-1]
+                if route == target[0] or not offered.any():
+                    continue
+                made = offered & (seen <= real[-1] if len(real) else False)
+                change = stop_day[1].as_py(), route, *target
+                rows += [
+                    (*change, "stranded", [0], [offered.sum() - made.sum()]),
+                    (*change, "planned", *tally(planned, due[made])),
+                    (*change, "real", *tally(real, seen[made])),
+                ]
+        named = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+        return pa.Table.from_pylist(named, arrow_schema)
+
+    return (
+        arrivals.groupBy(_STOP_DAY)
+        .cogroup(calls.groupBy(_STOP_DAY))
+        .applyInArrow(count, schema)
+        .select(*_CHANGE, "kind", F.inline(F.arrays_zip("seconds", "n")))
+        .groupBy(*_CHANGE, "kind", "seconds")
+        .agg(F.sum("n").alias("n"))
     )
-    wait = (F.coalesce("train", "later") - moment).alias(name)
-    return searched.select(*_ONWARD, moment.alias(since), wait)
 
 
 def transfer_waits(delays: DataFrame, timetable: DataFrame) -> DataFrame:
@@ -83,45 +125,30 @@ def transfer_waits(delays: DataFrame, timetable: DataFrame) -> DataFrame:
     An arrival has a transfer to each other route and direction that is still due at its stop that
     day. The transfer is stranded if no such train was seen there afterwards.
     """
-    call = ["trip_id", "route_id", "direction_id", "stop_sequence", *_STOP_DAY]
-    seen, due = F.col("report.stop_timestamp"), F.col("due")
-    arrivals = stage(
-        delays.dropna(subset=["stop_sequence", "stop_id"])
-        .groupBy(call)
-        .agg(F.max(F.struct("stop_timestamp", DELAY)).alias("report"))
-        .select(*_STOP_DAY, "route_id", "direction_id", seen, seen - F.col("report")[DELAY])
-        .toDF(*_STOP_DAY, "from_route_id", "direction_id", "seen", "due"),
-        "arrivals",
-    )
-    planned = stage(
-        timetable.select(*_STOP_DAY, "route_id", "direction_id", "scheduled_epoch")
-        .toDF(*_ONWARD, "moment")
-        .dropna()
-        .distinct(),
-        "calls",
+    reports = delays.dropna(subset=["stop_sequence", "stop_id", "route_id"])
+    calls = timetable.select(*_STOP_DAY, "route_id", "direction_id", "scheduled_epoch").dropna()
+    shared = _shared_stops(reports, calls)
+    latest, _ = latest_reports(
+        reports.join(shared, _STOP_DAY, "left_semi"),
+        [*_STOP_DAY, "trip_id", "route_id", "direction_id"],
+        recency=["stop_timestamp", DELAY],
+        by=_STOP_DAY,
     )
-    last_calls = planned.groupBy(_ONWARD).agg(F.max("moment").alias("last_call"))
-    transfers = stage(
-        arrivals.join(broadcast_if_small(last_calls), _STOP_DAY).where(
-            (F.col("from_route_id") != F.col("to_route_id")) & (due <= F.col("last_call"))
-        ),
-        "transfers",
-    )
-    awaited = broadcast_if_small(transfers.select(_ONWARD).distinct())
-    observed = arrivals.drop("due").toDF(*_ONWARD, "moment")
-    waits = [
-        _waits(transfers, since, trains.join(awaited, _ONWARD, "left_semi"), name)
-        for since, trains, name in (("due", planned, "planned"), ("seen", observed, "wait"))
-    ]
-    stranded = F.isnull("wait")
+    seen = F.col("stop_timestamp")
+    times = seen.alias("seen"), (seen - F.col(DELAY)).alias("due")
+    arrivals = latest.select(*_STOP_DAY, "route_id", "direction_id", *times)
+
+    def of(column: str, *kinds: str) -> Column:
+        return F.when(F.col("kind").isin(*kinds), F.col(column))
+
+    wanted = {"wait_p50_sec": 50, "wait_p90_sec": 90}
     return (
-        transfers.join(waits[0], [*_ONWARD, "due"])
-        .join(waits[1], [*_ONWARD, "seen"])
-        .groupBy("stop_id", "from_route_id", "to_route_id", "to_direction_id")
+        _count_waits(arrivals, calls.join(shared, _STOP_DAY, "left_semi"))
+        .groupBy(_CHANGE)
         .agg(
-            F.count("*").alias("transfers"),
-            F.count_if(stranded).alias("stranded"),
-            *percentiles(F.when(~stranded, F.col("planned")), {"planned_p50_sec": 50}),
-            *percentiles("wait", {"wait_p50_sec": 50, "wait_p90_sec": 90}),
+            F.sum(of("n", "stranded", "real")).alias("transfers"),
+            F.sum(of("n", "stranded")).alias("stranded"),
+            *percentiles(of("seconds", "planned"), {"planned_p50_sec": 50}, counted=True),
+            *percentiles(of("seconds", "real"), wanted, counted=True),
         )
     )
