@@ -2,96 +2,107 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from railgauge.functions.lines import is_reported_line
-from railgauge.operators.components import with_components
 from railgauge.operators.delays import DELAY
 from railgauge.operators.runs import RUN
-from railgauge.scratch import stage
 from railgauge.settings import DEFAULTS, Settings
 
-_CALL = [*RUN, "stop_sequence"]
-_PLATFORM_DAY = ["service_date", "route_id", "direction_id", "stop_id"]
+# What every arrival shares with its cause, and so the unit of work for a task.
+_DAY_DIRECTION = ["service_date", "direction_id"]
 _TIME = "stop_timestamp"
+_ORIGIN = [*RUN, "stop_sequence", "stop_id", _TIME]
+_LINKS = ["run", "node", "cause"]
+_TOTALS = ["arrivals", "runs", "total_delay_sec", "last_timestamp"]
 
 
-def _arrival() -> Column:
-    """An arrival, ordered so that the greatest is the last at its platform."""
-    return F.struct(_TIME, DELAY, "trip_id", "line", "stop_sequence")
-
-
-def _node(arrival: Column) -> Column:
-    """A name for an arrival with the row's own date and direction, as every cause has."""
-    own = (arrival[name].alias(name) for name in ("trip_id", "line", "stop_sequence"))
-    parts = F.col("service_date"), F.col("direction_id"), *own
-    return F.to_json(F.array(*(part.cast("string") for part in parts)))
+def _schema_with(rows: DataFrame, numbers: list[str]) -> str:
+    fields = [*rows.dtypes, *((name, "bigint") for name in numbers)]
+    return ", ".join(f"{name} {kind}" for name, kind in fields)
 
 
 def late_arrival_causes(
     delays: DataFrame, settings: Settings = DEFAULTS, following_sec: int = 900
 ) -> DataFrame:
-    """The badly late arrivals, each a ``node`` with the node of its ``cause`` or null.
+    """The badly late arrivals, each a ``node`` of a ``run`` with the node of its ``cause`` or null.
 
     Of several reports for a call the latest counts. The cause is the run's previous arrival, if
     that was late and earlier. Otherwise it is the last earlier arrival at the platform, if that was
-    late and at most ``following_sec`` ago. It is sought among a day's distinct seconds, so a busy
-    platform fills no task.
+    late and at most ``following_sec`` ago.
+
+    Either way it has the same date and direction. Reports are shuffled once by those, and a task
+    holds one such group at a time. Nodes are numbered from 0 within it.
     """
-    report = F.max(F.struct(_TIME, DELAY, "stop_id", "route_id")).alias("report")
-    arrivals = stage(
+    late_sec = settings.late_sec
+
+    # These are nested so that they travel to the executors, which need not have this package.
+    def ranks(table: pa.Table, *names: str) -> np.ndarray:
+        combined = np.zeros(len(table), np.int64)
+        for name in names:
+            coded = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+            rank = np.argsort(pc.array_sort_indices(coded.dictionary, null_placement="at_start"))
+            combined = combined * len(rank) + rank[coded.indices.to_numpy()]
+        return combined
+
+    def differs(order: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (np.diff(one[order]) != 0) | (np.diff(other[order]) != 0)
+
+    def link(reports: pa.Table) -> pa.Table:
+        run, platform = ranks(reports, "trip_id", "line"), ranks(reports, "stop_id", "route_id")
+        sequence, time, delay = (reports[n].to_numpy() for n in ("stop_sequence", _TIME, DELAY))
+        is_late, cause = delay > late_sec, np.full(len(reports), -1)
+        kept = np.lexsort((platform, delay, time, sequence, run))
+        kept = kept[np.r_[differs(kept, run, sequence), True]]
+
+        # The sort is stable, so ties stay in the order of run and sequence.
+        queue = kept[np.lexsort((delay[kept], time[kept], platform[kept]))]
+        opens_second = np.r_[True, differs(queue, platform, time)]
+        ahead = queue[np.flatnonzero(opens_second)[np.cumsum(opens_second) - 1] - 1]
+        close = (platform[ahead] == platform[queue]) & (time[queue] - time[ahead] <= following_sec)
+        previous = np.roll(kept, 1)
+        same_run = run[previous] == run[kept]
+        # The run's own previous arrival comes second, and so overrides the train ahead.
+        for own, other, related in ((queue, ahead, close), (kept, previous, same_run)):
+            held_up = related & is_late[other] & (time[other] < time[own])
+            cause[own[held_up]] = other[held_up]
+
+        late, node = kept[is_late[kept]], np.zeros(len(reports), np.int64)
+        node[late] = np.arange(len(late))
+        links = [run[late], node[late], pa.array(node[cause[late]], mask=cause[late] < 0)]
+        return pa.table(reports.take(late).columns + links, reports.column_names + _LINKS)
+
+    reports = (
         delays.where(is_reported_line(settings))
         .dropna(subset=["stop_sequence", "stop_id"])
-        .groupBy(_CALL)
-        .agg(report)
-        .select(*_CALL, "report.*"),
-        "arrivals",
-    )
-
-    def held_up_by(other: Column) -> Column:
-        return (other[DELAY] > settings.late_sec) & (other[_TIME] < F.col(_TIME))
-
-    ahead, previous = F.col("ahead"), F.col("previous")
-    late_trains_ahead = (
-        arrivals.groupBy(*_PLATFORM_DAY, _TIME)
-        .agg(F.max(_arrival()).alias("last"))
-        .withColumn("ahead", F.lag("last").over(Window.partitionBy(_PLATFORM_DAY).orderBy(_TIME)))
-        .where(held_up_by(ahead) & (F.col(_TIME) - ahead[_TIME] <= following_sec))
-    )
-    along_run = Window.partitionBy(RUN).orderBy("stop_sequence")
-    cause = F.when(held_up_by(previous), _node(previous)).when(ahead.isNotNull(), _node(ahead))
-    return (
-        arrivals.withColumn("previous", F.lag(_arrival()).over(along_run))
-        .where(F.col(DELAY) > settings.late_sec)
-        .join(late_trains_ahead, [*_PLATFORM_DAY, _TIME], "left")
-        .select(*arrivals.columns, _node(_arrival()).alias("node"), cause.alias("cause"))
+        .select(*_ORIGIN, DELAY, "route_id")
     )
+    return reports.groupBy(_DAY_DIRECTION).applyInArrow(link, _schema_with(reports, _LINKS))
 
 
 def knock_on_delays(delays: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each late arrival without a cause, with the totals of all that lead back to it and itself.
 
-    A cause is always earlier, so the arrivals form trees with one origin each. These are found as
-    connected components, in a number of passes that does not depend on how long the chains are.
+    A cause is always earlier, so the arrivals form trees with one origin each. No tree leaves its
+    date and direction, within which causes are followed in strides that double. That takes one
+    shuffle of the late arrivals, however long the chains are.
     """
-    late = stage(late_arrival_causes(delays, settings), "late")
-    links = late.select("node", F.col("cause").alias("neighbour")).dropna()
-    origin = F.when(F.isnull("cause"), F.struct(*_CALL, "stop_id", _TIME))
-    per_run = with_components(late, links).groupBy("component", *RUN).agg(
-        F.max(origin).alias("origin"),
-        F.count("*").alias("arrivals"),
-        F.sum(DELAY).alias("total_delay_sec"),
-        F.max(_TIME).alias("last_timestamp"),
-    )
-    totals = {
-        "arrivals": F.sum("arrivals"),
-        "runs": F.count("*"),
-        "total_delay_sec": F.sum("total_delay_sec"),
-        "last_timestamp": F.max("last_timestamp"),
-    }
-    return (
-        per_run.groupBy("component")
-        .agg(F.max("origin").alias("origin"), *(one.alias(name) for name, one in totals.items()))
-        .select("origin.*", *totals)
-    )
+
+    def trace(late: pa.Table) -> pa.Table:
+        late = late.sort_by("node")
+        origin = pc.coalesce(late["cause"], late["node"]).to_numpy()
+        while not np.array_equal(origin, further := origin[origin]):
+            origin = further
+        trees = late.append_column("origin", pa.array(origin)).group_by("origin", use_threads=False)
+        totals = trees.aggregate(
+            [([], "count_all"), ("run", "count_distinct"), (DELAY, "sum"), (_TIME, "max")]
+        )
+        own = late.select(_ORIGIN).take(totals["origin"])
+        return pa.table(own.columns + totals.drop_columns("origin").columns, _ORIGIN + _TOTALS)
+
+    late = late_arrival_causes(delays, settings).drop("route_id")
+    schema = _schema_with(late.select(_ORIGIN), _TOTALS)
+    return late.groupBy(_DAY_DIRECTION).applyInArrow(trace, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from railgauge.operators.knock_on import knock_on_delays
 from railgauge.operators.reconstruction import reconstructed_arrivals
 from railgauge.operators.schedule import dated_timetable
-from tests.builders import DAY, EIGHT, arrival, calls, service, trip, values
+from tests.builders import DAY, EIGHT, arrival, calls, day, service, trip, values
 
 
 def test_missed_calls_are_carried_or_interpolated_on_the_newest_version(build):
@@ -59,3 +59,11 @@ def test_lateness_follows_a_run_first_and_then_the_train_ahead(build):
 def test_a_chain_of_thousands_of_trains_has_one_origin(build):
     delays = build.delays(*(seen(f"t{number}", 1, number) for number in range(5000)))
     assert values(knock_on_delays(delays), "trip_id", "runs") == [("t0", 5000)]
+
+
+def test_chains_stay_within_their_direction_and_need_no_stored_passes(build):
+    chain = [seen(f"t{number}", 1, number) for number in range(50)]
+    opposite = [row | {"direction_id": True} for row in chain[1:]]
+    origins = knock_on_delays(build.delays(*chain, *opposite, arrival(0, day(1))))
+    assert values(origins, "trip_id", "runs") == [("t0", 50), ("t1", 49)]
+    assert origins.inputFiles() == []
