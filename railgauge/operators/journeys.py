@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from railgauge.functions.dates import month_start
+from railgauge.functions.dates import month_start, week_start
 from railgauge.functions.lines import is_reported_line
 from railgauge.operators.delays import DELAY
 from railgauge.operators.joins import broadcast_if_small
-from railgauge.operators.percentiles import percentiles
+from railgauge.operators.percentiles import histogram, percentiles
 from railgauge.operators.run_order import latest_reports
 from railgauge.operators.runs import RUN
 from railgauge.settings import DEFAULTS, Settings
@@ -31,33 +31,39 @@ def stop_pair_ride_times(delays: DataFrame, settings: Settings = DEFAULTS) -> Da
 
     Of several reports for one call the latest counts. They are reduced before a run's calls are
     paired, so the pairs depend on the length of the line and not on how chatty a train is.
+
+    The runs of a line, direction and week share a task, which counts their rides per distinct
+    second as it forms them. Only those counts are shuffled or sorted, never the rides.
     """
-    report = F.max(F.struct("stop_timestamp", DELAY, "stop_id")).alias("report")
-    in_order = F.sort_array(F.collect_list(F.struct("stop_sequence", "report")))["report"]
-    later_calls = F.slice("calls", F.col("place") + 2, F.size("calls"))
-    ride = F.col("alight.stop_timestamp") - F.col("board.stop_timestamp")
-    planned = ride - (F.col("alight")[DELAY] - F.col("board")[DELAY])
+    calls, along_run = latest_reports(
+        delays.where(is_reported_line(settings)).withColumn("week", week_start("service_date")),
+        RUN,
+        recency=["stop_timestamp", DELAY, "stop_id"],
+        by=["line", "direction_id", "week"],
+    )
+    earlier_calls = F.collect_list(F.struct("stop_timestamp", DELAY, "stop_id")).over(
+        along_run.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ride = F.col("stop_timestamp") - F.col("board.stop_timestamp")
+    planned = ride - (F.col(DELAY) - F.col("board")[DELAY])
+    times = (
+        calls.withColumns({"earlier": earlier_calls, "month": month_start("service_date")})
+        .withColumn("board", F.explode("earlier"))
+        .where((ride >= 0) & (F.col("board.stop_id") != F.col("stop_id")))
+        .withColumns({"from_stop_id": F.col("board.stop_id"), "to_stop_id": F.col("stop_id")})
+        .select("*", F.posexplode(F.array(planned, ride)).alias("kind", "seconds"))
+    )
+    pair_month = ["line", "direction_id", "from_stop_id", "to_stop_id", "month"]
+    is_real, seconds = F.col("kind") == 1, F.col("seconds")
+    wanted = {"ride_p50_sec": 50, "ride_p90_sec": 90}
     return (
-        delays.where(is_reported_line(settings))
-        .dropna(subset=["stop_sequence", "stop_id"])
-        .groupBy(*RUN, "stop_sequence")
-        .agg(report)
-        .groupBy(RUN)
-        .agg(in_order.alias("calls"))
-        .select("*", F.posexplode("calls").alias("place", "board"))
-        .withColumn("alight", F.explode(later_calls))
-        .where((ride >= 0) & (F.col("board.stop_id") != F.col("alight.stop_id")))
-        .groupBy(
-            "line",
-            "direction_id",
-            F.col("board.stop_id").alias("from_stop_id"),
-            F.col("alight.stop_id").alias("to_stop_id"),
-            month_start("service_date").alias("month"),
-        )
+        histogram(times, [*pair_month, "kind"], "seconds")
+        .repartition(*pair_month)
+        .groupBy(pair_month)
         .agg(
-            F.count("*").alias("rides"),
-            *percentiles(planned, {"planned_p50_sec": 50}),
-            *percentiles(ride, {"ride_p50_sec": 50, "ride_p90_sec": 90}),
+            F.sum(F.when(is_real, F.col("n"))).alias("rides"),
+            *percentiles(F.when(~is_real, seconds), {"planned_p50_sec": 50}, counted=True),
+            *percentiles(F.when(is_real, seconds), wanted, counted=True),
         )
     )
 
