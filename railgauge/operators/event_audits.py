@@ -44,7 +44,7 @@ def rejected_events(
         .when(F.isnull("route_id") | F.isnull("direction_id"), "missing_key")
     )
     return (
-        delays.flag_rostered(delays.with_arrival_delay(events, settings), roster)
+        delays.with_arrival_delay(delays.flag_rostered(events, roster), settings)
         .select(*events.columns, reason.alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )
