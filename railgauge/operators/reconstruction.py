@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RUN = ["service_date", "trip_id"]
-_CALL = [*_RUN, "stop_sequence"]
+_CALL = ["service_date", "trip_id", "stop_sequence"]
+_PLANNED = ["line", "stop_id", "scheduled_epoch"]
+_NEAREST = {
+    "source": "string",
+    **dict.fromkeys(["before_due", "before_delay", "after_due", "after_delay"], "bigint"),
+}
+# A task holds one such share of a date's runs at a time.
+_SHARES_PER_DATE = 4
 # The product of two of these cannot overflow.
 _WIDE = "decimal(18, 0)"
 
@@ -20,6 +29,55 @@ def _between(before: Column, after: Column, due: Column) -> Column:
     return before["delay"] + F.when(span > 0, share).otherwise(0)
 
 
+def _with_nearest_observed(calls: DataFrame, reports: DataFrame) -> DataFrame:
+    """The calls of observed runs, with the time and delay of the observed call on either side.
+
+    An observed call is its own neighbour, and a neighbour on one side only stands for both.
+    """
+
+    # These are nested so that they travel to the executors, which need not have this package.
+    def numbered(rows: pa.Table, trips: pa.Array) -> pa.Table:
+        run = pc.index_in(rows["trip_id"], trips).cast(pa.int64())
+        place = pc.add(pc.multiply(run, 2**32), rows["stop_sequence"])
+        return rows.append_column("run", run).append_column("place", place).filter(run.is_valid())
+
+    def newest_in_order(listed: pa.Table, runs: int) -> pa.Table:
+        run, version = listed["run"].to_numpy(), listed["static_version_key"].to_numpy()
+        newest = np.full(runs, np.iinfo(np.int64).min)
+        np.maximum.at(newest, run, version)
+        order = [(name, "ascending") for name in ("place", *_PLANNED)]
+        listed = listed.filter(version == newest[run]).sort_by(order, null_placement="at_start")
+        return listed.filter(np.diff(listed["place"].to_numpy(), append=runs * 2**32) != 0)
+
+    def match(listed: pa.Table, reported: pa.Table) -> pa.Table:
+        trips = reported["trip_id"].unique()
+        listed = newest_in_order(numbered(listed, trips), len(trips))
+        by_place = numbered(reported, trips).group_by("place", use_threads=False)
+        latest = by_place.aggregate([("stop_timestamp", "max")])
+        seen = latest["stop_timestamp_max"].take(pc.index_in(listed["place"], latest["place"]))
+        run, due = listed["run"].to_numpy(), listed["scheduled_epoch"].to_numpy()
+        observed, delay = seen.is_valid().to_numpy(), seen.fill_null(0).to_numpy() - due
+
+        row = np.arange(len(listed))
+        before = np.maximum.accumulate(np.where(observed, row, 0))
+        after = np.minimum.accumulate(np.where(observed, row, len(row) - 1)[::-1])[::-1]
+        has_before, has_after = (observed[side] & (run[side] == run) for side in (before, after))
+        before, after = np.where(has_before, before, after), np.where(has_after, after, before)
+        sources = pa.array(["carried", "interpolated", "observed"])
+        source = sources.take(np.where(observed, 2, has_before & has_after))
+        nearest = [source, due[before], delay[before], due[after], delay[after]]
+        own = listed.select(_CALL + _PLANNED)
+        matched = pa.table(own.columns + nearest, [*own.column_names, *_NEAREST])
+        return matched.filter(has_before | has_after)
+
+    share = F.unix_date("service_date") * _SHARES_PER_DATE + F.pmod(
+        F.xxhash64("trip_id"), F.lit(_SHARES_PER_DATE)
+    )
+    listed, reported = (one.withColumn("share", share).groupBy("share") for one in (calls, reports))
+    fields = [*calls.select(_CALL + _PLANNED).dtypes, *_NEAREST.items()]
+    return listed.cogroup(reported).applyInArrow(match, ", ".join(map(" ".join, fields)))
+
+
 def reconstructed_arrivals(delays: DataFrame, timetable: DataFrame) -> DataFrame:
     """Every timed call of each run that was seen at all, with its delay and where that is from.
 
@@ -27,41 +85,25 @@ def reconstructed_arrivals(delays: DataFrame, timetable: DataFrame) -> DataFrame
     ``observed`` one. A call between two observed ones is ``interpolated`` by its scheduled time,
     and before the first or after the last the nearest delay is ``carried``.
 
-    Reports are reduced to one per call before they meet the timetable, in a single shuffle by run.
+    Reports and calls are shuffled once each, and meet as arrays with many whole runs at a time.
     """
-    reports = delays.dropna(subset="stop_sequence")
-    seen = reports.groupBy(_CALL).agg(F.max("stop_timestamp").alias("seen"))
-    planned = F.struct("static_version_key", "line", "stop_id", "scheduled_epoch").alias("call")
-    run, due = Window.partitionBy(_RUN), F.col("call.scheduled_epoch")
-    observed = F.when(
-        F.isnotnull("seen"), F.struct(due.alias("due"), (F.col("seen") - due).alias("delay"))
-    )
-    nearest = {
-        name: F.last(observed, ignorenulls=True).over(run.orderBy(order("stop_sequence")))
-        for name, order in (("before", F.asc), ("after", F.desc))
-    }
-    before, after = F.col("before"), F.col("after")
-    has_both = before.isNotNull() & after.isNotNull()
-    source = F.when(F.isnotnull("seen"), "observed").when(has_both, "interpolated")
-    delay = F.when(has_both, _between(before, after, due)).otherwise(
-        F.coalesce(before, after)["delay"]
+    reports = delays.select(*_CALL, "stop_timestamp")
+    calls = timetable.select(*_CALL, *_PLANNED, "static_version_key")
+    before, after = (
+        F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("due", "delay")))
+        for side in ("before", "after")
     )
+    due = F.col("scheduled_epoch")
     return (
-        timetable.dropna(subset="scheduled_epoch")
-        .select(*_CALL, planned)
-        .unionByName(seen, allowMissingColumns=True)
-        .repartition(*_RUN)
-        .groupBy(_CALL)
-        .agg(F.max("call").alias("call"), F.max("seen").alias("seen"))
-        .withColumn("newest", F.max("call.static_version_key").over(run))
-        .where(F.col("call.static_version_key") == F.col("newest"))
-        .withColumns(nearest)
-        .where(before.isNotNull() | after.isNotNull())
-        .withColumns({"source": source.otherwise("carried"), "delay_sec": delay})
+        _with_nearest_observed(
+            calls.dropna(subset=["stop_sequence", "scheduled_epoch", "static_version_key"]),
+            reports.dropna(subset=["stop_sequence", "stop_timestamp"]),
+        )
+        .withColumn("delay_sec", _between(before, after, due))
         .select(
             *_CALL,
-            "call.line",
-            "call.stop_id",
+            "line",
+            "stop_id",
             "source",
             "delay_sec",
             (due + F.col("delay_sec")).alias("arrival_epoch"),
