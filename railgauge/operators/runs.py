@@ -1,7 +1,7 @@
 """Train runs: one trip on one date, followed from stop to stop.
 
-Repeated reports are aggregated away before any window, so a window holds the stops of one run
-or the distinct seconds of one day, however many rows the feed has for them.
+A window holds the reports of one run or the distinct seconds of one day, however many trains the
+feed has.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from railgauge.operators.delays import DELAY
 from railgauge.operators.history import DelayHistory
 from railgauge.operators.overview import trip_time_estimates
 from railgauge.operators.percentiles import histogram, percentiles
+from railgauge.operators.run_order import latest_reports
 from railgauge.operators.schedule import TRIP, Schedule, scheduled_roster
 from railgauge.operators.status import with_day_effect
 from railgauge.settings import DEFAULTS, Settings
@@ -126,21 +127,22 @@ def trip_time_estimate_check(
 
 
 def passages(delays: DataFrame) -> DataFrame:
-    """Each step of a run from one observed stop to the next, with the delay gained on it."""
-    along_run = Window.partitionBy(RUN).orderBy("stop_sequence")
-    return (
-        delays.where(F.col("stop_sequence").isNotNull() & F.col("stop_id").isNotNull())
-        .groupBy(*RUN, "stop_sequence")
-        .agg(F.max(F.struct("stop_timestamp", DELAY, "stop_id")).alias("report"))
-        .select(*RUN, "stop_sequence", "report.*")
-        .select(
-            *RUN,
-            F.col("stop_id").alias("from_stop_id"),
-            F.lead("stop_id").over(along_run).alias("to_stop_id"),
-            (F.lead(DELAY).over(along_run) - F.col(DELAY)).alias("gain_sec"),
-        )
-        .where(F.col("to_stop_id").isNotNull())
+    """Each step of a run from one observed stop to the next, with the delay gained on it.
+
+    The runs of a line, direction and week share a task, so their steps can be counted in place.
+    """
+    calls, along_run = latest_reports(
+        delays.withColumn("week", week_start("service_date")),
+        RUN,
+        recency=["stop_timestamp", DELAY, "stop_id"],
+        by=["line", "direction_id", "week"],
     )
+    return calls.select(
+        *RUN,
+        F.col("stop_id").alias("from_stop_id"),
+        F.lead("stop_id").over(along_run).alias("to_stop_id"),
+        (F.lead(DELAY).over(along_run) - F.col(DELAY)).alias("gain_sec"),
+    ).where(F.col("to_stop_id").isNotNull())
 
 
 def segment_slow_zones(delays: DataFrame) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from railgauge.operators import delays as delay_operators
 from railgauge.operators.alerts import alert_occurrences
 from railgauge.operators.delays import flag_rostered
+from railgauge.operators.runs import passages
 from railgauge.plans import audits, delays, network, runs, schedule, status, steps
 from railgauge.plans.inputs import roster_in
 from railgauge.plans.sql import statement
 from railgauge.sources.feeds import Feeds
-from tests.builders import alert, values, write_archive
+from tests.builders import alert, arrival, values, write_archive
 from tests.comparison import assert_matches_sql
 from tests.inspection import configured, physical_plan
 
@@ -111,3 +112,11 @@ def test_only_the_versions_in_force_are_read(spark, sample_feeds):
 def test_large_inputs_meet_no_nested_loop_no_single_task_and_no_python(spark, sample_feeds, query):
     plan = physical_plan(query(spark, sample_feeds))
     assert not re.search("NestedLoop|Cartesian|SinglePartition, ENSURE|EvalPython", plan)
+
+
+def test_passages_need_one_shuffle_and_one_sort(build):
+    rows = [arrival(delay, stop_sequence=stop) for stop, delay in ((1, 5), (1, 9), (2, 30))]
+    steps_taken = passages(build.delays(*rows))
+    plan = physical_plan(steps_taken)
+    assert (shuffles(plan), len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE))) == (1, 1)
+    assert values(steps_taken, "gain_sec") == [21]
