@@ -36,7 +36,8 @@ class ClosedStopArrivals:
     Either side may come first, by any margin, so both are stored. A batch rebuilds the dates on
     which it brought sightings, and those with a visit on a day and at a stop that it newly closes.
     A sighting's time can lie far from its service date, so ``visits`` lists the days on which each
-    stop saw trains. A closure that is merely repeated costs nothing.
+    stop saw trains. A closure that is merely repeated costs nothing. A repeated sighting changes no
+    conflict, so sightings are filed as they come, in a single shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -44,7 +45,7 @@ class ClosedStopArrivals:
         self.settings = settings
         day, month = F.col("service_date"), month_start(F.col("start").cast("date"))
         year = F.trunc("service_date", "year")
-        self.sightings = FoldedTable(spark, f"{folder}/sightings", _SIGHTINGS, day, {})
+        self.sightings = FoldedTable(spark, f"{folder}/sightings", _SIGHTINGS, day, None)
         self.visits = FoldedTable(spark, f"{folder}/visits", _VISITS, year, {})
         self.closures = FoldedTable(spark, f"{folder}/closures", _CLOSURES, month, {})
         self.table = PeriodTable(spark, f"{folder}/table", _CONFLICTS, day)

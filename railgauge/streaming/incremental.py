@@ -52,10 +52,13 @@ class FoldedTable:
     A period has two sides. A batch merges its rows with the side that an earlier batch wrote last,
     and writes the other one. So however many batches there were, a period is read from one set of
     files, and a batch that runs again starts from the same rows as it did the first time.
+
+    With ``folds`` of ``None`` rows are kept as they come, repeats included. That is for raw rows,
+    which are cheaper to read twice from their files than to copy, and to store than to compare.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, period: Column, folds: Folds
+        self, spark: SparkSession, path: str, schema: str, period: Column, folds: Folds | None
     ) -> None:
         stored = f"{schema}, batch bigint, {PERIOD} date, side int"
         self._table = PartitionedTable(spark, path, stored, PERIOD)
@@ -74,7 +77,8 @@ class FoldedTable:
 
         Batch numbers must rise. A period that a later batch has written already stays as it is.
         """
-        rows = checkpoint(rows)
+        if self._folds is not None:
+            rows = checkpoint(rows)
         touched = self.periods_of(rows)
         stored = self._table.read(touched)
         editions = _editions(stored)
@@ -89,6 +93,8 @@ class FoldedTable:
         return touched, _rows_in(self._table.read(touched), sides)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
+        if self._folds is None:
+            return rows
         keys = [name for name in rows.columns if name not in self._folds]
         merged = [fold(name).alias(name) for name, fold in self._folds.items()]
         return rows.groupBy(keys).agg(*merged) if merged else rows.distinct()

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from railgauge.jobs.delay_ingest import DelayIngest
+from railgauge.operators.feed_state import sightings
 from railgauge.plans.sql import statement
 from railgauge.settings import DateRange, Settings
 from railgauge.sources import schemas
@@ -19,6 +20,7 @@ from railgauge.sources.feeds import Feeds
 from railgauge.sources.store import Store
 from railgauge.sources.tables import PartitionedTable
 from railgauge.streaming.alerts import AlertTable, DailyStatus
+from railgauge.streaming.closed_stops import ClosedStopArrivals
 from railgauge.streaming.events import HourlyDelays, LateSpells, TripProgress
 from railgauge.streaming.incremental import FoldedTable
 from railgauge.streaming.index_refresh import follow_index
@@ -280,3 +282,13 @@ def test_only_a_newer_announcement_ingests_a_date_again(spark, build, tmp_path):
     assert median_after(10, 5, 6, 4) == [10]
     assert median_after(20, 6) == [10]
     assert median_after(30, 7) == [30]
+
+
+def test_sightings_are_filed_without_a_copy_and_a_repeated_batch_adds_none(
+    spark, build, tmp_path, monkeypatch
+):
+    monkeypatch.delattr("railgauge.streaming.incremental.checkpoint")
+    stored = ClosedStopArrivals(spark, str(tmp_path)).sightings
+    for batch_id, trip_id in ((0, "x"), (1, "y"), (1, "y")):
+        stored.add(sightings(build.events(event(trip_id=trip_id))), batch_id)
+    assert values(stored.read(), "trip_id") == ["x", "y"]
