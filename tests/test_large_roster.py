@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from railgauge.jobs.delay_ingest import DelayIngest
+from railgauge.operators import delays
 from railgauge.operators.delays import _sift, flag_rostered, only_rostered
 from railgauge.operators.joins import BROADCAST_LIMIT_SETTING
-from railgauge.operators.schedule import packed_roster
-from tests.builders import day, event, service, trip, values
+from railgauge.operators.schedule import dates_by_version, packed_roster
+from railgauge.sources import schemas
+from railgauge.sources.events import LinkedEventFiles
+from railgauge.sources.store import Store
+from tests.builders import day, event, service, trip, values, write_table
 from tests.inspection import configured
 
 TRIPS = [f"t{number:03}" for number in range(200)]
@@ -29,3 +34,41 @@ def test_only_events_in_doubt_meet_the_roster_and_none_is_misjudged(
         assert values(only_rostered(events, roster), "trip_id") == TRIPS
         flags = values(flag_rostered(events, roster), "rostered")
     assert flags == [False] * (strays + 3) + [True] * len(TRIPS)
+
+
+@pytest.mark.parametrize(("limit_bytes", "sifted_batches"), [("15000", 0), ("128", 2)])
+def test_daily_files_are_scanned_once_where_the_roster_of_their_version_can_be_broadcast(
+    spark, build, tmp_path, monkeypatch, limit_bytes, sifted_batches
+):
+    versions = [{"static_version_key": key} for key in (1, 2)]
+    schedule = build.schedule(
+        [trip(f"{n}{name}") | version for n, version in enumerate(versions) for name in TRIPS],
+        [service(day(n)) | version for n, version in enumerate(versions)],
+    )
+    seen = [f"0{TRIPS[0]}", f"1{TRIPS[0]}", f"1{TRIPS[0]}", "added", None]
+    for n in range(3):
+        rows = [event(7, day(n), trip_id=name) for name in seen]
+        write_table(tmp_path / str(n), schemas.STOP_EVENTS, rows)
+    links = [(day(n), None, str(tmp_path / str(n))) for n in range(3)]
+    sifted, unrostered_runs = [], delays._unrostered_runs
+
+    def recording(events, roster):
+        sifted.append(events)
+        return unrostered_runs(events, roster)
+
+    monkeypatch.setattr(delays, "_unrostered_runs", recording)
+    ingest = DelayIngest(LinkedEventFiles(spark), schedule, Store(spark, str(tmp_path / "store")))
+    with configured(spark, BROADCAST_LIMIT_SETTING, limit_bytes):
+        outcomes = ingest.run(build.tuples(schemas.SOURCE_INDEX, links))
+    assert [outcome.reason for outcome in outcomes] == [None, None, "no_schedule"]
+    counted = values(ingest.store.delay_summary.read(), "service_date", "n")
+    assert counted == [(day(0), 1), (day(1), 2)]
+    assert len(sifted) == sifted_batches
+
+
+def test_dates_are_parted_only_between_versions(build):
+    services = [service(day(n), static_version_key=n // 2) for n in range(6)]
+    calendar = build.schedule([trip()], [*services, service(day(2), static_version_key=0)]).calendar
+    days = [day(n) for n in range(7)]
+    assert dates_by_version(calendar, days, 2) == [days[:4], days[4:]]
+    assert dates_by_version(calendar, days, 99) == [days[:2], days[2:4], days[4:6], days[6:]]
