@@ -72,6 +72,16 @@ def test_executors_read_each_footer_of_a_large_folder_once(spark, tmp_path, insp
         assert inspected[many:] == ["0.parquet"]
 
 
+@pytest.mark.parametrize(("n_files", "most_tasks"), [(0, 1), (40, 1), (600, 2)])
+def test_few_footers_occupy_few_python_processes(spark, tmp_path, n_files, most_tasks):
+    write_table(tmp_path / "trips.parquet", schemas.TRIPS, [trip()])
+    [file] = Files(spark).data_files(str(tmp_path))
+    listed = as_table([file._replace(path=str(number)) for number in range(n_files)])
+    found = catalogue.inspect_files(spark.createDataFrame(listed))
+    assert values(found, "rows") == [1] * n_files
+    assert found.rdd.getNumPartitions() <= most_tasks
+
+
 def test_a_file_that_executors_cannot_open_is_inspected_through_hadoop(spark, tmp_path):
     write_table(tmp_path / "trips.parquet", schemas.TRIPS, [trip()])
     [file] = Files(spark).data_files(str(tmp_path))
