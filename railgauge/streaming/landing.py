@@ -15,6 +15,13 @@ from railgauge.sources.parquet import Fault
 from railgauge.sources.tables import PartitionedTable
 from railgauge.streaming.readers import event_feed, follow_files, rejected_files
 
+# Observed times are many and nearly in order, so their differences are smaller than a dictionary.
+COMPACT_EVENTS = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#stop_timestamp": "false",
+}
+
 
 class LandedEvents:
     """The table under ``folder``. It is an ``EventSource``, so an ingest can read its dates.
@@ -28,8 +35,8 @@ class LandedEvents:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder, self._note = spark, folder, f"{folder}/landed.json"
-        schema = f"{schemas.STOP_EVENTS}, batch bigint"
-        self._table = PartitionedTable(spark, f"{folder}/events", schema)
+        path, schema = f"{folder}/events", f"{schemas.STOP_EVENTS}, batch bigint"
+        self._table = PartitionedTable(spark, path, schema, write_options=COMPACT_EVENTS)
 
     def follow(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Take in the files of a folder, from where the last query on this table left off."""

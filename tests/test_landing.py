@@ -66,6 +66,18 @@ def test_a_batch_shows_whole_and_once_and_an_ingest_reads_one_date_of_it(spark,
     assert values(store.delay_summary.read(), "service_date", "n") == [(day(1), FEW_FILES // 2 + 1)]
 
 
+def test_landed_events_take_under_half_the_bytes_of_plain_parquet(spark, build, tmp_path):
+    inbox, landed = str(tmp_path / "inbox"), LandedEvents(spark, str(tmp_path / "table"))
+    extremes = [event(stop_timestamp=time) for time in (None, -(2**63), 2**63 - 1, 0)]
+    events = build.events(*(event(3 * n + n * n % 7) for n in range(5000)), *extremes)
+    events.coalesce(1).write.parquet(inbox)
+    landed.follow(inbox).awaitTermination()
+
+    assert values(landed.events()) == values(events)
+    files = Files(spark)
+    assert files.total_bytes(str(tmp_path / "table/events")) < files.total_bytes(inbox) / 2
+
+
 def test_a_file_whose_types_cannot_be_converted_does_not_stop_the_stream(spark, tmp_path):
     inbox, landed = tmp_path / "inbox", LandedEvents(spark, str(tmp_path / "table"))
     write_table(inbox / "typed", schemas.STOP_EVENTS, [event()])
