@@ -1,7 +1,6 @@
 """Train runs: one trip on one date, followed from stop to stop.
 
-A window holds the reports of one run or the distinct seconds of one day, however many trains the
-feed has.
+A window holds the reports of one run, or one row for each train that called at a platform on a day.
 """
 
 from __future__ import annotations
@@ -165,21 +164,26 @@ def headway_regularity(delays: DataFrame) -> DataFrame:
 
     A rider who turns up at random is likelier to fall into a long gap, so bunched trains make
     the wait longer than half the mean gap.
+
+    Repeated reports merge before the first shuffle. Trains of the same second are not merged as
+    well, as that would have a task hold nearly every arrival twice.
     """
     platform = ["route_id", "direction_id", "stop_id"]
-    platform_day = [*platform, "service_date"]
-    previous = F.lag("arrived").over(Window.partitionBy(platform_day).orderBy("arrived"))
-    moments = (
+    platform_day = ["service_date", *platform]
+    in_turn = Window.partitionBy(platform_day).orderBy("arrived")
+    arrived, previous = F.col("arrived"), F.col("previous")
+    is_tied = (F.col("turn") > 1) & arrived.eqNullSafe(previous)
+    arrivals = (
         delays.where(F.col("stop_id").isNotNull())
         .groupBy(*platform_day, "trip_id")
         .agg(F.min("stop_timestamp").alias("arrived"))
-        .groupBy(*platform_day, "arrived")
-        .agg((F.count("*") - 1).alias("zero_gaps"))
-        .withColumn("gap", F.col("arrived") - previous)
+        .withColumn("turn", F.row_number().over(in_turn))
+        .withColumn("previous", F.lag(arrived).over(in_turn))
+        .withColumn("gap", F.when(is_tied, 0).otherwise(arrived - previous))
     )
-    monthly = moments.groupBy(*platform, month_start("service_date").alias("month")).agg(
-        (F.count("gap") + F.sum("zero_gaps")).alias("gaps"),
-        F.zeroifnull(F.sum("gap")).alias("total"),
+    monthly = arrivals.groupBy(*platform, month_start("service_date").alias("month")).agg(
+        F.count("gap").alias("gaps"),
+        F.sum("gap").alias("total"),
         F.zeroifnull(F.max("gap")).alias("max_gap_sec"),
         F.sum(F.col("gap").cast("double") * F.col("gap")).alias("squares"),
     )

@@ -114,6 +114,16 @@ def test_large_inputs_meet_no_nested_loop_no_single_task_and_no_python(spark, sa
     assert not re.search("NestedLoop|Cartesian|SinglePartition, ENSURE|EvalPython", plan)
 
 
+def test_headways_hold_the_arrivals_once_between_shuffles(spark, sample_feeds):
+    plan = physical_plan(runs.headway_regularity(spark, sample_feeds))
+    steps_taken = re.findall(r"^\(\d+\) (HashAggregate|Exchange|Sort|Window)\b", plan, re.MULTILINE)
+    assert steps_taken == [
+        *("HashAggregate", "Exchange", "HashAggregate"),
+        *("Exchange", "Sort", "Window"),
+        *("HashAggregate", "Exchange", "HashAggregate"),
+    ]
+
+
 def test_passages_need_one_shuffle_and_one_sort(build):
     rows = [arrival(delay, stop_sequence=stop) for stop, delay in ((1, 5), (1, 9), (2, 30))]
     steps_taken = passages(build.delays(*rows))

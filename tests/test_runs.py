@@ -38,6 +38,25 @@ def test_bunched_trains_lengthen_the_wait(build):
     assert [row[4:] for row in values(runs.headway_regularity(delays))] == [(2, 300.0, 600, 300.0)]
 
 
+def test_headways_count_each_train_once_and_keep_null_keys(build):
+    untimed = {"stop_timestamp": None}
+    delays = build.delays(
+        *[arrival(0), arrival(50), arrival(**untimed)] * 2,
+        *(arrival(seconds, trip_id=None) for seconds in (100, 400)),
+        arrival(30, trip_id="t2", stop_id=None),
+        *(arrival(trip_id=name, direction_id=None) for name in ("t1", "t2")),
+        *(arrival(trip_id=name, route_id="Red", **untimed) for name in ("t1", "t2")),
+        arrival(trip_id="t3", route_id="Red"),
+        arrival(route_id="lone"),
+    )
+    assert {row[:2]: row[4:] for row in runs.headway_regularity(delays).collect()} == {
+        ("Blue", False): (1, 100.0, 100, 50.0),
+        ("Blue", None): (1, 0.0, 0, None),
+        ("Red", False): (1, 0.0, 0, None),
+    }
+    assert runs.headway_regularity(build.delays()).isEmpty()
+
+
 def test_an_alerts_impact_covers_its_direction_from_start_up_to_end(build):
     delays = build.delays(
         arrival(-1, day(-7)),
