@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from railgauge.errors import NoAlertsError, UnindexedDateError
 from railgauge.jobs.alert_ingest import ingest_alerts
-from railgauge.jobs.delay_ingest import DelayIngest
+from railgauge.jobs.delay_ingest import DelayIngest, IndexEntry
+from railgauge.jobs.prepared_dates import PreparedDates
 from railgauge.sources import schemas
 from railgauge.sources.alert_archive import ArchiveFormat
 from railgauge.sources.events import EventTable, LinkedEventFiles
@@ -98,6 +99,22 @@ def test_revised_dates_are_replaced_cleared_or_left_for_a_retry(publisher):
     assert publisher.run() == {3: "error"}
 
 
+def test_a_file_that_fails_while_dates_are_prepared_costs_only_its_date(publisher):
+    paths = [publisher.publish(offset, 10) for offset in range(3)]
+    # A file whose first page is deliberately corrupted for this test; its footer stays sound.
+    sound = paths[1].read_bytes()
+    paths[1].write_bytes(sound[:4] + b"\xff" * 40 + sound[44:])
+    entries = [IndexEntry(day(n), 1, str(path)) for n, path in enumerate(paths)]
+    assert not publisher.ingest.events.faults({day(1): str(paths[1])})
+
+    draft = publisher.store.begin()
+    outcomes = PreparedDates(publisher.ingest, entries).store_dates(entries, draft)
+    publisher.ingest.record(outcomes, draft)
+    assert [outcome.reason for outcome in outcomes] == [None, "unreadable", None]
+    assert publisher.medians() == {0: 10, 2: 10}
+    assert publisher.days_with_footprint() == [0, 2]
+
+
 def test_arrivals_without_a_schedule_or_a_file_are_errors(publisher):
     publisher.publish(SCHEDULED_DAYS, 10)
     publisher.publish(SCHEDULED_DAYS + 1, 10, stop_timestamp=None)

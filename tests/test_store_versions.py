@@ -14,6 +14,7 @@ from railgauge.functions.digests import rows_digest
 from railgauge.jobs import schedule_refresh
 from railgauge.jobs.daily_update import run_daily_update
 from railgauge.jobs.delay_ingest import DelayIngest, IndexEntry
+from railgauge.jobs.prepared_dates import PreparedDates
 from railgauge.jobs.store_history import restated_figures, version_contents
 from railgauge.operators.history import restatements
 from railgauge.sources import schemas
@@ -94,6 +95,39 @@ def test_overlapping_writers_lose_no_date_and_no_newer_file(ingest_of, stamp, sh
     ]
 
 
+def test_prepared_dates_are_stored_as_the_ingest_stores_them(spark, build, tmp_path):
+    schedule = build.schedule([trip()] * 2, [service(day(n)) for n in range(5)], calls(a=0) * 2)
+    events = build.events(
+        *[event(10, day(0)), event(20, day(1)), event(40, day(1), trip_id=None)] * 2,
+        event(30, day(2), stop_timestamp=None),
+        event(30, day(4)),
+        event(30, day(5)),
+    )
+    entries = [IndexEntry(day(n), n or None, None if n == 4 else "link") for n in range(6)]
+    shares = entries[1::2], entries[::2], entries[4:5], []
+
+    def history(name, writer_for):
+        ingest = DelayIngest(EventTable(events), schedule, Store(spark, str(tmp_path / name)))
+        store, writer = ingest.store, writer_for(ingest)
+        store.delay_summary.overwrite(build.hourly(*(hour_row(99, 1, day(n)) for n in range(6))))
+        writer.store_summaries(shares[1], store.begin())
+        assert store.at().version == 1
+
+        drafts = [store.begin() for _ in shares]
+        outcomes = list(map(writer.store_dates, shares, drafts))
+        versions = [store.at(number) for number in map(ingest.record, outcomes, drafts)]
+        return outcomes, [
+            (values(one.delay_summary.read()), values(one.footprint.read())) for one in versions[:2]
+        ]
+
+    outcomes, stored = history("prepared", lambda ingest: PreparedDates(ingest, entries))
+    assert (outcomes, stored) == history("direct", lambda ingest: ingest)
+    assert [[one.status for one in share] for share in outcomes[:2]] == [
+        ["ok", "empty", "error"],
+        ["ok", "ok", "error"],
+    ]
+
+
 def test_restoring_a_version_undoes_later_ingests_and_makes_their_dates_due(build, ingest_of):
     good, bad = ingest_of(10), ingest_of(20)
     good.run(index_of(build, 0, 0))
