@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.clock import DAY
+
 _CALL = ["service_date", "trip_id", "stop_sequence"]
-_PLANNED = ["line", "stop_id", "scheduled_epoch"]
+_PLANNED = ["line", "stop_id", "due"]
 _NEAREST = {
     "source": "string",
     **dict.fromkeys(["before_due", "before_delay", "after_due", "after_delay"], "bigint"),
@@ -53,9 +55,9 @@ def _with_nearest_observed(calls: DataFrame, reports: DataFrame) -> DataFrame:
         trips = reported["trip_id"].unique()
         listed = newest_in_order(numbered(listed, trips), len(trips))
         by_place = numbered(reported, trips).group_by("place", use_threads=False)
-        latest = by_place.aggregate([("stop_timestamp", "max")])
-        seen = latest["stop_timestamp_max"].take(pc.index_in(listed["place"], latest["place"]))
-        run, due = listed["run"].to_numpy(), listed["scheduled_epoch"].to_numpy()
+        latest = by_place.aggregate([("seen", "max")])
+        seen = latest["seen_max"].take(pc.index_in(listed["place"], latest["place"]))
+        run, due = listed["run"].to_numpy(), listed["due"].to_numpy()
         observed, delay = seen.is_valid().to_numpy(), seen.fill_null(0).to_numpy() - due
 
         row = np.arange(len(listed))
@@ -73,7 +75,7 @@ def _with_nearest_observed(calls: DataFrame, reports: DataFrame) -> DataFrame:
     share = F.unix_date("service_date") * _SHARES_PER_DATE + F.pmod(
         F.xxhash64("trip_id"), F.lit(_SHARES_PER_DATE)
     )
-    listed, reported = (one.withColumn("share", share).groupBy("share") for one in (calls, reports))
+    listed, reported = (one.groupBy(share.alias("share")) for one in (calls, reports))
     fields = [*calls.select(_CALL + _PLANNED).dtypes, *_NEAREST.items()]
     return listed.cogroup(reported).applyInArrow(match, ", ".join(map(" ".join, fields)))
 
@@ -86,19 +88,30 @@ def reconstructed_arrivals(delays: DataFrame, timetable: DataFrame) -> DataFrame
     and before the first or after the last the nearest delay is ``carried``.
 
     Reports and calls are shuffled once each, and meet as arrays with many whole runs at a time.
+    Their times count from the start of their date. Led by that date, the rest of a call's row is
+    then the same from day to day, and compresses better.
     """
-    reports = delays.select(*_CALL, "stop_timestamp")
-    calls = timetable.select(*_CALL, *_PLANNED, "static_version_key")
+    day_start = F.zeroifnull(F.unix_date("service_date")).cast("long") * DAY
+    reports = delays.dropna(subset=["stop_sequence", "stop_timestamp"]).select(
+        *_CALL, (F.col("stop_timestamp") - day_start).alias("seen")
+    )
+    timed = timetable.dropna(subset=["stop_sequence", "scheduled_epoch", "static_version_key"])
+    calls = timed.select(
+        "service_date",
+        (F.col("scheduled_epoch") - day_start).alias("due"),
+        "stop_sequence",
+        "static_version_key",
+        "trip_id",
+        "line",
+        "stop_id",
+    )
     before, after = (
         F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("due", "delay")))
         for side in ("before", "after")
     )
-    due = F.col("scheduled_epoch")
+    due = F.col("due")
     return (
-        _with_nearest_observed(
-            calls.dropna(subset=["stop_sequence", "scheduled_epoch", "static_version_key"]),
-            reports.dropna(subset=["stop_sequence", "stop_timestamp"]),
-        )
+        _with_nearest_observed(calls, reports)
         .withColumn("delay_sec", _between(before, after, due))
         .select(
             *_CALL,
@@ -106,6 +119,6 @@ def reconstructed_arrivals(delays: DataFrame, timetable: DataFrame) -> DataFrame
             "stop_id",
             "source",
             "delay_sec",
-            (due + F.col("delay_sec")).alias("arrival_epoch"),
+            (day_start + due + F.col("delay_sec")).alias("arrival_epoch"),
         )
     )

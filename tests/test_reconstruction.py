@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from railgauge.operators.reconstruction import reconstructed_arrivals
@@ -30,3 +31,31 @@ def test_runs_are_shuffled_once_and_lend_each_other_nothing(build):
     found = reconstructed_arrivals(delays, build.tuples(TIMETABLE, timetable * 2))
     assert not re.search("Aggregate|Window", physical_plan(found))
     assert values(found, "trip_id", "delay_sec") == sorted([(f"t{n}", n) for n in range(8)] * 3)
+
+
+def test_a_shuffled_row_carries_its_group_once(build):
+    timetable = build.tuples(TIMETABLE, [(DAY, "t1", 1, 1, "Blue", "a", epoch(DAY, 0))])
+    plan = physical_plan(reconstructed_arrivals(build.delays(arrival()), timetable))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert [columns.count("share") for columns in shuffled] == [1, 1]
+
+
+def test_arrivals_keep_their_instants_on_any_date_and_with_nulls(build):
+    dates = None, datetime.date(1969, 12, 30), datetime.date(2100, 1, 1)
+    times = {1: -100, 2: 0, 3: None, 4: 100, 5: 200, None: 300}
+    timetable = [
+        (service_date, "t1", sequence, 1, None, None, due)
+        for service_date in dates
+        for sequence, due in times.items()
+    ]
+    seen = [(1, -90), (1, -95), (2, None), (3, 50), (4, 131), (None, 0)]
+    reports = [(service_date, "t1", *report) for service_date in dates for report in seen]
+    schema = "service_date date, trip_id string, stop_sequence int, stop_timestamp bigint"
+    delays, calls = build.tuples(schema, reports * 2), build.tuples(TIMETABLE, timetable * 2)
+
+    run = [("observed", -90), ("interpolated", 20), ("observed", 131), ("carried", 231)]
+    found = reconstructed_arrivals(delays, calls)
+    assert values(found, "service_date", "source", "arrival_epoch") == [
+        (service_date, *call) for service_date in dates for call in sorted(run)
+    ]
+    assert reconstructed_arrivals(build.delays(), calls).isEmpty()
